@@ -1,4 +1,4 @@
-"""Expressions over arrays: counting, pairing, summing and widening."""
+"""Expressions over arrays: pairing, summing and widening."""
 
 from __future__ import annotations
 
@@ -15,33 +15,12 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def consecutive(items: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """``combine(a, b)`` for each two neighbours of an array."""
-    return bind(
-        items,
-        lambda bound: F.transform(
-            F.slice(bound, 2, F.size(bound)), lambda item, i: combine(F.get(bound, i), item)
-        ),
-    )
-
-
-def term_counts(terms: Column) -> Column:
-    """The distinct terms of an array as ``(term, tf)`` structs.
-
-    The counts are run lengths in the sorted array, so counting within a post needs no shuffle.
-    """
-
-    def runs(ordered: Column) -> Column:
-        cuts = F.filter(
-            F.sequence(F.lit(0), F.size(ordered)),
-            lambda i: ~F.equal_null(F.get(ordered, i - 1), F.get(ordered, i)),
-        )
-        return consecutive(
-            cuts,
-            lambda start, end: F.struct(
-                F.get(ordered, start).alias("term"), (end - start).cast("bigint").alias("tf")
-            ),
-        )
-
-    return bind(F.sort_array(terms), runs)
+
+    def pairs(bound: Column) -> Column:
+        n_pairs = F.greatest(F.size(bound) - 1, F.lit(0))
+        return F.zip_with(F.slice(bound, 1, n_pairs), F.slice(bound, 2, n_pairs), combine)
+
+    return bind(items, pairs)
 
 
 def argmax(values: Column) -> Column:

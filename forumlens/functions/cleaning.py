@@ -17,16 +17,12 @@ from forumlens.functions.tokens import is_listed, or_empty, space_tokens, withou
 
 def remove_links(text: Column | str, url: str = patterns.URL) -> Column:
     """The text without bare and Markdown links. White space is left as it is."""
-    return F.regexp_replace(F.regexp_replace(or_empty(text), url, ""), patterns.MARKDOWN_LINK_OR_REST, "$1")
-
-
-def _single_spaced(text: Column) -> Column:
-    return F.trim(F.regexp_replace(text, f"{patterns.SPACE}+", " "))
+    return F.regexp_replace(F.regexp_replace(or_empty(text), url, ""), patterns.MARKDOWN_LINK_OR_REST, "$1$2")
 
 
 def clean_basic(text: Column | str) -> Column:
     """Remove ``http`` and Markdown links and tidy white space."""
-    return _single_spaced(remove_links(text))
+    return F.trim(F.regexp_replace(remove_links(text), patterns.UNTIDY_SPACE, " "))
 
 
 def clean_web(text: Column | str, stop_words: Collection[str] = ()) -> Column:
@@ -36,7 +32,7 @@ def clean_web(text: Column | str, stop_words: Collection[str] = ()) -> Column:
 
 def clean_strict(text: Column | str, stop_words: Collection[str]) -> Column:
     """Reduce a text to lower-case ASCII letters and digits, without links and stop words."""
-    plain = F.lower(F.regexp_replace(remove_links(text), f"{patterns.NOT_PLAIN_ASCII}+", ""))
+    plain = F.lower(F.regexp_replace(remove_links(text), patterns.NOT_PLAIN_ASCII, ""))
     return F.array_join(without(space_tokens(plain), stop_words), " ")
 
 

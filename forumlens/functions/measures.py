@@ -23,15 +23,18 @@ def word_count(text: Column | str) -> Column:
 
 def text_stats(text: Column | str) -> dict[str, Column]:
     """Length, word, link, capital and punctuation measures by name. Lengths are in code points."""
-    length = F.length(or_empty(text)).cast("bigint")
-    words = word_count(text)
+    text = or_empty(text)
+    length, words = F.length(text).cast("bigint"), word_count(text)
+    # Without plain letters and spaces, about a tenth of a text is left to be searched three times.
+    rest = F.regexp_replace(text, "[a-z ]+", "")
+    in_words = F.length(F.replace(text, F.lit(" "))) - _count(rest, patterns.SPACE)
     return {
         "text_length": length,
         "word_count": words,
-        "avg_word_len": ratio(length - _count(text, patterns.SPACE), words),
-        "has_url": or_empty(text).rlike(patterns.URL).cast("int"),
-        "uppercase_ratio": ratio(_count(text, patterns.UPPER_CASE), length),
-        "punctuation_count": _count(text, patterns.PUNCTUATION),
+        "avg_word_len": in_words / F.greatest(words, F.lit(1)),
+        "has_url": text.rlike(patterns.URL).cast("int"),
+        "uppercase_ratio": _count(rest, patterns.UPPER_CASE) / F.greatest(length, F.lit(1)),
+        "punctuation_count": _count(rest, patterns.PUNCTUATION),
     }
 
 

@@ -1,4 +1,8 @@
-"""Regular expressions, in Java syntax, that say what white space, words, links and tags are."""
+"""Regular expressions, in Java syntax, that say what white space, words, links and tags are.
+
+Some of them also select or trim their matches. A lambda over the list of matches would read more easily, but
+Spark interprets lambdas, which costs several times as much per token as the pattern does.
+"""
 
 # Java's \s and \w know only ASCII. These class bodies cover all of Unicode.
 _SPACES = r"\p{IsWhite_Space}\x1c-\x1f"
@@ -7,21 +11,34 @@ _WORD_CHARACTERS = r"\p{L}\p{N}_"
 SPACE = f"[{_SPACES}]"
 NON_SPACE = f"[^{_SPACES}]"
 WORD_CHARACTER = f"[{_WORD_CHARACTERS}]"
-NON_DIGIT_WORD_CHARACTER = r"[\p{L}\p{Nl}\p{No}_]"
 PUNCTUATION = f"[^{_WORD_CHARACTERS}{_SPACES}]"
 NOT_PLAIN_ASCII = f"[^A-Za-z0-9{_SPACES}]"
 UPPER_CASE = r"\p{IsUppercase}"
 LOWER_CASE = r"\p{IsLowercase}"
 
+# A run of white space that is anything but one plain space.
+UNTIDY_SPACE = f"{SPACE}(?:{SPACE}+|(?<! ))"
+
 # Links and tags. All of them may start inside a word.
 URL = f"http{NON_SPACE}+"
 URL_OR_WWW = rf"http{NON_SPACE}+|www[^\n]{NON_SPACE}+"
 HASHTAG = f"#({WORD_CHARACTER}+)"
 MENTION = "@([A-Za-z0-9_]+)"
 
-# A Markdown link, \[.*?\]\(.*?\), or else, as group 1, the rest of a line on which no link can close.
+# A Markdown link, \[.*?\]\(.*?\), or else, as groups 1 and 2, the rest of a line on which no link can close.
 # Without the second branch, a line full of brackets would be scanned again from each of them.
-MARKDOWN_LINK_OR_REST = r"(?d)\[(?>.*?\]\().*?\)|(\[.*)"
+MARKDOWN_LINK_OR_REST = r"(?d)\[(?:(?>.*?\]\().*?\)|(?<=(\[))(.*))"
+
+# The patterns below match every candidate token. Group 1 is what to keep of it, and is empty for a reject.
+
+# A run of word characters other than digits, kept if it is 2 to 15 long and does not start with _.
+_NON_DIGIT = r"[\p{L}\p{Nl}\p{No}_]"
+ALPHA_WORD = f"((?!_){_NON_DIGIT}{{2,15}}+)(?!{_NON_DIGIT})|{_NON_DIGIT}+"
+
+# A word with its apostrophes, kept without a final 's and unless it is a plain number.
+_CLOUD_WORD_END = f"(?:'s)?(?![{_WORD_CHARACTERS}'])"
+CLOUD_WORD = rf"\p{{Nd}}++{_CLOUD_WORD_END}|({WORD_CHARACTER}++[{_WORD_CHARACTERS}']*?){_CLOUD_WORD_END}"
 
-# A word as the word clouds count it, contractions included.
-CLOUD_WORD = f"{WORD_CHARACTER}[{_WORD_CHARACTERS}']*"
+# A piece between white space, kept without the ASCII punctuation at its ends if three characters remain.
+_CORE = rf"[^\p{{Punct}}{_SPACES}]{NON_SPACE}+[^\p{{Punct}}{_SPACES}]"
+BARE_WORD = rf"(?:\p{{Punct}}++(?={_CORE}))?({_CORE}|{NON_SPACE}+){NON_SPACE}*"

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from forumlens.functions import patterns
 from forumlens.functions.arrays import bind, consecutive
 
-MAX_ALPHA_TOKEN_LENGTH = 15
-
 
 def or_empty(text: Column | str) -> Column:
     """The text, with ``''`` for null."""
@@ -37,10 +35,14 @@ def space_tokens(text: Column | str) -> Column:
     return _matches(text, f"{patterns.NON_SPACE}+")
 
 
+def bare_tokens(text: Column | str) -> Column:
+    """The same pieces without punctuation at their ends, unless that leaves too little, as it would of ``:)``."""
+    return _matches(text, patterns.BARE_WORD, 1)
+
+
 def alpha_tokens(text: Column | str) -> Column:
     """Lower-cased runs of 2 to 15 word characters other than digits that do not start with ``_``."""
-    runs = _matches(F.lower(text), patterns.NON_DIGIT_WORD_CHARACTER + "{2,}")
-    return F.filter(runs, lambda run: (F.length(run) <= MAX_ALPHA_TOKEN_LENGTH) & ~run.startswith("_"))
+    return F.array_remove(_matches(F.lower(text), patterns.ALPHA_WORD, 1), "")
 
 
 def word_tokens(text: Column | str, stop_words: Collection[str] = ()) -> Column:
@@ -50,11 +52,7 @@ def word_tokens(text: Column | str, stop_words: Collection[str] = ()) -> Column:
 
 def cloud_tokens(text: Column | str) -> Column:
     """Lower-cased words with their apostrophes, minus a final ``'s``. Plain numbers are dropped."""
-    words = F.transform(
-        _matches(F.lower(text), patterns.CLOUD_WORD),
-        lambda word: F.when(word.endswith("'s"), F.substring(word, 1, F.length(word) - 2)).otherwise(word),
-    )
-    return F.filter(words, lambda word: word.rlike(r"\P{Nd}"))
+    return F.array_remove(_matches(F.lower(text), patterns.CLOUD_WORD, 1), "")
 
 
 def bigrams(tokens: Column) -> Column:

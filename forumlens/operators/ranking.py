@@ -91,14 +91,14 @@ def _bundle(columns: Sequence[str]) -> Column:
 
 def count_mean_median(rows: DataFrame, per: Sequence[str], value: str) -> DataFrame:
     """Each group's ``count``, ``mean`` and exact ``median`` of the non-null values of a column."""
-    frequencies = rows.where(F.isnotnull(value)).groupBy(*per, F.col(value).alias("value")).count()
-    ranked = number_rows(frequencies, ["value"], per, name="through", weight="count")
-    sizes = materialize(ranked.groupBy(*per).agg(F.sum("count").alias("size")))
+    values = rows.select(_bundle(per).alias("key"), F.col(value).alias("value")).where("value IS NOT NULL")
+    ranked = number_rows(values.groupBy("key", "value").count(), ["value"], ["key"], name="through", weight="count")
+    sizes = materialize(ranked.groupBy("key").agg(F.sum("count").alias("size")))
     lower_middle = F.expr("min(value) FILTER (WHERE 2 * through >= size)")
     upper_middle = F.expr("min(value) FILTER (WHERE 2 * through > size)")
     return (
-        ranked.join(broadcast_if_small(sizes), list(per))
-        .groupBy(*per)
+        ranked.join(broadcast_if_small(sizes), "key")
+        .groupBy(*(F.col("key")[name].alias(name) for name in per))
         .agg(
             F.sum("count").alias("count"),
             F.expr("sum(value * count) / sum(count)").alias("mean"),

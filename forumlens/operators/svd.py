@@ -24,7 +24,7 @@ from forumlens.sources.manifest import read_manifest, write_manifest
 
 # Vectors this narrow are decomposed exactly, in one pass.
 _EXACT_WIDTH = 512
-_EXTRA_DIRECTIONS = 30
+_EXTRA_DIRECTIONS = 14
 _MAX_PASSES = 15
 # The block of directions is broadcast, so its size is bounded (128 MB).
 _MAX_BLOCK_CELLS = 1 << 24
@@ -54,7 +54,7 @@ class Projection:
         rows = posts.select(F.col(vector).alias("vector"))
         if width <= _EXACT_WIDTH:
             basis = np.eye(width)
-            images = _gram_times(rows, basis)
+            images = gram_times(rows, basis)
         else:
             with cached(rows):
                 basis, images = _krylov_space(rows, width, n_components, tolerance, seed)
@@ -94,8 +94,8 @@ class Projection:
         return cls(spark, components, saved["singular_value"].to_numpy())
 
 
-def _gram_times(rows: DataFrame, directions: np.ndarray) -> np.ndarray:
-    """``XᵀX`` times ``directions``, in one pass over the rows of ``X``."""
+def gram_times(rows: DataFrame, directions: np.ndarray) -> np.ndarray:
+    """``XᵀX`` times ``directions``, in one pass over the rows of ``X``, a column called ``vector``."""
     width, n_directions = directions.shape
     shared = rows.sparkSession.sparkContext.broadcast(np.ascontiguousarray(directions))
 
@@ -122,25 +122,29 @@ def _krylov_space(
     n_directions = min(width, n_components + _EXTRA_DIRECTIONS)
     if width * n_directions > _MAX_BLOCK_CELLS:
         raise ConfigurationError(f"{n_components} components of {width:,} entries are too large; ask for fewer.")
-    newest = np.linalg.qr(np.random.default_rng(seed).standard_normal((width, n_directions))).Q
-    basis, images, strengths = np.empty((width, 0)), np.empty((width, 0)), np.zeros(n_components)
+    newest = _orthonormal(np.random.default_rng(seed).standard_normal((width, n_directions)))
+    basis, images, strengths = np.empty((width, 0)), np.empty((width, 0)), np.zeros(2 * n_directions)
     for _ in range(_MAX_PASSES):
-        image = _gram_times(rows, newest)
-        basis, images = np.hstack([basis, newest]), np.hstack([images, image])
-        before, (strengths, _) = strengths, _strongest(basis, images, n_components)
-        if np.all(strengths - before <= tolerance * strengths):
+        basis, images = np.hstack([basis, newest]), np.hstack([images, gram_times(rows, newest)])
+        before, (strengths, mixtures) = strengths, _strongest(basis, images, 2 * n_directions)
+        if np.all((strengths - before <= tolerance * strengths)[:n_components]):
             return basis, images
-        newest = _new_directions(image, basis)
+        # Only two blocks of the best vectors are kept, so the basis does not grow with the passes.
+        basis, images = basis @ mixtures[:, strengths > 0], images @ mixtures[:, strengths > 0]
+        # What XᵀX makes of the very best, as far as the basis does not span it, is explored next.
+        newest = (images / strengths[strengths > 0] ** 2)[:, :n_directions]
+        for _ in range(2):
+            newest = _orthonormal(newest - basis @ (basis.T @ newest))
         if newest.size == 0:
             return basis, images
     raise NotConvergedError(f"The singular values have not settled after {_MAX_PASSES} passes.")
 
 
-def _new_directions(image: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """Orthonormal directions for the part of ``image`` that ``basis`` does not span."""
-    directions, lengths, _ = np.linalg.svd(image - basis @ (basis.T @ image), full_matrices=False)
-    directions = directions[:, lengths > _NOISE * np.linalg.norm(image)]
-    return np.linalg.qr(directions - basis @ (basis.T @ directions)).Q
+def _orthonormal(vectors: np.ndarray) -> np.ndarray:
+    """Orthonormal columns with the same span, without the directions that are only rounding noise."""
+    squares, mixtures = np.linalg.eigh(vectors.T @ vectors)
+    real = squares > _NOISE * squares.max(initial=1)
+    return vectors @ (mixtures[:, real] / np.sqrt(squares[real]))
 
 
 def _strongest(basis: np.ndarray, images: np.ndarray, n_components: int) -> tuple[np.ndarray, np.ndarray]:

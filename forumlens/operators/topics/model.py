@@ -3,6 +3,9 @@
 In each pass, tasks infer the topics of their posts and Spark sums the expected counts per term. MLlib's
 online optimizer is not used because it resamples the posts in every pass, gives results that depend on the
 partitioning, and must hold the whole vocabulary in one process.
+
+From a random start, one topic often takes two themes while two others share a third, and no number of passes
+repairs that. The first third of the passes therefore fits several drafts per topic, which are then merged.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 
 from forumlens.errors import ConfigurationError, EmptyVocabularyError, MissingModelError
 from forumlens.functions.arrays import argmax
-from forumlens.kernels.dirichlet import expected_counts, term_affinities, topic_shares
+from forumlens.kernels.dirichlet import MAX_UPDATES, expected_counts, term_affinities, topic_shares
 from forumlens.kernels.matrices import SparseRows
 from forumlens.operators.ranking import number_rows, top_k
 from forumlens.operators.topics.term_weights import SCHEMA, BroadcastWeights, Kernel, ShuffledWeights, term_weights
@@ -31,6 +34,9 @@ N_KEYWORDS = 12
 
 # Starting weights lie within this distance of 1: just enough to tell the topics apart.
 _INITIAL_SPREAD = 0.175
+_DRAFTS_PER_TOPIC = 3
+# Drafts need only a rough idea of each post's mixture.
+_DRAFT_UPDATES = 20
 
 
 @dataclass(frozen=True)
@@ -133,40 +139,64 @@ def fit_topic_models(
     """Fit one model per topic count. Their weights lie side by side, so they share every pass over the posts."""
     if min(topic_counts, default=0) < 1:
         raise ConfigurationError("A topic model needs at least one topic.")
-    spans = [slice(end - count, end) for count, end in zip(topic_counts, accumulate(topic_counts))]
-    width = sum(topic_counts)
-    priors = F.lit([1 / count for count in topic_counts for _ in range(count)])
-    smoothed = F.zip_with("weights", priors, lambda expected, prior: expected + prior).alias("weights")
+    draft_passes = passes // 3
+    widths = [count * _DRAFTS_PER_TOPIC if draft_passes else count for count in topic_counts]
 
     with cached(posts.select(tokens.alias("_tokens"))) as corpus:
         vocabulary = pruned_vocabulary(corpus, F.col("_tokens"), pruning)
-        weights = term_weights(materialize(vocabulary.select("term", _initial_weights(topic_counts, seed))), width)
+        weights = term_weights(materialize(vocabulary.select("term", _initial_weights(widths, seed))), sum(widths))
+        if not weights.totals.any():
+            return [TopicModel(weights.updated(weights.rows(), count)) for count in topic_counts]
         with weights.arranged(corpus) as arranged:
-            for _ in range(passes if weights.totals.any() else 0):
-                expected = weights.sum_per_term(arranged, _expectation(spans, weights.totals))
-                weights = weights.updated(expected.select("term", smoothed), width)
-
-    if len(spans) == 1:
+            for done in range(passes):
+                models = np.hsplit(np.eye(weights.width), np.cumsum(widths)[:-1])
+                if done == draft_passes > 0:
+                    products, widths = weights.dot_products(), topic_counts
+                    models = [_merged(drafts, n, products, weights.totals) for drafts, n in zip(models, widths)]
+                kernel = _expectation(models, weights.totals, _DRAFT_UPDATES if done < draft_passes else MAX_UPDATES)
+                expected = weights.sum_per_term(arranged, kernel, sum(widths))
+                weights = weights.updated(_with_priors(expected, widths), sum(widths))
+
+    if len(topic_counts) == 1:
         return [TopicModel(weights)]
     side_by_side = weights.rows()
     return [
-        TopicModel(weights.updated(side_by_side.withColumn("weights", F.slice("weights", span.start + 1, n)), n))
-        for span, n in zip(spans, topic_counts)
+        TopicModel(weights.updated(side_by_side.withColumn("weights", F.slice("weights", start, count)), count))
+        for start, count in zip(accumulate(topic_counts, initial=1), topic_counts)
     ]
 
 
-def _initial_weights(topic_counts: Sequence[int], seed: int) -> Column:
+def _initial_weights(widths: Sequence[int], seed: int) -> Column:
     """Weights near 1 that depend on the seed and the term alone, and so not on how the data is laid out."""
     draws = (
-        f"1 + {_INITIAL_SPREAD}D * xxhash64({seed}, {count}, {topic}, term) / pow(2, 63)"
-        for count in topic_counts
-        for topic in range(count)
+        f"transform(sequence(1, {width}), i -> 1 + {_INITIAL_SPREAD}D * xxhash64({seed}, {width}, i, term) / pow(2, 63))"
+        for width in widths
     )
-    return F.expr(f"array({', '.join(draws)}) AS weights")
+    return F.expr(f"concat({', '.join(draws)}) AS weights")
+
+
+def _with_priors(expected: DataFrame, widths: Sequence[int]) -> DataFrame:
+    priors = ", ".join(f"array_repeat(1 / {width}, {width})" for width in widths)
+    return expected.selectExpr("term", f"zip_with(weights, concat({priors}), (uses, prior) -> uses + prior) AS weights")
 
 
-def _expectation(spans: Sequence[slice], totals: np.ndarray) -> Kernel:
+def _expectation(models: Sequence[np.ndarray], totals: np.ndarray, max_updates: int) -> Kernel:
+    """The kernel of one pass. A model is a 0/1 matrix that says which weights add up to each of its topics."""
+
     def expect(counts: SparseRows, weights: np.ndarray) -> np.ndarray:
-        return np.hstack([expected_counts(counts, term_affinities(weights[:, s], totals[s])) for s in spans])
+        affinities = (term_affinities(weights @ model, totals @ model) for model in models)
+        return np.hstack([expected_counts(counts, of_model, max_updates) for of_model in affinities])
 
     return expect
+
+
+def _merged(model: np.ndarray, n_topics: int, products: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Merge a model's topics, the most alike and the smallest first, until ``n_topics`` are left."""
+    while model.shape[1] > n_topics:
+        dots, sizes = model.T @ products @ model, totals @ model
+        cosines = dots / np.sqrt(np.outer(dots.diagonal(), dots.diagonal()))
+        costs = (1 - cosines) / np.add.outer(1 / sizes, 1 / sizes)
+        np.fill_diagonal(costs, np.inf)
+        pair = np.unravel_index(costs.argmin(), costs.shape)
+        model = np.column_stack([np.delete(model, pair, axis=1), model[:, pair].sum(axis=1)])
+    return model

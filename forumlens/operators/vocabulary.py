@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlens.errors import EmptyVocabularyError
-from forumlens.functions.arrays import term_counts
 from forumlens.operators.ranking import top_k
 from forumlens.operators.skew import HotKeys
+from forumlens.operators.terms import term_counts
 from forumlens.runtime import broadcast_if_small
 
 
@@ -56,6 +56,6 @@ def bag_of_words(posts: DataFrame, tokens: Column, vocabulary: DataFrame) -> Dat
     Pass a materialized vocabulary. If it is small it is broadcast and the posts are not shuffled at all;
     otherwise the join is salted for the most widespread terms.
     """
-    counts = posts.select("post_id", F.inline(term_counts(tokens)))
+    counts = term_counts(posts, tokens, "post_id")
     hot = HotKeys.find(vocabulary, "term", weight="doc_freq")
     return hot.join(counts, broadcast_if_small(vocabulary), "term")

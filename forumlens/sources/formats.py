@@ -20,8 +20,16 @@ _FORMAT_OF_SUFFIX = {"csv": "csv", "json": "json", "jsonl": "json", "ndjson": "j
 # Standard CSV: a header line, and quotes doubled within quoted fields. Times are UTC, to the microsecond.
 _CSV = {"header": True, "escape": '"', "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 _CSV_WRITING = {**_CSV, "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-# Spark reads "" as null too, unless the text that stands for null is one that no field holds.
-_CSV_READING = {**_CSV, "multiLine": True, "nullValue": uuid.uuid4().hex, "mode": "FAILFAST", "enforceSchema": False}
+_CSV_READING = {
+    **_CSV,
+    "multiLine": True,
+    "mode": "FAILFAST",
+    "enforceSchema": False,
+    # Spark reads "" as null too, unless the text that stands for null is one that no field holds.
+    "nullValue": uuid.uuid4().hex,
+    # By default this is the NUL character, which would then vanish from quoted text.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 
 def require_input(spark: SparkSession, path: str) -> Location:
@@ -80,7 +88,12 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Replace ``path`` by a folder of headed CSV files and a note of their types. Returns the written rows."""
+    """Replace ``path`` by a folder of headed CSV files and a note of their types. Returns the written rows.
+
+    Lists and records are written as JSON text.
+    """
+    nested = (name for name, kind in rows.dtypes if kind.startswith(("array", "map", "struct")))
+    rows = rows.withColumns({name: F.to_json(schemas.quoted(name)) for name in nested})
     rows.write.mode("overwrite").options(**_CSV_WRITING).csv(path)
     write_manifest(rows.sparkSession, path, schema=rows.schema.jsonValue())
     return rows.sparkSession.read.options(**_CSV_READING).schema(rows.schema).csv(path)

@@ -49,4 +49,4 @@ class Tables:
 
     @cached_property
     def lexicon(self) -> Lexicon:
-        return Lexicon.from_tables(self["lexicon"], self["modifiers"], self["emoji_names"])
+        return Lexicon(self["lexicon"], self["modifiers"], self["emoji_names"])

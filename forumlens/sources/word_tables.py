@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 
-from forumlens.runtime import collect_bounded
+from forumlens.runtime import collect_bounded, materialize
 
 # Short word tables are written into query plans, so their length is checked.
 MAX_STOP_WORDS = 30_000
-MAX_MODIFIERS = 5_000
+MAX_IDIOMS = 1_000
 MAX_EMOJI = 10_000
 
 
@@ -42,25 +42,26 @@ class StopLists:
 class Lexicon:
     """What sentiment scoring knows about a language. All words are lower case.
 
-    ``valences`` has one ``(token, valence)`` row per feeling word. ``boosters`` gives the step by which a
-    word strengthens (or, if negative, softens) what follows. ``idioms`` gives phrases their own valence,
-    and ``emoji`` gives single code points a description.
+    ``valences`` has one ``(token, valence)`` row per feeling word. ``modifiers`` has ``(token, kind, weight)``
+    rows: a ``booster`` strengthens what follows by its weight (or softens it, if negative), a ``negator``
+    turns it over, and an ``idiom`` is a phrase whose valence is its weight. ``emoji_names`` has an
+    ``(emoji, description)`` row for each code point that is to be read as words.
     """
 
     valences: DataFrame
-    boosters: Mapping[str, float] = field(default_factory=dict)
-    negators: frozenset[str] = frozenset()
-    idioms: Mapping[str, float] = field(default_factory=dict)
-    emoji: Mapping[str, str] = field(default_factory=dict)
+    modifiers: DataFrame
+    emoji_names: DataFrame
 
-    @classmethod
-    def from_tables(cls, lexicon: DataFrame, modifiers: DataFrame, emoji_names: DataFrame) -> Lexicon:
-        """Read ``(token, valence)``, ``(token, kind, weight)`` and ``(emoji, description)`` rows."""
-        rows = collect_bounded(modifiers, MAX_MODIFIERS, "modifier")
-        return cls(
-            valences=lexicon,
-            boosters={row.token: row.weight for row in rows if row.kind == "booster"},
-            negators=frozenset(row.token for row in rows if row.kind == "negator"),
-            idioms={row.token: row.weight for row in rows if row.kind == "idiom"},
-            emoji={row.emoji: row.description for row in collect_bounded(emoji_names, MAX_EMOJI, "emoji")},
-        )
+    @cached_property
+    def entries(self) -> DataFrame:
+        """``(token, valence, kind, weight)`` for every known token, written once so that its size is known."""
+        return materialize(self.valences.join(self.modifiers, "token", "full"))
+
+    @cached_property
+    def idioms(self) -> list[str]:
+        phrases = self.modifiers.where("kind = 'idiom'")
+        return sorted(row.token for row in collect_bounded(phrases, MAX_IDIOMS, "idiom"))
+
+    @cached_property
+    def emoji(self) -> dict[str, str]:
+        return {row.emoji: row.description for row in collect_bounded(self.emoji_names, MAX_EMOJI, "emoji")}
