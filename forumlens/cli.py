@@ -27,7 +27,7 @@ from forumlens.operators.topics.analysis import N_TOPICS
 from forumlens.operators.topics.model import N_KEYWORDS
 from forumlens.runtime import clear_scratch
 from forumlens.sources.dated_posts import read_time_range, write_by_date
-from forumlens.sources.formats import read_feed, read_landing, read_posts, require_separate, write_table
+from forumlens.sources.formats import read_feed, read_landing, read_posts, require_input, require_separate, write_table
 from forumlens.sources.keyword_index import KeywordIndex
 from forumlens.sources.store import Store
 from forumlens.sources.tables import Tables
@@ -110,6 +110,14 @@ _STREAM = (
     _option("--once", "take in what has arrived, then stop", action="store_true"),
 )
 _DEFAULTS = FeatureSettings()
+_STREAM_TABLES = {
+    "ingest": ingest.post_store,
+    "features": features.live_features,
+    "topics": features.topic_labels,
+    "mentions": mentions.edge_table,
+    "sentiment": trends.hourly_table,
+    "hashtags": trends.window_table,
+}
 
 
 def _stop_lists(spark: SparkSession, args: Namespace) -> StopLists:
@@ -363,3 +371,11 @@ def _stream_hashtags(spark: SparkSession, args: Namespace) -> None:
     """Count the hashtags of arriving rated posts over a sliding 24 hours."""
     posts = _arrivals(spark, args, schemas.RATED_POSTS)
     trends.track_hashtag_windows(posts, args.store, _schedule(args)).awaitTermination()
+
+
+@_command("export", _option("stream", "the stream that keeps the store", choices=_STREAM_TABLES), _STORE, _TABLE)
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Write the current content of a stream's store as a plain table."""
+    require_separate(spark, args.store, args.output)
+    require_input(spark, args.store)
+    write_table(_STREAM_TABLES[args.stream](spark, args.store).read(), args.output)

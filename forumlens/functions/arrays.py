@@ -1,4 +1,4 @@
-"""Expressions over arrays: pairing, summing and widening."""
+"""Expressions over arrays."""
 
 from __future__ import annotations
 
@@ -13,16 +13,6 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
 
 
-def consecutive(items: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """``combine(a, b)`` for each two neighbours of an array."""
-
-    def pairs(bound: Column) -> Column:
-        n_pairs = F.greatest(F.size(bound) - 1, F.lit(0))
-        return F.zip_with(F.slice(bound, 1, n_pairs), F.slice(bound, 2, n_pairs), combine)
-
-    return bind(items, pairs)
-
-
 def argmax(values: Column) -> Column:
     """The zero-based place of the largest value; the first on a tie."""
     return (F.array_position(values, F.array_max(values)) - 1).cast("int")

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from forumlens.functions import patterns
-from forumlens.functions.arrays import bind, consecutive
+from forumlens.functions.arrays import bind
 
 
 def or_empty(text: Column | str) -> Column:
@@ -57,7 +57,12 @@ def cloud_tokens(text: Column | str) -> Column:
 
 def bigrams(tokens: Column) -> Column:
     """Each two neighbouring tokens, joined by a space."""
-    return consecutive(tokens, lambda first, second: F.concat_ws(" ", first, second))
+
+    def pairs(bound: Column) -> Column:
+        n_pairs = F.greatest(F.size(bound) - 1, F.lit(0))
+        return F.zip_with(F.slice(bound, 1, n_pairs), F.slice(bound, 2, n_pairs), lambda a, b: F.concat_ws(" ", a, b))
+
+    return bind(tokens, pairs)
 
 
 def words_and_bigrams(text: Column | str, stop_words: Collection[str]) -> Column:

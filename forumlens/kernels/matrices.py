@@ -33,15 +33,6 @@ class SparseRows:
         self.values = values
         self.width = width
 
-    @classmethod
-    def count_terms(cls, token_lists: pa.Array, terms: pa.Array) -> SparseRows:
-        """How often each of ``terms`` occurs in each list. Other tokens are ignored."""
-        places = np.asarray(pc.index_in(pc.list_flatten(token_lists), terms).fill_null(-1), dtype=np.int64)
-        rows = np.repeat(np.arange(len(token_lists)), np.asarray(pc.list_value_length(token_lists).fill_null(0)))
-        cells, counts = np.unique((rows * len(terms) + places)[places >= 0], return_counts=True)
-        rows, columns = np.divmod(cells, len(terms))
-        return cls(np.bincount(rows, minlength=len(token_lists)), columns, counts.astype(float), len(terms))
-
     def blocks(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Yield ``(rows, columns, values)`` for non-empty rows of similar length, padded with zero values.
 
@@ -83,6 +74,17 @@ class DenseRows:
         return self.values.T @ matrix
 
 
+def count_terms(token_lists: pa.Array, terms: pa.Array) -> tuple[SparseRows, np.ndarray]:
+    """Each list's counts of those ``terms`` that occur in any, and the places of these among all ``terms``."""
+    places = np.asarray(pc.index_in(pc.list_flatten(token_lists), terms).fill_null(-1), dtype=np.int64)
+    rows = np.repeat(np.arange(len(token_lists)), np.asarray(pc.list_value_length(token_lists).fill_null(0)))
+    cells, counts = np.unique((rows * len(terms) + places)[places >= 0], return_counts=True)
+    rows, places = np.divmod(cells, len(terms))
+    occurs = np.bincount(places, minlength=len(terms)) > 0
+    lengths, columns = np.bincount(rows, minlength=len(token_lists)), (np.cumsum(occurs) - 1)[places]
+    return SparseRows(lengths, columns, counts.astype(float), np.count_nonzero(occurs)), np.flatnonzero(occurs)
+
+
 def as_rows(vectors: pa.Array, width: int) -> SparseRows | DenseRows:
     """Read a column of ``(indices, values)`` structs or of plain arrays."""
     if not pa.types.is_struct(vectors.type):

@@ -7,15 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forumlens.runtime import broadcast_if_small, checkpoint, materialize
+from forumlens.runtime import broadcast_if_small, checkpoint, is_small, materialize
 from forumlens.schemas import quoted
 
 Order = Sequence[Column | str]
 
 # The largest k for which Spark cuts each group down before a window's shuffle.
 _MAX_GROUP_TOP = 1_000
-# The largest overall top-k that is merged and numbered by a single task.
-_MAX_OVERALL_TOP = 100_000
+# The largest overall k for which one task may merge the candidates of all others.
+_MAX_OVERALL_TOP = 10_000
 
 
 def best_per_key(rows: DataFrame, key: Sequence[str], merit: Column | str, **extra: Column) -> DataFrame:
@@ -32,7 +32,7 @@ def best_per_key(rows: DataFrame, key: Sequence[str], merit: Column | str, **ext
 
 def top_k(rows: DataFrame, k: int, order: Order, per: Sequence[str] = (), name: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order``, overall or ``per`` group, numbered from 1 in the column ``name``."""
-    if k > (_MAX_GROUP_TOP if per else _MAX_OVERALL_TOP):
+    if k > (_MAX_GROUP_TOP if per else _MAX_OVERALL_TOP) and not is_small(rows):
         numbered = number_rows(rows, order, per, name)
     else:
         candidates = rows if per else rows.orderBy(*order).limit(k)

@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from forumlens.functions.measures import engagement
 from forumlens.functions.times import utc_week
-from forumlens.functions.tokens import words_and_bigrams
+from forumlens.functions.tokens import word_tokens
 from forumlens.operators.feed import latest_sightings
+from forumlens.operators.terms import word_and_bigram_uses
 
 # 2^14 registers give distinct counts a standard error of about 0.8%.
 _LOG2_REGISTERS = 14
 # A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 5_000
+_QUANTILE_ACCURACY = 2_000
+# The tasks' frequent-term sketches are first merged in this many groups, so that no task receives them all.
+_MERGE_GROUPS = 1_000
 
 
 def forum_reach(submissions: DataFrame) -> DataFrame:
@@ -55,10 +58,14 @@ def frequent_terms(
     # A frequent-items sketch that tracks m terms miscounts by less than 3.5/m of the total.
     tracked = math.ceil(3.5 / (error / 2))
     most_listed = math.ceil(1 / (support - error))
-    terms = submissions.select(F.explode(words_and_bigrams("selftext", stop_words)).alias("term"))
+    terms = word_and_bigram_uses(submissions, word_tokens("selftext", stop_words))
     return (
-        terms.selectExpr(f"approx_top_k(term, {most_listed}, {tracked}) AS top", "count(*) AS total_terms")
-        .selectExpr("inline(top) AS (term, approx_count)", "total_terms")
+        terms.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("merge_group")
+        .agg(F.expr(f"approx_top_k_accumulate(term, {tracked}) AS sketch"), F.count("*").alias("n_terms"))
+        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n_terms) AS total_terms")
+        .where("total_terms > 0")
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_listed})) AS (term, approx_count)", "total_terms")
         .where(F.col("approx_count") >= (support - error / 2) * F.col("total_terms"))
     )
 

@@ -20,6 +20,7 @@ from forumlens.errors import ConfigurationError, MissingModelError, NotConverged
 from forumlens.functions.arrays import vector_sum
 from forumlens.kernels.matrices import as_rows, to_lists, to_matrix
 from forumlens.runtime import cached
+from forumlens.sources.formats import replacing
 from forumlens.sources.manifest import read_manifest, write_manifest
 
 # Vectors this narrow are decomposed exactly, in one pass.
@@ -83,7 +84,7 @@ class Projection:
             "singular_value": self.singular_values,
             "loadings": to_lists(self.components.T),
         }
-        self.spark.createDataFrame(pa.table(columns)).write.mode("overwrite").parquet(path)
+        replacing(self.spark.createDataFrame(pa.table(columns)), path).parquet(path)
         write_manifest(self.spark, path, width=len(self.components))
 
     @classmethod

@@ -18,22 +18,33 @@ def term_counts(posts: DataFrame, tokens: Column, *keep: str) -> DataFrame:
     )
 
 
+def _pairs(posts: DataFrame, words: Column) -> DataFrame:
+    """Each post as ``pairs``, an array of every ``word`` with the ``next``, which is null for the last."""
+    shifted = posts.select(words.alias("word")).selectExpr("word", "slice(word, 2, size(word)) AS next")
+    return shifted.selectExpr("arrays_zip(word, next) AS pairs")
+
+
+def word_and_bigram_uses(posts: DataFrame, words: Column) -> DataFrame:
+    """One ``term`` row for every word of every post and for every two neighbours."""
+    pairs = _pairs(posts, words).selectExpr("inline_outer(pairs)")
+    return pairs.selectExpr("stack(2, word, concat(word, ' ', next)) AS term").where("term IS NOT NULL")
+
+
 def word_and_bigram_frequencies(posts: DataFrame, words: Column) -> DataFrame:
-    """For each word and each two neighbours as a ``term``: its uses (``corpus_freq``) and posts (``doc_freq``)."""
-    # Each word is paired with the next, so one sort brings together both equal words and equal pairs.
+    """For each such ``term``, its number of uses (``corpus_freq``) and of posts (``doc_freq``)."""
+    # One sort of the pairs brings together both equal words and equal bigrams.
     uses = (
-        posts.select(words.alias("word"))
-        .selectExpr("word", "slice(word, 2, size(word)) AS next")
-        .selectExpr("sort_array(arrays_zip(word, next)) AS pairs")
-        .selectExpr("pairs", "posexplode_outer(pairs) AS (place, pair)")
-        .selectExpr("pair.word", "pair.next", "get(pairs, place - 1) AS before")
+        _pairs(posts, words)
+        .selectExpr("sort_array(pairs) AS pairs")
+        .selectExpr("pairs.word AS words", "pairs.next AS nexts")
+        .selectExpr("*", "posexplode_outer(words) AS (place, word)")
         .selectExpr(
-            """stack(
-                2,
-                word, before IS NULL OR before < struct(word, string(NULL) AS next),
-                concat(word, ' ', next), before IS DISTINCT FROM struct(word, next)
-            ) AS (term, first_use)"""
+            "word",
+            "word IS DISTINCT FROM get(words, place - 1) AS new_word",
+            "concat(word, ' ', nexts[place]) AS bigram",
+            "nexts[place] IS DISTINCT FROM get(nexts, place - 1) AS new_next",
         )
+        .selectExpr("stack(2, word, new_word, bigram, new_word OR new_next) AS (term, first_use)")
         .where("term IS NOT NULL")
     )
     return uses.groupBy("term").agg(F.count("*").alias("corpus_freq"), F.count_if("first_use").alias("doc_freq"))

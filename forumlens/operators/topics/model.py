@@ -26,6 +26,7 @@ from forumlens.operators.ranking import number_rows, top_k
 from forumlens.operators.topics.term_weights import SCHEMA, BroadcastWeights, Kernel, ShuffledWeights, term_weights
 from forumlens.operators.vocabulary import Pruning, pruned_vocabulary
 from forumlens.runtime import cached, materialize
+from forumlens.sources.formats import replacing
 from forumlens.sources.manifest import read_manifest, write_manifest
 
 PASSES = 10
@@ -119,7 +120,7 @@ class TopicModel:
 
     def save(self, path: str) -> None:
         """Write the weights, which include the dictionary, as a Parquet table."""
-        self.weights.rows().write.mode("overwrite").parquet(path)
+        replacing(self.weights.rows(), path).parquet(path)
         write_manifest(self.weights.spark, path, n_topics=self.n_topics)
 
     @classmethod
@@ -168,10 +169,8 @@ def fit_topic_models(
 
 def _initial_weights(widths: Sequence[int], seed: int) -> Column:
     """Weights near 1 that depend on the seed and the term alone, and so not on how the data is laid out."""
-    draws = (
-        f"transform(sequence(1, {width}), i -> 1 + {_INITIAL_SPREAD}D * xxhash64({seed}, {width}, i, term) / pow(2, 63))"
-        for width in widths
-    )
+    scale = _INITIAL_SPREAD / 2**63
+    draws = (f"transform(sequence(1, {n}), i -> 1 + {scale}D * xxhash64({seed}, {n}, i, term))" for n in widths)
     return F.expr(f"concat({', '.join(draws)}) AS weights")
 
 

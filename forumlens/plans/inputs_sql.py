@@ -33,7 +33,8 @@ def strict_text(text: str, stop: str) -> str:
 
 
 def words(text: str, stop: str = "[]") -> str:
-    return f"[t FOR t IN regexp_extract_all(lower(coalesce({text}, '')), '{WORD}{{2,}}') IF NOT list_contains({stop}, t)]"
+    runs = f"regexp_extract_all(lower(coalesce({text}, '')), '{WORD}{{2,}}')"
+    return f"[t FOR t IN {runs} IF NOT list_contains({stop}, t)]"
 
 
 def alpha_words(text: str) -> str:

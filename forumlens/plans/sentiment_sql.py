@@ -26,7 +26,8 @@ def _valences(posts: str, text: str) -> str:
         SELECT post_id, position, token, kind, valence,
                CASE WHEN capitals AND NOT bool_and(capitals) OVER post THEN 0.733 ELSE 0 END AS shout,
                CASE WHEN valence IS NULL AND kind = 'booster' THEN weight + shout ELSE 0 END AS boost,
-               CASE WHEN valence IS NULL AND (kind = 'negator' OR contains(token, 'n''t')) THEN -0.74 ELSE 1 END AS flip,
+               CASE WHEN valence IS NULL AND (kind = 'negator' OR contains(token, 'n''t'))
+                    THEN -0.74 ELSE 1 END AS flip,
                min(position) FILTER (token = 'but') OVER post AS first_but
         FROM tokens LEFT JOIN lexicon USING (token) LEFT JOIN modifiers USING (token)
         WINDOW post AS (PARTITION BY post_id)

@@ -18,7 +18,8 @@ TOPIC_COHERENCE = f"""
 WITH keywords AS ({TOPIC_KEYWORDS}),
 texts AS (SELECT post_id, {pieces("text")} AS tokens, greatest(len(tokens) - 109, 1) AS n_windows FROM raw_posts),
 hits AS (
-    SELECT * FROM (SELECT post_id, n_windows, unnest(tokens) AS term, generate_subscripts(tokens, 1) AS place FROM texts)
+    SELECT *
+    FROM (SELECT post_id, n_windows, unnest(tokens) AS term, generate_subscripts(tokens, 1) AS place FROM texts)
     SEMI JOIN keywords USING (term)
 ),
 in_window AS (

@@ -5,19 +5,25 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from forumlens.errors import ConfigurationError
 from forumlens.sources.files import Location
 
+# The most memory that a broadcast table may take.
 BROADCAST_BYTES = "spark.forumlens.broadcastBytes"
+# The number of rows above which a join key is salted.
 HOT_KEY_ROWS = "spark.forumlens.hotKeyRows"
+# The posts per block when a topic model is too large to broadcast.
 BLOCK_POSTS = "spark.forumlens.blockPosts"
-_DEFAULTS = {BROADCAST_BYTES: 32 << 20, HOT_KEY_ROWS: 1_000_000, BLOCK_POSTS: 100_000}
+_DEFAULTS = {BROADCAST_BYTES: 128 << 20, HOT_KEY_ROWS: 1_000_000, BLOCK_POSTS: 100_000}
 
 _RUN_FOLDER = f"forumlens-{uuid.uuid4().hex}"
 
@@ -76,14 +82,24 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of independent steps, submitted side by side so that one fills the gaps that another leaves.
+
+    If a step fails, its error is raised once all have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as threads:
+        started = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate: the file size for a scan, and huge where the size is unknown."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` is known to be within the broadcast limit."""
-    return estimated_bytes(rows) <= setting(rows.sparkSession, BROADCAST_BYTES)
+def is_small(rows: DataFrame, growth: int = 8) -> bool:
+    """Whether ``rows`` is known to be within the broadcast limit if it is ``growth`` times larger in memory."""
+    return growth * estimated_bytes(rows) <= setting(rows.sparkSession, BROADCAST_BYTES)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

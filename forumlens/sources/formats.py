@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,6 +47,15 @@ def require_separate(spark: SparkSession, input_path: str, *output_paths: str) -
             raise ConfigurationError(f"The input {input_path} lies within the output {output_path}.")
 
 
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that may replace ``path``, provided that nothing but an earlier table is there."""
+    target = Location(rows.sparkSession, path)
+    is_table = (target / "{_SUCCESS,_temporary,_manifest.json,part-*}").exists()
+    if not is_table and (target.is_file() or (target / "*").exists()):
+        raise ConfigurationError(f"{path} exists and is not an earlier output, so it will not be replaced.")
+    return rows.write.mode("overwrite")
+
+
 def detect_format(spark: SparkSession, path: str) -> str:
     """``csv``, ``json`` or ``parquet``, going by the name of the first data file."""
     name = next(require_input(spark, path).data_file_names(), None)
@@ -94,7 +103,7 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """
     nested = (name for name, kind in rows.dtypes if kind.startswith(("array", "map", "struct")))
     rows = rows.withColumns({name: F.to_json(schemas.quoted(name)) for name in nested})
-    rows.write.mode("overwrite").options(**_CSV_WRITING).csv(path)
+    replacing(rows, path).options(**_CSV_WRITING).csv(path)
     write_manifest(rows.sparkSession, path, schema=rows.schema.jsonValue())
     return rows.sparkSession.read.options(**_CSV_READING).schema(rows.schema).csv(path)
 
@@ -109,7 +118,7 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace ``path`` by CSV if it ends in ``.csv`` and by Parquet otherwise. Returns the written rows."""
     if path.rstrip("/").endswith(".csv"):
         return write_csv(rows, path)
-    rows.write.mode("overwrite").parquet(path)
+    replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -7,11 +7,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forumlens.errors import MissingInputError
+from forumlens.errors import ConfigurationError, MissingInputError
 from forumlens.sources.files import Location
 
 _PUBLISHED = "_PUBLISHED"
 _ADDITION = "addition"
+_UPDATE = "update"
 _SNAPSHOT = "snapshot"
 
 
@@ -43,6 +44,8 @@ class Store:
         parts = self._current_parts()
         if not parts and self.schema is None:
             raise MissingInputError(f"There is no store at {self.path}.")
+        if any(part.kind == _UPDATE for part in parts[1:]):
+            raise ConfigurationError(f"{self.path} holds a stream's unmerged updates; export it first.")
         return self._scan(parts)
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame | None:
@@ -102,7 +105,7 @@ class MergingStore(Store):
     """A keyed table that takes frequent small updates without being rewritten for each.
 
     ``merge`` reduces rows to one per key, and must give the same result however the rows are split into
-    batches, as a sum or "the latest row" does. Updates are stored as additions and merged on reading. Once
+    batches, as a sum or "the latest row" does. Updates are stored as they come and merged on reading. Once
     ``max_parts`` have gathered, the next update folds them into a new snapshot.
     """
 
@@ -128,6 +131,6 @@ class MergingStore(Store):
             return
         parts = self._current_parts()
         if len(parts) < self.max_parts:
-            self._write(updates, _ADDITION, label)
+            self._write(updates, _UPDATE, label)
         else:
             self._write(self.merge(self._scan(parts).unionByName(updates)), _SNAPSHOT, label)

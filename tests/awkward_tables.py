@@ -13,12 +13,13 @@ WORD_TABLES = ("lexicon", "modifiers", "emoji_names", "stop_words", "word_vector
 POST_TABLES = ("submissions", "raw_posts", "stored_posts", "post_docs", "rated_posts", "feature_store")
 
 FRAGMENTS = [
-    *("good", "GOOD!", "bad", "(bad)", ":)", "<3", "very", "VERY", "slightly", "super", "not", "isn't", "NEVER"),
-    *("but", "BUT,", "no", "kind of", "least", "at least", "never so", "without a doubt", "nice try", "or", "the"),
-    *("!!", "??", "?", "😀", "😡😀", "❤\ufe0f", "🦩", "ads", "ad", "ad's", "boss", "bos", "s", "5's", "42", "٣٤", "x²", "_x"),
-    *("#AI", "##ai", "#Café", "#", "@ann", "@Ann", "@", "me@mail.example", "@bo-b", "budget", "Campaign", "広告", "𝐀𝐁"),
-    *("http", "http://a.example/#top", "HTTP://A", "awww", "www.a.example", "[", "]", "](", ")", "[a](b)", "[a](http://b)"),
-    *('"', '""', ",", "\\", '\\"', "'", "NA", "e\u0301", "\u200b", "\ufeff", "\0", "extraordinarily", "extraordinarilyy"),
+    *"good GOOD! bad (bad) :) <3 very VERY slightly super not isn't NEVER but BUT, no least or the".split(),
+    *("kind of", "at least", "never so", "without a doubt", "nice try"),
+    *"!! ?? ? 😀 😡😀 ❤️ 🦩 ads ad ad's boss bos s 5's 42 ٣٤ x² _x budget Campaign 広告 𝐀𝐁".split(),
+    *"#AI ##ai #Café # @ann @Ann @ me@mail.example @bo-b".split(),
+    *"http http://a.example/#top HTTP://A awww www.a.example [ ] ]( ) [a](b) [a](http://b)".split(),
+    *('"', '""', ",", "\\", '\\"', "'", "NA", "é", "​", "﻿", "\0"),
+    *("extraordinarily", "extraordinarilyy"),
 ]
 GAPS = [" "] * 8 + ["", "  ", "\n", "\r", "\r\n", "\t", "\x0b", "\x1c", "\x85", "\xa0", "\u2028", "\u3000"]
 
@@ -26,11 +27,13 @@ EPOCHS = [None, float("nan"), float("inf"), 0.0, -0.5, 1739167200.0, 1740420000.
 TIME_TEXTS = [
     *(None, "", "soon", " 2025-02-01", "2025-02-01 ", "2025-02-01\n", "2025-2-1", "2025-02-30", "2025", "-1.5", "1e9"),
     *("2025-02-01", "2025-02-01Z", "2025-02-01 10:00", "2025-02-01 24:00:00", "2025-02-01T23:59:60", "0000-01-01"),
-    *("2025-02-01T23:30:00-08:00", "2025-02-01 00:10:00.25+05:30", "2025-02-01T06:00:00Z", "1738368000.5", "99999999999"),
+    *("2025-02-01T23:30:00-08:00", "2025-02-01 00:10:00.25+05:30", "2025-02-01T06:00:00Z"),
+    *("1738368000.5", "99999999999"),
 ]
 DAMAGED_LINES = [
     *(None, "", " \u3000", "null", "[1, 2]", "7", '"post_id"', "{}", '{"post_id": ""}', '{"post_id": 7}'),
-    *('{"post_id": "a"', '{"post_id": "a"} x', '{"post_id": "a"}{"post_id": "b"}', '{"post_id": "a"}]', "{'post_id': 'a'}"),
+    *('{"post_id": "a"', '{"post_id": "a"} x', '{"post_id": "a"}{"post_id": "b"}', '{"post_id": "a"}]'),
+    "{'post_id': 'a'}",
     *('{"post_id": "a"}, 5', '{"Post_ID": "a"}', '{"inner": {"post_id": "a"}}', ' {"post_id": "a"} '),
     '{"post_id": "\\u00e9", "score": 5.0, "num_comments": "5", "title": 5, "text": ["x"], "created_utc": true}',
     '{"post_id": "b", "score": 9223372036854775808, "num_comments": -9223372036854775808, "created_utc": 1.7e9}',

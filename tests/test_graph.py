@@ -111,7 +111,8 @@ def test_the_summary_describes_the_same_partition(spark, data_dir, edges, commun
         inner = sum(communities[a] == communities[b] == name for a, b in ties)
         total = sum(degree[user] for user in members)
         share = inner / len(ties) - (total / (2 * len(ties))) ** 2
-        expected.append((name, len(members), inner, total, share, min(members, key=lambda u: (-degree[u], u)), len(names)))
+        top_user = max(sorted(members), key=degree.get)
+        expected.append((name, len(members), inner, total, share, top_user, len(names)))
     assert_same_rows(network.community_summary(spark, data_dir), expected)
 
 

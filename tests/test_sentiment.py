@@ -106,7 +106,8 @@ def test_full_rules_agree_with_a_word_by_word_reading(spark, awkward_dir):
     valences = {row["token"]: row["valence"] for row in read_rows(awkward_dir, "lexicon")}
     modifiers = read_rows(awkward_dir, "modifiers")
     boosters, negators, idioms = (
-        {row["token"]: row["weight"] for row in modifiers if row["kind"] == kind} for kind in ("booster", "negator", "idiom")
+        {row["token"]: row["weight"] for row in modifiers if row["kind"] == kind}
+        for kind in ("booster", "negator", "idiom")
     )
     emoji = {row["emoji"]: row["description"] for row in read_rows(awkward_dir, "emoji_names")}
     lexicon = SimpleNamespace(boosters=boosters, negators=negators, idioms=idioms, emoji=emoji)

@@ -74,6 +74,15 @@ def test_an_output_may_not_contain_the_input(spark, tmp_path):
             formats.require_separate(spark, f"{tmp_path}/posts-raw", output)
 
 
+def test_only_an_earlier_output_is_ever_replaced(posts, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for target in (tmp_path, notes):
+        with pytest.raises(ConfigurationError, match="not an earlier output"):
+            formats.write_table(posts, str(target))
+    assert notes.read_text() == "keep me"
+
+
 def test_a_time_range_reads_only_its_dates(spark, tmp_path):
     days = [(day, None if day is None else day * 86_400.0) for day in (None, 0, 1, 2, 3, 4)]
     write_by_date(spark.createDataFrame(days, "day int, created_utc double"), str(tmp_path))

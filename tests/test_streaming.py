@@ -92,7 +92,8 @@ def test_an_hourly_stream_runs_at_once_and_a_new_checkpoint_starts_afresh(spark,
 
 def test_repeats_within_a_time_limit_can_be_skipped(spark, feed):
     for day, ids in ((1, "aab"), (2, "bc"), (20, "d"), (21, "a")):
-        polled = [{"id": post_id, "subreddit": "x", "fetched_at": datetime(2025, 1, day, tzinfo=UTC)} for post_id in ids]
+        fetched_at = datetime(2025, 1, day, tzinfo=UTC)
+        polled = [{"id": post_id, "subreddit": "x", "fetched_at": fetched_at} for post_id in ids]
         feed.deliver(pa.Table.from_pylist(polled, feed.table.schema))
         feed.run(ingest.ingest, (), dedupe_within="2 days")
     assert sorted(row.post_id for row in ingest.post_store(spark, feed.store).read().collect()) == list("aabcd")
@@ -124,7 +125,8 @@ def test_streamed_topic_labels_equal_those_of_a_batch(spark, feed, tables, tmp_p
     model.save(str(tmp_path / "model"))
     feed.run_with_interruptions(features.assign_topics, str(tmp_path / "model"))
     labels = features.topic_labels(spark, feed.store).read()
-    at_once = model.assign(tables["submissions"], word_tokens("selftext", stop_words)).withColumnRenamed("id", "post_id")
+    submissions = tables["submissions"].withColumnRenamed("id", "post_id")
+    at_once = model.assign(submissions, word_tokens("selftext", stop_words))
     assert_same_rows(labels, at_once.select(*labels.columns), tolerance=0)
     assert_same_rows(labels.where("n_terms = 0").select("dominant_topic", "topic_confidence").distinct(), [(0, 0.125)])
 

@@ -36,8 +36,8 @@ def test_the_three_cleaners_differ_as_documented(spark):
         "HTTP://A.IO": ("HTTP://A.IO", "HTTP://A.IO", "httpaio"),
         " The cat\tand the, Dog\n": ("The cat and the, Dog", "cat the, Dog", "cat dog"),
     }
-    cleaners = cleaning.clean_basic("text"), cleaning.clean_web("text", STOP_WORDS), cleaning.clean_strict("text", STOP_WORDS)
-    assert evaluate(spark, cases, *cleaners) == list(cases.values())
+    web, strict = cleaning.clean_web("text", STOP_WORDS), cleaning.clean_strict("text", STOP_WORDS)
+    assert evaluate(spark, cases, cleaning.clean_basic("text"), web, strict) == list(cases.values())
 
 
 def check_against_python(spark, texts):

@@ -105,7 +105,7 @@ def test_embeddings_stay_as_they_are_unless_they_can_shrink(spark, dimensions):
 
 def test_a_callers_model_sees_every_text(spark):
     encoder = ModelEncoder(lambda: lambda texts: [[len(text), text.count("e")] for text in texts], width=2)
-    posts = spark.createDataFrame([("a", "tree"), ("b", None), ("c", "e" * 50_000)], "post_id string, clean_text string")
+    posts = spark.createDataFrame(zip("abc", ["tree", None, "e" * 50_000]), "post_id string, clean_text string")
     assert_same_rows(embed_posts(posts, encoder), [("a", [4.0, 2.0]), ("b", [0.0, 0.0]), ("c", [5e4, 5e4])])
 
 
