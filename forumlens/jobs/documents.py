@@ -7,8 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from forumlens.runtime import cached
-from forumlens.sources.formats import read_posts, require_separate, write_table
-from forumlens.sources.post_docs import accepted_posts, check_lines, rejected_lines
+from forumlens.sources.formats import require_separate, write_table
+from forumlens.sources.post_docs import accepted_posts, check_lines, read_lines, rejected_lines
 
 log = logging.getLogger(__name__)
 
@@ -16,14 +16,14 @@ log = logging.getLogger(__name__)
 def validate_export(spark: SparkSession, export: str, quarantine: str) -> DataFrame:
     """Write each unusable line to ``quarantine`` with its reason."""
     require_separate(spark, export, quarantine)
-    lines = read_posts(spark, export, "line_id", "doc")
+    lines = read_lines(spark, export)
     return _quarantine(lines, check_lines(lines), quarantine)
 
 
 def import_export(spark: SparkSession, export: str, output: str, quarantine: str) -> DataFrame:
     """Write the usable lines to ``output`` as typed posts, and the others to ``quarantine``."""
     require_separate(spark, export, output, quarantine)
-    lines = read_posts(spark, export, "line_id", "doc")
+    lines = read_lines(spark, export)
     with cached(check_lines(lines)) as checked:
         _quarantine(lines, checked, quarantine)
         return write_table(accepted_posts(checked), output)

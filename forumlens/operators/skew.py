@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumlens.runtime import HOT_KEY_ROWS, is_small, setting
+from forumlens.runtime import HOT_KEY_ROWS, cached, is_small, setting
 
 # Any key lighter than the thousand heaviest holds under a thousandth of the rows and needs no help.
 MAX_HOT_KEYS = 1_000
@@ -37,9 +38,33 @@ class HotKeys:
         The ``rows`` of a hot key are scattered by a hash of their content, and its row of ``lookup`` is
         copied to meet them. Other keys are joined as usual.
         """
+        return self.scatter(rows, key).join(self.copy(lookup, key), [*self.columns(key), *also]).drop("_salt")
+
+    def columns(self, key: str) -> list[str]:
+        """The columns on which scattered rows and copied lookups meet."""
+        return [key, "_salt"] if self.values else [key]
+
+    def scatter(self, rows: DataFrame, key: str) -> DataFrame:
+        return rows.withColumn("_salt", F.pmod(F.hash("*"), self._n_salts(key))) if self.values else rows
+
+    def copy(self, lookup: DataFrame, key: str) -> DataFrame:
         if not self.values:
-            return rows.join(lookup, [key, *also])
-        n_salts = F.when(F.col(key).isin(*self.values), SALTS).otherwise(1)
-        scattered = rows.withColumn("_salt", F.pmod(F.hash("*"), n_salts))
-        copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-        return scattered.join(copied, [key, *also, "_salt"]).drop("_salt")
+            return lookup
+        return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._n_salts(key) - 1)))
+
+    def _n_salts(self, key: str) -> Column:
+        return F.when(F.col(key).isin(*self.values), SALTS).otherwise(1)
+
+
+@contextmanager
+def repeated_join(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins ``rows`` with one lookup after another, without moving or sorting ``rows`` again."""
+    if is_small(rows):
+        yield lambda lookup: F.broadcast(rows).join(lookup, key)
+        return
+    hot = HotKeys.find(rows, key)
+    columns = hot.columns(key)
+    with cached(hot.scatter(rows, key).repartition(*columns).sortWithinPartitions(*columns)) as arranged:
+        # Once the cache is filled, Spark knows its layout and plans no shuffle for it.
+        arranged.count()
+        yield lambda lookup: arranged.join(hot.copy(lookup, key), columns).drop("_salt")

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from forumlens.errors import ConfigurationError, MissingModelError, NotConvergedError
 from forumlens.functions.arrays import vector_sum
 from forumlens.kernels.matrices import as_rows, to_lists, to_matrix
-from forumlens.runtime import cached
 from forumlens.sources.formats import replacing
 from forumlens.sources.manifest import read_manifest, write_manifest
 
@@ -50,15 +49,15 @@ class Projection:
     ) -> Projection:
         """Decompose a column of arrays, or of ``(indices, values)`` structs, that are ``width`` wide.
 
-        Passes continue until the last one raised no singular value by more than the share ``tolerance``.
+        Passes over ``posts``, which should be materialized, continue until the last one raised no singular
+        value by more than the share ``tolerance``.
         """
         rows = posts.select(F.col(vector).alias("vector"))
         if width <= _EXACT_WIDTH:
             basis = np.eye(width)
             images = gram_times(rows, basis)
         else:
-            with cached(rows):
-                basis, images = _krylov_space(rows, width, n_components, tolerance, seed)
+            basis, images = _krylov_space(rows, width, n_components, tolerance, seed)
         singular_values, mixtures = _strongest(basis, images, n_components)
         components = basis @ mixtures
         signs = np.sign(components[np.abs(components).argmax(axis=0), np.arange(n_components)])

@@ -55,21 +55,23 @@ def apply_saved_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     return TfidfModel.load(spark, path).weights(cleaned_stored_posts(tables))
 
 
-def _posts_and_lsa(tables: Tables) -> tuple[DataFrame, LsaModel]:
+def _vectors_and_lsa(tables: Tables) -> tuple[DataFrame, LsaModel]:
     posts = cleaned_posts(tables)
-    return posts, LsaModel.fit(posts, TfidfModel.fit(posts, tables.stop_lists.vector))
+    tfidf = TfidfModel.fit(posts, tables.stop_lists.vector)
+    vectors = materialize(tfidf.with_vectors(posts).select("post_id", "tfidf"))
+    return vectors, LsaModel.fit(vectors, tfidf)
 
 
 def lsa_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's TF-IDF weights reduced to fifty latent-semantic coordinates."""
-    posts, model = _posts_and_lsa(Tables(spark, data_dir))
-    return model.with_coordinates(posts).select("post_id", "lsa")
+    vectors, model = _vectors_and_lsa(Tables(spark, data_dir))
+    return model.project(vectors).select("post_id", "lsa")
 
 
 def lsa_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """What those coordinates mean: each component's strength and term loadings, as saved for later use."""
     path = scratch_path(spark, "lsa")
-    _, model = _posts_and_lsa(Tables(spark, data_dir))
+    _, model = _vectors_and_lsa(Tables(spark, data_dir))
     model.save(path)
     return LsaModel.loadings(spark, path)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlens.functions import patterns
@@ -10,9 +10,18 @@ from forumlens.functions.arrays import bind
 from forumlens.functions.times import from_epoch_seconds, from_time_text
 from forumlens.functions.tokens import or_empty
 from forumlens.runtime import checkpoint, compute_once
-from forumlens.schemas import require_columns
+from forumlens.schemas import RAW_POSTS, require_columns
+from forumlens.sources.formats import detect_format, read_posts
 
-POST_FIELDS = ("platform", "post_id", "author", "title", "text", "score", "created_utc", "num_comments")
+# The fields that are taken from a document, with their declared types: those of a raw post.
+POST_FIELDS = dict(column.split() for column in RAW_POSTS.split(", "))
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """An export that is already such a table, or JSON-lines files, whose lines are given ascending ids."""
+    if detect_format(spark, path) == "json":
+        return spark.read.text(path).selectExpr("monotonically_increasing_id() AS line_id", "value AS doc")
+    return read_posts(spark, path, "line_id", "doc")
 
 
 def _parse_whole(doc: Column) -> Column:
@@ -47,18 +56,14 @@ def _json_type(value: Column) -> Column:
     )
 
 
-def _field(name: str, sql_type: str) -> Column:
-    """A field's value if it has exactly that type. A quoted number is not a number, nor the reverse."""
-    value = F.col("fields")[name]
+def _typed(value: Column, sql_type: str) -> Column:
+    """A JSON value if it has exactly that type: a quoted number is no number. A time may be either."""
+    if sql_type == "timestamp":
+        from_text = bind(_typed(value, "string"), from_time_text)
+        return F.when(_json_type(value) == "number", from_epoch_seconds(value.try_cast("double"))).otherwise(from_text)
     return F.when(F.schema_of_variant(value) == sql_type.upper(), value.try_cast(sql_type))
 
 
-def _time_field(name: str) -> Column:
-    value = F.col("fields")[name]
-    from_number = from_epoch_seconds(value.try_cast("double"))
-    return F.when(_json_type(value) == "number", from_number).otherwise(bind(_field(name, "string"), from_time_text))
-
-
 def check_lines(lines: DataFrame) -> DataFrame:
     """Every line with its typed post fields, and for an unusable line a ``reason`` and its ``doc``.
 
@@ -70,11 +75,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("fields").isNull(), "not_an_object")
         .when(or_empty("post_id") == "", "no_post_id")
     )
-    typed = {
-        **{name: _field(name, "string") for name in ("platform", "post_id", "author", "title", "text")},
-        **{name: _field(name, "bigint") for name in ("score", "num_comments")},
-        "created_utc": _time_field("created_utc"),
-    }
+    typed = {name: _typed(F.col("fields")[name], sql_type) for name, sql_type in POST_FIELDS.items()}
     return (
         _parsed(lines)
         .withColumns(typed)

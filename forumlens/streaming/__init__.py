@@ -1,5 +1,5 @@
 """Continuous jobs. Each takes a streaming DataFrame, keeps a store up to date and survives restarts.
 
-Rows count however late they arrive, so no watermark can bound Spark's own state. Whatever grows with the
-feed is therefore kept in the stores instead, where a batch costs work in proportion to its own size.
+Rows count however late they arrive, so no watermark could bound Spark's own state. Whatever grows with the
+feed is therefore kept in the stores instead, and a batch writes only what it adds.
 """

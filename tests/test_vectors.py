@@ -86,7 +86,8 @@ def test_components_beyond_the_rank_are_zero(spark, width):
 @pytest.mark.parametrize(("texts", "expected"), [(["", "a"], [[0], [0]]), (["word", ""], [[1], [0]])])
 def test_tiny_vocabularies_still_give_one_coordinate(spark, texts, expected):
     posts = spark.createDataFrame(enumerate(texts), "post_id int, clean_text string")
-    model = LsaModel.fit(posts, TfidfModel.fit(posts, stop_words=()))
+    tfidf = TfidfModel.fit(posts, stop_words=())
+    model = LsaModel.fit(tfidf.with_vectors(posts), tfidf)
     assert column_matrix(model.with_coordinates(posts), "lsa").tolist() == expected
 
 
