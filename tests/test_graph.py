@@ -102,6 +102,16 @@ def test_a_ring_of_cliques_falls_into_its_cliques(spark):
     assert_same_rows(find_communities(tie_table(spark, ties)), expected)
 
 
+@pytest.mark.parametrize("n_hubs", [2, 6])
+def test_hubs_that_everybody_mentions_do_not_swallow_the_communities(spark, edges, n_hubs):
+    users = sorted({user for edge in edges for user in edge})
+    own_ties = edges if n_hubs > 2 else []
+    ties = brute_force.ties([*own_ties, *((user, f"hub{i}") for user in users for i in range(n_hubs))])
+    found = dict(find_communities(tie_table(spark, ties)).collect())
+    sequential = brute_force.modularity(ties, brute_force.sequential_louvain(ties))
+    assert brute_force.modularity(ties, found) >= sequential - 0.025
+
+
 def test_the_summary_describes_the_same_partition(spark, data_dir, edges, communities):
     ties = brute_force.ties(edges)
     degree, names = Counter(user for tie in ties for user in tie), set(communities.values())
