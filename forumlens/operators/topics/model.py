@@ -23,7 +23,7 @@ from forumlens.functions.arrays import argmax
 from forumlens.kernels.dirichlet import MAX_UPDATES, expected_counts, term_affinities, topic_shares
 from forumlens.kernels.matrices import SparseRows
 from forumlens.operators.ranking import number_rows, top_k
-from forumlens.operators.topics.term_weights import SCHEMA, BroadcastWeights, Kernel, ShuffledWeights, term_weights
+from forumlens.operators.topics.term_weights import SCHEMA, TermWeights
 from forumlens.operators.vocabulary import Pruning, pruned_vocabulary
 from forumlens.runtime import cached, materialize
 from forumlens.sources.formats import replacing
@@ -39,12 +39,15 @@ _DRAFTS_PER_TOPIC = 3
 # Drafts need only a rough idea of each post's mixture.
 _DRAFT_UPDATES = 20
 
+# A matrix of zeros and ones that says which of a term's weights add up to each topic of one model.
+Layout = np.ndarray
+
 
 @dataclass(frozen=True)
 class TopicModel:
     """For every vocabulary term, one Dirichlet weight per topic."""
 
-    weights: BroadcastWeights | ShuffledWeights
+    weights: TermWeights
 
     @classmethod
     def fit(
@@ -126,7 +129,7 @@ class TopicModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TopicModel:
         n_topics = read_manifest(spark, path, MissingModelError)["n_topics"]
-        return cls(term_weights(spark.read.schema(SCHEMA).parquet(path), n_topics))
+        return cls(TermWeights.of(spark.read.schema(SCHEMA).parquet(path), n_topics))
 
 
 def fit_topic_models(
@@ -141,29 +144,31 @@ def fit_topic_models(
     if min(topic_counts, default=0) < 1:
         raise ConfigurationError("A topic model needs at least one topic.")
     draft_passes = passes // 3
-    widths = [count * _DRAFTS_PER_TOPIC if draft_passes else count for count in topic_counts]
+    draft_counts = [count * _DRAFTS_PER_TOPIC if draft_passes else count for count in topic_counts]
 
     with cached(posts.select(tokens.alias("_tokens"))) as corpus:
         vocabulary = pruned_vocabulary(corpus, F.col("_tokens"), pruning)
-        weights = term_weights(materialize(vocabulary.select("term", _initial_weights(widths, seed))), sum(widths))
+        start = materialize(vocabulary.select("term", _initial_weights(draft_counts, seed)))
+        weights = TermWeights.of(start, sum(draft_counts))
         if not weights.totals.any():
-            return [TopicModel(weights.updated(weights.rows(), count)) for count in topic_counts]
+            return [TopicModel(TermWeights.of(start, count)) for count in topic_counts]
+
         with weights.arranged(corpus) as arranged:
-            for done in range(passes):
-                models = np.hsplit(np.eye(weights.width), np.cumsum(widths)[:-1])
-                if done == draft_passes > 0:
-                    products, widths = weights.dot_products(), topic_counts
-                    models = [_merged(drafts, n, products, weights.totals) for drafts, n in zip(models, widths)]
-                kernel = _expectation(models, weights.totals, _DRAFT_UPDATES if done < draft_passes else MAX_UPDATES)
-                expected = weights.sum_per_term(arranged, kernel, sum(widths))
-                weights = weights.updated(_with_priors(expected, widths), sum(widths))
+            drafts = _side_by_side(draft_counts)
+            for _ in range(draft_passes):
+                weights = _one_pass(arranged, weights, drafts, _DRAFT_UPDATES)
+            products = weights.dot_products()
+            layouts = [_merged(draft, count, products, weights.totals) for draft, count in zip(drafts, topic_counts)]
+            for _ in range(passes - draft_passes):
+                weights = _one_pass(arranged, weights, layouts, MAX_UPDATES)
+                layouts = _side_by_side(topic_counts)
 
     if len(topic_counts) == 1:
         return [TopicModel(weights)]
-    side_by_side = weights.rows()
+    together = weights.rows()
     return [
-        TopicModel(weights.updated(side_by_side.withColumn("weights", F.slice("weights", start, count)), count))
-        for start, count in zip(accumulate(topic_counts, initial=1), topic_counts)
+        TopicModel(weights.updated(together.withColumn("weights", F.slice("weights", first, count)), count))
+        for first, count in zip(accumulate(topic_counts, initial=1), topic_counts)
     ]
 
 
@@ -174,28 +179,30 @@ def _initial_weights(widths: Sequence[int], seed: int) -> Column:
     return F.expr(f"concat({', '.join(draws)}) AS weights")
 
 
-def _with_priors(expected: DataFrame, widths: Sequence[int]) -> DataFrame:
-    priors = ", ".join(f"array_repeat(1 / {width}, {width})" for width in widths)
-    return expected.selectExpr("term", f"zip_with(weights, concat({priors}), (uses, prior) -> uses + prior) AS weights")
+def _side_by_side(widths: Sequence[int]) -> list[Layout]:
+    return np.hsplit(np.eye(sum(widths)), np.cumsum(widths)[:-1])
 
 
-def _expectation(models: Sequence[np.ndarray], totals: np.ndarray, max_updates: int) -> Kernel:
-    """The kernel of one pass. A model is a 0/1 matrix that says which weights add up to each of its topics."""
+def _one_pass(corpus: DataFrame, weights: TermWeights, layouts: Sequence[Layout], max_updates: int) -> TermWeights:
+    """New weights, side by side: each topic's expected uses of each term in all posts, plus the prior."""
+    totals, widths = weights.totals, [layout.shape[1] for layout in layouts]
 
-    def expect(counts: SparseRows, weights: np.ndarray) -> np.ndarray:
-        affinities = (term_affinities(weights @ model, totals @ model) for model in models)
-        return np.hstack([expected_counts(counts, of_model, max_updates) for of_model in affinities])
+    def expect(counts: SparseRows, own_weights: np.ndarray) -> np.ndarray:
+        per_model = (term_affinities(own_weights @ layout, totals @ layout) for layout in layouts)
+        return np.hstack([expected_counts(counts, affinities, max_updates) for affinities in per_model])
 
-    return expect
+    priors = ", ".join(f"array_repeat(1 / {width}, {width})" for width in widths)
+    smoothed = f"zip_with(weights, concat({priors}), (uses, prior) -> uses + prior) AS weights"
+    return weights.updated(weights.sum_per_term(corpus, expect, sum(widths)).selectExpr("term", smoothed), sum(widths))
 
 
-def _merged(model: np.ndarray, n_topics: int, products: np.ndarray, totals: np.ndarray) -> np.ndarray:
+def _merged(layout: Layout, n_topics: int, products: np.ndarray, totals: np.ndarray) -> Layout:
     """Merge a model's topics, the most alike and the smallest first, until ``n_topics`` are left."""
-    while model.shape[1] > n_topics:
-        dots, sizes = model.T @ products @ model, totals @ model
+    while layout.shape[1] > n_topics:
+        dots, sizes = layout.T @ products @ layout, totals @ layout
         cosines = dots / np.sqrt(np.outer(dots.diagonal(), dots.diagonal()))
         costs = (1 - cosines) / np.add.outer(1 / sizes, 1 / sizes)
         np.fill_diagonal(costs, np.inf)
         pair = np.unravel_index(costs.argmin(), costs.shape)
-        model = np.column_stack([np.delete(model, pair, axis=1), model[:, pair].sum(axis=1)])
-    return model
+        layout = np.column_stack([np.delete(layout, pair, axis=1), layout[:, pair].sum(axis=1)])
+    return layout
