@@ -13,13 +13,14 @@ from forumlens.functions.times import utc_week
 from forumlens.functions.tokens import word_tokens
 from forumlens.operators.feed import latest_sightings
 from forumlens.operators.terms import word_and_bigram_uses
+from forumlens.runtime import checkpoint
 
 # 2^14 registers give distinct counts a standard error of about 0.8%.
 _LOG2_REGISTERS = 14
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2_000
-# The tasks' frequent-term sketches are first merged in this many groups, so that no task receives them all.
-_MERGE_GROUPS = 1_000
+# The tasks' frequent-term sketches are merged into at most this many, so that no task receives them all.
+_MAX_SKETCHES = 1_000
 
 
 def forum_reach(submissions: DataFrame) -> DataFrame:
@@ -55,17 +56,21 @@ def frequent_terms(
 
     Counts are within the share ``error`` of the total, and no term rarer than ``support - error`` is listed.
     """
-    # A frequent-items sketch that tracks m terms miscounts by less than 3.5/m of the total.
-    tracked = math.ceil(3.5 / (error / 2))
-    most_listed = math.ceil(1 / (support - error))
-    terms = word_and_bigram_uses(submissions, word_tokens("selftext", stop_words))
+    # A quarter of the error goes to the sketches, each of which miscounts by less than 3.5 / tracked of its
+    # total, and a quarter to the terms that are too rare for a sketch to list.
+    tracked, listed = math.ceil(3.5 / (error / 4)), math.ceil(1 / (error / 4))
+    sketches = checkpoint(
+        word_and_bigram_uses(submissions, word_tokens("selftext", stop_words))
+        .withColumn("sketch", F.spark_partition_id() % _MAX_SKETCHES)
+        .groupBy("sketch")
+        .agg(F.expr(f"approx_top_k(term, {listed}, {tracked}) AS leaders"), F.count("*").alias("n_terms"))
+    )
     return (
-        terms.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(term, {tracked}) AS sketch"), F.count("*").alias("n_terms"))
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n_terms) AS total_terms")
-        .where("total_terms > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_listed})) AS (term, approx_count)", "total_terms")
+        sketches.selectExpr("inline(leaders) AS (term, uses)", "n_terms")
+        .where(f"uses >= n_terms / {listed}")
+        .groupBy("term")
+        .agg(F.sum("uses").alias("approx_count"))
+        .withColumn("total_terms", sketches.agg(F.sum("n_terms")).scalar())
         .where(F.col("approx_count") >= (support - error / 2) * F.col("total_terms"))
     )
 
