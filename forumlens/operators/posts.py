@@ -39,6 +39,12 @@ def with_parsed_time(posts: DataFrame) -> DataFrame:
     return posts.withColumn("created_utc", created_time(posts))
 
 
+def without_nan(posts: DataFrame) -> DataFrame:
+    """Turn NaN, which other tools write for a missing number, into null in every floating-point column."""
+    floats = (name for name, kind in posts.dtypes if kind in ("float", "double"))
+    return posts.withColumns({name: measures.nan_to_null(quoted(name)) for name in floats})
+
+
 def clean_posts(posts: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """Fill missing titles and add ``clean_text``, the body without links and stop words."""
     require_columns(posts, "title", "text")

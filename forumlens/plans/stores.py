@@ -4,7 +4,6 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forumlens.functions.measures import nan_to_null
 from forumlens.jobs import upkeep
 from forumlens.operators import merging, posts
 from forumlens.plans.inputs import cleaned_posts
@@ -20,8 +19,7 @@ def append_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     store = Store(spark, scratch_path(spark, "post_store"))
     columns = store.replace(tables["stored_posts"].drop(posts.STORE_KEY)).columns
-    content = upkeep.append_submissions(store, tables["submissions"])
-    return content.select(*columns).withColumn("created_utc", nan_to_null("created_utc"))
+    return posts.without_nan(upkeep.append_submissions(store, tables["submissions"]).select(*columns))
 
 
 def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,18 +37,22 @@ def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
-
-
 @pytest.fixture(scope="session")
 def awkward_dir(data_dir, tmp_path_factory) -> str:
+    """The usual tables with awkward rows added."""
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(Path(data_dir), folder)
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def small_dir(tmp_path_factory) -> str:
+    """A tenth of the usual posts, and the same awkward ones."""
+    folder = tmp_path_factory.mktemp("small")
+    write_awkward_tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", folder)
+    return str(folder)
+
+
 @pytest.fixture
 def as_if_large(spark):
     """A context in which small inputs take the paths meant for large ones: no broadcasts, salted joins, many tasks."""

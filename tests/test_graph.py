@@ -26,13 +26,13 @@ def tie_table(spark, ties):
 
 
 @pytest.fixture(scope="module")
-def edges(data_dir):
-    return brute_force.mention_edges(read_rows(data_dir, "raw_posts"))
+def edges(awkward_dir):
+    return brute_force.mention_edges(read_rows(awkward_dir, "raw_posts"))
 
 
 @pytest.fixture(scope="module")
-def communities(spark, data_dir):
-    return dict(network.mention_communities(spark, data_dir).collect())
+def communities(spark, awkward_dir):
+    return dict(network.mention_communities(spark, awkward_dir).collect())
 
 
 @pytest.mark.parametrize(
@@ -50,9 +50,9 @@ def test_a_lone_user_is_fully_central(spark):
     assert_same_rows(find_communities(mentions.undirected_ties(loop)), [("a", "a")])
 
 
-def test_top_influencers_lead_the_exact_ranking(spark, data_dir, edges):
+def test_top_influencers_lead_the_exact_ranking(spark, awkward_dir, edges):
     exact = brute_force.pagerank(edges)
-    top = network.top_influencers(spark, data_dir).orderBy("rank").collect()
+    top = network.top_influencers(spark, awkward_dir).orderBy("rank").collect()
     assert [row["rank"] for row in top] == list(range(1, 21))
     assert [row.pagerank for row in top] == pytest.approx([exact[row.user] for row in top], rel=1e-3)
     assert [row.pagerank for row in top] == pytest.approx(sorted(exact.values(), reverse=True)[:20], rel=1e-3)
@@ -112,7 +112,7 @@ def test_hubs_that_everybody_mentions_do_not_swallow_the_communities(spark, edge
     assert brute_force.modularity(ties, found) >= sequential - 0.025
 
 
-def test_the_summary_describes_the_same_partition(spark, data_dir, edges, communities):
+def test_the_summary_describes_the_same_partition(spark, awkward_dir, edges, communities):
     ties = brute_force.ties(edges)
     degree, names = Counter(user for tie in ties for user in tie), set(communities.values())
     expected = []
@@ -123,7 +123,7 @@ def test_the_summary_describes_the_same_partition(spark, data_dir, edges, commun
         share = inner / len(ties) - (total / (2 * len(ties))) ** 2
         top_user = max(sorted(members), key=degree.get)
         expected.append((name, len(members), inner, total, share, top_user, len(names)))
-    assert_same_rows(network.community_summary(spark, data_dir), expected)
+    assert_same_rows(network.community_summary(spark, awkward_dir), expected)
 
 
 def test_two_triangles_with_a_bridge_and_a_loop(spark, as_if_large):

@@ -37,14 +37,14 @@ def assert_leading_coordinates(coordinates, matrix, tolerance):
     assert np.allclose(coordinates.T @ coordinates / np.outer(lengths, lengths), np.eye(len(lengths)), atol=1e-8)
 
 
-def test_latent_coordinates_and_components_match_an_exact_decomposition(spark, data_dir):
-    post_ids = sorted(post["post_id"] for post in read_rows(data_dir, "raw_posts"))
-    weights = weight_matrix(data_dir, vectors_sql.TFIDF_WEIGHTS, post_ids)
-    coordinates = column_matrix(vectors.lsa_features(spark, data_dir), "lsa")
+def test_latent_coordinates_and_components_match_an_exact_decomposition(spark, awkward_dir):
+    post_ids = sorted(post["post_id"] for post in read_rows(awkward_dir, "raw_posts"))
+    weights = weight_matrix(awkward_dir, vectors_sql.TFIDF_WEIGHTS, post_ids)
+    coordinates = column_matrix(vectors.lsa_features(spark, awkward_dir), "lsa")
     assert coordinates.shape == (len(post_ids), 50)
     assert_leading_coordinates(coordinates, weights, tolerance=0.02)
 
-    loadings, singular_values = loading_matrix(vectors.lsa_components(spark, data_dir))
+    loadings, singular_values = loading_matrix(vectors.lsa_components(spark, awkward_dir))
     assert np.allclose(loadings.T @ loadings, np.eye(50), atol=1e-9)
     assert (loadings.max(axis=0) >= -loadings.min(axis=0)).all()
     assert np.allclose(weights @ loadings, coordinates, atol=1e-6)
