@@ -158,7 +158,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 @_command(
     "import-docs",
-    _option("export", "a table of line_id and doc, the JSON text of a stored post"),
+    _option("export", "JSON-lines files, or a table of line_id and doc"),
     _option("quarantine", "the table that receives the unusable lines"),
     _option("--output", "the table that receives the posts; without it the export is only validated"),
 )
@@ -265,6 +265,12 @@ def _run_all(spark: SparkSession, args: Namespace) -> None:
     chain.run_chain(spark, args.posts, args.output, tables.stop_lists, tables.lexicon)
 
 
+@_command("load", _POSTS, _STORE)
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Add an existing table of posts or features to a store as it is."""
+    Store(spark, args.store).append(read_posts(spark, args.posts, "post_id"))
+
+
 @_command("append", _FEED, _STORE)
 def _append(spark: SparkSession, args: Namespace) -> None:
     """Append polled submissions to the post store."""

@@ -40,11 +40,10 @@ def from_time_text(text: Column, formats: Sequence[str] = ()) -> Column:
 
 
 def _offset_minutes(text: Column) -> Column:
+    """The value of a final ``+HH:MM`` or ``-HH:MM``; otherwise 0."""
     hours, minutes = (F.substring(text, start, 2).try_cast("bigint") for start in (-5, -2))
-    offset = hours * 60 + minutes
-    return F.when(F.substring(text, -3, 1) != ":", 0).otherwise(
-        F.when(F.substring(text, -6, 1) == "+", offset).when(F.substring(text, -6, 1) == "-", -offset).otherwise(0)
-    )
+    offset, sign, separator = hours * 60 + minutes, F.substring(text, -6, 1), F.substring(text, -3, 1)
+    return F.when(separator != ":", 0).when(sign == "+", offset).when(sign == "-", -offset).otherwise(0)
 
 
 def parse_timestamp(value: Column, data_type: DataType, formats: Sequence[str] = ()) -> Column:

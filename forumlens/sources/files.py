@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -34,14 +35,9 @@ class Location:
         """The sorted names of the subfolders that hold a file called ``marker``."""
         return sorted(match.getPath().getParent().getName() for match in (self / f"*/{marker}")._matches())
 
-    def data_file_names(self) -> Iterator[str]:
-        """The names of the files at or below the path, listed lazily, without those that Spark ignores."""
-        for match in self._matches():
-            files = self._fs.listFiles(match.getPath(), True)
-            while files.hasNext():
-                name = files.next().getPath().getName()
-                if not name.startswith(("_", ".")):
-                    yield name
+    def first_data_file(self) -> str | None:
+        """The name of a file at or below the path that Spark would read, found without listing them all."""
+        return next((file.getPath().getName() for file in self._data_files()), None)
 
     def size(self) -> int:
         """The total bytes at or below the path."""
@@ -49,8 +45,9 @@ class Location:
 
     def fingerprint(self) -> str:
         """A text that changes when the content is rewritten or added to."""
-        modified = max((match.getModificationTime() for match in self._matches()), default=0)
-        return f"{self._qualified()} {self.size()} {modified}"
+        # Object stores keep no times for folders, so a file stands in for the folder.
+        stamps = (f"{file.getPath().getName()} {file.getModificationTime()}" for file in self._data_files())
+        return f"{self._qualified()} {self.size()} {next(stamps, '')}"
 
     def read_bytes(self) -> bytes:
         stream = self._fs.open(self._path)
@@ -72,5 +69,13 @@ class Location:
     def _qualified(self) -> str:
         return self._fs.makeQualified(self._path).toString().rstrip("/")
 
-    def _matches(self):
+    def _matches(self) -> Sequence[JavaObject]:
         return self._fs.globStatus(self._path) or []
+
+    def _data_files(self) -> Iterator[JavaObject]:
+        for match in self._matches():
+            files = self._fs.listFiles(match.getPath(), True)
+            while files.hasNext():
+                file = files.next()
+                if not file.getPath().getName().startswith(("_", ".")):
+                    yield file

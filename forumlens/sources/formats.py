@@ -58,7 +58,7 @@ def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
 
 def detect_format(spark: SparkSession, path: str) -> str:
     """``csv``, ``json`` or ``parquet``, going by the name of the first data file."""
-    name = next(require_input(spark, path).data_file_names(), None)
+    name = require_input(spark, path).first_data_file()
     if name is None:
         raise MissingInputError(f"There are no data files at {path}.")
     suffixes = reversed(name.lower().split(".")[1:])

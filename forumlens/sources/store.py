@@ -6,6 +6,7 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from forumlens.errors import ConfigurationError, MissingInputError
 from forumlens.sources.files import Location
@@ -15,6 +16,8 @@ _ADDITION = "addition"
 _UPDATE = "update"
 _SNAPSHOT = "snapshot"
 
+Check = Callable[[DataFrame], None]
+
 
 class _Part(NamedTuple):
     number: str
@@ -55,7 +58,7 @@ class Store:
             part = self._write(rows, _ADDITION, label)
         return self._scan([part], rows.schema) if part else None
 
-    def replace(self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, verify: Check | None = None) -> DataFrame:
         """Make ``rows``, which may be computed from this store, the whole table, and return it as stored.
 
         ``verify`` sees the written rows before readers do, and rejects them by raising.
@@ -80,17 +83,19 @@ class Store:
     def _path_of(self, part: _Part) -> str:
         return f"{self.path}/{'-'.join(part)}"
 
-    def _scan(self, parts: list[_Part], schema=None) -> DataFrame:
+    def _scan(self, parts: list[_Part], schema: StructType | str | None = None) -> DataFrame:
         schema = schema or self.schema
         if not parts:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema) if schema else self.spark.read.option("mergeSchema", True)
         return reader.parquet(*map(self._path_of, parts))
 
-    def _write(
-        self, rows: DataFrame, kind: str, label: str, verify: Callable[[DataFrame], None] | None = None
-    ) -> _Part:
-        number = max((int(part.number) for part in self._parts()), default=0) + 1
+    def _write(self, rows: DataFrame, kind: str, label: str, verify: Check | None = None) -> _Part:
+        parts = self._parts()
+        if not parts and (self._folder.is_file() or (self._folder / "[^0-9._]*").exists()):
+            raise ConfigurationError(f"{self.path} holds other files, whose rows a store there would hide.")
+        number = int(parts[-1].number) + 1 if parts else 1
+        # A number that a stopped run has used is passed over, so its files need not be removed.
         while (self._folder / f"{number:08d}-*").exists():
             number += 1
         part = _Part(f"{number:08d}", kind, label)
@@ -110,12 +115,7 @@ class MergingStore(Store):
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        merge: Callable[[DataFrame], DataFrame],
-        max_parts: int = 24,
+        self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame], max_parts: int = 24
     ):
         super().__init__(spark, path, schema)
         self.merge = merge

@@ -40,15 +40,16 @@ def grow_mention_graph(submissions: DataFrame, path: str, schedule: Schedule) ->
     def write_batch(batch: DataFrame, label: str) -> None:
         counted = _counted_links(batch.sparkSession, path)
         times = F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen")
-        with cached(batch.groupBy(*_LINK).agg(*times)) as seen:
+        links = batch.groupBy(*_LINK).agg(*times)
+        with cached(links) as seen, not_yet_stored(seen, counted.read(), _LINK) as unknown:
             updates = seen.withColumn("n_posts", F.lit(0))
             # On a replay this returns the links that were new the first time.
-            new = counted.append(not_yet_stored(seen, counted.read(), _LINK).select(*_LINK), label)
+            new = counted.append(unknown.select(*_LINK), label)
             if new is not None:
                 updates = updates.unionByName(new.withColumn("n_posts", F.lit(1)), allowMissingColumns=True)
             edge_table(batch.sparkSession, path).upsert(_combine(updates), label)
 
-    links = as_stored_posts(submissions, "fetched_at").select(
+    sightings = as_stored_posts(submissions, "fetched_at").select(
         F.col("author").alias("src"), F.explode(mentions("text")).alias("dst"), "post_id", "fetched_at"
     )
-    return start(links, write_batch, schedule)
+    return start(sightings, write_batch, schedule)
