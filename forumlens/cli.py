@@ -25,6 +25,7 @@ from forumlens.operators.features import FeatureSettings
 from forumlens.operators.posts import ensure_clean_text
 from forumlens.operators.topics.analysis import N_TOPICS
 from forumlens.operators.topics.model import N_KEYWORDS
+from forumlens.plans import all_plans
 from forumlens.runtime import clear_scratch
 from forumlens.sources.dated_posts import read_time_range, write_by_date
 from forumlens.sources.formats import read_feed, read_landing, read_posts, require_input, require_separate, write_table
@@ -265,6 +266,19 @@ def _run_all(spark: SparkSession, args: Namespace) -> None:
     chain.run_chain(spark, args.posts, args.output, tables.stop_lists, tables.lexicon)
 
 
+@_command(
+    "analyse",
+    _option("plan", "one of %(choices)s", choices=sorted(all_plans()), metavar="plan"),
+    _option("data", "the folder that holds the tables as <name>.parquet"),
+    _TABLE,
+)
+def _analyse(spark: SparkSession, args: Namespace) -> None:
+    """Write the result of a ready-made analysis of a data folder."""
+    for table in Tables(spark, args.data).paths():
+        require_separate(spark, table, args.output)
+    write_table(all_plans()[args.plan](spark, args.data), args.output)
+
+
 @_command("load", _POSTS, _STORE)
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Add an existing table of posts or features to a store as it is."""

@@ -3,3 +3,21 @@
 The folder's tables are listed in ``forumlens.sources.tables``. Plans that write do so in this run's scratch
 folder. Beside a module, a ``_sql`` module states in DuckDB's SQL what its plans return, where SQL can say it.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every plan in this package, by name."""
+    modules = (importlib.import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }

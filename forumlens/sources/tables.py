@@ -35,6 +35,9 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def paths(self) -> list[str]:
+        return [self.path(name) for name in _SCHEMAS]
+
     def __getitem__(self, name: str) -> DataFrame:
         require_input(self.spark, self.path(name))
         return self.spark.read.schema(_SCHEMAS[name]).parquet(self.path(name))

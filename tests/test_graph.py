@@ -12,7 +12,7 @@ from forumlens.operators.graph.communities import community_links, community_sum
 from forumlens.operators.graph.louvain import find_communities
 from forumlens.operators.graph.pagerank import pagerank, top_influencers
 from forumlens.plans import network, sentiment_sql, text_sql
-from forumlens.runtime import materialize
+from forumlens.runtime import checkpoint, materialize
 from tests import brute_force
 from tests.support import assert_same_rows, read_rows, run_sql
 
@@ -68,6 +68,23 @@ def test_pagerank_is_accurate_with_hubs_traps_chains_and_dead_ends(spark, as_if_
     assert sum(ranks.values()) == pytest.approx(1)
 
 
+def test_pagerank_survives_the_loss_of_everything_that_executors_hold(spark, as_if_large, monkeypatch):
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def checkpoint_then_lose_executor(rows):
+        saved = checkpoint(rows)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for rdd_id in list(spark._jsc.getPersistentRDDs()):
+            environment.blockManager().master().removeRdd(rdd_id, True)
+        return saved
+
+    monkeypatch.setattr("forumlens.operators.graph.pagerank.checkpoint", checkpoint_then_lose_executor)
+    edges = [(f"c{i}", f"c{i + 1}") for i in range(12)]
+    with as_if_large():
+        ranks = dict(pagerank(edge_table(spark, edges)).collect())
+    assert ranks == pytest.approx(brute_force.pagerank(edges), rel=1e-3)
+
+
 def test_pagerank_fails_if_it_has_not_settled(spark, edges):
     with pytest.raises(NotConvergedError, match="after 3 iterations"):
         pagerank(edge_table(spark, edges), max_iterations=3)

@@ -1,25 +1,20 @@
 """Every plan that has a SQL statement must return the same columns and rows as that statement."""
 
 import importlib
-import pkgutil
+import importlib.util
 
 import pytest
 
-from forumlens import plans
+from forumlens.plans import all_plans
 from tests.support import assert_same_rows, run_sql
 
 
-def _plans_with_sql():
-    for module in pkgutil.iter_modules(plans.__path__):
-        if module.name.endswith("_sql") and module.name != "inputs_sql":
-            statements = importlib.import_module(f"{plans.__name__}.{module.name}")
-            code = importlib.import_module(f"{plans.__name__}.{module.name.removesuffix('_sql')}")
-            for name, plan in vars(code).items():
-                if getattr(plan, "__module__", None) == code.__name__ and hasattr(statements, name.upper()):
-                    yield name, (plan, getattr(statements, name.upper()))
+def statement_for(plan) -> str | None:
+    module = f"{plan.__module__}_sql"
+    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), plan.__name__.upper(), None)
 
 
-PLANS = dict(_plans_with_sql())
+PLANS = {name: (plan, statement) for name, plan in all_plans().items() if (statement := statement_for(plan))}
 
 
 def check(spark, folder, name):
