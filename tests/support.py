@@ -1,6 +1,7 @@
-"""Helpers for reading tables without Spark and for comparing results."""
+"""Helpers for running plans, for reading tables without Spark and for comparing results."""
 
 import math
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -10,6 +11,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from forumlens.runtime import checkpoint
+
 
 def read_rows(folder, table: str) -> list[dict]:
     return pq.read_table(Path(folder) / f"{table}.parquet").to_pylist()
@@ -23,6 +26,20 @@ def run_sql(folder, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+class PlanResults:
+    """The results of several plans on one folder. They run side by side, since each leaves most cores idle."""
+
+    def __init__(self, spark, folder: str, *plans):
+        with ThreadPoolExecutor(4) as threads:
+            self._runs: dict[object, Future] = {
+                plan: threads.submit(lambda plan=plan: checkpoint(plan(spark, folder))) for plan in plans
+            }
+
+    def __getitem__(self, plan) -> DataFrame:
+        """The plan's result. If the plan failed, only the tests that ask for it do."""
+        return self._runs[plan].result()
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)

@@ -14,7 +14,7 @@ from forumlens.operators.graph.pagerank import pagerank, top_influencers
 from forumlens.plans import network, sentiment_sql, text_sql
 from forumlens.runtime import checkpoint, materialize
 from tests import brute_force
-from tests.support import assert_same_rows, read_rows, run_sql
+from tests.support import PlanResults, assert_same_rows, read_rows, run_sql
 
 
 def edge_table(spark, edges):
@@ -31,8 +31,14 @@ def edges(awkward_dir):
 
 
 @pytest.fixture(scope="module")
-def communities(spark, awkward_dir):
-    return dict(network.mention_communities(spark, awkward_dir).collect())
+def result(spark, awkward_dir):
+    plans = network.mention_communities, network.community_summary, network.top_influencers, network.influencer_profiles
+    return PlanResults(spark, awkward_dir, *plans)
+
+
+@pytest.fixture(scope="module")
+def communities(result):
+    return dict(result[network.mention_communities].collect())
 
 
 @pytest.mark.parametrize(
@@ -50,9 +56,9 @@ def test_a_lone_user_is_fully_central(spark):
     assert_same_rows(find_communities(mentions.undirected_ties(loop)), [("a", "a")])
 
 
-def test_top_influencers_lead_the_exact_ranking(spark, awkward_dir, edges):
+def test_top_influencers_lead_the_exact_ranking(result, edges):
     exact = brute_force.pagerank(edges)
-    top = network.top_influencers(spark, awkward_dir).orderBy("rank").collect()
+    top = result[network.top_influencers].orderBy("rank").collect()
     assert [row["rank"] for row in top] == list(range(1, 21))
     assert [row.pagerank for row in top] == pytest.approx([exact[row.user] for row in top], rel=1e-3)
     assert [row.pagerank for row in top] == pytest.approx(sorted(exact.values(), reverse=True)[:20], rel=1e-3)
@@ -129,7 +135,7 @@ def test_hubs_that_everybody_mentions_do_not_swallow_the_communities(spark, edge
     assert brute_force.modularity(ties, found) >= sequential - 0.025
 
 
-def test_the_summary_describes_the_same_partition(spark, awkward_dir, edges, communities):
+def test_the_summary_describes_the_same_partition(result, edges, communities):
     ties = brute_force.ties(edges)
     degree, names = Counter(user for tie in ties for user in tie), set(communities.values())
     expected = []
@@ -140,7 +146,7 @@ def test_the_summary_describes_the_same_partition(spark, awkward_dir, edges, com
         share = inner / len(ties) - (total / (2 * len(ties))) ** 2
         top_user = max(sorted(members), key=degree.get)
         expected.append((name, len(members), inner, total, share, top_user, len(names)))
-    assert_same_rows(network.community_summary(spark, awkward_dir), expected)
+    assert_same_rows(result[network.community_summary], expected)
 
 
 def test_two_triangles_with_a_bridge_and_a_loop(spark, as_if_large):
@@ -154,7 +160,7 @@ def test_two_triangles_with_a_bridge_and_a_loop(spark, as_if_large):
         assert_same_rows(indexes, list(zip("abcdefg", [0, 0, 0, 1, 1, 1, 2])))
 
 
-def test_profiles_combine_rank_engagement_and_the_tone_of_mentions(spark, awkward_dir):
+def test_profiles_combine_rank_engagement_and_the_tone_of_mentions(result, awkward_dir):
     posts = read_rows(awkward_dir, "raw_posts")
     statement = f"SELECT * FROM ({sentiment_sql.SENTIMENT_SCORES}) JOIN ({text_sql.ENGAGEMENT_SCORES}) USING (post_id)"
     scores = {row["post_id"]: row for row in run_sql(awkward_dir, statement).to_pylist()}
@@ -168,6 +174,6 @@ def test_profiles_combine_rank_engagement_and_the_tone_of_mentions(spark, awkwar
         own = [post["engagement_norm"] for post in posts if post["author"] == user]
         about = [post["sent_compound"] for post in posts if post["author"] != user and user in post["names"]]
         expected.append((user, len(own), mean(own) if own else None, len(about), mean(about) if about else None))
-    profiles = network.influencer_profiles(spark, awkward_dir)
+    profiles = result[network.influencer_profiles]
     assert_same_rows(profiles.drop("pagerank"), expected)
     assert dict(profiles.select("user", "pagerank").collect()) == pytest.approx(exact, rel=1e-3)

@@ -11,7 +11,13 @@ from forumlens.operators.tfidf import TfidfModel
 from forumlens.operators.vocabulary import Pruning
 from forumlens.plans import features, vectors, vectors_sql
 from forumlens.sources.word_tables import StopLists
-from tests.support import assert_same_rows, read_rows, run_sql
+from tests.support import PlanResults, assert_same_rows, read_rows, run_sql
+
+
+@pytest.fixture(scope="module")
+def result(spark, awkward_dir):
+    plans = features.apply_saved_models, vectors.lsa_features, vectors.lsa_components, vectors.reduce_embeddings
+    return PlanResults(spark, awkward_dir, *plans)
 
 
 def weight_matrix(folder, statement, post_ids):
@@ -37,25 +43,25 @@ def assert_leading_coordinates(coordinates, matrix, tolerance):
     assert np.allclose(coordinates.T @ coordinates / np.outer(lengths, lengths), np.eye(len(lengths)), atol=1e-8)
 
 
-def test_latent_coordinates_and_components_match_an_exact_decomposition(spark, awkward_dir):
+def test_latent_coordinates_and_components_match_an_exact_decomposition(result, awkward_dir):
     post_ids = sorted(post["post_id"] for post in read_rows(awkward_dir, "raw_posts"))
     weights = weight_matrix(awkward_dir, vectors_sql.TFIDF_WEIGHTS, post_ids)
-    coordinates = column_matrix(vectors.lsa_features(spark, awkward_dir), "lsa")
+    coordinates = column_matrix(result[vectors.lsa_features], "lsa")
     assert coordinates.shape == (len(post_ids), 50)
     assert_leading_coordinates(coordinates, weights, tolerance=0.02)
 
-    loadings, singular_values = loading_matrix(vectors.lsa_components(spark, awkward_dir))
+    loadings, singular_values = loading_matrix(result[vectors.lsa_components])
     assert np.allclose(loadings.T @ loadings, np.eye(50), atol=1e-9)
     assert (loadings.max(axis=0) >= -loadings.min(axis=0)).all()
     assert np.allclose(weights @ loadings, coordinates, atol=1e-6)
     assert singular_values == pytest.approx(np.linalg.norm(weights @ loadings, axis=0))
 
 
-def test_saved_models_project_other_posts(spark, small_dir):
-    scored = features.apply_saved_models(spark, small_dir)
-    post_ids = sorted({post["post_id"] for post in read_rows(small_dir, "stored_posts")})
-    weights = weight_matrix(small_dir, vectors_sql.APPLY_SAVED_TFIDF, post_ids)
-    loadings, _ = loading_matrix(vectors.lsa_components(spark, small_dir))
+def test_saved_models_project_other_posts(result, awkward_dir):
+    scored = result[features.apply_saved_models]
+    post_ids = sorted({post["post_id"] for post in read_rows(awkward_dir, "stored_posts")})
+    weights = weight_matrix(awkward_dir, vectors_sql.APPLY_SAVED_TFIDF, post_ids)
+    loadings, _ = loading_matrix(result[vectors.lsa_components])
     assert np.allclose(column_matrix(scored, "lsa"), weights @ loadings, atol=1e-6)
     assert (column_matrix(scored, "n_terms") == np.count_nonzero(weights, axis=1)).all()
     assert column_matrix(scored, "topic_shares").sum(axis=1) == pytest.approx(1)
@@ -91,9 +97,9 @@ def test_tiny_vocabularies_still_give_one_coordinate(spark, texts, expected):
     assert column_matrix(model.with_coordinates(posts), "lsa").tolist() == expected
 
 
-def test_reduced_embeddings_are_the_leading_coordinates(spark, small_dir):
-    embeddings = run_sql(small_dir, vectors_sql.EMBED_POSTS).sort_by("post_id")["embedding"].to_pylist()
-    reduced = column_matrix(vectors.reduce_embeddings(spark, small_dir), "reduced")
+def test_reduced_embeddings_are_the_leading_coordinates(result, awkward_dir):
+    embeddings = run_sql(awkward_dir, vectors_sql.EMBED_POSTS).sort_by("post_id")["embedding"].to_pylist()
+    reduced = column_matrix(result[vectors.reduce_embeddings], "reduced")
     assert reduced.shape == (len(embeddings), 16)
     assert_leading_coordinates(reduced, np.array(embeddings), tolerance=1e-9)
 
