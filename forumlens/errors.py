@@ -32,6 +32,10 @@ class EmptyVocabularyError(ForumLensError, ValueError):
         super().__init__(message)
 
 
+class MissingKeyError(ForumLensError, ValueError):
+    """A key that every row must have is null."""
+
+
 class DuplicateKeyError(ForumLensError, ValueError):
     """A key that must be unique occurs more than once."""
 

@@ -45,9 +45,11 @@ class HotKeys:
         return [key, "_salt"] if self.values else [key]
 
     def scatter(self, rows: DataFrame, key: str) -> DataFrame:
+        """Give each row one of its key's salts."""
         return rows.withColumn("_salt", F.pmod(F.hash("*"), self._n_salts(key))) if self.values else rows
 
     def copy(self, lookup: DataFrame, key: str) -> DataFrame:
+        """Repeat each row for all of its key's salts."""
         if not self.values:
             return lookup
         return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._n_salts(key) - 1)))

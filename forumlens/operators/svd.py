@@ -133,6 +133,7 @@ def _krylov_space(
         basis, images = basis @ mixtures[:, strengths > 0], images @ mixtures[:, strengths > 0]
         # What XᵀX makes of the very best, as far as the basis does not span it, is explored next.
         newest = (images / strengths[strengths > 0] ** 2)[:, :n_directions]
+        # Doing this twice removes what rounding leaves of the basis the first time.
         for _ in range(2):
             newest = _orthonormal(newest - basis @ (basis.T @ newest))
         if newest.size == 0:

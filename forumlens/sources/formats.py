@@ -50,7 +50,7 @@ def require_separate(spark: SparkSession, input_path: str, *output_paths: str) -
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that may replace ``path``, provided that nothing but an earlier table is there."""
     target = Location(rows.sparkSession, path)
-    is_table = (target / "{_SUCCESS,_temporary,_manifest.json,part-*}").exists()
+    is_table = (target / "{_SUCCESS,_temporary,part-*}").exists()
     if not is_table and (target.is_file() or (target / "*").exists()):
         raise ConfigurationError(f"{path} exists and is not an earlier output, so it will not be replaced.")
     return rows.write.mode("overwrite")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -23,10 +25,19 @@ def write_manifest(spark: SparkSession, folder: str, **facts: Any) -> None:
     _manifest(spark, folder).write_bytes(json.dumps(facts).encode())
 
 
+@contextmanager
+def saving(spark: SparkSession, folder: str, **facts: Any) -> Iterator[None]:
+    """Void the manifest while several parts are replaced, so that a mix of old and new ones is never read."""
+    _manifest(spark, folder).write_bytes(b"")
+    yield
+    write_manifest(spark, folder, **facts)
+
+
 def read_manifest(
     spark: SparkSession, folder: str, missing: type[ForumLensError] = MissingInputError
 ) -> dict[str, Any]:
     """The recorded facts. Raises ``missing`` if the folder was never written or not to the end."""
-    if not has_manifest(spark, folder):
+    content = has_manifest(spark, folder) and _manifest(spark, folder).read_bytes()
+    if not content:
         raise missing(f"Nothing complete has been saved at {folder}.")
-    return json.loads(_manifest(spark, folder).read_bytes())
+    return json.loads(content)

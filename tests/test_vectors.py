@@ -67,7 +67,7 @@ def test_saved_models_project_other_posts(result, awkward_dir):
     assert column_matrix(scored, "topic_shares").sum(axis=1) == pytest.approx(1)
 
 
-def test_models_give_the_same_values_after_loading(spark, tmp_path):
+def test_models_give_the_same_values_after_loading_and_are_never_loaded_half_saved(spark, tmp_path, monkeypatch):
     texts = ["red green", "green blue blue", "blue red", "", "green green red"]
     posts = spark.createDataFrame(enumerate(texts), "post_id int, clean_text string").coalesce(1)
     models = FeatureModels.fit(posts, StopLists(), FeatureSettings(2, Pruning(1, 1.0, 100), 100, 3))
@@ -76,6 +76,22 @@ def test_models_give_the_same_values_after_loading(spark, tmp_path):
     models.save(str(tmp_path))
     assert_same_rows(FeatureModels.load(spark, str(tmp_path)).apply(posts), models.apply(posts), tolerance=0)
 
+    monkeypatch.setattr(Projection, "save", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        models.save(str(tmp_path))
+    with pytest.raises(MissingModelError):
+        FeatureModels.load(spark, str(tmp_path))
+
+
+def test_a_flood_of_copies_does_not_hide_the_weaker_components(spark):
+    rng = np.random.default_rng(1)
+    matrix = rng.random((300, 600)) * (rng.random((300, 600)) < 0.02)
+    # To the decomposition, this one row is the same as a million copies.
+    matrix[0] *= 1000
+    rows = spark.createDataFrame(enumerate(matrix.tolist()), "post_id int, vector array<double>").coalesce(2)
+    projection = Projection.fit(rows, "vector", 600, n_components=10)
+    assert projection.singular_values == pytest.approx(np.linalg.svd(matrix, compute_uv=False)[:10], rel=0.02)
+
 
 @pytest.mark.parametrize("width", [6, 600])
 def test_components_beyond_the_rank_are_zero(spark, width):
