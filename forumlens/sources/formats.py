@@ -91,9 +91,12 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     kinds = {name: schemas.declared_type(name) for name in reader.csv(path).columns}
     if not kinds:
         raise MissingInputError(f"The CSV at {path} has no header line.")
-    times = [name for name, kind in kinds.items() if kind == "timestamp"]
-    schema = ", ".join(f"{schemas.quoted(name)} {'string' if name in times else kind}" for name, kind in kinds.items())
-    return reader.schema(schema).csv(path).withColumns({name: from_time_text(F.col(name)) for name in times})
+    # Tools that hold a count with gaps as a float write it as 5.0.
+    counts = {name: F.regexp_replace(name, r"\.0+\z", "").cast(kind) for name, kind in kinds.items() if "int" in kind}
+    converted = counts | {name: from_time_text(F.col(name)) for name, kind in kinds.items() if kind == "timestamp"}
+    read_as = kinds | dict.fromkeys(converted, "string")
+    schema = ", ".join(f"{schemas.quoted(name)} {kind}" for name, kind in read_as.items())
+    return reader.schema(schema).csv(path).withColumns(converted)
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:

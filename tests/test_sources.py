@@ -2,6 +2,7 @@ import csv
 import json
 from datetime import UTC, datetime
 
+import pandas as pd
 import pytest
 
 from forumlens import schemas
@@ -45,6 +46,19 @@ def test_csv_from_other_tools_is_typed_by_column_name(spark, tmp_path):
     assert_same_rows(formats.read_posts(spark, str(file)), expected)
 
 
+def test_a_feature_csv_from_pandas_can_be_read(spark, tmp_path):
+    columns = {"score": [5, None], "dominant_topic": [None, 2], "topic_0": [1e-05, None], "text": ['a\n"b"', None]}
+    pd.DataFrame({**columns, "created_utc_parsed": [MOMENT, None]}).to_csv(tmp_path / "features.csv", index=False)
+    expected = [(5, None, 1e-05, 'a\n"b"', MOMENT.replace(tzinfo=None)), (None, 2, None, None, None)]
+    assert_same_rows(formats.read_posts(spark, str(tmp_path / "features.csv")), expected)
+
+
+def test_a_count_that_is_no_count_stops_the_job(spark, tmp_path):
+    (tmp_path / "posts.csv").write_text("post_id,score\na,5.5\n")
+    with pytest.raises(Exception, match="5.5"):
+        formats.read_posts(spark, str(tmp_path)).collect()
+
+
 def test_writing_again_replaces_the_output(posts, tmp_path):
     for name in ("posts.csv", "posts.parquet"):
         formats.write_table(posts, str(tmp_path / name))
