@@ -15,10 +15,10 @@ POST_TABLES = ("submissions", "raw_posts", "stored_posts", "post_docs", "rated_p
 FRAGMENTS = [
     *"good GOOD! bad (bad) :) <3 very VERY slightly super not isn't NEVER but BUT, no least or the".split(),
     *("kind of", "at least", "never so", "without a doubt", "nice try"),
-    *"!! ?? ? 😀 😡😀 ❤️ 🦩 ads ad ad's boss bos s 5's 42 ٣٤ x² _x budget Campaign 広告 𝐀𝐁".split(),
+    *"!! ?? ? 😀 😡😀 ❤\ufe0f 🦩 ads ad ad's boss bos s 5's 42 ٣٤ x² _x budget Campaign 広告 𝐀𝐁".split(),
     *"#AI ##ai #Café # @ann @Ann @ me@mail.example @bo-b".split(),
     *"http http://a.example/#top HTTP://A awww www.a.example [ ] ]( ) [a](b) [a](http://b)".split(),
-    *('"', '""', ",", "\\", '\\"', "'", "NA", "é", "​", "﻿", "\0"),
+    *('"', '""', ",", "\\", '\\"', "'", "NA", "e\u0301", "\u200b", "\ufeff", "\0"),
     *("extraordinarily", "extraordinarilyy"),
 ]
 GAPS = [" "] * 8 + ["", "  ", "\n", "\r", "\r\n", "\t", "\x0b", "\x1c", "\x85", "\xa0", "\u2028", "\u3000"]
