@@ -9,53 +9,79 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumlens.runtime import HOT_KEY_ROWS, cached, is_small, setting
+from forumlens.runtime import HOT_KEY_ROWS, broadcast_if_small, cached, is_small, materialize, setting
 
-# Any key lighter than the thousand heaviest holds under a thousandth of the rows and needs no help.
-MAX_HOT_KEYS = 1_000
-# The number of pieces into which a hot key's rows are split.
-SALTS = 1_024
+# The most pieces into which the rows of one key are split.
+MAX_SALTS = 16_384
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of a join key that would overload the task they hash to."""
+    """Every value of a join key that would overload the task it hashes to.
 
-    values: tuple = ()
+    ``table`` has one row per such value, with the number of pieces (salts) that its load calls for. These
+    numbers are powers of two, of which ``most_salts`` is the largest.
+    """
+
+    table: DataFrame | None = None
+    most_salts: int = 1
 
     @classmethod
     def find(cls, rows: DataFrame, key: str, weight: str | None = None) -> HotKeys:
-        """The heaviest keys by row count or summed ``weight``. A table small enough to broadcast has none."""
+        """The keys whose row count or summed ``weight`` is over the limit. A table that can be broadcast has none."""
         if is_small(rows):
             return cls()
-        loads = rows.groupBy(key).agg(F.sum(weight or F.lit(1)).alias("_load"))
-        hot = loads.where(F.col("_load") > setting(rows.sparkSession, HOT_KEY_ROWS))
-        return cls(tuple(row[key] for row in hot.orderBy(F.desc("_load"), key).take(MAX_HOT_KEYS)))
-
-    def join(self, rows: DataFrame, lookup: DataFrame, key: str, also: Sequence[str] = ()) -> DataFrame:
-        """Inner-join on ``key`` and the columns in ``also``.
+        limit = setting(rows.sparkSession, HOT_KEY_ROWS)
+        loads = rows.groupBy(F.col(key).alias("_hot")).agg(F.sum(weight or F.lit(1)).alias("_load"))
+        salts = F.least(F.pow(2, F.ceil(F.log2(F.col("_load") / limit)) + 1), F.lit(MAX_SALTS)).cast("int")
+        table = materialize(loads.where(F.col("_load") > limit).select("_hot", salts.alias("_salts")))
+        most_salts = table.agg(F.max("_salts")).first()[0]
+        return cls(table, most_salts) if most_salts else cls()
+
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, key: str, also: Sequence[str] = (), how: str = "inner"
+    ) -> DataFrame:
+        """An inner or left join on ``key`` and the columns in ``also``.
 
         The ``rows`` of a hot key are scattered by a hash of their content, and its row of ``lookup`` is
         copied to meet them. Other keys are joined as usual.
         """
-        return self.scatter(rows, key).join(self.copy(lookup, key), [*self.columns(key), *also]).drop("_salt")
+        return self.scatter(rows, key).join(self.copy(lookup, key), [*self.columns(key), *also], how).drop("_salt")
 
     def columns(self, key: str) -> list[str]:
         """The columns on which scattered rows and copied lookups meet."""
-        return [key, "_salt"] if self.values else [key]
+        return [key] if self.table is None else [key, "_salt"]
 
     def scatter(self, rows: DataFrame, key: str) -> DataFrame:
         """Give each row one of its key's salts."""
-        return rows.withColumn("_salt", F.pmod(F.hash("*"), self._n_salts(key))) if self.values else rows
+        if self.table is None:
+            return rows
+        hot = self.table.withColumnRenamed("_hot", key)
+        rows = rows.withColumn("_salt", F.pmod(F.hash("*"), F.lit(self.most_salts)))
+        if is_small(self.table):
+            marked = rows.join(F.broadcast(hot), key, "left")
+        else:
+            # Finding out which rows are hot must not itself gather them, so this join is salted in full.
+            marked = rows.join(hot.withColumn("_salt", _each_salt(F.lit(self.most_salts))), [key, "_salt"], "left")
+        return marked.withColumn("_salt", F.col("_salt") % F.coalesce("_salts", F.lit(1))).drop("_salts")
 
     def copy(self, lookup: DataFrame, key: str) -> DataFrame:
         """Repeat each row for all of its key's salts."""
-        if not self.values:
+        if self.table is None:
             return lookup
-        return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._n_salts(key) - 1)))
+        marked = lookup.join(broadcast_if_small(self.table).withColumnRenamed("_hot", key), key, "left")
+        return marked.withColumn("_salt", _each_salt(F.coalesce("_salts", F.lit(1)))).drop("_salts")
+
+
+def _each_salt(salts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), salts - 1))
+
 
-    def _n_salts(self, key: str) -> Column:
-        return F.when(F.col(key).isin(*self.values), SALTS).otherwise(1)
+def look_up(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` with a table that has one row per ``key``: by broadcast if it is small, else with salting."""
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    return HotKeys.find(rows, key).join(rows, lookup, key, how=how)
 
 
 @contextmanager

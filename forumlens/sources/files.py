@@ -29,7 +29,7 @@ class Location:
 
     def contains(self, other: Location) -> bool:
         """Whether ``other`` is this location or lies inside it."""
-        return f"{other._qualified()}/".startswith(f"{self._qualified()}/")
+        return f"{other.uri()}/".startswith(f"{self.uri()}/")
 
     def folders_with(self, marker: str) -> list[str]:
         """The sorted names of the subfolders that hold a file called ``marker``."""
@@ -47,7 +47,7 @@ class Location:
         """A text that changes when the content is rewritten or added to."""
         # Object stores keep no times for folders, so a file stands in for the folder.
         stamps = (f"{file.getPath().getName()} {file.getModificationTime()}" for file in self._data_files())
-        return f"{self._qualified()} {self.size()} {next(stamps, '')}"
+        return f"{self.uri()} {self.size()} {next(stamps, '')}"
 
     def read_bytes(self) -> bytes:
         stream = self._fs.open(self._path)
@@ -66,7 +66,8 @@ class Location:
     def remove(self) -> None:
         self._fs.delete(self._path, True)
 
-    def _qualified(self) -> str:
+    def uri(self) -> str:
+        """The absolute path with its scheme."""
         return self._fs.makeQualified(self._path).toString().rstrip("/")
 
     def _matches(self) -> Sequence[JavaObject]:
