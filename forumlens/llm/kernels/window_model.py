@@ -2,24 +2,36 @@
 
 Each word enters the network as its own embedding beside the pooled embeddings of its character n-grams, so an
 unseen or disguised spelling of a known word still shows.
+
+The network rates every window. A text's logit is a bias plus the softplus of its few highest ratings, so one
+flagrant window is enough, doubtful ones add up, and no amount of clean text takes anything away.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 
-from forumlens.llm.kernels.batches import list_sums, offsets_of, places
+from forumlens.llm.kernels.batches import list_sums, places
 from forumlens.llm.kernels.recurrent import Pass, Weights, initial_weights, sigmoid
 from forumlens.llm.kernels.subwords import HashedTexts, bucket
 
 WINDOW_WORDS = 32
-STRIDE_WORDS = 24
+STRIDE_WORDS = 16
+WORST_WINDOWS = 4
 BUCKET_BITS = 20
-_GRAM_SIZES = (4, 5, 6)
+_GRAM_SIZES = (4, 6, 8)
 _EMBEDDING_WIDTH = 4
 _WINDOWS_AT_ONCE = 512
 _TEXTS_PER_CLASS = 12
+_FOLDS, _STEPS_PER_FOLD = 6, 8
+# What is assumed before training: how rare the markers of class 1 are, and the share of their texts in that class.
+_BUCKETS_PER_MARKER = 3_000
+_MARKER_PURITY = 0.95
+# The texts, split between the classes by chance, that smooth each bucket's odds.
+_PRIOR_TEXTS = 30
 
 
 def _hashed(texts: pa.Array) -> HashedTexts:
@@ -34,7 +46,7 @@ class Windows:
         lengths = np.diff(hashed.offsets)
         last_starts = np.maximum(lengths - WINDOW_WORDS, 0)
         counts = np.where(lengths > 0, 1 + -(-last_starts // STRIDE_WORDS), 0)
-        self.texts, self.offsets = np.repeat(np.arange(len(texts)), counts), offsets_of(counts)
+        self.texts, self.counts = np.repeat(np.arange(len(texts)), counts), counts
         self._starts = hashed.offsets[self.texts] + np.minimum(places(counts) * STRIDE_WORDS, last_starts[self.texts])
         self._ends = hashed.offsets[self.texts + 1]
 
@@ -58,8 +70,13 @@ class Windows:
         return np.concatenate([np.empty(0, np.float32), *(self.run(block).logits for block in blocks)])
 
     def worst(self, logits: np.ndarray) -> np.ndarray:
-        """For each text that has words, its window with the highest logit."""
-        return np.lexsort([-logits, self.texts])[self.offsets[:-1][np.diff(self.offsets) > 0]]
+        """The windows with each text's highest logits."""
+        return np.lexsort([-logits, self.texts])[places(self.counts) < WORST_WINDOWS]
+
+    def probabilities(self, worst: np.ndarray, their_logits: np.ndarray) -> np.ndarray:
+        """Each text's probability of class 1, which is 0 if it has no words."""
+        evidence = np.bincount(self.texts[worst], np.logaddexp(0, their_logits), minlength=len(self.counts))
+        return sigmoid(evidence + self._weights["text_bias"]) * (self.counts > 0)
 
     def adjust_embeddings(self, chosen: np.ndarray, changes: np.ndarray) -> None:
         """Add ``changes``, shaped like the inputs of the chosen windows, to the embeddings that made those inputs."""
@@ -76,60 +93,84 @@ class Scorer:
         self._weights = weights
 
     def __call__(self, texts: pa.Array) -> np.ndarray:
-        """Each text's probability of class 1: that of its worst window, or 0 if it has no words."""
-        windows, scores = Windows(texts, self._weights), np.zeros(len(texts))
-        np.maximum.at(scores, windows.texts, sigmoid(windows.logits().astype(np.float64)))
-        return scores
-
-
-def _evidence(per_text: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """For each bucket, the probability that it marks class 1, given the classes of the texts that it occurs in.
-
-    A priori one bucket in 3,000 is a marker, and 19 in 20 of a marker's texts are of class 1. Any other bucket
-    falls into a class by chance. A word that is merely rare thus gets no weight from the one text it is in.
-    """
-    counts = np.zeros((2, 1 << BUCKET_BITS), np.float32)
-    for buckets, label in zip(per_text, labels):
-        counts[label, buckets] += 1
-    chance = np.clip(counts[1].sum() / max(counts.sum(), 1), 0.01, 0.8)
-    return sigmoid(counts[1] * np.log(0.95 / chance) + counts[0] * np.log(0.05 / (1 - chance)) - np.log(3_000))
-
-
-def _initial_embeddings(texts: pa.Array, labels: np.ndarray) -> Weights:
-    """Embeddings whose first component is the evidence, which tells the network from the start where to attend."""
-    seen = {"words": [], "grams": []}
+        windows = Windows(texts, self._weights)
+        logits = windows.logits()
+        worst = windows.worst(logits)
+        return windows.probabilities(worst, logits[worst])
+
+
+class _ClassCounts:
+    """In how many texts of each class every bucket occurs."""
+
+    def __init__(self, per_text: list[np.ndarray], by_class: list[np.ndarray]):
+        self._per_text = per_text
+        counts = self._count(by_class)
+        self._seen = np.flatnonzero(counts.any(axis=0))
+        self._counts = counts[:, self._seen]
+        self._chance = float(np.clip(counts[1].sum() / max(counts.sum(), 1), 0.01, 0.8))
+
+    def _count(self, by_class: list[np.ndarray]) -> np.ndarray:
+        counts = np.zeros((2, 1 << BUCKET_BITS), np.float32)
+        for of_class, rows in zip(counts, by_class):
+            for row in rows:
+                of_class[self._per_text[row]] += 1
+        return counts
+
+    def describe(self, embeddings: np.ndarray, without: list[np.ndarray]) -> None:
+        """Set the first two components of each embedding from the counts, leaving some texts of each class out.
+
+        One is the probability that the bucket is a marker of class 1, rather than falling into classes by chance.
+        The other is its smoothed log odds. A rare word gets little of either from the few texts that it is in.
+        """
+        (clean, marked), chance = self._counts - self._count(without)[:, self._seen], self._chance
+        for_marker = marked * math.log(_MARKER_PURITY / chance) + clean * math.log((1 - _MARKER_PURITY) / (1 - chance))
+        embeddings[self._seen, 0] = 2 * sigmoid(for_marker - math.log(_BUCKETS_PER_MARKER))
+        embeddings[self._seen, 1] = np.log((marked / chance + _PRIOR_TEXTS) / (clean / (1 - chance) + _PRIOR_TEXTS))
+
+
+def _class_counts(texts: pa.Array, by_class: list[np.ndarray]) -> dict[str, _ClassCounts]:
+    words, grams = [], []
     for row in range(len(texts)):
         hashed = _hashed(texts[row : row + 1])
-        seen["words"].append(bucket(hashed.words, BUCKET_BITS))
-        seen["grams"].append(np.unique(bucket(hashed.grams, BUCKET_BITS)))
-    tables = {name: np.zeros((1 << BUCKET_BITS, _EMBEDDING_WIDTH), np.float32) for name in seen}
-    for name, table in tables.items():
-        table[:, 0] = 4 * _evidence(seen[name], labels)
-    return tables
+        words.append(bucket(hashed.words, BUCKET_BITS))
+        grams.append(bucket(hashed.grams, BUCKET_BITS))
+    return {"words": _ClassCounts(words, by_class), "grams": _ClassCounts(grams, by_class)}
 
 
 def train(texts: pa.Array, labels: np.ndarray, n_hidden: int, steps: int, rate: float, seed: int) -> Weights:
-    """Minimise the cross-entropy of each text's worst window, on batches with as many texts of each class.
+    """Minimise the texts' cross-entropy, on batches with as many texts of each class.
 
     The network takes Adam steps (Kingma and Ba 2015) and the embeddings plain ones, at a rate that falls to 0.
+    Half of an embedding is class statistics, which show the network from the start where to attend. They would
+    also give away the label of every text that they were counted on, so the batches come from one fold after
+    another, and the statistics meanwhile from the other folds.
     """
     random = np.random.default_rng(seed)
-    network = initial_weights(random, 2 * _EMBEDDING_WIDTH, n_hidden)
-    weights = network | _initial_embeddings(texts, labels)
-    means, squares = ({name: np.zeros_like(values) for name, values in network.items()} for _ in range(2))
     by_class = [np.flatnonzero(labels == label) for label in (0, 1)]
-    for step in range(1, steps + 1):
-        rows = np.concatenate([random.choice(members, _TEXTS_PER_CLASS) for members in by_class])
-        windows = Windows(texts.take(rows), weights)
+    statistics = _class_counts(texts, by_class)
+    network = initial_weights(random, 2 * _EMBEDDING_WIDTH, n_hidden) | {"text_bias": np.float32([-WORST_WINDOWS])}
+    weights = network | {name: np.zeros((1 << BUCKET_BITS, _EMBEDDING_WIDTH), np.float32) for name in statistics}
+    means, squares = ({name: np.zeros_like(values) for name, values in network.items()} for _ in range(2))
+    for step in range(steps):
+        if step % _STEPS_PER_FOLD == 0:
+            fold = [rows[step // _STEPS_PER_FOLD % min(_FOLDS, len(rows)) :: _FOLDS] for rows in by_class]
+            for name, counts in statistics.items():
+                counts.describe(weights[name], without=fold)
+        batch = np.concatenate([random.choice(rows, _TEXTS_PER_CLASS) for rows in fold])
+        windows = Windows(texts.take(batch), weights)
         worst = windows.worst(windows.logits())
         run = windows.run(worst, recorded=True)
-        errors = (sigmoid(run.logits) - labels[rows][windows.texts[worst]]) / len(rows)
-        gradients, d_inputs = run.gradients(errors.astype(np.float32))
+        errors = np.float32(windows.probabilities(worst, run.logits) - labels[batch]) / len(batch)
+        gradients, d_inputs = run.gradients(errors[windows.texts[worst]] * sigmoid(run.logits))
+        gradients["text_bias"] = errors.sum(keepdims=True)
 
-        pace = rate * (1 - (step - 1) / steps)
+        pace = rate * (1 - step / steps)
         for name, gradient in gradients.items():
             means[name] += 0.1 * (gradient - means[name])
             squares[name] += 0.01 * (gradient**2 - squares[name])
-            weights[name] -= pace * means[name] / (1 - 0.9**step) / (np.sqrt(squares[name] / (1 - 0.99**step)) + 1e-6)
+            mean, square = means[name] / (1 - 0.9 ** (step + 1)), squares[name] / (1 - 0.99 ** (step + 1))
+            weights[name] -= pace * mean / (np.sqrt(square) + 1e-6)
         windows.adjust_embeddings(worst, -pace * d_inputs)
+    for name, counts in statistics.items():
+        counts.describe(weights[name], without=[])
     return weights

@@ -1,7 +1,7 @@
 """Toxicity scores from a bidirectional GRU with attention pooling over word and character inputs.
 
-The network rates windows of 32 words that start every 24 words, and a text scores as its worst window, so abuse
-at the end of a very long text counts in full. It is trained in NumPy on a bounded sample and applied on the
+The network rates all windows of 32 words that start every 16 words, and a text is scored by its worst windows, so
+abuse at the end of a very long text counts in full. It is trained in NumPy on a bounded sample and applied on the
 executors.
 """
 
@@ -21,7 +21,7 @@ class ToxicityModel(TextClassifier):
 
     @classmethod
     def fit(
-        cls, examples: Examples, n_hidden: int = 12, steps: int = 150, rate: float = 0.02, seed: int = 0
+        cls, examples: Examples, n_hidden: int = 12, steps: int = 144, rate: float = 0.02, seed: int = 0
     ) -> ToxicityModel:
         """Train ``n_hidden`` units per direction for ``steps`` batches."""
         return cls._fit(examples, partial(window_model.train, n_hidden=n_hidden, steps=steps, rate=rate, seed=seed))
