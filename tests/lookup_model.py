@@ -1,21 +1,11 @@
-"""The `embed_with_sentence_model` query.
-
-No pretrained sentence model is installed and there is no network, so the query first makes one for the
-library's ONNX encoder to run: the `word_vectors` table exported as `model.onnx` (a lookup from token ids to
-vectors) and `tokenizer.json`, in the layout in which real sentence models are published.
-"""
+"""A sentence model that is made up for the tests: a lookup from token ids to vectors, in the usual ONNX layout."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from forumlens.operators.embeddings import ModelEncoder
-from forumlens.operators.features import with_embedding_columns
-from forumlens.plans.inputs import cleaned_posts
-from forumlens.runtime import collect_bounded, scratch_path
 from forumlens.sources.files import Location
-from forumlens.sources.tables import Tables
 
 _UNKNOWN = "[UNK]"
 # ONNX element types.
@@ -61,7 +51,7 @@ def export_sentence_model(word_vectors: DataFrame, folder: str) -> None:
     """Write a (token, vec) table as a sentence-model folder. Unknown tokens get a zero vector."""
     from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
-    rows = sorted(collect_bounded(word_vectors, 100_000, "word vector"))
+    rows = sorted(word_vectors.collect())
     ids = {_UNKNOWN: 0} | {row.token: number for number, row in enumerate(rows, 1)}
     tokenizer = Tokenizer(models.WordLevel(ids, _UNKNOWN))
     tokenizer.normalizer = normalizers.Lowercase()
@@ -70,11 +60,3 @@ def export_sentence_model(word_vectors: DataFrame, folder: str) -> None:
     target = Location(word_vectors.sparkSession, folder)
     (target / "model.onnx").write_bytes(_lookup_model(np.pad([row.vec for row in rows], ((1, 0), (0, 0)))))
     (target / "tokenizer.json").write_bytes(tokenizer.to_str().encode())
-
-
-def embed_with_sentence_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each cleaned post with one `embedding_<i>` column per entry of its sentence vector."""
-    tables, folder = Tables(spark, sf_dir), scratch_path(spark, "sentence_model")
-    export_sentence_model(tables["word_vectors"], folder)
-    posts = cleaned_posts(tables)
-    return with_embedding_columns(posts, posts, ModelEncoder.from_onnx(spark, folder))
