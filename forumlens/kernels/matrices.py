@@ -74,15 +74,23 @@ class DenseRows:
         return self.values.T @ matrix
 
 
-def count_terms(token_lists: pa.Array, terms: pa.Array) -> tuple[SparseRows, np.ndarray]:
-    """Each list's counts of those ``terms`` that occur in any, and the places of these among all ``terms``."""
+def count_terms(token_lists: pa.Array, terms: pa.Array) -> pa.StructArray:
+    """Each list as the ``indices`` of its tokens among ``terms``, in order, and their counts as ``values``."""
     places = np.asarray(pc.index_in(pc.list_flatten(token_lists), terms).fill_null(-1), dtype=np.int64)
     rows = np.repeat(np.arange(len(token_lists)), np.asarray(pc.list_value_length(token_lists).fill_null(0)))
     cells, counts = np.unique((rows * len(terms) + places)[places >= 0], return_counts=True)
     rows, places = np.divmod(cells, len(terms))
-    occurs = np.bincount(places, minlength=len(terms)) > 0
-    lengths, columns = np.bincount(rows, minlength=len(token_lists)), (np.cumsum(occurs) - 1)[places]
-    return SparseRows(lengths, columns, counts.astype(float), np.count_nonzero(occurs)), np.flatnonzero(occurs)
+    offsets = np.searchsorted(rows, np.arange(len(token_lists) + 1)).astype(np.int32)
+    lists = [pa.ListArray.from_arrays(offsets, values.astype(np.int32)) for values in (places, counts)]
+    return pa.StructArray.from_arrays(lists, ["indices", "values"])
+
+
+def used_terms(counted: pa.StructArray, n_terms: int) -> tuple[SparseRows, np.ndarray]:
+    """Counts narrowed to the terms that occur in them, and the places of these among all terms."""
+    counts = as_rows(counted, n_terms)
+    occurs = np.bincount(counts.columns, minlength=n_terms) > 0
+    columns, places = (np.cumsum(occurs) - 1)[counts.columns], np.flatnonzero(occurs)
+    return SparseRows(counts.lengths, columns, counts.values.astype(float), len(places)), places
 
 
 def as_rows(vectors: pa.Array, width: int) -> SparseRows | DenseRows:

@@ -5,14 +5,14 @@ online optimizer is not used because it resamples the posts in every pass, gives
 partitioning, and must hold the whole vocabulary in one process.
 
 From a random start, one topic often takes two themes while two others share a third, and no number of passes
-repairs that. The first third of the passes therefore fits several drafts per topic, which are then merged.
+repairs that. The passes therefore start from merged drafts: a short fit of their own with several times the topics.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from forumlens.errors import ConfigurationError, EmptyVocabularyError, MissingModelError
 from forumlens.functions.arrays import argmax
-from forumlens.kernels.dirichlet import MAX_UPDATES, expected_counts, term_affinities, topic_shares
+from forumlens.kernels.dirichlet import expected_counts, term_affinities, topic_shares
 from forumlens.kernels.matrices import SparseRows
 from forumlens.operators.ranking import number_rows, top_k
-from forumlens.operators.topics.term_weights import SCHEMA, TermWeights
+from forumlens.operators.topics.term_weights import SCHEMA, Counted, TermWeights
 from forumlens.operators.vocabulary import Pruning, pruned_vocabulary
 from forumlens.runtime import cached, materialize
 from forumlens.sources.formats import replacing
@@ -36,8 +36,7 @@ N_KEYWORDS = 12
 # Starting weights lie within this distance of 1: just enough to tell the topics apart.
 _INITIAL_SPREAD = 0.175
 _DRAFTS_PER_TOPIC = 3
-# Drafts need only a rough idea of each post's mixture.
-_DRAFT_UPDATES = 20
+_DRAFT_PASSES = 3
 
 # A matrix of zeros and ones that says which of a term's weights add up to each topic of one model.
 Layout = np.ndarray
@@ -53,7 +52,7 @@ class TopicModel:
     def fit(
         cls, posts: DataFrame, tokens: Column, pruning: Pruning, n_topics: int, passes: int = PASSES, seed: int = SEED
     ) -> TopicModel:
-        """Fit to all posts, with both priors ``1 / n_topics``. An empty vocabulary gives an empty model."""
+        """Fit by full passes over all posts, with both priors ``1 / n_topics``. Without terms the model is empty."""
         return fit_topic_models(posts, tokens, pruning, [n_topics], passes, seed)[0]
 
     @property
@@ -143,33 +142,27 @@ def fit_topic_models(
     """Fit one model per topic count. Their weights lie side by side, so they share every pass over the posts."""
     if min(topic_counts, default=0) < 1:
         raise ConfigurationError("A topic model needs at least one topic.")
-    draft_passes = passes // 3
-    draft_counts = [count * _DRAFTS_PER_TOPIC if draft_passes else count for count in topic_counts]
-
-    with cached(posts.select(tokens.alias("_tokens"))) as corpus:
-        vocabulary = pruned_vocabulary(corpus, F.col("_tokens"), pruning)
-        start = materialize(vocabulary.select("term", _initial_weights(draft_counts, seed)))
-        weights = TermWeights.of(start, sum(draft_counts))
-        if not weights.totals.any():
-            return [TopicModel(TermWeights.of(start, count)) for count in topic_counts]
-
-        with weights.arranged(corpus) as arranged:
-            drafts = _side_by_side(draft_counts)
-            for _ in range(draft_passes):
-                weights = _one_pass(arranged, weights, drafts, _DRAFT_UPDATES)
-            products = weights.dot_products()
-            layouts = [_merged(draft, count, products, weights.totals) for draft, count in zip(drafts, topic_counts)]
-            for _ in range(passes - draft_passes):
-                weights = _one_pass(arranged, weights, layouts, MAX_UPDATES)
-                layouts = _side_by_side(topic_counts)
+    draft_counts = [count * _DRAFTS_PER_TOPIC for count in topic_counts]
+
+    with ExitStack() as fitting:
+        with cached(posts.select(tokens.alias("_tokens"))) as tokenized:
+            vocabulary = pruned_vocabulary(tokenized, F.col("_tokens"), pruning)
+            start = materialize(vocabulary.select("term", _initial_weights(draft_counts, seed)))
+            weights = TermWeights.of(start, sum(draft_counts))
+            if not weights.totals.any():
+                return [TopicModel(TermWeights.of(start, count)) for count in topic_counts]
+            corpus = fitting.enter_context(weights.counted(tokenized))
+
+        for _ in range(_DRAFT_PASSES):
+            weights = _one_pass(corpus, weights, draft_counts)
+        products, drafts = weights.dot_products(), zip(_side_by_side(draft_counts), topic_counts)
+        weights = weights.regrouped(np.hstack([_merged(*draft, products, weights.totals) for draft in drafts]))
+        for _ in range(passes):
+            weights = _one_pass(corpus, weights, topic_counts)
 
     if len(topic_counts) == 1:
         return [TopicModel(weights)]
-    together = weights.rows()
-    return [
-        TopicModel(weights.updated(together.withColumn("weights", F.slice("weights", first, count)), count))
-        for first, count in zip(accumulate(topic_counts, initial=1), topic_counts)
-    ]
+    return [TopicModel(weights.regrouped(layout)) for layout in _side_by_side(topic_counts)]
 
 
 def _initial_weights(widths: Sequence[int], seed: int) -> Column:
@@ -183,17 +176,15 @@ def _side_by_side(widths: Sequence[int]) -> list[Layout]:
     return np.hsplit(np.eye(sum(widths)), np.cumsum(widths)[:-1])
 
 
-def _one_pass(corpus: DataFrame, weights: TermWeights, layouts: Sequence[Layout], max_updates: int) -> TermWeights:
+def _one_pass(corpus: Counted, weights: TermWeights, topic_counts: Sequence[int]) -> TermWeights:
     """New weights, side by side: each topic's expected uses of each term in all posts, plus the prior."""
-    totals, widths = weights.totals, [layout.shape[1] for layout in layouts]
+    totals, cuts = weights.totals, np.cumsum(topic_counts)[:-1]
 
     def expect(counts: SparseRows, own_weights: np.ndarray) -> np.ndarray:
-        per_model = (term_affinities(own_weights @ layout, totals @ layout) for layout in layouts)
-        return np.hstack([expected_counts(counts, affinities, max_updates) for affinities in per_model])
+        per_model = np.hsplit(term_affinities(own_weights, totals), cuts)
+        return np.hstack([expected_counts(counts, affinities) for affinities in per_model])
 
-    priors = ", ".join(f"array_repeat(1 / {width}, {width})" for width in widths)
-    smoothed = f"zip_with(weights, concat({priors}), (uses, prior) -> uses + prior) AS weights"
-    return weights.updated(weights.sum_per_term(corpus, expect, sum(widths)).selectExpr("term", smoothed), sum(widths))
+    return weights.summed(corpus, expect, start=1 / np.repeat(topic_counts, topic_counts))
 
 
 def _merged(layout: Layout, n_topics: int, products: np.ndarray, totals: np.ndarray) -> Layout:
