@@ -6,6 +6,7 @@ from forumlens.jobs.network import report_network
 from forumlens.operators import insights
 from forumlens.operators.graph import communities, mentions
 from forumlens.operators.graph import pagerank as ranking
+from forumlens.operators.graph.layout import spring_layout
 from forumlens.operators.graph.louvain import find_communities
 from forumlens.plans.inputs import raw_posts
 from forumlens.runtime import materialize, scratch_path
@@ -65,6 +66,11 @@ def community_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return communities.community_links(ties, find_communities(ties))
 
 
+def network_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where to draw each user in the network picture, so that those who mention each other lie close together."""
+    return spring_layout(undirected_graph(spark, data_dir))
+
+
 def network_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network job's node table: each user's PageRank, degree centrality and community."""
     return report_network(spark, Tables(spark, data_dir).path("raw_posts"), scratch_path(spark, "network"))
