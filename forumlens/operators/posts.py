@@ -11,7 +11,7 @@ from forumlens.functions import measures
 from forumlens.functions.cleaning import clean_basic, clean_web
 from forumlens.functions.times import parse_timestamp
 from forumlens.functions.tokens import or_empty
-from forumlens.operators.ranking import best_per_key, number_rows, top_k
+from forumlens.operators.ranking import best_per_key, first_rows, number_rows
 from forumlens.schemas import first_present, quoted, require_columns
 
 # The post store's own key for each document.
@@ -85,7 +85,8 @@ def one_row_per_post(posts: DataFrame, **extra: Column) -> DataFrame:
 
 def latest_posts(posts: DataFrame, limit: int | None = None) -> DataFrame:
     """The ``limit`` newest rows (all for ``None`` or 0) with their ``position``. Undated rows come last."""
-    keyed = posts.withColumns({"_created": created_time(posts), "_copy": _last_resort_order(posts)})
-    order = [F.desc("_created"), "post_id", "_copy"]
-    numbered = top_k(keyed, limit, order, name="position") if limit else number_rows(keyed, order)
+    created = created_time(posts)
+    recency = F.struct(created.isNull(), -F.unix_micros(created), "post_id", _last_resort_order(posts).alias("copy"))
+    keyed = posts.withColumn("_recency", recency)
+    numbered = first_rows(keyed, limit, "_recency") if limit else number_rows(keyed, ["_recency"])
     return numbered.select(F.col("position").cast("bigint"), *map(quoted, posts.columns))

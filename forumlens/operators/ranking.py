@@ -16,6 +16,8 @@ Order = Sequence[Column | str]
 _MAX_GROUP_TOP = 1_000
 # The largest overall k for which one task may merge the candidates of all others.
 _MAX_OVERALL_TOP = 10_000
+# The tasks whose candidates are merged with each other before the one final merge.
+_TASKS_PER_MERGE = 1_000
 
 
 def best_per_key(rows: DataFrame, key: Sequence[str], merit: Column | str, **extra: Column) -> DataFrame:
@@ -40,6 +42,21 @@ def top_k(rows: DataFrame, k: int, order: Order, per: Sequence[str] = (), name:
     return numbered.where(F.col(name) <= k)
 
 
+def first_rows(rows: DataFrame, k: int, key: str, name: str = "position") -> DataFrame:
+    """The ``k`` rows with the lowest non-null ``key``, numbered from 1 in the column ``name``, for rows that are wide.
+
+    The winners are found on the keys alone, merged in two levels, and only their rows are then fetched.
+    """
+    keys = rows.select(key, F.expr(f"spark_partition_id() div {_TASKS_PER_MERGE} AS _merge"))
+    finalists = top_k(keys, k, [key], per=["_merge"]) if k <= _MAX_GROUP_TOP else number_rows(keys, [key], name="rank")
+    winners = top_k(finalists.where(F.col("rank") <= k).select(key), k, [key])
+    # Several rows can share a key, and the cut can fall among them.
+    places = materialize(winners.groupBy(key).agg((F.min("rank") - 1).alias("_before")))
+    numbered = F.col("_before") + F.row_number().over(Window.partitionBy(key).orderBy(key))
+    fetched = rows.join(broadcast_if_small(places), key).withColumn(name, numbered)
+    return fetched.where(F.col(name) <= k).drop("_before")
+
+
 def number_rows(
     rows: DataFrame,
     order: Order,
