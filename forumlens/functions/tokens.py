@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import json
+import zlib
+from collections.abc import Collection, Mapping
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +28,18 @@ def is_listed(word: Column, words: Collection[str]) -> Column:
     return word.isin(sorted(words))
 
 
+def look_up_each(words: Column | str, table: Mapping[str, Any], value_type: str) -> Column:
+    """Each word's value in a constant ``table``, or null.
+
+    Spark searches a map entry by entry, so the table is hashed into an array of small maps.
+    """
+    buckets: list[dict] = [{} for _ in range(len(table) // 4 + 1)]
+    for word, value in table.items():
+        buckets[zlib.crc32(word.encode()) % len(buckets)][word] = value
+    constant = F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), f"array<map<string, {value_type}>>")
+    return F.transform(words, lambda word: F.get(constant, (F.crc32(word) % len(buckets)).cast("int"))[word])
+
+
 def without(tokens: Column, stop_words: Collection[str]) -> Column:
     """The tokens that are not stop words."""
     return F.filter(tokens, lambda token: ~is_listed(token, stop_words)) if stop_words else tokens
@@ -65,9 +80,14 @@ def bigrams(tokens: Column) -> Column:
     return bind(tokens, pairs)
 
 
+def with_bigrams(tokens: Column) -> Column:
+    """The tokens followed by their bigrams."""
+    return bind(tokens, lambda words: F.concat(words, bigrams(words)))
+
+
 def words_and_bigrams(text: Column | str, stop_words: Collection[str]) -> Column:
     """``word_tokens`` followed by their bigrams, which therefore bridge stop words."""
-    return bind(word_tokens(text, stop_words), lambda words: F.concat(words, bigrams(words)))
+    return with_bigrams(word_tokens(text, stop_words))
 
 
 def hashtags(text: Column | str) -> Column:

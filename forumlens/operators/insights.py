@@ -12,7 +12,7 @@ from forumlens.operators.feed import latest_sightings
 from forumlens.operators.graph.mentions import author_of
 from forumlens.operators.posts import with_engagement
 from forumlens.operators.ranking import count_mean_median
-from forumlens.operators.sentiment import sentiment_scores
+from forumlens.operators.sentiment import sentiment_scores, with_sentiment
 from forumlens.operators.topics.coherence import keyword_lists
 from forumlens.operators.topics.model import TopicModel
 from forumlens.sources.word_tables import Lexicon
@@ -58,8 +58,8 @@ def influencer_profiles(posts: DataFrame, ranks: DataFrame, lexicon: Lexicon) ->
     mentioning = posts.where(F.col("text").contains("@"))
     others = F.array_except(mentions("text"), F.array("writer"))
     mentioned = (
-        mentioning.select("post_id", F.explode(others).alias("user"))
-        .join(rate_raw_text(mentioning, lexicon), "post_id")
+        with_sentiment(mentioning, lexicon, remove_links("text"))
+        .select("sent_compound", F.explode(others).alias("user"))
         .groupBy("user")
         .agg(F.count("*").alias("n_mentioning_posts"), F.avg("sent_compound").alias("mean_mention_sentiment"))
     )

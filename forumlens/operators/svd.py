@@ -1,9 +1,7 @@
 """Truncated, uncentred singular value decomposition of a column of vectors.
 
-This is block Krylov iteration (Musco and Musco 2015). It reads the posts a handful of times, where a
-Lanczos solver would read them several times per component. Each pass computes ``XᵀX`` times a block of
-directions: tasks multiply their own rows and Spark sums the results. Only matrices of the size of the model
-are ever collected.
+Both methods rest on one kind of pass, which computes ``XᵀX`` times a block of directions: tasks multiply their own
+rows and Spark sums the results. Only matrices of the size of the model are ever collected.
 """
 
 from __future__ import annotations
@@ -22,8 +20,6 @@ from forumlens.kernels.matrices import as_rows, to_lists, to_matrix
 from forumlens.sources.formats import replacing
 from forumlens.sources.manifest import read_manifest, write_manifest
 
-# Vectors this narrow are decomposed exactly, in one pass.
-_EXACT_WIDTH = 512
 _EXTRA_DIRECTIONS = 14
 _MAX_PASSES = 15
 # The block of directions is broadcast, so its size is bounded (128 MB).
@@ -44,24 +40,31 @@ class Projection:
     singular_values: np.ndarray
 
     @classmethod
-    def fit(
+    def by_iteration(
         cls, posts: DataFrame, vector: str, width: int, n_components: int, tolerance: float = 0.02, seed: int = 42
     ) -> Projection:
-        """Decompose a column of arrays, or of ``(indices, values)`` structs, that are ``width`` wide.
+        """Decompose wide vectors, as arrays or ``(indices, values)`` structs, by block Krylov iteration.
 
-        Passes over ``posts``, which should be materialized, continue until the last one raised no singular
-        value by more than the share ``tolerance``.
+        That method (Musco and Musco 2015) reads ``posts``, which should be materialized, a handful of times: until
+        the last pass raised no singular value by more than the share ``tolerance``.
         """
         rows = posts.select(F.col(vector).alias("vector"))
-        if width <= _EXACT_WIDTH:
-            basis = np.eye(width)
-            images = gram_times(rows, basis)
-        else:
-            basis, images = _krylov_space(rows, width, n_components, tolerance, seed)
+        return cls._within(posts.sparkSession, *_krylov_space(rows, width, n_components, tolerance, seed), n_components)
+
+    @classmethod
+    def by_gram_matrix(cls, posts: DataFrame, vector: str, width: int, n_components: int) -> Projection:
+        """Decompose vectors of up to a few thousand entries exactly, from all of ``XᵀX``, in one pass."""
+        _require_bounded(width, width)
+        basis = np.eye(width)
+        images = gram_times(posts.select(F.col(vector).alias("vector")), basis)
+        return cls._within(posts.sparkSession, basis, images, n_components)
+
+    @classmethod
+    def _within(cls, spark: SparkSession, basis: np.ndarray, images: np.ndarray, n_components: int) -> Projection:
         singular_values, mixtures = _strongest(basis, images, n_components)
         components = basis @ mixtures
         signs = np.sign(components[np.abs(components).argmax(axis=0), np.arange(n_components)])
-        return cls(posts.sparkSession, components * signs, singular_values)
+        return cls(spark, components * signs, singular_values)
 
     @property
     def n_components(self) -> int:
@@ -115,13 +118,17 @@ def gram_times(rows: DataFrame, directions: np.ndarray) -> np.ndarray:
     return product
 
 
+def _require_bounded(width: int, n_directions: int) -> None:
+    if width * n_directions > _MAX_BLOCK_CELLS:
+        raise ConfigurationError(f"{n_directions:,} directions of {width:,} entries are too many to broadcast.")
+
+
 def _krylov_space(
     rows: DataFrame, width: int, n_components: int, tolerance: float, seed: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """An orthonormal basis that nearly contains the leading components, and ``XᵀX`` times that basis."""
     n_directions = min(width, n_components + _EXTRA_DIRECTIONS)
-    if width * n_directions > _MAX_BLOCK_CELLS:
-        raise ConfigurationError(f"{n_components} components of {width:,} entries are too large; ask for fewer.")
+    _require_bounded(width, n_directions)
     newest = _orthonormal(np.random.default_rng(seed).standard_normal((width, n_directions)))
     basis, images, strengths = np.empty((width, 0)), np.empty((width, 0)), np.zeros(2 * n_directions)
     for _ in range(_MAX_PASSES):

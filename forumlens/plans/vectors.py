@@ -43,8 +43,8 @@ def tfidf_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF weight of each of those terms in each post."""
     tables = Tables(spark, data_dir)
-    posts = cleaned_posts(tables)
-    return TfidfModel.fit(posts, tables.stop_lists.vector).weights(posts)
+    tfidf, vectors = TfidfModel.fit_with_vectors(cleaned_posts(tables), tables.stop_lists.vector)
+    return tfidf.entries(vectors)
 
 
 def apply_saved_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +56,8 @@ def apply_saved_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _vectors_and_lsa(tables: Tables) -> tuple[DataFrame, LsaModel]:
-    posts = cleaned_posts(tables)
-    tfidf = TfidfModel.fit(posts, tables.stop_lists.vector)
-    vectors = materialize(tfidf.with_vectors(posts).select("post_id", "tfidf"))
+    tfidf, vectors = TfidfModel.fit_with_vectors(cleaned_posts(tables), tables.stop_lists.vector)
+    vectors = materialize(vectors)
     return vectors, LsaModel.fit(vectors, tfidf)
 
 

@@ -8,11 +8,12 @@ from functools import cached_property
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 
-from forumlens.runtime import collect_bounded, materialize
+from forumlens.runtime import collect_bounded
 
-# Short word tables are written into query plans, so their length is checked.
+# Word tables are written into query plans, so their length is checked.
 MAX_STOP_WORDS = 30_000
-MAX_IDIOMS = 1_000
+MAX_FEELING_WORDS = 200_000
+MAX_MODIFIERS = 10_000
 MAX_EMOJI = 10_000
 
 
@@ -53,14 +54,13 @@ class Lexicon:
     emoji_names: DataFrame
 
     @cached_property
-    def entries(self) -> DataFrame:
-        """``(token, valence, kind, weight)`` for every known token, written once so that its size is known."""
-        return materialize(self.valences.join(self.modifiers, "token", "full"))
+    def valence_of(self) -> dict[str, float]:
+        return dict(collect_bounded(self.valences.select("token", "valence"), MAX_FEELING_WORDS, "lexicon"))
 
     @cached_property
-    def idioms(self) -> list[str]:
-        phrases = self.modifiers.where("kind = 'idiom'")
-        return sorted(row.token for row in collect_bounded(phrases, MAX_IDIOMS, "idiom"))
+    def modifier_of(self) -> dict[str, tuple[str, float]]:
+        """Each modifier's kind and weight."""
+        return {row.token: (row.kind, row.weight) for row in collect_bounded(self.modifiers, MAX_MODIFIERS, "modifier")}
 
     @cached_property
     def emoji(self) -> dict[str, str]:

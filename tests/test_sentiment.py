@@ -81,6 +81,20 @@ def test_full_rules_add_the_exceptions(spark, lexicon):
     check_valences(spark, lexicon, cases, full_rules=True)
 
 
+def test_phrases_boost_and_negate_under_the_full_rules(spark, lexicon):
+    phrases = [("kind of", "booster", -0.293), ("a whole lot", "booster", 0.293), ("far from", "negator", -0.74)]
+    wordier = Lexicon(lexicon.valences, spark.createDataFrame(MODIFIERS + phrases, schemas.MODIFIERS), lexicon.emoji_names)
+    cases = {
+        "kind of good": [1.707],
+        "KIND OF good": [2 - 0.293 + 0.733],
+        "kind of really bad": [-2.5 + 0.293 * 0.95],
+        "a whole lot good but far from bad": [2.293 * 0.5, -2.5 * -0.74 * 1.5],
+        "kind good of": [1.5, 2],
+    }
+    check_valences(spark, wordier, cases, full_rules=True)
+    check_valences(spark, wordier, {"kind of good": [1.5, 2]})
+
+
 def test_scores_of_whole_posts(spark, lexicon):
     def compound(total):
         return total / math.sqrt(total**2 + 15)

@@ -3,6 +3,7 @@ import pytest
 
 from forumlens.errors import MissingModelError
 from forumlens.kernels.sentence_model import cut_into_windows, pool
+from forumlens.operators import svd
 from forumlens.operators.embeddings import ModelEncoder, embed_posts, reduce_embeddings
 from forumlens.operators.features import FeatureModels, FeatureSettings
 from forumlens.operators.lsa import LsaModel
@@ -10,6 +11,7 @@ from forumlens.operators.svd import Projection
 from forumlens.operators.tfidf import TfidfModel
 from forumlens.operators.vocabulary import Pruning
 from forumlens.plans import features, vectors, vectors_sql
+from forumlens.runtime import materialize
 from forumlens.sources.word_tables import StopLists
 from tests.support import PlanResults, assert_same_rows, read_rows, run_sql
 
@@ -83,22 +85,43 @@ def test_models_give_the_same_values_after_loading_and_are_never_loaded_half_sav
         FeatureModels.load(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("width", [512, 513])
+def test_the_operator_and_not_the_width_chooses_the_method(spark, monkeypatch, width):
+    n_directions, multiply = [], svd.gram_times
+    monkeypatch.setattr(svd, "gram_times", lambda rows, by: n_directions.append(by.shape[1]) or multiply(rows, by))
+    rng = np.random.default_rng(0)
+    texts = [" ".join(f"w{n}" for n in rng.zipf(1.3, 40) % 400) for _ in range(200)]
+    posts = spark.createDataFrame(enumerate(texts), "post_id int, clean_text string").coalesce(2)
+    tfidf, weighted = TfidfModel.fit_with_vectors(posts, (), max_terms=width)
+    weighted, matrix = materialize(weighted), np.zeros((200, width))
+    for post_id, (indices, values) in weighted.collect():
+        matrix[post_id, indices] = values
+
+    assert_leading_coordinates(column_matrix(LsaModel.fit(weighted, tfidf).project(weighted), "lsa"), matrix, 0.02)
+    assert tfidf.n_terms == width and max(n_directions) == 64
+    n_directions.clear()
+    dense = spark.createDataFrame(enumerate(matrix.tolist()), "post_id int, embedding array<double>").coalesce(2)
+    assert_leading_coordinates(column_matrix(reduce_embeddings(dense, width, 16), "embedding"), matrix, 1e-9)
+    assert n_directions == [width]
+
+
 def test_a_flood_of_copies_does_not_hide_the_weaker_components(spark):
     rng = np.random.default_rng(1)
     matrix = rng.random((300, 600)) * (rng.random((300, 600)) < 0.02)
     # To the decomposition, this one row is the same as a million copies.
     matrix[0] *= 1000
     rows = spark.createDataFrame(enumerate(matrix.tolist()), "post_id int, vector array<double>").coalesce(2)
-    projection = Projection.fit(rows, "vector", 600, n_components=10)
+    projection = Projection.by_iteration(rows, "vector", 600, n_components=10)
     assert projection.singular_values == pytest.approx(np.linalg.svd(matrix, compute_uv=False)[:10], rel=0.02)
 
 
 @pytest.mark.parametrize("width", [6, 600])
-def test_components_beyond_the_rank_are_zero(spark, width):
+@pytest.mark.parametrize("decompose", [Projection.by_iteration, Projection.by_gram_matrix])
+def test_components_beyond_the_rank_are_zero(spark, width, decompose):
     distinct = np.random.default_rng(0).standard_normal((2, width))
     matrix = np.vstack([distinct, distinct, np.zeros(width)])
     rows = spark.createDataFrame(enumerate(matrix.tolist()), "post_id int, vector array<double>")
-    projection = Projection.fit(rows, "vector", width, n_components=4)
+    projection = decompose(rows, "vector", width, n_components=4)
     coordinates = column_matrix(rows.withColumn("reduced", projection.project("vector")), "reduced")
     assert_leading_coordinates(coordinates[:, :2], matrix, tolerance=1e-9)
     assert not coordinates[:, 2:].any() and not projection.components[:, 2:].any()
