@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlens.errors import DuplicateKeyError
+from forumlens.runtime import broadcast_if_small, is_small
 from forumlens.schemas import quoted
 
 
@@ -36,23 +38,46 @@ def _side_by_side(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     return old.select(key, F.struct("*").alias("old")).join(new.select(key, F.struct("*").alias("new")), key, "full")
 
 
-def upsert(target: DataFrame, updates: DataFrame, key: str = "post_id") -> DataFrame:
-    """Merge ``updates`` into ``target``; each has one row per key.
+def stacked(layers: Sequence[DataFrame]) -> DataFrame:
+    """All rows and columns of several tables, with ``_layer``, the number of the table that a row is from."""
+    numbered = (layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers))
+    return reduce(lambda below, above: below.unionByName(above, allowMissingColumns=True), numbered)
+
+
+def with_keys_of(rows: DataFrame, others: Sequence[DataFrame], key: str, how: str = "left_semi") -> DataFrame:
+    """The rows whose key one of the ``others`` has too; with ``left_anti``, the rest."""
+    return rows.join(broadcast_if_small(_keys(others, key)), F.col(key).eqNullSafe(F.col("_key")), how)
 
-    On a match every column of ``updates`` overwrites, even with null, and the other columns survive. New
-    keys are inserted and new columns are added.
-    """
 
-    def merged(name: str) -> Column:
-        old, new = f"old.{quoted(name)}", f"new.{quoted(name)}"
-        if name == key:
-            return F.col(key)
-        if name in target.columns and name in updates.columns:
-            return F.expr(f"if(new IS NULL, {old}, {new})")
-        return F.expr(old if name in target.columns else new)
+def _keys(tables: Sequence[DataFrame], key: str) -> DataFrame:
+    return reduce(DataFrame.union, (table.select(F.col(key).alias("_key")) for table in tables))
 
-    names = dict.fromkeys(target.columns + updates.columns)
-    return _side_by_side(target, updates, key).select(*(merged(name).alias(name) for name in names))
+
+def upsert(target: DataFrame, *updates: DataFrame, key: str = "post_id") -> DataFrame:
+    """Merge the ``updates``, one after another, into ``target``; each has one row per key.
+
+    On a match every column of the update overwrites, even with null, and the other columns survive. New keys are
+    inserted and new columns are added. While the updated keys can be broadcast, the other rows are not shuffled.
+    """
+    if not updates:
+        return target
+    if is_small(target) or not is_small(_keys(updates, key)):
+        return _newest_values([target, *updates], key)
+    changed = _newest_values([with_keys_of(target, updates, key), *updates], key)
+    return changed.unionByName(with_keys_of(target, updates, key, "left_anti"), allowMissingColumns=True)
+
+
+def _newest_values(layers: Sequence[DataFrame], key: str) -> DataFrame:
+    """For each key and column, the value in the last layer that has both. Columns of the same layers go together."""
+    names, supplied_by = [name for name in stacked(layers).columns if name != "_layer"], {}
+    for name in names:
+        supplied_by.setdefault(tuple(n for n, layer in enumerate(layers) if name in layer.columns), []).append(name)
+    newest, places = [], {}
+    for number, (suppliers, together) in enumerate(supplied_by.items()):
+        recency = F.when(F.col("_layer").isin(*suppliers), F.col("_layer"))
+        newest.append(F.max_by(F.struct(*map(quoted, together)), recency).alias(f"_{number}"))
+        places |= {name: f"_{number}.{quoted(name)}" for name in together}
+    return stacked(layers).groupBy(key).agg(*newest).select(*(key if name == key else places[name] for name in names))
 
 
 def changes(target: DataFrame, updates: DataFrame, compared: Sequence[str], key: str = "post_id") -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Sequence
 
 from py4j.java_gateway import JavaObject
@@ -31,9 +32,9 @@ class Location:
         """Whether ``other`` is this location or lies inside it."""
         return f"{other.uri()}/".startswith(f"{self.uri()}/")
 
-    def folders_with(self, marker: str) -> list[str]:
-        """The sorted names of the subfolders that hold a file called ``marker``."""
-        return sorted(match.getPath().getParent().getName() for match in (self / f"*/{marker}")._matches())
+    def names(self) -> list[str]:
+        """The names of what lies directly in the folder, or the file's own name."""
+        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)] if self.exists() else []
 
     def first_data_file(self) -> str | None:
         """The name of a file at or below the path that Spark would read, found without listing them all."""
@@ -63,6 +64,12 @@ class Location:
         finally:
             stream.close()
 
+    def create_whole(self, content: bytes) -> bool:
+        """Let a new file appear with all its content at once. Returns ``False`` if it exists already."""
+        draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+        draft.write_bytes(content)
+        return not self.is_file() and self._fs.rename(draft._path, self._path)
+
     def remove(self) -> None:
         self._fs.delete(self._path, True)
 

@@ -66,14 +66,16 @@ def detect_format(spark: SparkSession, path: str) -> str:
 
 
 def read_posts(spark: SparkSession, path: str, *required: str) -> DataFrame:
-    """A post table from a store, headed CSV, JSON lines or Parquet, checked for the required columns."""
-    file_format = detect_format(spark, path)
-    if file_format == "csv":
-        posts = read_csv(spark, path)
-    elif (store := Store(spark, path)).exists():
+    """A post table from a store, headed CSV, JSON lines or Parquet, checked for the required columns.
+
+    It has every column that any of its files has. A damaged line stops the job.
+    """
+    if (store := Store(spark, path)).exists():
         posts = store.read()
+    elif (file_format := detect_format(spark, path)) == "csv":
+        posts = read_csv(spark, path)
     else:
-        posts = spark.read.format(file_format).load(path)
+        posts = spark.read.options(mergeSchema=True, mode="FAILFAST").format(file_format).load(path)
     return schemas.require_columns(posts, *required)
 
 

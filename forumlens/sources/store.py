@@ -1,136 +1,236 @@
-"""A Parquet table that can be appended to and replaced safely without a transactional table format."""
+"""A Parquet table that can be appended to, upserted into and replaced safely without a transactional table format."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+import uuid
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from forumlens.errors import ConfigurationError, MissingInputError
+from forumlens.operators import merging
 from forumlens.sources.files import Location
 
-_PUBLISHED = "_PUBLISHED"
-_ADDITION = "addition"
-_UPDATE = "update"
-_SNAPSHOT = "snapshot"
+# The parts of one kind that gather before they are folded into one.
+FOLD_AT = 24
+# A stream replays only its last batch, so older labels can be forgotten.
+_KEPT_LABELS = 64
+_PART_PREFIX = "rows-"
 
-Check = Callable[[DataFrame], None]
 
+class Part(NamedTuple):
+    """One written folder. An update changes rows of the parts before it. ``tier`` counts the folds behind it."""
 
-class _Part(NamedTuple):
-    number: str
-    kind: str
-    label: str
+    name: str
+    is_update: bool = False
+    tier: int = 0
+
+
+class Version(NamedTuple):
+    """The parts that make up the table, the ``key`` that is unique in it, and the parts of the latest labels."""
+
+    number: int
+    parts: list[Part]
+    key: str | None
+    labels: dict[str, str]
 
 
 class Store:
-    """A folder of numbered parts, each written once and visible only after it is complete.
+    """A folder of parts, each written once, and a log whose newest entry says which of them are the table.
+
+    Published parts are never changed or deleted, so a stopped run leaves the previous table readable. No write
+    lists the folder or reads old entries, so its cost follows its own rows. A write may carry a ``label``; repeating
+    it with the same label does nothing, which lets a stream replay a batch. There must be one writer at a time.
 
-    The table is the newest snapshot plus the additions after it. Nothing is ever changed or deleted, so a
-    stopped run leaves the previous table readable. A write may carry a ``label``; repeating a write with
-    the same label does nothing, which lets a stream replay a batch. There must be one writer at a time.
+    With ``sorted_by``, appended parts are sorted by that column, and every ``fold_at`` of one tier are folded into a
+    larger one. Frequent small appends then still leave few files, which a filter on that column can mostly skip.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | None = None,
+        sorted_by: str | None = None,
+        fold_at: int = FOLD_AT,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.sorted_by = sorted_by
+        self.fold_at = fold_at
         self._folder = Location(spark, path)
 
     def exists(self) -> bool:
-        return bool(self._parts())
+        return self._entry(1).is_file()
 
     def read(self) -> DataFrame:
         """The current rows. Columns that a part lacks are null."""
-        parts = self._current_parts()
-        if not parts and self.schema is None:
-            raise MissingInputError(f"There is no store at {self.path}.")
-        if any(part.kind == _UPDATE for part in parts[1:]):
-            raise ConfigurationError(f"{self.path} holds a stream's unmerged updates; export it first.")
-        return self._scan(parts)
+        return self._read(self._current())
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame | None:
-        """Add rows and return them as stored. An empty batch writes nothing and returns ``None``."""
-        part = self._labelled(label)
-        if part is None and not rows.isEmpty():
-            part = self._write(rows, _ADDITION, label)
-        return self._scan([part], rows.schema) if part else None
-
-    def replace(self, rows: DataFrame, verify: Check | None = None) -> DataFrame:
-        """Make ``rows``, which may be computed from this store, the whole table, and return it as stored.
-
-        ``verify`` sees the written rows before readers do, and rejects them by raising.
+        """Add rows and return them as stored. An empty batch changes nothing and returns ``None``."""
+        version = self._current()
+        if version.key:
+            raise ConfigurationError(f"{self.path} has one row per {version.key}; upsert into it instead.")
+        if label in version.labels:
+            return self._scan([Part(version.labels[label])], rows.schema)
+        part = self._write(rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows, version)
+        added = self._scan([part], rows.schema)
+        if added.isEmpty():
+            (self._folder / part.name).remove()
+            return None
+        parts = [*version.parts, part]
+        while self.sorted_by and len(parts) >= self.fold_at and parts[-self.fold_at].tier == parts[-1].tier:
+            folded = self._write(self._scan_all_columns(parts[-self.fold_at :]).orderBy(self.sorted_by), version)
+            parts[-self.fold_at :] = [folded._replace(tier=parts[-1].tier + 1)]
+        self._publish(_labelled(version._replace(parts=parts), label, part))
+        return added
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows``, which may be computed from this store, the whole table, and return it as stored."""
+        version = self._current()
+        part = self._write(rows, version)
+        self._publish(version._replace(parts=[part], key=None))
+        return self._scan([part], rows.schema)
+
+    def upsert(self, updates: DataFrame, key: str = "post_id") -> DataFrame:
+        """Merge ``updates`` in as ``merging.upsert`` does, provided that ``key`` stays unique. Returns the table.
+
+        Only the updates are written, and readers lay them over the older rows. Once ``fold_at`` have gathered they
+        are folded into one, and into the table itself when they have grown to a quarter of its size.
         """
-        return self._scan([self._write(rows, _SNAPSHOT, "", verify)], rows.schema)
+        version = self._current()
+        if version.key not in (None, key):
+            raise ConfigurationError(f"{self.path} has one row per {version.key}, not per {key}.")
+        if version.parts and not version.key:
+            merging.require_unique(self._read(version), key)
+        part = self._write(updates, version)._replace(is_update=bool(version.parts))
+        written = self._scan([part], updates.schema)
+        if version.parts and written.isEmpty() and set(updates.columns) <= set(self._read(version).columns):
+            (self._folder / part.name).remove()
+            return self._read(version)
+        merging.require_unique(written, key)
+        version = self._with_updates_folded(version._replace(parts=[*version.parts, part], key=key))
+        self._publish(version)
+        return self._read(version)
 
     def superseded_paths(self) -> list[str]:
-        """The parts that a later snapshot has replaced. They can be archived once no reader uses them."""
-        current = set(self._current_parts())
-        return [self._path_of(part) for part in self._parts() if part not in current]
-
-    def _parts(self) -> list[_Part]:
-        return [_Part(*name.split("-", 2)) for name in self._folder.folders_with(_PUBLISHED)]
-
-    def _current_parts(self) -> list[_Part]:
-        parts = self._parts()
-        return parts[max((i for i, part in enumerate(parts) if part.kind == _SNAPSHOT), default=0) :]
-
-    def _labelled(self, label: str) -> _Part | None:
-        return next((part for part in self._parts() if part.label == label), None) if label else None
-
-    def _path_of(self, part: _Part) -> str:
-        return f"{self.path}/{'-'.join(part)}"
-
-    def _scan(self, parts: list[_Part], schema: StructType | str | None = None) -> DataFrame:
+        """The parts that later ones have replaced. They can be archived once no reader uses them."""
+        current = self._current()
+        in_use = {*(part.name for part in current.parts), *list(current.labels.values())[-1:]}
+        earlier = [self._version(number) for number in range(1, current.number)]
+        once_used = {name for old in earlier for name in (*(part.name for part in old.parts), *old.labels.values())}
+        return [f"{self.path}/{name}" for name in sorted(once_used - in_use)]
+
+    def _read(self, version: Version) -> DataFrame:
+        base, updates = _base_and_updates(version)
+        if not version.parts and self.schema is None:
+            raise MissingInputError(f"There is no store at {self.path}.")
+        if updates and not version.key:
+            raise ConfigurationError(f"{self.path} holds a stream's unmerged updates; export it first.")
+        return merging.upsert(self._scan(base), *(self._scan([part]) for part in updates), key=version.key)
+
+    def _current_rows_of(self, parts: Sequence[Part], version: Version) -> DataFrame:
+        """The whole current rows of the keys that some parts hold."""
+        return merging.with_keys_of(self._read(version), [self._scan([part]) for part in parts], version.key)
+
+    def _with_updates_folded(self, version: Version) -> Version:
+        base, updates = _base_and_updates(version)
+        if len(updates) < self.fold_at:
+            return version
+        base_bytes, update_bytes = (sum((self._folder / part.name).size() for part in some) for some in (base, updates))
+        if 4 * update_bytes >= base_bytes:
+            return version._replace(parts=[self._write(self._read(version), version)])
+        folded = self._write(self._current_rows_of(updates, version), version)
+        return version._replace(parts=[*base, folded._replace(is_update=True)])
+
+    def _scan(self, parts: Sequence[Part], schema: StructType | str | None = None) -> DataFrame:
         schema = schema or self.schema
         if not parts:
             return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema) if schema else self.spark.read.option("mergeSchema", True)
-        return reader.parquet(*map(self._path_of, parts))
+        return self.spark.read.schema(schema).parquet(*self._paths(parts)) if schema else self._scan_all_columns(parts)
+
+    def _scan_all_columns(self, parts: Sequence[Part]) -> DataFrame:
+        return self.spark.read.option("mergeSchema", True).parquet(*self._paths(parts))
+
+    def _paths(self, parts: Sequence[Part]) -> list[str]:
+        return [f"{self.path}/{part.name}" for part in parts]
 
-    def _write(self, rows: DataFrame, kind: str, label: str, verify: Check | None = None) -> _Part:
-        parts = self._parts()
-        if not parts and (self._folder.is_file() or (self._folder / "[^0-9._]*").exists()):
+    def _write(self, rows: DataFrame, after: Version) -> Part:
+        """Write a part that no reader sees yet. What a stopped run left behind has another name, and is ignored."""
+        if not after.number and any(not name.startswith((_PART_PREFIX, "_", ".")) for name in self._folder.names()):
             raise ConfigurationError(f"{self.path} holds other files, whose rows a store there would hide.")
-        number = int(parts[-1].number) + 1 if parts else 1
-        # A number that a stopped run has used is passed over, so its files need not be removed.
-        while (self._folder / f"{number:08d}-*").exists():
-            number += 1
-        part = _Part(f"{number:08d}", kind, label)
-        rows.write.parquet(self._path_of(part))
-        if verify:
-            verify(self._scan([part], rows.schema))
-        Location(self.spark, f"{self._path_of(part)}/{_PUBLISHED}").write_bytes()
+        part = Part(f"{_PART_PREFIX}{after.number + 1:08d}-{uuid.uuid4().hex[:8]}")
+        rows.write.parquet(*self._paths([part]))
         return part
 
+    def _entry(self, number: int) -> Location:
+        return self._folder / f"_log/{number:08d}"
+
+    def _version(self, number: int) -> Version:
+        _, parts, key, labels = json.loads(self._entry(number).read_bytes())
+        return Version(number, [Part(*part) for part in parts], key, labels)
+
+    def _current(self) -> Version:
+        """Entries are numbered without gaps, so the newest is found by doubling and bisecting."""
+        beyond = 1
+        while self._entry(beyond).is_file():
+            beyond *= 2
+        if beyond == 1:
+            return Version(0, [], None, {})
+        first_missing = bisect_left(range(beyond), True, beyond // 2, key=lambda n: not self._entry(n).is_file())
+        return self._version(first_missing - 1)
+
+    def _publish(self, changed: Version) -> None:
+        """Make a changed copy of the current version the next one."""
+        if not self._entry(changed.number + 1).create_whole(json.dumps(changed).encode()):
+            raise ConfigurationError(f"Another writer has changed {self.path} meanwhile; run one at a time.")
+
 
 class MergingStore(Store):
     """A keyed table that takes frequent small updates without being rewritten for each.
 
     ``merge`` reduces rows to one per key, and must give the same result however the rows are split into
     batches, as a sum or "the latest row" does. Updates are stored as they come and merged on reading. Once
-    ``max_parts`` have gathered, the next update folds them into a new snapshot.
+    ``max_parts`` have gathered, the next update folds them into one.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame], max_parts: int = 24
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame],
+        max_parts: int = FOLD_AT,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, fold_at=max_parts)
         self.merge = merge
-        self.max_parts = max_parts
 
-    def read(self) -> DataFrame:
-        parts = self._current_parts()
-        return self.merge(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
-
-    def upsert(self, updates: DataFrame, label: str) -> None:
-        """Merge in ``updates``, which has one row per key, unless a write with this label is already in."""
-        if self._labelled(label):
+    def merge_in(self, updates: DataFrame, label: str) -> None:
+        """Add ``updates``, which has one row per key, unless a write with this label is already in."""
+        version = self._current()
+        if label in version.labels:
             return
-        parts = self._current_parts()
-        if len(parts) < self.max_parts:
-            self._write(updates, _UPDATE, label)
+        if len(version.parts) < self.fold_at:
+            parts = [*version.parts, self._write(updates, version)._replace(is_update=bool(version.parts))]
         else:
-            self._write(self.merge(self._scan(parts).unionByName(updates)), _SNAPSHOT, label)
+            parts = [self._write(self.merge(self._scan(version.parts).unionByName(updates)), version)]
+        self._publish(_labelled(version._replace(parts=parts), label, parts[-1]))
+
+    def _read(self, version: Version) -> DataFrame:
+        rows = self._scan(version.parts)
+        return self.merge(rows) if len(version.parts) > 1 else rows
+
+
+def _base_and_updates(version: Version) -> tuple[list[Part], list[Part]]:
+    return [part for part in version.parts if not part.is_update], [part for part in version.parts if part.is_update]
+
+
+def _labelled(version: Version, label: str, part: Part) -> Version:
+    latest = [*version.labels.items(), (label, part.name)][-_KEPT_LABELS:]
+    return version._replace(labels=dict(latest)) if label else version

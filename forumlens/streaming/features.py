@@ -10,9 +10,9 @@ from forumlens.functions.cleaning import clean_basic
 from forumlens.functions.measures import engagement, word_count
 from forumlens.functions.tokens import word_tokens
 from forumlens.operators.ranking import best_per_key
-from forumlens.operators.sentiment import sentiment_scores
+from forumlens.operators.sentiment import with_sentiment
 from forumlens.operators.topics.model import TopicModel
-from forumlens.runtime import cached, spread
+from forumlens.runtime import spread
 from forumlens.sources.store import MergingStore, Store
 from forumlens.sources.word_tables import Lexicon
 from forumlens.streaming.runner import Schedule, start
@@ -35,11 +35,10 @@ def upsert_features(submissions: DataFrame, path: str, lexicon: Lexicon, schedul
     """Keep ``live_features`` current. A sighting that arrives after a newer one changes nothing."""
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        with cached(_latest(batch).withColumn("clean_text", clean_basic("selftext")).drop("selftext")) as posts:
-            sentiment = sentiment_scores(posts, lexicon).select("post_id", "sent_compound")
-            measures = {"word_count": word_count("clean_text"), "engagement_raw": engagement()}
-            features = posts.join(sentiment, "post_id").withColumns(measures)
-            live_features(batch.sparkSession, path).upsert(features, label)
+        posts = _latest(batch).withColumn("clean_text", clean_basic("selftext")).drop("selftext")
+        rated = with_sentiment(posts, lexicon).select(*posts.columns, "sent_compound")
+        features = rated.withColumns({"word_count": word_count("clean_text"), "engagement_raw": engagement()})
+        live_features(batch.sparkSession, path).merge_in(features, label)
 
     sightings = submissions.selectExpr("id AS post_id", "fetched_at", "score", "num_comments", "selftext")
     return start(sightings, write_batch, schedule)
@@ -48,7 +47,7 @@ def upsert_features(submissions: DataFrame, path: str, lexicon: Lexicon, schedul
 def topic_labels(spark: SparkSession, path: str) -> Store:
     """One labelled row per sighting."""
     schema = "post_id string, fetched_at timestamp, n_terms bigint, dominant_topic int, topic_confidence double"
-    return Store(spark, path, schema)
+    return Store(spark, path, schema, sorted_by="post_id")
 
 
 def assign_topics(submissions: DataFrame, path: str, model_path: str, schedule: Schedule) -> StreamingQuery:

@@ -31,7 +31,7 @@ def edge_table(spark: SparkSession, path: str) -> MergingStore:
 
 def _counted_links(spark: SparkSession, path: str) -> Store:
     """The posts that each edge has been credited with."""
-    return Store(spark, f"{path}/counted", "src string, dst string, post_id string")
+    return Store(spark, f"{path}/counted", "src string, dst string, post_id string", sorted_by="post_id")
 
 
 def grow_mention_graph(submissions: DataFrame, path: str, schedule: Schedule) -> StreamingQuery:
@@ -41,13 +41,13 @@ def grow_mention_graph(submissions: DataFrame, path: str, schedule: Schedule) ->
         counted = _counted_links(batch.sparkSession, path)
         times = F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen")
         links = batch.groupBy(*_LINK).agg(*times)
-        with cached(links) as seen, not_yet_stored(seen, counted.read(), _LINK) as unknown:
+        with cached(links) as seen, not_yet_stored(seen, counted, _LINK) as unknown:
             updates = seen.withColumn("n_posts", F.lit(0))
             # On a replay this returns the links that were new the first time.
             new = counted.append(unknown.select(*_LINK), label)
             if new is not None:
                 updates = updates.unionByName(new.withColumn("n_posts", F.lit(1)), allowMissingColumns=True)
-            edge_table(batch.sparkSession, path).upsert(_combine(updates), label)
+            edge_table(batch.sparkSession, path).merge_in(_combine(updates), label)
 
     sightings = as_stored_posts(submissions, "fetched_at").select(
         F.col("author").alias("src"), F.explode(mentions("text")).alias("dst"), "post_id", "fetched_at"

@@ -40,6 +40,6 @@ def track_hashtag_windows(posts: DataFrame, path: str, schedule: Schedule) -> St
     """Add each batch's hashtag counts to ``window_table``."""
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        window_table(batch.sparkSession, path).upsert(hashtag_windows(batch), label)
+        window_table(batch.sparkSession, path).merge_in(hashtag_windows(batch), label)
 
     return start(report_posts(posts).select("created_at", "text"), write_batch, schedule)

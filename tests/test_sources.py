@@ -71,6 +71,19 @@ def test_json_documents_may_lack_fields(spark, tmp_path):
     assert_same_rows(formats.read_posts(spark, str(tmp_path)), [("a", None), ("b", 2)])
 
 
+def test_parquet_files_with_different_columns_keep_them_all(spark, tmp_path):
+    for number, columns in enumerate([{"post_id": ["a"], "title": ["t"]}, {"post_id": ["b"], "score": [2]}]):
+        pd.DataFrame(columns).to_parquet(tmp_path / f"{number}.parquet")
+    assert_same_rows(formats.read_posts(spark, str(tmp_path)), [("a", "t", None), ("b", None, 2)])
+
+
+def test_a_cut_off_json_line_stops_the_job(spark, tmp_path):
+    # The damaged line is made up for the test.
+    (tmp_path / "posts.jsonl").write_text('{"post_id": "a"}\n{"post_id": "b", "sco\n')
+    with pytest.raises(Exception, match="FAILFAST"):
+        formats.read_posts(spark, str(tmp_path)).collect()
+
+
 def test_missing_inputs_and_columns_are_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="no input at .*absent"):
         formats.read_posts(spark, str(tmp_path / "absent"))

@@ -15,9 +15,10 @@ from forumlens.operators.topics.analysis import PRUNING
 from forumlens.operators.topics.model import TopicModel
 from forumlens.plans import streams_sql
 from forumlens.sources.formats import read_landing
+from forumlens.sources.store import Store
 from forumlens.sources.tables import Tables
 from forumlens.streaming import features, ingest, mentions, trends
-from forumlens.streaming.runner import Schedule
+from forumlens.streaming.runner import Schedule, key_ranges, not_yet_stored
 from tests.support import assert_same_rows, rows, run_sql
 
 
@@ -72,7 +73,7 @@ def test_ingestion_stores_every_row_once_and_accounts_for_it(spark, feed, tables
     feed.deliver(feed.table.slice(0, 0))
     feed.run(ingest.ingest, tables.stop_lists.clean)
     assert_same_rows(ingest.post_store(spark, feed.store).read(), run_sql(tables.folder, streams_sql.STREAM_INGEST))
-    assert len(list(Path(feed.store).iterdir())) == 2
+    assert len(list(Path(feed.store).glob("rows-*"))) == 2
 
     log = ingest.ingest_log(spark, feed.store).read()
     assert log.select("batch").distinct().count() == 2
@@ -90,13 +91,27 @@ def test_an_hourly_stream_runs_at_once_and_a_new_checkpoint_starts_afresh(spark,
         assert ingest.post_store(spark, feed.store).read().count() == 10 * run
 
 
-def test_repeats_within_a_time_limit_can_be_skipped(spark, feed):
-    for day, ids in ((1, "aab"), (2, "bc"), (20, "d"), (21, "a")):
+def test_a_new_post_is_stored_however_late_and_a_repeat_never(spark, feed):
+    for day, ids in ((20, "aab"), (21, "bc"), (1, "ad")):
         fetched_at = datetime(2025, 1, day, tzinfo=UTC)
         polled = [{"id": post_id, "subreddit": "x", "fetched_at": fetched_at} for post_id in ids]
         feed.deliver(pa.Table.from_pylist(polled, feed.table.schema))
-        feed.run(ingest.ingest, (), dedupe_within="2 days")
-    assert sorted(row.post_id for row in ingest.post_store(spark, feed.store).read().collect()) == list("aabcd")
+        feed.run(ingest.ingest_once, ())
+    assert sorted(row.post_id for row in ingest.post_store(spark, feed.store).read().collect()) == list("abcd")
+
+
+def test_a_lookup_skips_the_stored_keys_between_a_late_one_and_the_recent_ones(spark, tmp_path):
+    keys = spark.range(0, 400_000, 1, 1).selectExpr("format_string('p%06d', id) AS post_id")
+    store, wanted = Store(spark, str(tmp_path), sorted_by="post_id"), [5, *range(399_000, 401_000, 2)]
+    store.append(keys)
+    batch = spark.createDataFrame([(f"p{number:06d}",) for number in wanted], "post_id string")
+    with not_yet_stored(batch, store, ["post_id"]) as new:
+        assert_same_rows(new, [(f"p{number}",) for number in wanted if number >= 400_000])
+
+    nearby = store.read().where(key_ranges(batch, "post_id"))
+    assert len(nearby.collect()) < 1_100
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 400_000 / 8
 
 
 def test_ingesting_once_keeps_one_real_sighting_per_post(spark, feed, tables):
