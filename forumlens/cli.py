@@ -9,6 +9,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,7 @@ from forumlens.plans import all_plans
 from forumlens.runtime import clear_scratch
 from forumlens.sources.dated_posts import read_time_range, write_by_date
 from forumlens.sources.formats import read_feed, read_landing, read_posts, require_input, require_separate, write_table
+from forumlens.sources.indexed_store import IndexedStore, open_store
 from forumlens.sources.keyword_index import KeywordIndex
 from forumlens.sources.store import Store
 from forumlens.sources.tables import Tables
@@ -99,18 +101,30 @@ _TABLE = _option("output", "the table to replace: CSV if the path ends in .csv,
 _CSV = _option("output", "the CSV folder to replace")
 _FOLDER = _option("output", "the folder that receives the results")
 _STORE = _option("store", "the store's folder")
+_EXPORT = _option("export", "JSON-lines files, or a table of line_id and doc")
+_QUARANTINE = _option("quarantine", "the table that receives the unusable lines")
 _STOP_WORDS = _option("--word-tables", "the folder with stop_words.parquet (default: Spark's English stop words)")
 _WORD_TABLES = _option("--word-tables", "the folder with the lexicon and the other word tables", required=True)
 _TIME_FORMAT = _option("--time-format", "a further Spark datetime pattern to accept", action="append", default=[])
+_LANDING = _option("landing", "the folder in which new files arrive")
+_FORMAT = _option("--format", "the format of the arriving files", choices=["json", "parquet"], default="json")
 _STREAM = (
-    _option("landing", "the folder in which new files arrive"),
+    _LANDING,
     _STORE,
     _option("--checkpoint", "the folder in which the stream keeps its progress", required=True),
-    _option("--format", "the format of the arriving files", choices=["json", "parquet"], default="json"),
+    _FORMAT,
     _option("--every", "the time between runs", default=HOURLY),
     _option("--once", "take in what has arrived, then stop", action="store_true"),
 )
 _DEFAULTS = FeatureSettings()
+_MODEL_SIZES = (
+    _option("--topics", "topic columns", type=int, default=_DEFAULTS.n_topics),
+    _option("--min-posts", "fewest posts that a topic word is in", type=int, default=_DEFAULTS.pruning.min_posts),
+    _option("--max-share", "largest share of posts that it is in", type=float, default=_DEFAULTS.pruning.max_share),
+    _option("--tfidf-terms", "terms in the TF-IDF vocabulary", type=int, default=_DEFAULTS.tfidf_terms),
+    _option("--lsa-components", "latent-semantic columns; 0 for none", type=int, default=_DEFAULTS.lsa_components),
+)
+_FULL_RULES = _option("--full-rules", "score sentiment with phrases and all exceptions", action="store_true")
 _STREAM_TABLES = {
     "ingest": ingest.post_store,
     "features": features.live_features,
@@ -133,6 +147,11 @@ def _schedule(args: Namespace) -> Schedule:
     return Schedule(args.checkpoint, None if args.once else args.every)
 
 
+def _settings(args: Namespace) -> FeatureSettings:
+    pruning = replace(_DEFAULTS.pruning, min_posts=args.min_posts, max_share=args.max_share)
+    return FeatureSettings(args.topics, pruning, args.tfidf_terms, args.lsa_components)
+
+
 def _encoder(tables: Tables, args: Namespace) -> Encoder | None:
     if args.sentence_model:
         return ModelEncoder.from_onnx(tables.spark, args.sentence_model)
@@ -159,8 +178,8 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 @_command(
     "import-docs",
-    _option("export", "JSON-lines files, or a table of line_id and doc"),
-    _option("quarantine", "the table that receives the unusable lines"),
+    _EXPORT,
+    _QUARANTINE,
     _option("--output", "the table that receives the posts; without it the export is only validated"),
 )
 def _import_docs(spark: SparkSession, args: Namespace) -> None:
@@ -171,6 +190,12 @@ def _import_docs(spark: SparkSession, args: Namespace) -> None:
         documents.validate_export(spark, args.export, args.quarantine)
 
 
+@_command("store-docs", _EXPORT, _STORE, _QUARANTINE, _option("--batches", "appends to make", type=int, default=1))
+def _store_docs(spark: SparkSession, args: Namespace) -> None:
+    """Append a schemaless export to a store, keeping every field of every document."""
+    documents.store_export(spark, args.export, Store(spark, args.store), args.quarantine, args.batches)
+
+
 @_command("clean", _POSTS, _TABLE, _STOP_WORDS)
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Add each post's body without links and stop words."""
@@ -183,12 +208,8 @@ def _clean(spark: SparkSession, args: Namespace) -> None:
     _TABLE,
     _WORD_TABLES,
     _option("--limit", "use only this many of the newest rows", type=int),
-    _option("--topics", "topic columns", type=int, default=_DEFAULTS.n_topics),
-    _option("--min-posts", "fewest posts that a topic word is in", type=int, default=_DEFAULTS.pruning.min_posts),
-    _option("--max-share", "largest share of posts that it is in", type=float, default=_DEFAULTS.pruning.max_share),
-    _option("--tfidf-terms", "terms in the TF-IDF vocabulary", type=int, default=_DEFAULTS.tfidf_terms),
-    _option("--lsa-components", "latent-semantic columns; 0 for none", type=int, default=_DEFAULTS.lsa_components),
-    _option("--full-rules", "score sentiment with idioms and all exceptions", action="store_true"),
+    *_MODEL_SIZES,
+    _FULL_RULES,
     _option("--embed", "add embeddings from word_vectors.parquet", action="store_true"),
     _option("--sentence-model", "add embeddings from the model.onnx and tokenizer.json in this folder"),
     _option("--embedding-dimensions", "reduce the embeddings to this width", type=int),
@@ -200,14 +221,13 @@ def _clean(spark: SparkSession, args: Namespace) -> None:
 def _features(spark: SparkSession, args: Namespace) -> None:
     """Write sentiment, topic, latent-semantic, engagement and text features for every post."""
     tables = Tables(spark, args.word_tables)
-    pruning = replace(_DEFAULTS.pruning, min_posts=args.min_posts, max_share=args.max_share)
     build_features(
         spark,
         args.posts,
         args.output,
         tables.stop_lists,
         tables.lexicon,
-        FeatureSettings(args.topics, pruning, args.tfidf_terms, args.lsa_components),
+        _settings(args),
         limit=args.limit,
         full_rules=args.full_rules,
         encoder=_encoder(tables, args),
@@ -232,10 +252,10 @@ def _topics(spark: SparkSession, args: Namespace) -> None:
     report_topics(spark, args.posts, args.output, _stop_lists(spark, args), args.topics, args.keywords)
 
 
-@_command("network", _POSTS, _FOLDER)
+@_command("network", _POSTS, _FOLDER, _option("--layout", "also place the users for a picture", action="store_true"))
 def _network(spark: SparkSession, args: Namespace) -> None:
     """Rank the users of the mention graph and find their communities."""
-    report_network(spark, args.posts, args.output)
+    report_network(spark, args.posts, args.output, args.layout)
 
 
 @_command("timeline", _POSTS, _CSV, _TIME_FORMAT)
@@ -259,11 +279,18 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
     summary.show(truncate=False)
 
 
-@_command("run-all", _POSTS, _FOLDER, _WORD_TABLES)
+@_command("run-all", _POSTS, _FOLDER, _WORD_TABLES, *_MODEL_SIZES, _FULL_RULES)
 def _run_all(spark: SparkSession, args: Namespace) -> None:
     """Run clean, features, topics, network, timeline and dashboard, keeping stages that have finished before."""
     tables = Tables(spark, args.word_tables)
-    chain.run_chain(spark, args.posts, args.output, tables.stop_lists, tables.lexicon)
+    chain.run_chain(spark, args.posts, args.output, tables.stop_lists, tables.lexicon, _settings(args), args.full_rules)
+
+
+@_command("run-live", _LANDING, _FOLDER, _WORD_TABLES, _FORMAT, *_MODEL_SIZES)
+def _run_live(spark: SparkSession, args: Namespace) -> None:
+    """Take in what has arrived, refresh the feature store and bring every report up to date."""
+    tables = Tables(spark, args.word_tables)
+    chain.run_live(_arrivals(spark, args), args.output, tables.stop_lists, tables.lexicon, _settings(args))
 
 
 @_command(
@@ -282,7 +309,7 @@ def _analyse(spark: SparkSession, args: Namespace) -> None:
 @_command("load", _POSTS, _STORE)
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Add an existing table of posts or features to a store as it is."""
-    Store(spark, args.store).append(read_posts(spark, args.posts, "post_id"))
+    open_store(spark, args.store).append(read_posts(spark, args.posts, "post_id"))
 
 
 @_command("append", _FEED, _STORE)
@@ -301,7 +328,7 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 @_command("refresh-counts", _POSTS, _STORE, _option("--dry-run", "change nothing, but write what would change here"))
 def _refresh_counts(spark: SparkSession, args: Namespace) -> None:
     """Upsert each stored post's freshest counts and engagement into the feature store."""
-    posts, store = read_posts(spark, args.posts, "post_id", *upkeep.TRACKED_COLUMNS), Store(spark, args.store)
+    posts, store = read_posts(spark, args.posts, "post_id", *upkeep.TRACKED_COLUMNS), open_store(spark, args.store)
     if args.dry_run:
         for source in (args.posts, args.store):
             require_separate(spark, source, args.dry_run)
@@ -318,11 +345,24 @@ def _index_words(spark: SparkSession, args: Namespace) -> None:
     KeywordIndex.build(posts, args.index, _stop_lists(spark, args).clean)
 
 
-@_command("search", _option("index", "the folder from index-words"), _option("text", "the words to look for"), _TABLE)
+@_command("index-store", _STORE, _STOP_WORDS)
+def _index_store(spark: SparkSession, args: Namespace) -> None:
+    """Give the feature store a keyword index and a date layout that follow every later upsert."""
+    IndexedStore.create(spark, args.store, _stop_lists(spark, args).clean)
+
+
+@_command(
+    "search",
+    _option("index", "the folder from index-words or index-store"),
+    _option("text", "the words to look for"),
+    _TABLE,
+)
 def _search(spark: SparkSession, args: Namespace) -> None:
     """Write the posts that contain any of the words."""
     require_separate(spark, args.index, args.output)
-    write_table(KeywordIndex(spark, args.index).search(args.text), args.output)
+    store = open_store(spark, args.index)
+    index = store if isinstance(store, IndexedStore) else KeywordIndex(spark, args.index)
+    write_table(index.search(args.text), args.output)
 
 
 @_command("index-dates", _POSTS, _option("index", "the folder to replace"))
@@ -334,7 +374,7 @@ def _index_dates(spark: SparkSession, args: Namespace) -> None:
 
 @_command(
     "between",
-    _option("index", "the folder from index-dates"),
+    _option("index", "the folder from index-dates or index-store"),
     _option("start", "the first instant, in ISO form", type=datetime.fromisoformat),
     _option("end", "the first instant that is left out", type=datetime.fromisoformat),
     _TABLE,
@@ -342,15 +382,16 @@ def _index_dates(spark: SparkSession, args: Namespace) -> None:
 def _between(spark: SparkSession, args: Namespace) -> None:
     """Write the posts of one time range."""
     require_separate(spark, args.index, args.output)
-    write_table(read_time_range(spark, args.index, args.start, args.end), args.output)
+    store = open_store(spark, args.index)
+    between = store.between if isinstance(store, IndexedStore) else partial(read_time_range, spark, args.index)
+    write_table(between(args.start, args.end), args.output)
 
 
-@_command("stream-ingest", *_STREAM, _STOP_WORDS, _option("--dedupe-within", "skip repeats this close, as '2 days'"))
+@_command("stream-ingest", *_STREAM, _STOP_WORDS)
 def _stream_ingest(spark: SparkSession, args: Namespace) -> None:
     """Clean arriving submissions and append them to the post store."""
     stop_words = _stop_lists(spark, args).clean
-    query = ingest.ingest(_arrivals(spark, args), args.store, stop_words, _schedule(args), args.dedupe_within)
-    query.awaitTermination()
+    ingest.ingest(_arrivals(spark, args), args.store, stop_words, _schedule(args)).awaitTermination()
 
 
 @_command("stream-ingest-once", *_STREAM, _STOP_WORDS)

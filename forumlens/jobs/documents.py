@@ -5,10 +5,14 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from forumlens.runtime import cached
+from forumlens.runtime import cached, scratch_path
+from forumlens.sources import post_docs
+from forumlens.sources.document_store import append_documents
 from forumlens.sources.formats import require_separate, write_table
 from forumlens.sources.post_docs import accepted_posts, check_lines, read_lines, rejected_lines
+from forumlens.sources.store import Store
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +33,21 @@ def import_export(spark: SparkSession, export: str, output: str, quarantine: str
         return write_table(accepted_posts(checked), output)
 
 
+def store_export(spark: SparkSession, export: str, store: Store, quarantine: str, n_batches: int = 1) -> None:
+    """Append the usable lines to ``store`` with every field that they have, and write the others to ``quarantine``.
+
+    The lines are parsed once and dealt into ``n_batches``, each of which becomes visible as soon as it is written.
+    """
+    require_separate(spark, export, store.path, quarantine)
+    lines, staging = read_lines(spark, export), scratch_path(spark, "documents")
+    checked = post_docs.check_documents(lines).withColumn("batch", F.pmod(F.hash("line_id"), F.lit(n_batches)))
+    checked.write.partitionBy("batch").parquet(staging)
+    checked = spark.read.schema(checked.schema).parquet(staging)
+    _quarantine(lines, checked, quarantine)
+    for batch in range(n_batches):
+        append_documents(store, post_docs.accepted_documents(checked.where(F.col("batch") == batch)))
+
+
 def _quarantine(lines: DataFrame, checked: DataFrame, path: str) -> DataFrame:
     rejected = write_table(rejected_lines(checked), path)
     n_rejected = rejected.count()

@@ -6,8 +6,10 @@ from forumlens.jobs import collect, documents
 from forumlens.operators import feed
 from forumlens.operators.posts import STORE_KEY
 from forumlens.runtime import scratch_path, spread
+from forumlens.sources.document_store import read_cells
 from forumlens.sources.formats import write_feed_dump
 from forumlens.sources.post_docs import field_profile
+from forumlens.sources.store import Store
 from forumlens.sources.tables import Tables
 
 
@@ -63,6 +65,13 @@ def validate_post_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.validate_export(spark, export, scratch_path(spark, "quarantine"))
 
 
+def load_mixed_store(spark: SparkSession, data_dir: str, n_batches: int = 3) -> DataFrame:
+    """Every value of the export's usable lines, as read back from a store that keeps all their fields."""
+    store, export = Store(spark, scratch_path(spark, "post_store")), Tables(spark, data_dir).path("post_docs")
+    documents.store_export(spark, export, store, scratch_path(spark, "quarantine"), n_batches)
+    return read_cells(store)
+
+
 def post_doc_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields the schemaless export holds, with which types and how often: a check for schema drift."""
     return field_profile(Tables(spark, data_dir)["post_docs"])

@@ -3,12 +3,15 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forumlens.jobs import upkeep
-from forumlens.operators import merging, posts
+from forumlens.operators import feed, merging, posts
+from forumlens.operators.ranking import best_per_key
 from forumlens.plans.inputs import cleaned_posts
 from forumlens.runtime import scratch_path
 from forumlens.sources.dated_posts import read_time_range, write_by_date
+from forumlens.sources.indexed_store import IndexedStore
 from forumlens.sources.keyword_index import KeywordIndex
 from forumlens.sources.store import Store
 from forumlens.sources.tables import Tables
@@ -66,6 +69,23 @@ def feature_store_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.report_changes(tables["feature_store"], tables["stored_posts"], scratch_path(spark, "changes"))
 
 
+def reindex_after_upsert(
+    spark: SparkSession, data_dir: str, first_load: datetime = datetime(2025, 3, 1, tzinfo=UTC)
+) -> DataFrame:
+    """The keyword index of a feature table that is loaded and later refreshed, with each post's score and date.
+
+    The load has the posts as they were first seen before ``first_load``, and the refresh what has changed since.
+    """
+    tables = Tables(spark, data_dir)
+    store = IndexedStore.create(spark, scratch_path(spark, "feature_store"), tables.stop_lists.clean)
+    early = tables["submissions"].where(F.col("fetched_at") < first_load)
+    loaded = upkeep.upsert_sightings(store, best_per_key(early, ["id"], -F.unix_micros("fetched_at")))
+    known = loaded.selectExpr("post_id AS id", "fetched_at")
+    upkeep.upsert_sightings(store, feed.latest_sightings(tables["submissions"]).join(known, known.columns, "left_anti"))
+    dated = store.by_date().select("post_id", "score", "date")
+    return store.postings().join(dated, "post_id").select("term", "post_id", "tf", "score", "date")
+
+
 def _keyword_index(tables: Tables) -> KeywordIndex:
     path = scratch_path(tables.spark, "keyword_index")
     return KeywordIndex.build(cleaned_posts(tables), path, tables.stop_lists.clean)

@@ -5,6 +5,8 @@ from forumlens.plans.inputs_sql import (
     CLEANED_POSTS,
     ENGAGEMENT,
     FEED_POSTS,
+    LATEST_FEED_POSTS,
+    basic_text,
     from_epoch,
     nan_to_null,
     stop_list,
@@ -86,3 +88,12 @@ SELECT post_id, list(term ORDER BY term) AS matched_terms, CAST(sum(tf) AS BIGIN
 FROM ({TERM_POSTINGS}) JOIN wanted USING (term) JOIN raw_posts USING (post_id)
 GROUP BY post_id, title, raw_posts.created_utc
 """
+
+REINDEX_AFTER_UPSERT = f"""
+SELECT term, post_id, count(*) AS tf, score, CAST(created_utc AS DATE) AS date
+FROM (
+    SELECT *, unnest({words(basic_text("text"), "stop")}) AS term
+    FROM (SELECT *, {stop_list("clean")} AS stop FROM ({LATEST_FEED_POSTS}))
+)
+GROUP BY ALL
+"""

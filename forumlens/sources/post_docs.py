@@ -9,6 +9,7 @@ from forumlens.functions import patterns
 from forumlens.functions.arrays import bind
 from forumlens.functions.times import from_epoch_seconds, from_time_text
 from forumlens.functions.tokens import or_empty
+from forumlens.operators.posts import STORE_KEY
 from forumlens.runtime import checkpoint, compute_once
 from forumlens.schemas import RAW_POSTS, require_columns
 from forumlens.sources.formats import detect_format, read_posts
@@ -64,24 +65,46 @@ def _typed(value: Column, sql_type: str) -> Column:
     return F.when(F.schema_of_variant(value) == sql_type.upper(), value.try_cast(sql_type))
 
 
+def _with_reason(lines: DataFrame) -> DataFrame:
+    reason = (
+        F.when(~or_empty("doc").rlike(patterns.NON_SPACE), "empty")
+        .when(F.col("fields").isNull(), "not_an_object")
+        .when(or_empty(_typed(F.col("fields")["post_id"], "string")) == "", "no_post_id")
+    )
+    return _parsed(lines).withColumn("reason", reason).withColumn("doc", F.when(F.isnotnull("reason"), F.col("doc")))
+
+
 def check_lines(lines: DataFrame) -> DataFrame:
     """Every line with its typed post fields, and for an unusable line a ``reason`` and its ``doc``.
 
     A line is unusable if it is ``empty``, is ``not_an_object`` or has ``no_post_id``. Any other field that
     is absent or of the wrong type is just null.
     """
-    reason = (
-        F.when(~or_empty("doc").rlike(patterns.NON_SPACE), "empty")
-        .when(F.col("fields").isNull(), "not_an_object")
-        .when(or_empty("post_id") == "", "no_post_id")
-    )
-    typed = {name: _typed(F.col("fields")[name], sql_type) for name, sql_type in POST_FIELDS.items()}
-    return (
-        _parsed(lines)
-        .withColumns(typed)
-        .withColumn("reason", reason)
-        .select("line_id", *POST_FIELDS, "reason", F.when(F.isnotnull("reason"), F.col("doc")).alias("doc"))
-    )
+    typed = (_typed(F.col("fields")[name], sql_type).alias(name) for name, sql_type in POST_FIELDS.items())
+    return _with_reason(lines).select("line_id", *typed, "reason", "doc")
+
+
+def check_documents(lines: DataFrame) -> DataFrame:
+    """Like ``check_lines``, but with ``fields``: a map of all that are not null, known or not, but the store's key.
+
+    A value is a struct of ``text_value``, ``number_value`` and, for any other type, ``json_value``.
+    """
+
+    def tagged(value: Column, kind: Column) -> Column:
+        return F.struct(
+            F.when(kind == "string", value.try_cast("string")).alias("text_value"),
+            F.when(kind == "number", value.try_cast("double")).alias("number_value"),
+            F.when(~kind.isin("string", "number"), F.to_json(value)).alias("json_value"),
+        )
+
+    present = F.map_filter("fields", lambda name, value: (name != STORE_KEY) & (_json_type(value) != "null"))
+    fields = F.transform_values(present, lambda _, value: bind(_json_type(value), lambda kind: tagged(value, kind)))
+    return _with_reason(lines).select("line_id", fields.alias("fields"), "reason", "doc")
+
+
+def accepted_documents(checked: DataFrame) -> DataFrame:
+    """The usable lines of ``check_documents``."""
+    return checked.where("reason IS NULL").select("line_id", "fields")
 
 
 def accepted_posts(checked: DataFrame) -> DataFrame:
