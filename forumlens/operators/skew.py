@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlens.runtime import HOT_KEY_ROWS, broadcast_if_small, cached, is_small, materialize, setting
+from forumlens.schemas import quoted
 
 # The most pieces into which the rows of one key are split.
 MAX_SALTS = 16_384
@@ -57,7 +59,7 @@ class HotKeys:
         if self.table is None:
             return rows
         hot = self.table.withColumnRenamed("_hot", key)
-        rows = rows.withColumn("_salt", F.pmod(F.hash("*"), F.lit(self.most_salts)))
+        rows = rows.withColumn("_salt", F.pmod(_content_hash(rows), F.lit(self.most_salts)))
         if is_small(self.table):
             marked = rows.join(F.broadcast(hot), key, "left")
         else:
@@ -73,6 +75,12 @@ class HotKeys:
         return marked.withColumn("_salt", _each_salt(F.coalesce("_salts", F.lit(1)))).drop("_salts")
 
 
+def _content_hash(rows: DataFrame) -> Column:
+    """A hash of the whole row. Spark hashes neither maps nor variants, so their text stands in for them."""
+    columns = ((F.col(quoted(name)), re.search("map<|variant", kind)) for name, kind in rows.dtypes)
+    return F.hash(*(column.cast("string") if unhashable else column for column, unhashable in columns))
+
+
 def _each_salt(salts: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), salts - 1))
 

@@ -83,7 +83,8 @@ def test_full_rules_add_the_exceptions(spark, lexicon):
 
 def test_phrases_boost_and_negate_under_the_full_rules(spark, lexicon):
     phrases = [("kind of", "booster", -0.293), ("a whole lot", "booster", 0.293), ("far from", "negator", -0.74)]
-    wordier = Lexicon(lexicon.valences, spark.createDataFrame(MODIFIERS + phrases, schemas.MODIFIERS), lexicon.emoji_names)
+    modifiers = spark.createDataFrame(MODIFIERS + phrases, schemas.MODIFIERS)
+    wordier = Lexicon(lexicon.valences, modifiers, lexicon.emoji_names)
     cases = {
         "kind of good": [1.707],
         "KIND OF good": [2 - 0.293 + 0.733],
