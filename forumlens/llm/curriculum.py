@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -120,6 +121,23 @@ def ramp_schedules(documents: DataFrame, weights: list[float], *, source: str =
     return ranked.select("source", F.array(F.lit(start), 2 * mean - start).alias("weights"))
 
 
+def with_stored_order(stored: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a Parquet folder from 0 as they lie in it, by file name and place in the file.
+
+    Spark reads files in any order, so this is what brings back a training order that was written without its
+    ``step``. Only the files' row counts are shuffled. For rows that do not come straight from files, it is null.
+    """
+    try:
+        place = stored.metadataColumn("_metadata")
+        rows = pack(stored, file=place["file_path"], place=place["row_index"])
+    except AnalysisException:
+        return stored.withColumn(name, F.lit(None).cast("long"))
+    sizes = materialize(rows.groupBy("file").agg((F.max("place") + 1).alias("n_rows")))
+    firsts = number_rows(sizes, ["file"], name="end", weight="n_rows").selectExpr("file", "end - n_rows AS first")
+    numbered = rows.join(broadcast_if_small(materialize(firsts)), "file")
+    return unpack(numbered.withColumn(name, F.col("first") + F.col("place")), name)
+
+
 def _source_key(source: Column) -> Column:
     """A source as a value that is never null, so that the null source joins like the others."""
     return F.struct(source.cast("string").alias("name"))
