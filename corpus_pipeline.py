@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlens.llm import plans
+from forumlens.llm.curriculum import with_stored_order
 from forumlens.llm.simhash import drop_near_duplicates
 from forumlens.runtime import materialize, spread
 
@@ -39,8 +40,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add or replace ``ids``, their number ``n_tokens``, and ``decoded_sha256`` of the text that they decode to."""
-    encoded = plans.word_tokenizer(spark).round_trip(docs)
+    """Add or replace ``ids``, their number ``n_tokens``, and ``decoded_sha256`` of the text that they decode to.
+
+    ``training_step`` keeps the order in which the mix was written. Repeated rows are encoded alike.
+    """
+    encoded = plans.word_tokenizer(spark).round_trip(with_stored_order(docs, "training_step"))
     return encoded.withColumns(
         {"n_tokens": F.size("ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
     ).drop("decoded")
