@@ -60,7 +60,7 @@ class Examples:
         texts = documents.select(column(key).alias("key"), whole_text(text).alias("text"))
         present = agreed.join(texts.select("key").distinct(), "key").withColumn("draw", F.xxhash64(F.lit(seed), "key"))
         present = materialize(present)
-        first, second = (present.where(F.col("label") == one).orderBy("draw", "key").limit(max_per_class) for one in (0, 1))
+        first, second = (present.where(f"label = {one}").orderBy("draw", "key").limit(max_per_class) for one in (0, 1))
 
         share = max_bytes // 2
         in_turn = Window.partitionBy("label").orderBy("draw", "text").rowsBetween(Window.unboundedPreceding, 0)

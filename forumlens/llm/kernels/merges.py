@@ -127,11 +127,12 @@ class Codec:
         self._as_bytes = definition["decoder"] is not None
         tokens = {number: token for token, number in (vocabulary | added).items()}
         byte_of = {symbol: byte for byte, symbol in enumerate(byte_alphabet())}
-        spelled = {
-            number: bytes(map(byte_of.get, token)) if self._as_bytes and byte_of.keys() >= set(token) else token.encode()
-            for number, token in tokens.items()
-        }
-        self._spellings = pa.array([spelled.get(number) for number in range(max(tokens) + 2)], pa.binary())
+        # The last entry stays empty, and stands for all ids beyond the vocabulary.
+        spellings = [None] * (max(tokens) + 2)
+        for number, token in tokens.items():
+            in_alphabet = self._as_bytes and byte_of.keys() >= set(token)
+            spellings[number] = bytes(map(byte_of.get, token)) if in_alphabet else token.encode()
+        self._spellings = pa.array(spellings, pa.binary())
 
     def _words(self, text: str) -> list[str]:
         words = []

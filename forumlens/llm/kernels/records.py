@@ -75,7 +75,8 @@ def read_records(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
         fields = _parse_fields(_read_head(stream, _MAX_HEAD_BYTES))
         if not fields.get("content-length", "").isdigit():
             raise ValueError("A WARC record has no valid Content-Length.")
-        record, length = {column: fields.get(name.lower()) for column, name in FIELDS.items()}, int(fields["content-length"])
+        record = {column: fields.get(name.lower()) for column, name in FIELDS.items()}
+        length = int(fields["content-length"])
         is_http = (record["content_type"] or "").startswith("application/http")
         record["http_head"] = _read_head(stream, min(length, _MAX_HEAD_BYTES)) if is_http else b""
         left = record["payload_bytes"] = length - len(record["http_head"])

@@ -104,7 +104,8 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and its group of near duplicates."""
-    found = simhash_components(spread(read_table(spark, data_dir, "documents")), MAX_BIT_DISTANCE, SIMHASH_SHINGLE_WORDS)
+    documents = spread(read_table(spark, data_dir, "documents"))
+    found = simhash_components(documents, MAX_BIT_DISTANCE, SIMHASH_SHINGLE_WORDS)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 

@@ -101,7 +101,8 @@ def _permute_locally(rows: DataFrame, seed: int) -> DataFrame:
     shuffled = rows.withColumn("draw", F.xxhash64(F.lit(seed), F.monotonically_increasing_id()))
     # Spark keeps the partition in the upper 31 bits of such an id, and the row's place in the lower 33.
     rank = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-    return shuffled.sortWithinPartitions("draw").select("row", F.spark_partition_id().alias("sender"), rank.alias("rank"))
+    numbered = shuffled.sortWithinPartitions("draw").withColumns({"sender": F.spark_partition_id(), "rank": rank})
+    return numbered.drop("draw")
 
 
 def _find_run(rows: DataFrame, n_runs: int) -> DataFrame:

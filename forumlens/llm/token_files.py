@@ -128,7 +128,8 @@ def read_token_files(spark: SparkSession, path: str, first: int = 0, stop: int |
     wanted = materialize(stretches.where((F.col("end") > first) & (F.col("start") < stop)))
 
     def read_file(entry: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        keys, lengths, chunks = entry["keys"][0].values, entry["lengths"][0].values.to_numpy(), entry["chunks"][0].as_py()
+        keys, lengths = entry["keys"][0].values, entry["lengths"][0].values.to_numpy()
+        chunks = entry["chunks"][0].as_py()
         file_start, offsets = entry["start"][0].as_py(), offsets_of(lengths)
         low, high = np.searchsorted(file_start + offsets[:-1], [first, stop])
         keys, lengths, offsets = keys[low:high], lengths[low:high], offsets[low : high + 1]

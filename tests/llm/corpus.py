@@ -8,9 +8,9 @@ CLASHING = ("row", "id", "node", "size", "draw", "rank", "run", "hash", "result"
 INSULTS = ("nitwit", "dunderhead", "blockhead")
 
 AWKWARD_TEXTS = [
-    *(None, "", " \t\r\n\x0b\x0c", "one", "Two words", "ONE", "a  b\tc\nd", "x\x1cy\x85z\xa0w v　u"),
-    *("ÉCOLE école école", "ΟΔΟΣ οδός İstanbul ẞ ǅ", "広告の予算 🦩🦩 ٣٤ x² Ⅻ", "don't I'LL we've 's '' 1,234.5"),
-    *("a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|> <|endof", "\0 ﻿ ​ \U0010ffff", "</w> a</w>", " ́a"),
+    *(None, "", " \t\r\n\x0b\x0c", "one", "Two words", "ONE", "a  b\tc\nd", "x\x1cy\x85z\xa0w v\u3000u"),
+    *("ÉCOLE école e\u0301cole", "ΟΔΟΣ οδός İstanbul ẞ ǅ", "広告の予算 🦩🦩 ٣٤ x² Ⅻ", "don't I'LL we've 's '' 1,234.5"),
+    *("a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|> <|endof", "\0 \ufeff \u200b \U0010ffff", "</w> a</w>", " \u0301a"),
     *("a" * 300, "ab" * 40 + "!" * 90, "é" * 33),
 ]
 

@@ -38,7 +38,8 @@ def test_backpropagation_agrees_with_finite_differences():
         for index in np.ndindex(values.shape):
             before = Pass(weights, inputs, real).logits @ d_logits
             values[index] += 1e-7
-            assert (Pass(weights, inputs, real).logits @ d_logits - before) / 1e-7 == pytest.approx(gradient[index], abs=1e-4)
+            after = Pass(weights, inputs, real).logits @ d_logits
+            assert (after - before) / 1e-7 == pytest.approx(gradient[index], abs=1e-4)
 
 
 def test_the_network_reads_order_and_ignores_padding():
@@ -62,7 +63,8 @@ def test_a_saved_model_classifies_unseen_texts(spark, tmp_path, models, label, t
 
 def test_abuse_shows_anywhere_in_a_long_text_and_in_unseen_spellings(spark, models):
     clean, abuse = corpus.prose(random.Random(2), 100_000), " ".join(corpus.INSULTS)
-    texts = [clean, f"{abuse} {clean}", f"{clean} {abuse} {clean}", f"{clean} {abuse}", "ka DUNDERHEADS, lo (blockheaded) nitwit!"]
+    respelled = "ka DUNDERHEADS, lo (blockheaded) nitwit!"
+    texts = [clean, f"{abuse} {clean}", f"{clean} {abuse} {clean}", f"{clean} {abuse}", respelled]
     harmless, *abusive = scores(spark, models["toxic"], texts)
     assert harmless < 0.3 and min(abusive) > 0.7
 
@@ -79,7 +81,8 @@ def test_quality_is_the_softmax_of_the_averaged_embeddings(spark, models):
 def test_awkward_rows_are_scored_by_their_text_alone(spark, models, label):
     texts = [*corpus.AWKWARD_TEXTS, "x" * 3_000_000]
     rows = [(None, text, "old") for text in [*texts, *reversed(texts)]]
-    frame = corpus.with_clashing_columns(spark.createDataFrame(rows, "doc_id long, text string, Score string")).coalesce(3)
+    frame = spark.createDataFrame(rows, "doc_id long, text string, Score string").coalesce(3)
+    frame = corpus.with_clashing_columns(frame)
     found = [row.score for row in models[label].score(frame).select("score").collect()]
     assert found == pytest.approx(found[::-1], abs=1e-5) and len(found) == len(rows)
     assert all(0 <= score <= 1 for score in found) and found[0] == found[1] == found[2]
@@ -91,7 +94,8 @@ def test_awkward_rows_are_scored_by_their_text_alone(spark, models, label):
 @pytest.mark.parametrize(("labels", "toxicity", "quality"), [([], 0, 1), ([0], 0, 0), ([1, 1], 1, 1)])
 def test_without_both_classes_a_model_is_constant(labels, toxicity, quality):
     examples = Examples(pa.array(["text"] * len(labels), pa.string()), np.array(labels))
-    assert (ToxicityModel.fit(examples), QualityModel.fit(examples)) == (ToxicityModel(None, toxicity), QualityModel(None, quality))
+    assert ToxicityModel.fit(examples) == ToxicityModel(None, toxicity)
+    assert QualityModel.fit(examples) == QualityModel(None, quality)
 
 
 @pytest.mark.parametrize("kind", [ToxicityModel, QualityModel])
@@ -104,12 +108,14 @@ def test_the_sample_is_bounded_and_leaves_out_copies_and_doubtful_labels(spark):
     rng = random.Random(3)
     rows, original = corpus.labelled(100, seed=4), corpus.prose(rng, 500)
     rows += [(200 + i, f"{original} {i // 2}", 1, 1) for i in range(20)]
-    rows += [(None, "unkeyed", 1, 1), (300, "unlabelled", 1, None), (301, "both", 1, 0), (301, "both", 1, 1), (302, "odd", 1, 2)]
+    rows += [(None, "unkeyed", 1, 1), (300, "unlabelled", 1, None), (302, "odd", 1, 2)]
+    rows += [(301, "both", 1, 0), (301, "both", 1, 1)]
     frame = spark.createDataFrame([*rows, rows[0]], LABELLED)
     everything = Examples.draw(frame, frame, "toxic")
     drawn = set(zip(everything.texts.to_pylist(), everything.labels))
     assert len(everything.labels) == 101 and drawn > {(text, toxic) for _, text, _, toxic in rows[:100]}
 
-    few, again = (Examples.draw(some, some, "toxic", max_per_class=8, max_bytes=5_000) for some in (frame, frame.repartition(3)))
+    bounds = {"max_per_class": 8, "max_bytes": 5_000}
+    few, again = (Examples.draw(some, some, "toxic", **bounds) for some in (frame, frame.repartition(3)))
     assert few.texts == again.texts and set(few.labels) == {0, 1}
     assert np.bincount(few.labels).max() <= 8 and sum(map(len, few.texts.to_pylist())) <= 5_000

@@ -52,7 +52,8 @@ def test_components_of_a_long_chain_and_a_hub_are_found_across_tasks(spark):
 
 def test_tiles_are_bounded_and_hold_every_needed_pair_once(spark):
     members = spark.range(130).selectExpr("int(id < 120) AS cell", "id AS node", "id % 3 = 0 AS guest")
-    tiles = group_into_tiles(members, block_rows=20).agg(F.collect_list(F.struct("node", "side")).alias("rows")).collect()
+    contents = F.collect_list(F.struct("node", "side")).alias("rows")
+    tiles = group_into_tiles(members, block_rows=20).agg(contents).collect()
     met = Counter((a, b) for tile in tiles for a, s in tile.rows for b, t in tile.rows if a < b and not s & t)
     needed = [(a, b) for b in range(130) for a in range(b) if (a < 120) == (b < 120) and (a % 3 or b % 3)]
     assert {met[pair] for pair in needed} == {1}
@@ -85,7 +86,8 @@ def documents():
     originals = [corpus.prose(rng, 1_500) for _ in range(6)]
     edited = [f"{text} {corpus.prose(rng, n_words)}" for text in originals for n_words in (1, 5, 20, 400)]
     long = corpus.prose(rng, 20_000)
-    texts = [*corpus.AWKWARD_TEXTS, *originals, *edited, long, f"{long} {corpus.prose(rng, 20_000)}", *["hot copy"] * 30]
+    texts = [*corpus.AWKWARD_TEXTS, *originals, *edited, long, f"{long} {corpus.prose(rng, 20_000)}"]
+    texts += ["hot copy"] * 30
     rows = [(100 - i, text, "a") for i, text in enumerate(texts)]
     return [*rows, *rows[-2:], rows[3], (None, "hot copy", None), (None, "alone", None), (97, "a shared id", None)]
 
@@ -137,12 +139,14 @@ def test_embedding_links_match_comparing_every_pair(spark):
 
     def unit(vector, label):
         values = np.array(vector or [0], float)
-        return values / np.linalg.norm(values) if label is not None and np.isfinite(values).all() and values.any() else ()
+        usable = label is not None and np.isfinite(values).all() and values.any()
+        return values / np.linalg.norm(values) if usable else ()
 
     units = [unit(vector, label) for _, vector, label in rows]
 
     def linked(a, b):
-        return a != b and rows[a][2] == rows[b][2] and len(units[a]) == len(units[b]) and np.dot(units[a], units[b]) >= 0.98
+        comparable = a != b and rows[a][2] == rows[b][2] and len(units[a]) == len(units[b])
+        return comparable and np.dot(units[a], units[b]) >= 0.98
 
     ids = [vec_id for vec_id, *_ in rows]
     expected = [

@@ -14,7 +14,8 @@ def shingles(text):
 
 
 def compared(spark, pairs, fraction):
-    frame = spark.createDataFrame(pairs, "a string, b string").withColumns({name: sketch(name, fraction) for name in "ab"})
+    frame = spark.createDataFrame(pairs, "a string, b string")
+    frame = frame.withColumns({name: sketch(name, fraction) for name in "ab"})
     a, b = F.col("a"), F.col("b")
     return frame.select(containment(a, b), containment(b, a), resemblance(a, b), as_text(a) == as_text(b)).collect()
 
@@ -33,7 +34,8 @@ def test_a_sketch_of_all_hashes_gives_the_exact_measures(spark):
 def test_a_passage_is_found_at_the_end_of_a_text_a_hundred_times_longer(spark):
     rng = random.Random(1)
     passage, other, book = (corpus.prose(rng, n_words) for n_words in (1_500, 1_500, 150_000))
-    whole, half, none = compared(spark, [(part, f"{book} {passage}") for part in (passage, f"{passage} {other}", other)], 1 / 8)
+    pairs = [(part, f"{book} {passage}") for part in (passage, f"{passage} {other}", other)]
+    whole, half, none = compared(spark, pairs, 1 / 8)
     assert whole[:2] == (1, pytest.approx(0.01, abs=0.003))
     assert (half[0], none[0]) == (pytest.approx(0.5, abs=0.08), pytest.approx(0, abs=0.01))
 

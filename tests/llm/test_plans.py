@@ -73,7 +73,8 @@ def test_stored_tokens_follow_each_other_by_id(result, ids):
 
 
 def test_shards_hold_every_text(result, texts):
-    expected = [(doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()), "rows", None) for doc_id, text in texts.items()]
+    encoded = {doc_id: text.encode() for doc_id, text in texts.items()}
+    expected = [(doc_id, len(text) + 1, zlib.crc32(text), "rows", None) for doc_id, text in encoded.items()]
     assert_same_rows(result[plans.shuffled_shards].drop("shard", "slot"), expected)
     assert_same_rows(result[plans.shuffled_shards].select("slot", "shard"), [divmod(i, 8) for i in range(len(texts))])
 
@@ -91,7 +92,7 @@ def test_archives_hold_every_page(result, data_dir):
 
 def test_simhash_groups_follow_from_the_reported_fingerprints(result, texts):
     rows = result[plans.simhash_near_duplicates].orderBy("doc_id").collect()
-    assert [row.fingerprint for row in rows[:100]] == [f"{plain_simhash(text):016x}" for text in list(texts.values())[:100]]
+    assert all(row.fingerprint == f"{plain_simhash(texts[row.doc_id]):016x}" for row in rows[:100])
     prints = [int(row.fingerprint, 16) for row in rows]
     expected = corpus.smallest_reachable(list(texts), lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 2)
     assert [row.component_id for row in rows] == expected != list(texts)
@@ -109,13 +110,14 @@ def test_every_vector_is_compared_within_its_label(result, data_dir):
 def test_the_mix_comes_within_half_a_document_of_every_target(result, data_dir, texts):
     source_of = {row["doc_id"]: row["source"] for row in read_rows(data_dir, "documents")}
     rows, per_weight = result[plans.curriculum_mix].collect(), []
-    assert {row.doc_id: row.size for row in rows} == {doc_id: len(text.encode().split()) for doc_id, text in texts.items()}
+    assert {row.doc_id: row.size for row in rows} == {i: len(text.encode().split()) for i, text in texts.items()}
     for rank, source in enumerate(sorted(set(source_of.values()))):
         own = [row for row in rows if source_of[row.doc_id] == source]
         assert abs(sum(row.taken for row in own) - own[0].target) <= max(row.size for row in own) / 2
         per_weight += [own[0].target / (5, 2, 1)[rank % 3]] * (own[0].target < 3 * own[0].source_size)
     assert per_weight == pytest.approx([per_weight[0]] * len(per_weight))
-    assert sum({source_of[row.doc_id]: row.target for row in rows}.values()) == pytest.approx(sum(row.size for row in rows))
+    targets = {source_of[row.doc_id]: row.target for row in rows}
+    assert sum(targets.values()) == pytest.approx(sum(row.size for row in rows))
 
 
 @pytest.mark.parametrize(
@@ -132,9 +134,11 @@ def test_held_out_labels_are_predicted(result, data_dir, texts, plan, label, n_f
 
 
 def test_the_pipeline_encodes_a_mix_of_what_the_filters_keep(result, ids):
-    toxic, good = ({row.doc_id for row in result[plan].where("predicted = 1").collect()} for plan in PLANS[5::3])
+    scores = result[plans.toxicity_scores], result[plans.quality_scores]
+    toxic, good = ({row.doc_id for row in scored.where("predicted = 1").collect()} for scored in scores)
     groups = dict(result[plans.simhash_near_duplicates].select("doc_id", "fingerprint").collect())
-    rows = result[corpus_pipeline.run].select("doc_id", "ids").collect()
+    rows = result[corpus_pipeline.run].select("doc_id", "ids", "training_step").collect()
+    assert sorted(row.training_step for row in rows) == list(range(len(rows)))
     copies = Counter(row.doc_id for row in rows)
     assert set(copies) < good - toxic and len(copies) > len(good) / 2 and 1 < max(copies.values()) <= 3
     assert len({groups[doc_id] for doc_id in copies}) == len(copies)
@@ -153,11 +157,12 @@ def test_each_stage_acts_on_awkward_rows_and_never_learns_a_held_out_label(spark
     labelled = spark.createDataFrame(rows, "doc_id long, text string, quality int, toxic int").coalesce(1)
     labelled.select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
     # The held-out labels are turned over, which would ruin a model that saw them.
-    turned = ("if(crc32(string(doc_id)) % {} = {}, 1 - {label}, {label}) AS {label}".format(*fold, label=label)
-              for label, fold in {"quality": (5, 0), "toxic": (3, 1)}.items())
+    held_out = {"quality": "% 5 = 0", "toxic": "% 3 = 1"}
+    turned = (f"if(crc32(string(doc_id)) {rule}, 1 - {label}, {label}) AS {label}" for label, rule in held_out.items())
     labelled.selectExpr("doc_id", *turned).write.parquet(str(tmp_path / "labels.parquet"))
 
-    clean = [(i, corpus.prose(rng, 80), (None, "a", "b")[i % 3]) for i in range(1, 30)] + [(None, corpus.prose(rng, 3_000), "a")]
+    clean = [(i, corpus.prose(rng, 80), (None, "a", "b")[i % 3]) for i in range(1, 30)]
+    clean.append((None, corpus.prose(rng, 3_000), "a"))
     blank, copies = [(40, None, None), (41, "", "a")], [clean[0], (42, clean[1][1].replace(" ", "  "), "b")]
     abusive, junk = (43, f"{corpus.prose(rng, 50_000)} {corpus.abusive(rng, 20)}", "a"), (44, corpus.junk(rng, 90), "a")
     docs = spark.createDataFrame([*clean, *blank, *copies, abusive, junk], corpus.DOCUMENTS)

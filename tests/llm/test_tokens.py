@@ -49,7 +49,8 @@ def test_any_text_encodes_and_decodes_as_in_the_library(tokenizer, texts):
     _, library, shared = tokenizer
     (encode, codec), expected = rank_array_codec(shared), [library_ids(library, text) for text in texts]
     assert encode(pa.array(texts)).to_pylist() == library_encoder(shared)(pa.array(texts)).to_pylist() == expected
-    assert codec.decode(encode(pa.array(texts))).to_pylist() == library.decode_batch(expected, skip_special_tokens=False)
+    decoded = library.decode_batch(expected, skip_special_tokens=False)
+    assert codec.decode(encode(pa.array(texts))).to_pylist() == decoded
 
 
 def test_words_of_every_length_merge_alike_while_the_memo_overflows(tokenizer, monkeypatch):
@@ -64,7 +65,8 @@ def test_words_of_every_length_merge_alike_while_the_memo_overflows(tokenizer, m
 def test_a_table_is_encoded_and_decoded_whole(spark, tokenizer):
     name, library, _ = tokenizer
     texts = [*corpus.AWKWARD_TEXTS, "one", corpus.prose(random.Random(1), 60_000)]
-    frame = corpus.with_clashing_columns(spark.createDataFrame(zip(texts, texts), "text string, IDS string")).coalesce(2)
+    frame = spark.createDataFrame(zip(texts, texts), "text string, IDS string").coalesce(2)
+    frame = corpus.with_clashing_columns(frame)
     own, ids = BytePairTokenizer.load(spark, tokenizer_file(name)), [library_ids(library, text) for text in texts]
     expected = list(zip(texts, ids, library.decode_batch(ids, skip_special_tokens=False), ["mine"] * len(texts)))
     for result in (own.decode(own.encode(frame)), own.round_trip(frame)):
@@ -95,7 +97,8 @@ def documents():
     """Rows in the order of their keys. The long text makes its task close one file and open another."""
     rng = random.Random(2)
     texts = [*corpus.AWKWARD_TEXTS, "a long text " * 180_000, *(corpus.prose(rng, 80) for _ in range(60))]
-    return [(None, "no key", None), *((3 * i - 20, text, None) for i, text in enumerate(texts)), *[(2**62, "again", None)] * 3]
+    keyed = [(3 * i - 20, text, None) for i, text in enumerate(texts)]
+    return [(None, "no key", None), *keyed, *[(2**62, "again", None)] * 3]
 
 
 @pytest.fixture(scope="module")

@@ -73,7 +73,8 @@ def test_foreign_archives_are_chunked_and_can_be_stored_and_written_again(spark,
     (tmp_path / "in put/plain.warc").write_bytes(record(b"HTTP/1.0 200 OK\n\n" + payload, "WARC-Record-ID: <a>", http))
     (tmp_path / "in put/packed.warc.gz").write_bytes(gzip.compress(record(b"", "warc-record-id: <b>")))
     chunks = materialize(warc.read_archives(spark, str(tmp_path / "in put"), chunk_bytes=100).repartition(3))
-    expected = [("<a>", i, i == 2, payload[100 * i : 100 * i + 100], digest(payload[: 100 * i + 100])) for i in range(3)]
+    pieces = [payload[:100], payload[100:200], payload[200:]]
+    expected = [("<a>", i, i == 2, piece, digest(b"".join(pieces[: i + 1]))) for i, piece in enumerate(pieces)]
     found = chunks.select("record_id", "chunk_no", "is_last", "data", "running_digest")
     assert_same_rows(found, [*expected, ("<b>", 0, True, b"", digest(b""))])
 
@@ -95,7 +96,7 @@ def test_a_huge_record_is_copied_in_the_memory_of_a_few_chunks():
 
 @pytest.mark.parametrize(
     ("archive", "complaint"),
-    [(record(b"x" * 50)[:-20], "ends within"), (b"<html>", "start of a WARC record"), (b"WARC/1.1\r\nWARC-Ty", "Content-Length")],
+    [(record(b"x" * 50)[:-20], "ends within"), (b"<html>", "start of a"), (b"WARC/1.1\r\nWARC-Ty", "Content-Length")],
 )
 def test_a_damaged_archive_is_not_read_in_part(archive, complaint):
     with pytest.raises(ValueError, match=complaint):
