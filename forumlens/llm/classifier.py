@@ -49,7 +49,7 @@ class Examples:
     ) -> Examples:
         """A random sample of labelled documents: at most ``max_per_class`` keys of a class and ``max_bytes`` in all.
 
-        The sample is drawn on keys alone, and only its own texts are fetched. It does not depend on partitioning.
+        The sample is drawn on keys alone, and only one text per key is fetched. It does not depend on partitioning.
         Keys that are null, have no label of 0 or 1, or have both are left out. So are copies and near copies within
         a class, since a text that occurs a thousand times says no more about its class than it does once.
         """
@@ -63,16 +63,16 @@ class Examples:
         first, second = (present.where(f"label = {one}").orderBy("draw", "key").limit(max_per_class) for one in (0, 1))
 
         share = max_bytes // 2
-        in_turn = Window.partitionBy("label").orderBy("draw", "text").rowsBetween(Window.unboundedPreceding, 0)
+        in_turn = Window.partitionBy("label").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
         sample = (
             texts.join(F.broadcast(first.union(second)), "key")
             .where(F.octet_length("text") <= share)
-            .groupBy("label", "text")
-            .agg(F.min("draw").alias("draw"))
+            .groupBy("label", "draw")
+            .agg(F.min("text").alias("text"))
             .withColumn("bytes", F.sum(F.octet_length("text")).over(in_turn))
             .where(F.col("bytes") <= share)
             .toArrow()
-            .sort_by([("label", "ascending"), ("draw", "ascending"), ("text", "ascending")])
+            .sort_by([("label", "ascending"), ("draw", "ascending")])
         )
         return cls(sample["text"].combine_chunks(), sample["label"].to_numpy().astype(np.int64))._without_copies()
 
