@@ -134,7 +134,7 @@ def with_stored_order(stored: DataFrame, name: str) -> DataFrame:
         return stored.withColumn(name, F.lit(None).cast("long"))
     sizes = materialize(rows.groupBy("file").agg((F.max("place") + 1).alias("n_rows")))
     firsts = number_rows(sizes, ["file"], name="end", weight="n_rows").selectExpr("file", "end - n_rows AS first")
-    numbered = rows.join(broadcast_if_small(materialize(firsts)), "file")
+    numbered = rows.join(broadcast_if_small(materialize(firsts)), "file", "left")
     return unpack(numbered.withColumn(name, F.col("first") + F.col("place")), name)
 
 
