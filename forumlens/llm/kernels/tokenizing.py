@@ -4,12 +4,20 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from functools import partial
+from itertools import batched
 
+import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from forumlens.llm.kernels.merges import Codec
-from forumlens.llm.kernels.word_memo import Encode, encode_with, remembering
+from forumlens.llm.kernels.word_memo import Encode, WordMemo, is_wordwise
+
+# No word holds white space, so this can stand between words as a token of its own.
+_SEPARATOR = "\n"
+_WORDS_PER_CALL = 100
 
 
 def library_encoder(shared: dict) -> Encode:
@@ -20,15 +28,38 @@ def library_encoder(shared: dict) -> Encode:
         tokenizer = Tokenizer.from_str(shared["definition"])
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        shared["library"] = remembering(partial(encode_with, tokenizer), json.loads(shared["definition"]))
+        if is_wordwise(json.loads(shared["definition"])):
+            tokenizer.add_special_tokens([_SEPARATOR])
+            shared["library"] = WordMemo(partial(_encode_words, tokenizer))
+        else:
+            shared["library"] = partial(_encode_texts, tokenizer)
     return shared["library"]
 
 
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    return pa.array((_ids(tokenizer, text) for text in texts.to_pylist()), pa.list_(pa.int32()))
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    """A call of the library costs more than a word does, so words go in together and are told apart afterwards."""
+    encoded = array("i")
+    for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
+        encoded.extend(_ids(tokenizer, _SEPARATOR.join(some) + _SEPARATOR))
+    ids = np.frombuffer(encoded, np.int32)
+    ends = np.flatnonzero(ids == tokenizer.token_to_id(_SEPARATOR))
+    offsets = np.append(0, ends - np.arange(len(ends)))
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), np.delete(ids, ends))
+
+
 def rank_array_codec(shared: dict) -> tuple[Encode, Codec]:
     """Encoding by rank arrays, and the codec behind it."""
     if "codec" not in shared:
         definition = json.loads(shared["definition"])
         rules = {**definition, "added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
         codec = Codec(definition, Tokenizer.from_str(json.dumps(rules)))
-        shared["codec"] = remembering(codec.encode, definition), codec
+        shared["codec"] = WordMemo(codec.encode) if is_wordwise(definition) else codec.encode, codec
     return shared["codec"]

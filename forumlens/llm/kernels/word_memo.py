@@ -4,18 +4,16 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
-from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
 
-from forumlens.llm.kernels.batches import offsets_of, split_words
+from forumlens.llm.kernels.batches import split_words
 
 Encode = Callable[[pa.Array], pa.ListArray]
 
-_MEMO_BYTES = 32 << 20
+_MEMO_BYTES = 48 << 20
 # Normalizers that treat the text between white space on its own, and first pre-tokenizers that drop white space.
 _WORDWISE_NORMALIZERS = (
     {"type": "NFC"},
@@ -41,20 +39,19 @@ def steps_of(definition: dict, kind: str) -> list[dict]:
     return [] if step is None else step.get(kind.replace("_", "") + "s", [step])
 
 
-def remembering(encode: Encode, definition: dict) -> Encode:
-    """``encode`` behind a memo of words if the tokenizer's definition shows that this changes no result."""
+def is_wordwise(definition: dict) -> bool:
+    """Whether the definition shows that a text's ids are just the ids of its words, one after another."""
     splitters = steps_of(definition, "pre_tokenizer")
-    wordwise = (
+    return (
         all(step in _WORDWISE_NORMALIZERS for step in steps_of(definition, "normalizer"))
         and any(step in _WORDWISE_SPLITTERS for step in splitters[:1])
         and all(step["type"] == "ByteLevel" for step in splitters[1:])
         and not any(re.search(r"\s", token["content"]) for token in definition["added_tokens"])
         and not definition["model"].get("dropout")
     )
-    return _WordMemo(encode) if wordwise else encode
 
 
-class _WordMemo:
+class WordMemo:
     """Keeps the ids of the words seen so far. When it is full, the half that was seen first stays."""
 
     def __init__(self, encode: Encode):
@@ -79,11 +76,3 @@ class _WordMemo:
             self._ids = pa.concat_arrays([self._ids, self._encode(words)])
             self._words = pa.concat_arrays([self._words, words])
         return self._ids.take(rows)
-
-
-def encode_with(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    """The ids that the tokenizers library gives each text, without special tokens added."""
-    batches = (tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in batched(texts.to_pylist(), 512))
-    ids = [encoding.ids for batch in batches for encoding in batch]
-    offsets = offsets_of(np.fromiter(map(len, ids), np.int64, len(ids)))
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), np.fromiter(chain.from_iterable(ids), np.int32))
