@@ -21,7 +21,7 @@ from forumlens.llm.components import smallest_reachable
 from forumlens.llm.kernels.batches import text_slices
 from forumlens.llm.kernels.forest import stars
 from forumlens.llm.kernels.hamming import Tree, descend, grow_tree, near_pairs, simhashes
-from forumlens.llm.tiles import group_into_tiles
+from forumlens.llm.tiles import draw_sample, group_into_tiles
 from forumlens.operators.skew import look_up
 from forumlens.runtime import materialize
 from forumlens.schemas import require_columns
@@ -76,8 +76,15 @@ def simhash_components(
         raise ConfigurationError("max_distance must lie between 0 and 64.")
     require_columns(documents, key, text)
     prints = materialize(documents.select(column(key).alias("id"), simhash(text, shingle_words).alias("node")))
-    labelled = look_up(prints, _components(prints, max_distance, shard_rows), "node")
-    return labelled.select(F.col("id").alias(key), F.col("node").alias("fingerprint"), "component_id")
+    nodes = materialize(prints.groupBy("node").agg(F.min("id").alias("smallest_id"), F.count("*").alias("copies")))
+    components = smallest_reachable(nodes, hamming_links(nodes.select("node"), max_distance, shard_rows))
+    # Most documents are a component of their own and need no looking up.
+    shared = components.where("copies > 1 OR component_id IS DISTINCT FROM smallest_id").select("node", "component_id")
+    return look_up(prints, materialize(shared), "node", "left").select(
+        F.col("id").alias(key),
+        F.col("node").alias("fingerprint"),
+        F.coalesce("component_id", "id").alias("component_id"),
+    )
 
 
 def drop_near_duplicates(
@@ -109,13 +116,6 @@ def drop_near_duplicates(
     return unpack(kept)
 
 
-def _components(prints: DataFrame, radius: int, shard_rows: int) -> DataFrame:
-    """The ``component_id`` of each distinct fingerprint."""
-    nodes = materialize(prints.groupBy("node").agg(F.min("id").alias("smallest_id")))
-    links = hamming_links(nodes.select("node"), radius, shard_rows)
-    return materialize(smallest_reachable(nodes, links).drop("smallest_id"))
-
-
 def hamming_links(nodes: DataFrame, radius: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Links that connect the distinct longs in ``node`` exactly as all their pairs within ``radius`` bits do."""
     shared = nodes.sparkSession.sparkContext.broadcast(_upper_levels(nodes, radius, shard_rows))
@@ -145,6 +145,5 @@ def hamming_links(nodes: DataFrame, radius: int, shard_rows: int = SHARD_ROWS) -
 def _upper_levels(nodes: DataFrame, radius: int, shard_rows: int) -> Tree:
     n_nodes, cores = nodes.count(), nodes.sparkSession.sparkContext.defaultParallelism
     n_shares = max(math.ceil(n_nodes / shard_rows), min(cores, n_nodes // _LEAST_SHARD_ROWS), 1)
-    drawn = nodes.orderBy(F.xxhash64("node")).limit(min(n_shares * _SAMPLE_PER_SHARD, MAX_SAMPLE))
-    sample = drawn.toArrow()["node"].to_numpy().view(np.uint64)
+    sample = draw_sample(nodes, "node", min(n_shares * _SAMPLE_PER_SHARD, MAX_SAMPLE)).to_numpy().view(np.uint64)
     return grow_tree(sample, math.ceil(len(sample) / n_shares), radius)

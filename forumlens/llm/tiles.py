@@ -1,7 +1,8 @@
-"""Splitting the cells of a similarity join into tiles of bounded size, so that a crowded cell fills no task."""
+"""Dividing a similarity join: a sample from which to shape its cells, and tiles of bounded size within those."""
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -9,6 +10,12 @@ from forumlens.operators.skew import look_up
 from forumlens.runtime import materialize
 
 
+def draw_sample(written: DataFrame, name: str, size: int) -> pa.Array:
+    """At most ``size`` random values of a column. Tasks pass on about twice that in all, however many they are."""
+    thinned = written.select(name).sample(min(2 * size / max(written.count(), 1), 1.0), seed=0)
+    return thinned.orderBy(F.xxhash64(name)).limit(size).toArrow()[name].combine_chunks()
+
+
 def group_into_tiles(members: DataFrame, block_rows: int) -> GroupedData:
     """Group the members of cells so that any two which must be compared meet in exactly one group.
 
