@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from datetime import UTC, datetime
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from forumlens.errors import ConfigurationError
 from forumlens.llm.columns import column
 from forumlens.llm.folders import new_folder
-from forumlens.llm.kernels.batches import SLICE_BYTES, spans
+from forumlens.llm.kernels.batches import text_spans
 from forumlens.llm.kernels.files import attempt_name, create, open_for_reading
 from forumlens.llm.kernels.records import CHUNKS, as_batches, read_records, write_record
 from forumlens.operators.skew import look_up
@@ -146,8 +145,7 @@ def write_archives(chunks: DataFrame, path: str, archive_bytes: int = ARCHIVE_BY
     folder = new_folder(spark, path)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = (batch[run] for batch in batches for run in spans(pc.binary_length(batch["data"]).to_numpy(), SLICE_BYTES))
-        rows = (row for run in runs for row in run.to_pylist())
+        rows = (row for batch in batches for span in text_spans(batch["data"]) for row in batch[span].to_pylist())
         first = next(rows, None)
         while first:
             name, n_records = attempt_name(TaskContext.get().partitionId(), ".warc.gz"), 0
@@ -198,7 +196,13 @@ def catalogue(chunks: DataFrame) -> DataFrame:
     records = materialize(chunks.where("is_last").drop("data", "http_head"))
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     stored = F.struct("payload_bytes", "running_digest", "page_id")
-    originals = records.where(~is_revisit).groupBy(F.col("record_id").alias("refers_to")).agg(F.max(stored).alias("held"))
+    wanted = records.where(is_revisit).select(F.col("refers_to").alias("record_id")).distinct()
+    originals = (
+        records.where(~is_revisit)
+        .join(wanted, "record_id")
+        .groupBy(F.col("record_id").alias("refers_to"))
+        .agg(F.max(stored).alias("held"))
+    )
     revisits = look_up(records.where(is_revisit), materialize(originals), "refers_to", "left")
     return revisits.unionByName(records.where(~is_revisit).withColumn("held", stored)).select(
         "record_id",
