@@ -4,8 +4,9 @@ On the unit sphere, a cosine of at least ``c`` is a distance of at most ``sqrt(2
 into Voronoi cells, a vector within that distance of a neighbouring cell is copied there, and each cell is joined
 on its own (Das Sarma, He and Chaudhuri, "ClusterJoin", 2014). No link is missed and none is found twice.
 
-Equal vectors are joined as one, crowded cells are cut into tiles, and a tile reports one row per vector rather
-than its pairs. What is shuffled therefore never grows with the square of a group of copies.
+Equal vectors are joined as one, and a tight clump around a pivot is linked by counting it instead of comparing its
+members. Crowded cells are cut into tiles, and a tile reports one row per vector rather than its pairs, so every task
+is bounded. Vectors that pivots neither separate nor unite are still all compared.
 """
 
 from __future__ import annotations
@@ -23,14 +24,15 @@ from forumlens.errors import ConfigurationError
 from forumlens.llm.columns import column, pack, unpack
 from forumlens.llm.components import smallest_reachable
 from forumlens.llm.kernels.batches import spans
-from forumlens.llm.kernels.pivots import Pivots, link_tile, unit_rows
-from forumlens.llm.tiles import group_into_tiles
+from forumlens.llm.kernels.pivots import Pivots, choose_pivots, link_tile, unit_rows
+from forumlens.llm.tiles import draw_sample, group_into_tiles
 from forumlens.operators.skew import look_up
 from forumlens.runtime import materialize
 from forumlens.schemas import require_columns
 
-# The most pivots. They are all that is collected and broadcast.
+# The most pivots that are broadcast. They are chosen from a sample that is this much larger.
 MAX_PIVOTS = 2_048
+_SPARE_SAMPLE = 1_024
 # The most vector components that placing a run of rows may put out at once.
 _PLACED_VALUES = 8_000_000
 
@@ -64,15 +66,17 @@ def embedding_duplicates(
     require_columns(embeddings, key, vector, *([within] if within else []))
     values, group = column(vector), column(within) if within else F.lit(0)
     finite = F.forall(values, lambda value: value.isNotNull() & (F.abs(value) < math.inf))
+    usable = F.coalesce(group.isNotNull() & finite & F.exists(values, lambda value: value != 0), F.lit(False))
     rows = pack(
         embeddings,
         id=column(key),
         vector=values,
         group=F.struct(group.alias("name"), F.size(values).alias("width")),
-        usable=group.isNotNull() & finite & F.exists(values, lambda value: value != 0),
-        # 128 bits that stand for the group and the vector, so that the vectors need not be shuffled again.
-        digest=F.struct(*(F.xxhash64(F.lit(half), group, values).alias(half) for half in ("high", "low"))),
+        usable=usable,
     )
+    # 128 bits that stand for the group and the vector, so that results are joined back on a short key.
+    halves = (F.xxhash64(F.lit(half), "usable", "group", "vector").alias(half) for half in ("high", "low"))
+    rows = rows.withColumn("digest", F.struct(*halves))
 
     nodes = materialize(
         rows.where("usable")
@@ -80,45 +84,50 @@ def embedding_duplicates(
         .agg(F.min("id").alias("smallest_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    tiles = group_into_tiles(_place(nodes, math.sqrt(2 - 2 * min_cosine), cell_rows), block_rows)
-    linked = materialize(
-        tiles.applyInArrow(lambda tile: link_tile(tile, min_cosine), "node long, n_links long, reaches long")
-    )
+    members = _place(nodes, math.sqrt(2 - 2 * min_cosine), cell_rows)
+    tiles = group_into_tiles(members.drop("core"), block_rows)
+    compared = tiles.applyInArrow(lambda tile: link_tile(tile, min_cosine), "node long, n_links long, reaches long")
+    linked = materialize(compared.union(_link_cores(members)))
 
     components = smallest_reachable(nodes.drop("group", "vector"), linked.select("node", "reaches"))
     totals = linked.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     n_links = F.coalesce("n_links", F.lit(0))
-    found = materialize(
-        components.join(totals, "node", "left").select(
-            "digest", "component_id", (n_links + F.col("copies") - 1).alias("n_links")
-        )
-    )
-    labelled = look_up(rows.select("row", "id", F.when(F.col("usable"), F.col("digest")).alias("digest")),
-                       found, "digest", "left")
+    found = components.join(totals, "node", "left").withColumn("n_links", n_links + F.col("copies") - 1)
+    found = materialize(found.where("n_links > 0").select("digest", "component_id", "n_links"))
+    labelled = look_up(rows.select("row", "id", "digest"), found, "digest", "left")
     labelled = labelled.withColumns({"n_links": n_links, "component_id": F.coalesce("component_id", "id")})
     labelled = labelled.withColumn("kept", F.coalesce(F.col("id") == F.col("component_id"), F.lit(False)))
     return unpack(labelled, "n_links", "component_id", "kept")
 
 
+def _link_cores(members: DataFrame) -> DataFrame:
+    """For each vector in a core, the other rows of that core and its smallest node."""
+    cores = materialize(members.where("core").select("cell", "node", "copies"))
+    totals = materialize(cores.groupBy("cell").agg(F.sum("copies").alias("n_rows"), F.min("node").alias("reaches")))
+    return look_up(cores, totals, "cell").selectExpr("node", "n_rows - copies AS n_links", "reaches")
+
+
 def _place(nodes: DataFrame, radius: float, cell_rows: int) -> DataFrame:
     """One row for each vector in its home cell, and one for each cell in which it is a guest."""
     n_cells = F.least(F.ceil(F.count("*") / cell_rows), F.lit(MAX_PIVOTS))
     groups = materialize(nodes.groupBy("group").agg(n_cells.alias("n_cells")))
     n_pivots = groups.agg(F.max("n_cells")).first()[0] or 0
-    drawn = nodes.orderBy("digest").select("vector").take(n_pivots)
-    shared = nodes.sparkSession.sparkContext.broadcast([unit_rows(pa.array([row.vector]))[0] for row in drawn])
+    drawn = draw_sample(nodes, "vector", n_pivots + _SPARE_SAMPLE)
+    sample = [unit_rows(drawn[row : row + 1])[0] for row in range(len(drawn))]
+    shared = nodes.sparkSession.sparkContext.broadcast(choose_pivots(sample, n_pivots, radius))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             widths = pc.list_value_length(batch["vector"]).to_numpy()
             for width in np.unique(widths).tolist():
-                alike, pivots = batch.filter(widths == width), Pivots(shared.value, width)
+                alike, pivots = batch.filter(widths == width), Pivots(shared.value, width, radius)
                 n_cells = alike["n_cells"].to_numpy()
                 for span in spans(n_cells * width, _PLACED_VALUES):
-                    rows, cells, guest = pivots.place(unit_rows(alike["vector"][span]), n_cells[span], radius)
+                    rows, *roles = pivots.place(unit_rows(alike["vector"][span]), n_cells[span])
                     placed = alike[span].take(rows)
-                    yield placed.append_column("pivot", pa.array(cells)).append_column("guest", pa.array(guest))
+                    yield pa.record_batch([*placed.columns, *roles], [*placed.column_names, "pivot", "guest", "core"])
 
     sized = look_up(nodes.select("group", "node", "copies", "vector"), groups, "group")
-    placed = sized.mapInArrow(place, sized.schema[:].add("pivot", "long").add("guest", "boolean"))
-    return placed.select(F.struct("group", "pivot").alias("cell"), "node", "guest", "copies", "vector")
+    schema = sized.schema[:].add("pivot", "long").add("guest", "boolean").add("core", "boolean")
+    cell = F.struct("group", "pivot").alias("cell")
+    return sized.mapInArrow(place, schema).select(cell, "node", "guest", "core", "copies", "vector")

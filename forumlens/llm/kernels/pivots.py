@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import statistics
+
 import numpy as np
 import pyarrow as pa
 
@@ -21,34 +23,62 @@ def unit_rows(vectors: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _with_width(points: list[np.ndarray], width: int) -> np.ndarray:
+    return np.array([np.pad(point, (0, width))[:width] for point in points])
+
+
+def choose_pivots(sample: list[np.ndarray], n_pivots: int, radius: float) -> list[np.ndarray]:
+    """Up to ``n_pivots`` well-separated centres of the clumps among some unit vectors, the largest clump first."""
+    if not sample:
+        return []
+    points = _with_width(sample, statistics.mode(map(len, sample))).astype(np.float32)
+    clumps = (points @ points.T >= 1 - radius**2 / 2) | np.eye(len(points), dtype=bool)
+    pivots = np.empty((0, points.shape[1]))
+    for members in clumps[np.argsort(-clumps.sum(axis=1), kind="stable")]:
+        centre = points[members].mean(axis=0)
+        if (np.linalg.norm(pivots - centre, axis=1) > 2 * radius).all():
+            pivots = np.vstack([pivots, centre])
+        if len(pivots) == n_pivots:
+            break
+    return list(pivots)
+
+
 class Pivots:
     """Points that divide space into cells. Any points will do for exactness; typical ones give even cells."""
 
-    def __init__(self, points: list[np.ndarray], width: int):
-        self._points = np.array([np.pad(point, (0, width))[:width] for point in points])
+    def __init__(self, points: list[np.ndarray], width: int, radius: float):
+        self._points, self._radius = _with_width(points, width), radius
         self._squares = (self._points**2).sum(axis=1)
-        gaps = self._squares[:, None] + self._squares - 2 * self._points @ self._points.T
-        self._gaps = np.sqrt(np.maximum(gaps, 0))
+        squared_gaps = self._squares[:, None] + self._squares - 2 * self._points @ self._points.T
+        self._gaps = np.sqrt(np.maximum(squared_gaps, 0))
+        self._stands_apart = (squared_gaps <= (2 * radius) ** 2 + _SLACK).sum(axis=1) == 1
 
-    def place(self, units: np.ndarray, n_cells: np.ndarray, radius: float) -> tuple[np.ndarray, ...]:
-        """Each row's cells, as arrays of row, cell and whether the row is only a guest there.
+    def place(self, units: np.ndarray, n_cells: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each row's cells, as arrays of row, cell, whether the row is a guest there, and whether it is in the core.
 
         A row is at home with the nearest of its first ``n_cells`` pivots. The way to a neighbour in another cell
         crosses the plane halfway between the two pivots, so by the triangle inequality a row that is further than
-        ``radius`` from that plane has no neighbour there. Of any two cells only one sends guests to the other.
+        the radius from that plane has no neighbour there. Of any two cells only one sends guests to the other.
+
+        The rows within half the radius of a pivot are its core. By the same inequality they are all linked, and if
+        the pivot stands apart they link to no other core. They are therefore mere guests in every cell near them.
         """
-        cells = np.arange(n_cells.max())
+        cells = np.arange(min(n_cells.max(), len(self._points)))
         squared = 1 + self._squares[cells] - 2 * units @ self._points[cells].T
         squared[cells >= n_cells[:, None]] = np.inf
-        home = squared.argmin(axis=1)[:, None]
-        near = squared - squared.min(axis=1, keepdims=True) <= 2 * radius * self._gaps[home, cells] + _SLACK
+        home, to_home = squared.argmin(axis=1)[:, None], squared.min(axis=1, keepdims=True)
+        near = squared - to_home <= 2 * self._radius * self._gaps[home, cells] + _SLACK
+        core = self._stands_apart[home] & (to_home <= (self._radius / 2) ** 2 - _SLACK)
         sends = (home < cells) == ((home + cells) % 2 == 0)
-        rows, placed = np.nonzero((near & sends) | (home == cells))
-        return rows, placed, placed != home[rows, 0]
+        rows, placed = np.nonzero(near & (sends | core | (home == cells)))
+        at_home, core = placed == home[rows, 0], core[rows, 0]
+        return rows, placed, core | ~at_home, core & at_home
 
 
 def link_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
-    """For each vector with links in the tile, the rows that it links to and one vector that stands for its set."""
+    """For each vector with links in the tile, the rows that it links to and the smallest node of its set."""
+    # Tiles that share a clump then mostly name the same node for it, rather than many that all link to one.
+    tile = tile.sort_by("node")
     units, nodes = unit_rows(tile["vector"].combine_chunks()), tile["node"].to_numpy()
     copies, side, guest = (tile[name].to_numpy() for name in ("copies", "side", "guest"))
     hosts = np.flatnonzero(~guest & (side < 2))

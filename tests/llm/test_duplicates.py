@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from forumlens.llm.components import connected_components
 from forumlens.llm.embedding_dedup import embedding_duplicates
 from forumlens.llm.kernels.hamming import descend, grow_tree, near_pairs
-from forumlens.llm.kernels.pivots import Pivots
+from forumlens.llm.kernels.pivots import Pivots, choose_pivots
 from forumlens.llm.simhash import drop_near_duplicates, hamming_links, simhash_components
 from forumlens.llm.tiles import group_into_tiles
 from forumlens.runtime import materialize
@@ -116,16 +116,32 @@ def test_exactly_one_row_of_each_simhash_group_stays(spark, documents, prints, a
     assert_same_rows(kept.select("doc_id", "text", "source"), [documents[row] for *_, row in winners])
 
 
-def test_pivots_bring_neighbours_together_once_and_leave_far_rows_alone():
-    rng = np.random.default_rng(0)
-    units = rng.normal(size=(1_500, 4))
-    units /= np.linalg.norm(units, axis=1, keepdims=True)
-    rows, cells, guest = Pivots([*units[:30], units[0], np.ones(7)], 4).place(units, np.full(len(units), 32), 0.2)
-    at_home, present = np.zeros((2, len(units), 32), int)
-    at_home[rows[~guest], cells[~guest]] = present[rows, cells] = 1
-    meetings = present @ present.T - (present - at_home) @ (present - at_home).T
-    assert set(meetings[units @ units.T >= 0.98]) == {1}
-    assert len(rows) < 3 * len(units)
+def unit_vectors(values):
+    return values / np.linalg.norm(values, axis=1, keepdims=True)
+
+
+def meetings(pivots, units):
+    """How often each two rows are compared, how often they share a core, and how many places all rows take."""
+    rows, cells, guest, core = Pivots(pivots, units.shape[1], 0.2).place(units, np.full(len(units), 32))
+    hosts, present, cores = np.zeros((3, len(units), 32))
+    hosts[rows[~guest], cells[~guest]] = present[rows, cells] = cores[rows[core], cells[core]] = 1
+    return present @ present.T - (present - hosts) @ (present - hosts).T, cores @ cores.T, len(rows)
+
+
+@pytest.mark.parametrize("width", [3, 4])
+def test_any_pivots_bring_neighbours_together_once_and_leave_far_rows_alone(width):
+    units = unit_vectors(np.random.default_rng(0).normal(size=(1_500, width)))
+    compared, united, n_places = meetings([*units[:30], units[0], np.ones(7)], units)
+    linked = units @ units.T >= 0.98
+    assert set((compared + united)[linked]) == {1} and united.any() and linked[united > 0].all()
+    assert n_places < 3 * len(units)
+
+
+def test_a_tight_clump_of_a_third_of_the_rows_is_linked_without_comparing_it():
+    rng = np.random.default_rng(1)
+    units = unit_vectors(np.vstack([rng.normal(size=(1_000, 64)), 1 + 0.05 * rng.normal(size=(500, 64))]))
+    compared, united, _ = meetings(choose_pivots(list(units[::10]), 4, 0.2), units)
+    assert united[1_000:, 1_000:].all() and not compared[1_000:, 1_000:].any()
 
 
 def test_embedding_links_match_comparing_every_pair(spark):
