@@ -65,7 +65,9 @@ class HotKeys:
         else:
             # Finding out which rows are hot must not itself gather them, so this join is salted in full.
             marked = rows.join(hot.withColumn("_salt", _each_salt(F.lit(self.most_salts))), [key, "_salt"], "left")
-        return marked.withColumn("_salt", F.col("_salt") % F.coalesce("_salts", F.lit(1))).drop("_salts")
+        # A null key matches nothing, so its rows may take any salt.
+        n_salts = F.when(F.col(key).isNull(), self.most_salts).otherwise(F.coalesce("_salts", F.lit(1)))
+        return marked.withColumn("_salt", F.col("_salt") % n_salts).drop("_salts")
 
     def copy(self, lookup: DataFrame, key: str) -> DataFrame:
         """Repeat each row for all of its key's salts."""
