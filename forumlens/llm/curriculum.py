@@ -122,7 +122,7 @@ def ramp_schedules(documents: DataFrame, weights: list[float], *, source: str =
 
 
 def with_stored_order(stored: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a Parquet folder from 0 as they lie in it, by file name and place in the file.
+    """Number the rows of a Parquet folder from 0 as they lie in it, by file number and place in the file.
 
     Spark reads files in any order, so this is what brings back a training order that was written without its
     ``step``. Only the files' row counts are shuffled. For rows that do not come straight from files, it is null.
@@ -133,11 +133,17 @@ def with_stored_order(stored: DataFrame, name: str) -> DataFrame:
     except AnalysisException:
         return stored.withColumn(name, F.lit(None).cast("long"))
     sizes = materialize(rows.groupBy("file").agg((F.max("place") + 1).alias("n_rows")))
-    firsts = number_rows(sizes, ["file"], name="end", weight="n_rows").selectExpr("file", "end - n_rows AS first")
+    ends = number_rows(sizes, [_padded_numbers("file"), "file"], name="end", weight="n_rows")
+    firsts = ends.selectExpr("file", "end - n_rows AS first")
     numbered = rows.join(broadcast_if_small(materialize(firsts)), "file", "left")
     return unpack(numbered.withColumn(name, F.col("first") + F.col("place")), name)
 
 
+def _padded_numbers(name: str) -> Column:
+    """A name with its numbers padded to ten digits. Spark pads to five, so its part 100000 sorts before 99999."""
+    return F.regexp_replace(F.regexp_replace(name, r"\d+", "0" * 10 + "$0"), r"0*(\d{10,})", "$1")
+
+
 def _source_key(source: Column) -> Column:
     """A source as a value that is never null, so that the null source joins like the others."""
     return F.struct(source.cast("string").alias("name"))

@@ -6,6 +6,8 @@ from collections import Counter
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,3 +120,12 @@ def test_an_unsound_schedule_is_refused(spark, given):
     documents = spark.sql("SELECT 1 AS doc_id, 'word' AS text, 'a' AS source")
     with pytest.raises(ConfigurationError, match="'a' needs one schedule"):
         mix_sources(documents, spark.createDataFrame([("a", weights) for weights in given], SCHEDULES).coalesce(1))
+
+
+def test_a_stored_order_holds_when_file_numbers_outgrow_their_padding(spark, tmp_path):
+    files = [(2, 0), (2, 999), (2, 1_000), (99_999, 0), (100_000, 0), (1_000_000, 0)]
+    for place, (task, counter) in enumerate(files):
+        name = f"part-{task:05d}-3f0a-c{counter:03d}.parquet"
+        pq.write_table(pa.table({"written": [2 * place, 2 * place + 1]}), tmp_path / name)
+    numbered = with_stored_order(spark.read.parquet(str(tmp_path)), "step")
+    assert sorted(numbered.collect()) == [(step, step) for step in range(2 * len(files))]
