@@ -25,6 +25,9 @@ HOT_KEY_ROWS = "spark.forumlens.hotKeyRows"
 BLOCK_POSTS = "spark.forumlens.blockPosts"
 _DEFAULTS = {BROADCAST_BYTES: 128 << 20, HOT_KEY_ROWS: 1_000_000, BLOCK_POSTS: 100_000}
 
+# A table is tiny if this many of it could be broadcast: by default, half a megabyte.
+_TINY_PER_BROADCAST = 256
+
 _RUN_FOLDER = f"forumlens-{uuid.uuid4().hex}"
 
 
@@ -107,6 +110,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
+def unsplit_if_tiny(rows: DataFrame, within: DataFrame | None = None) -> DataFrame:
+    """Declare ``rows`` one partition if they, or a table ``within`` whose size they stay, are known to be tiny.
+
+    Adaptive execution gives so few rows a single task anyway, but only after a stage for each aggregate. Told in
+    advance, Spark plans no exchange, which is most of the cost of a step in a loop.
+    """
+    return rows.coalesce(1) if is_small(rows if within is None else within, _TINY_PER_BROADCAST) else rows
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a settings table, refusing one that is too long to be written into a query plan."""
     collected = rows.take(limit + 1)
