@@ -1,7 +1,7 @@
 """Near-duplicate embeddings, found by an exact metric range join.
 
 On the unit sphere, a cosine of at least ``c`` is a distance of at most ``sqrt(2 - 2c)``. Pivots divide the sphere
-into Voronoi cells, a vector within that distance of a neighbouring cell is copied there, and each cell is joined
+into Voronoi cells, a vector within half that distance of a neighbouring cell is copied there, and each cell is joined
 on its own (Das Sarma, He and Chaudhuri, "ClusterJoin", 2014). No link is missed and none is found twice.
 
 Equal vectors are joined as one, and a tight clump around a pivot is linked by counting it instead of comparing its
@@ -19,12 +19,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forumlens.errors import ConfigurationError
 from forumlens.llm.columns import column, pack, unpack
 from forumlens.llm.components import smallest_reachable
 from forumlens.llm.kernels.batches import spans
-from forumlens.llm.kernels.pivots import Pivots, choose_pivots, link_tile, unit_rows
+from forumlens.llm.kernels.pivots import ROLE, Pivots, choose_pivots, link_tile, unit_rows
 from forumlens.llm.tiles import draw_sample, group_into_tiles
 from forumlens.operators.skew import look_up
 from forumlens.runtime import materialize
@@ -123,11 +124,11 @@ def _place(nodes: DataFrame, radius: float, cell_rows: int) -> DataFrame:
                 alike, pivots = batch.filter(widths == width), Pivots(shared.value, width, radius)
                 n_cells = alike["n_cells"].to_numpy()
                 for span in spans(n_cells * width, _PLACED_VALUES):
-                    rows, *roles = pivots.place(unit_rows(alike["vector"][span]), n_cells[span])
+                    rows, roles = pivots.place(unit_rows(alike["vector"][span]), n_cells[span])
                     placed = alike[span].take(rows)
-                    yield pa.record_batch([*placed.columns, *roles], [*placed.column_names, "pivot", "guest", "core"])
+                    yield pa.record_batch([*placed.columns, *roles.values()], [*placed.column_names, *roles])
 
     sized = look_up(nodes.select("group", "node", "copies", "vector"), groups, "group")
-    schema = sized.schema[:].add("pivot", "long").add("guest", "boolean").add("core", "boolean")
+    schema = StructType([*sized.schema, *StructType.fromDDL(ROLE)])
     cell = F.struct("group", "pivot").alias("cell")
-    return sized.mapInArrow(place, schema).select(cell, "node", "guest", "core", "copies", "vector")
+    return sized.mapInArrow(place, schema).select(cell, "node", "guest", "core", "home", "visits", "copies", "vector")

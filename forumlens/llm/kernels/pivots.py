@@ -7,8 +7,12 @@ import statistics
 import numpy as np
 import pyarrow as pa
 
+from forumlens.llm.kernels.batches import offsets_of
 from forumlens.llm.kernels.forest import Forest
 
+# What a vector is to one cell.
+ROLE = "pivot long, guest boolean, core boolean, home long, visits array<int>"
+_NO_HOME = -1
 # Added to every bound, so that rounding can only cause a comparison too many.
 _SLACK = 1e-6
 # The rows of a tile that are compared with all others at once.
@@ -53,34 +57,56 @@ class Pivots:
         self._gaps = np.sqrt(np.maximum(squared_gaps, 0))
         self._stands_apart = (squared_gaps <= (2 * radius) ** 2 + _SLACK).sum(axis=1) == 1
 
-    def place(self, units: np.ndarray, n_cells: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each row's cells, as arrays of row, cell, whether the row is a guest there, and whether it is in the core.
+    def place(self, units: np.ndarray, n_cells: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray | pa.Array]]:
+        """One entry for each row in each of its cells: the row, and its ``ROLE`` there.
 
-        A row is at home with the nearest of its first ``n_cells`` pivots. The way to a neighbour in another cell
-        crosses the plane halfway between the two pivots, so by the triangle inequality a row that is further than
-        the radius from that plane has no neighbour there. Of any two cells only one sends guests to the other.
+        A row is a host in the cell of the nearest of its first ``n_cells`` pivots. The way to a neighbour in another
+        cell crosses the plane halfway between the two pivots, so by the triangle inequality their distances from
+        that plane sum to at most the radius. One of them is thus within half the radius, and such rows go across as
+        guests. If both do, they meet twice; a guest's ``home`` and the lower cells that a host ``visits`` show that.
 
         The rows within half the radius of a pivot are its core. By the same inequality they are all linked, and if
-        the pivot stands apart they link to no other core. They are therefore mere guests in every cell near them.
+        the pivot stands apart they link to no other core. They are therefore hosts nowhere, and guests in every cell
+        within the whole radius.
         """
         cells = np.arange(min(n_cells.max(), len(self._points)))
         squared = 1 + self._squares[cells] - 2 * units @ self._points[cells].T
         squared[cells >= n_cells[:, None]] = np.inf
         home, to_home = squared.argmin(axis=1)[:, None], squared.min(axis=1, keepdims=True)
-        near = squared - to_home <= 2 * self._radius * self._gaps[home, cells] + _SLACK
         core = self._stands_apart[home] & (to_home <= (self._radius / 2) ** 2 - _SLACK)
-        sends = (home < cells) == ((home + cells) % 2 == 0)
-        rows, placed = np.nonzero(near & (sends | core | (home == cells)))
-        at_home, core = placed == home[rows, 0], core[rows, 0]
-        return rows, placed, core | ~at_home, core & at_home
+        reach = np.where(core, self._radius, self._radius / 2)
+        rows, placed = np.nonzero(squared - to_home <= 2 * reach * self._gaps[home, cells] + _SLACK)
+
+        home, core = home[rows, 0], core[rows, 0]
+        host, lower = ~core & (placed == home), ~core & (placed < home)
+        n_visits = host * np.bincount(rows[lower], minlength=len(units))[rows]
+        return rows, {
+            "pivot": placed,
+            "guest": ~host,
+            "core": core & (placed == home),
+            "home": np.where(core, _NO_HOME, home),
+            "visits": pa.ListArray.from_arrays(offsets_of(n_visits).astype(np.int32), placed[lower].astype(np.int32)),
+        }
+
+
+def _visited(visits: pa.ListArray, homes: np.ndarray) -> np.ndarray:
+    """Whether each row visits each cell. The last column stands for ``_NO_HOME``, which no row visits."""
+    cells = visits.flatten().to_numpy()
+    visited = np.zeros((len(visits), cells.max(initial=homes.max()) + 2), bool)
+    visited[visits.value_parent_indices().to_numpy(), cells] = True
+    return visited
 
 
 def link_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
-    """For each vector with links in the tile, the rows that it links to and the smallest node of its set."""
+    """For each vector with links in the tile, the rows that it links to and the smallest node of its set.
+
+    Two vectors that are guests in each other's cells are linked only in the lower of the two.
+    """
     # Tiles that share a clump then mostly name the same node for it, rather than many that all link to one.
     tile = tile.sort_by("node")
     units, nodes = unit_rows(tile["vector"].combine_chunks()), tile["node"].to_numpy()
-    copies, side, guest = (tile[name].to_numpy() for name in ("copies", "side", "guest"))
+    copies, side, guest, homes = (tile[name].to_numpy() for name in ("copies", "side", "guest", "home"))
+    visited = _visited(tile["visits"].combine_chunks(), homes)
     hosts = np.flatnonzero(~guest & (side < 2))
     others = np.flatnonzero(guest | (side == 2))
     n_links, forest = np.zeros(len(nodes), np.int64), Forest(len(nodes))
@@ -89,7 +115,8 @@ def link_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
         partners = others if side[0] else np.concatenate([hosts[start:], others])
         linked = units[rows] @ units[partners].T >= min_cosine
         left, right = np.nonzero(linked if side[0] else np.triu(linked, 1))
-        left, right = rows[left], partners[right]
+        only_here = ~visited[rows[left], homes[partners[right]]]
+        left, right = rows[left[only_here]], partners[right[only_here]]
         np.add.at(n_links, left, copies[right])
         np.add.at(n_links, right, copies[left])
         forest.link(left, right)

@@ -122,10 +122,13 @@ def unit_vectors(values):
 
 def meetings(pivots, units):
     """How often each two rows are compared, how often they share a core, and how many places all rows take."""
-    rows, cells, guest, core = Pivots(pivots, units.shape[1], 0.2).place(units, np.full(len(units), 32))
-    hosts, present, cores = np.zeros((3, len(units), 32))
+    rows, roles = Pivots(pivots, units.shape[1], 0.2).place(units, np.full(len(units), 32))
+    cells, guest, core = roles["pivot"], roles["guest"], roles["core"]
+    hosts, present, cores, visits = np.zeros((4, len(units), 32))
     hosts[rows[~guest], cells[~guest]] = present[rows, cells] = cores[rows[core], cells[core]] = 1
-    return present @ present.T - (present - hosts) @ (present - hosts).T, cores @ cores.T, len(rows)
+    visits[rows[roles["visits"].value_parent_indices()], roles["visits"].flatten()] = 1
+    together, left_to_lower = present @ present.T - (present - hosts) @ (present - hosts).T, visits @ hosts.T
+    return together - (together > 1) * (left_to_lower + left_to_lower.T), cores @ cores.T, len(rows)
 
 
 @pytest.mark.parametrize("width", [3, 4])
