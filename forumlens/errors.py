@@ -21,6 +21,10 @@ class MissingColumnError(ForumLensError, ValueError):
     """A table lacks a column that the work needs."""
 
 
+class ColumnTypeError(ForumLensError, TypeError):
+    """A batch holds values that a stored column cannot take, even if it is widened."""
+
+
 class EmptyInputError(ForumLensError, ValueError):
     """There are no posts to learn from."""
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import DataType, NumericType, TimestampType
 MAX_EPOCH_SECONDS = 9.2e9
 
 _SECONDS_PER_DAY = 86_400
+_CLOCK_AT_EPOCH = "timestamp_ntz'1970-01-01'"
 _PLAIN_NUMBER = r"\A-?\d+(\.\d+)?\z"
 # An ISO date with an optional time and offset. Group 1 is everything but the offset.
 _ISO_TIME = (
@@ -25,15 +26,25 @@ def from_epoch_seconds(seconds: Column) -> Column:
     return F.when(F.abs(seconds) <= MAX_EPOCH_SECONDS, F.timestamp_micros(F.rint(seconds * 1e6).cast("bigint")))
 
 
+def to_epoch_seconds(instant: Column) -> Column:
+    """The seconds since 1970 with their fraction, as the nearest double."""
+    return F.unix_micros(instant) / 1e6
+
+
+def from_iso_text(text: Column) -> Column:
+    """The instant meant by an ISO date or time. A time without an offset is UTC."""
+    clock = F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", F.expr(_CLOCK_AT_EPOCH), clock)
+    return F.timestamp_micros(micros - _offset_minutes(text) * 60_000_000)
+
+
 def from_time_text(text: Column, formats: Sequence[str] = ()) -> Column:
     """The instant meant by an ISO date or time, by a number of epoch seconds or by one of ``formats``.
 
     ``formats`` are Spark datetime patterns. A time without an offset is UTC.
     """
-    clock = F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
-    micros = F.timestamp_diff("MICROSECOND", F.expr("timestamp_ntz'1970-01-01'"), clock)
     return F.coalesce(
-        F.timestamp_micros(micros - _offset_minutes(text) * 60_000_000),
+        from_iso_text(text),
         F.when(text.rlike(_PLAIN_NUMBER), from_epoch_seconds(text.try_cast("double"))),
         *(F.try_to_timestamp(F.concat(text, F.lit(" UTC")), F.lit(f"{pattern} VV")) for pattern in formats),
     )
@@ -55,6 +66,11 @@ def parse_timestamp(value: Column, data_type: DataType, formats: Sequence[str] =
     return from_time_text(value.cast("string"), formats)
 
 
+def utc_clock(instant: Column) -> Column:
+    """The date and time in UTC, as a timestamp without a zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_CLOCK_AT_EPOCH))
+
+
 def utc_date(instant: Column | str) -> Column:
     """The calendar date in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))

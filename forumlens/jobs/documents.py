@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlens.runtime import cached, scratch_path
+from forumlens.runtime import cached, scratch_path, with_totals
 from forumlens.sources import post_docs
 from forumlens.sources.document_store import append_documents
 from forumlens.sources.formats import require_separate, write_table
@@ -20,16 +20,14 @@ log = logging.getLogger(__name__)
 def validate_export(spark: SparkSession, export: str, quarantine: str) -> DataFrame:
     """Write each unusable line to ``quarantine`` with its reason."""
     require_separate(spark, export, quarantine)
-    lines = read_lines(spark, export)
-    return _quarantine(lines, check_lines(lines), quarantine)
+    return _quarantine(check_lines(read_lines(spark, export)), quarantine)
 
 
 def import_export(spark: SparkSession, export: str, output: str, quarantine: str) -> DataFrame:
     """Write the usable lines to ``output`` as typed posts, and the others to ``quarantine``."""
     require_separate(spark, export, output, quarantine)
-    lines = read_lines(spark, export)
-    with cached(check_lines(lines)) as checked:
-        _quarantine(lines, checked, quarantine)
+    with cached(check_lines(read_lines(spark, export))) as checked:
+        _quarantine(checked, quarantine)
         return write_table(accepted_posts(checked), output)
 
 
@@ -43,13 +41,13 @@ def store_export(spark: SparkSession, export: str, store: Store, quarantine: str
     checked = post_docs.check_documents(lines).withColumn("batch", F.pmod(F.hash("line_id"), F.lit(n_batches)))
     checked.write.partitionBy("batch").parquet(staging)
     checked = spark.read.schema(checked.schema).parquet(staging)
-    _quarantine(lines, checked, quarantine)
+    _quarantine(checked, quarantine)
     for batch in range(n_batches):
         append_documents(store, post_docs.accepted_documents(checked.where(F.col("batch") == batch)))
 
 
-def _quarantine(lines: DataFrame, checked: DataFrame, path: str) -> DataFrame:
-    rejected = write_table(rejected_lines(checked), path)
-    n_rejected = rejected.count()
-    log.info("Accepted %d lines and quarantined %d in %s", lines.count() - n_rejected, n_rejected, path)
+def _quarantine(checked: DataFrame, path: str) -> DataFrame:
+    totals = {"accepted": F.count_if(F.isnull("reason")), "rejected": F.count("reason")}
+    rejected, counts = with_totals(lambda lines: write_table(rejected_lines(lines), path), checked, **totals)
+    log.info("Accepted %d lines and quarantined %d in %s", counts.accepted, counts.rejected, path)
     return rejected

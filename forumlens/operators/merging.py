@@ -80,6 +80,36 @@ def _newest_values(layers: Sequence[DataFrame], key: str) -> DataFrame:
     return stacked(layers).groupBy(key).agg(*newest).select(*(key if name == key else places[name] for name in names))
 
 
+def overlaid(layers: Sequence[DataFrame], updates: DataFrame, key: str, only_changes: bool = False) -> DataFrame:
+    """The rows after an upsert, each with a ``_status`` as in ``changes``; or only those that are new or changed.
+
+    The table comes as ``layers`` of one schema, and a key's row is that of the first layer that has one. They must
+    have every column of ``updates`` in its type. Each is joined on its own, so one with buckets is not shuffled.
+    """
+    rows, olds = updates.select(key, F.struct("*").alias("new")), [f"old_{n}" for n in range(len(layers))]
+    for layer, name in zip(layers, olds):
+        rows = rows.join(layer.select(key, F.struct("*").alias(name)), key, "left" if only_changes else "full")
+
+    kinds = {quoted(name): kind for name, kind in updates.dtypes}
+    old, new = (", ".join(_comparable(f"{side}.{name}", kinds[name]) for name in kinds) for side in ("old", "new"))
+    status = (
+        "CASE WHEN old IS NULL THEN 'new' WHEN new IS NULL THEN 'orphan' "
+        f"WHEN struct({old}) <=> struct({new}) THEN 'same' ELSE 'changed' END AS _status"
+    )
+    values = (
+        f"if(new IS NULL, old.{name}, new.{name}) AS {name}" if name in kinds else f"old.{name}"
+        for name in map(quoted, layers[0].columns)
+    )
+    merged = rows.withColumn("old", F.coalesce(*olds)).selectExpr(*values, status)
+    return merged.where("_status != 'same'") if only_changes else merged
+
+
+def _comparable(column: str, kind: str) -> str:
+    """Spark compares neither maps nor variants, so their JSON, with times to the microsecond, stands in for them."""
+    options = "map('timestampFormat', 'y-M-d H:m:s.SSSSSSZ', 'timestampNTZFormat', 'y-M-d H:m:s.SSSSSS')"
+    return f"to_json(array({column}), {options})" if "map<" in kind or "variant" in kind else column
+
+
 def changes(target: DataFrame, updates: DataFrame, compared: Sequence[str], key: str = "post_id") -> DataFrame:
     """What an upsert would do to each key: its ``status`` and, if ``changed``, the ``changed_columns``.
 

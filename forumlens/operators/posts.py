@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forumlens.functions import measures
 from forumlens.functions.cleaning import clean_basic, clean_web
-from forumlens.functions.times import parse_timestamp
+from forumlens.functions.times import parse_timestamp, to_epoch_seconds
 from forumlens.functions.tokens import or_empty
 from forumlens.operators.ranking import best_per_key, first_rows, number_rows
 from forumlens.schemas import first_present, quoted, require_columns
@@ -39,6 +39,13 @@ def with_parsed_time(posts: DataFrame) -> DataFrame:
     return posts.withColumn("created_utc", created_time(posts))
 
 
+def with_epoch_time(posts: DataFrame) -> DataFrame:
+    """Turn a ``created_utc`` of timestamps or dates into epoch seconds, the form in which the post store has it."""
+    if dict(posts.dtypes).get("created_utc") not in ("timestamp", "timestamp_ntz", "date"):
+        return posts
+    return posts.withColumn("created_utc", to_epoch_seconds(created_time(posts)))
+
+
 def without_nan(posts: DataFrame) -> DataFrame:
     """Turn NaN, which other tools write for a missing number, into null in every floating-point column."""
     floats = (name for name, kind in posts.dtypes if kind in ("float", "double"))

@@ -8,10 +8,12 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from forumlens.errors import ConfigurationError
@@ -23,12 +25,17 @@ BROADCAST_BYTES = "spark.forumlens.broadcastBytes"
 HOT_KEY_ROWS = "spark.forumlens.hotKeyRows"
 # The posts per block when a topic model is too large to broadcast.
 BLOCK_POSTS = "spark.forumlens.blockPosts"
-_DEFAULTS = {BROADCAST_BYTES: 128 << 20, HOT_KEY_ROWS: 1_000_000, BLOCK_POSTS: 100_000}
+# The size on disk at which the buckets of a keyed table start out.
+BUCKET_BYTES = "spark.forumlens.bucketBytes"
+_DEFAULTS = {BROADCAST_BYTES: 128 << 20, HOT_KEY_ROWS: 1_000_000, BLOCK_POSTS: 100_000, BUCKET_BYTES: 128 << 20}
 
 # A table is tiny if this many of it could be broadcast: by default, half a megabyte.
 _TINY_PER_BROADCAST = 256
 
 _RUN_FOLDER = f"forumlens-{uuid.uuid4().hex}"
+# The folder behind each table that ``materialize`` has returned, and the tables of the innermost ``scratch_scope``.
+_FOLDER_OF: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_SCOPE: ContextVar[list[DataFrame]] = ContextVar("scratch_scope")
 
 
 def setting(spark: SparkSession, key: str) -> int:
@@ -63,16 +70,58 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now into a scratch Parquet table.
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute ``rows`` now into a scratch Parquet table, with one folder per value of ``partition_by`` if given.
 
     Unlike a checkpoint, the result can be read column by column and has a measured size, on which joins
     can base the choice between broadcasting and shuffling.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _FOLDER_OF[table] = path
+    _SCOPE.get([]).append(table)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that ``materialize`` returned. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _FOLDER_OF.pop(table, None):
+            Location(table.sparkSession, folder).remove()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release the tables that this thread materializes inside the block when the block ends.
+
+    Yields a function that materializes a result which is to outlive the block.
+    """
+    outer, made = _SCOPE.get([]), []
+
+    def keep(rows: DataFrame) -> DataFrame:
+        table = materialize(rows)
+        _SCOPE.get().remove(table)
+        outer.append(table)
+        return table
+
+    entered = _SCOPE.set(made)
+    try:
+        yield keep
+    finally:
+        _SCOPE.reset(entered)
+        release(*made)
+
+
+def with_totals[T](write: Callable[[DataFrame], T], rows: DataFrame, **totals: Column) -> tuple[T, Row]:
+    """The result of ``write(rows)``, and aggregates that are taken as the rows pass instead of by another job.
+
+    The first action of ``write`` must go through all rows, and without a shuffle, so that a retried task counts once.
+    """
+    observation = Observation()
+    written = write(rows.observe(observation, *(total.alias(name) for name, total in totals.items())))
+    return written, Row(**observation.get)
 
 
 @contextmanager

@@ -5,49 +5,93 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forumlens.errors import ConfigurationError, MissingInputError
+from forumlens.errors import ConfigurationError, MissingInputError, MissingKeyError
 from forumlens.operators import merging
+from forumlens.operators.conforming import conform
+from forumlens.runtime import estimated_bytes, is_small, materialize, scratch_scope, with_totals
+from forumlens.schemas import require_columns
+from forumlens.sources.buckets import Buckets, folder_of, in_buckets
 from forumlens.sources.files import Location
+from forumlens.sources.key_filters import bloom_filter_options, listed_keys
 
 # The parts of one kind that gather before they are folded into one.
 FOLD_AT = 24
+# Rows are rewritten once the updates to them have reached this share of their number.
+_REWRITE_SHARE = 0.25
+# A table is dealt into new buckets once its size calls for this many times as many.
+_OUTGROWN_AT = 4
 # A stream replays only its last batch, so older labels can be forgotten.
 _KEPT_LABELS = 64
 _PART_PREFIX = "rows-"
 
 
 class Part(NamedTuple):
-    """One written folder. An update changes rows of the parts before it. ``tier`` counts the folds behind it."""
+    """One written folder, and the ``buckets`` that it has rows in. ``tier`` counts the folds behind it.
+
+    The rows of an update replace those with the same keys in earlier parts. The buckets of any other part replace
+    those with the same numbers.
+    """
 
     name: str
+    n_rows: int = 0
+    buckets: Sequence[int] = ()
     is_update: bool = False
     tier: int = 0
 
 
 class Version(NamedTuple):
-    """The parts that make up the table, the ``key`` that is unique in it, and the parts of the latest labels."""
+    """One entry of the log. ``key`` is unique in the table, and ``labels`` names the parts of the latest writes."""
 
     number: int
+    schema: StructType
     parts: list[Part]
-    key: str | None
     labels: dict[str, str]
+    n_rows: int = 0
+    key: str | None = None
+    layout: Buckets | None = None
+
+    @property
+    def base(self) -> list[Part]:
+        return [part for part in self.parts if not part.is_update]
+
+    @property
+    def updates(self) -> list[Part]:
+        return [part for part in self.parts if part.is_update]
+
+    def replaced_buckets(self, part: Part) -> set[int]:
+        """The buckets of a part that a later fold has written anew."""
+        later = self.base[self.parts.index(part) + 1 :]
+        return set(part.buckets) & {bucket for other in later for bucket in other.buckets}
+
+
+class Tally(NamedTuple):
+    """What became of the rows of one upserted batch."""
+
+    n_new: int
+    n_changed: int
+    n_same: int
 
 
 class Store:
     """A folder of parts, each written once, and a log whose newest entry says which of them are the table.
 
-    Published parts are never changed or deleted, so a stopped run leaves the previous table readable. No write
-    lists the folder or reads old entries, so its cost follows its own rows. A write may carry a ``label``; repeating
-    it with the same label does nothing, which lets a stream replay a batch. There must be one writer at a time.
+    Published parts are never changed or deleted, so a stopped run leaves the previous table readable. A write may
+    carry a ``label``; repeating it with the same label does nothing, which lets a stream replay a batch. There must
+    be one writer at a time.
 
-    With ``sorted_by``, appended parts are sorted by that column, and every ``fold_at`` of one tier are folded into a
-    larger one. Frequent small appends then still leave few files, which a filter on that column can mostly skip.
+    The log holds the table's schema, which starts as ``schema`` if that is given. Appends and upserts are fitted to
+    it by the rules of ``conform`` before they are written, so a batch that cannot be stored changes nothing.
+
+    With ``sorted_by``, appended parts are sorted by that column and have Bloom filters on it, and every ``fold_at``
+    of one tier are folded into a larger one. Frequent small appends then leave few files, most of which a lookup skips.
     """
 
     def __init__(
@@ -58,6 +102,8 @@ class Store:
         sorted_by: str | None = None,
         fold_at: int = FOLD_AT,
     ):
+        if fold_at < 2:
+            raise ConfigurationError("A fold needs at least two parts.")
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
@@ -72,52 +118,90 @@ class Store:
         """The current rows. Columns that a part lacks are null."""
         return self._read(self._current())
 
+    def count(self) -> int:
+        """The number of rows. Every write counts its own as they pass, so this starts no job."""
+        return self._current().n_rows
+
     def append(self, rows: DataFrame, label: str = "") -> DataFrame | None:
         """Add rows and return them as stored. An empty batch changes nothing and returns ``None``."""
         version = self._current()
         if version.key:
             raise ConfigurationError(f"{self.path} has one row per {version.key}; upsert into it instead.")
         if label in version.labels:
-            return self._scan([Part(version.labels[label])], rows.schema)
+            return self._scan([Part(version.labels[label])], version.schema)
+        rows, schema = conform(rows, version.schema)
+        version = version._replace(schema=schema, layout=None)
         part = self._write(rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows, version)
-        added = self._scan([part], rows.schema)
-        if added.isEmpty():
-            (self._folder / part.name).remove()
+        if not part.n_rows:
+            self._discard(part)
             return None
-        parts = [*version.parts, part]
-        while self.sorted_by and len(parts) >= self.fold_at and parts[-self.fold_at].tier == parts[-1].tier:
-            folded = self._write(self._scan_all_columns(parts[-self.fold_at :]).orderBy(self.sorted_by), version)
-            parts[-self.fold_at :] = [folded._replace(tier=parts[-1].tier + 1)]
-        self._publish(_labelled(version._replace(parts=parts), label, part))
-        return added
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows``, which may be computed from this store, the whole table, and return it as stored."""
-        version = self._current()
-        part = self._write(rows, version)
-        self._publish(version._replace(parts=[part], key=None))
-        return self._scan([part], rows.schema)
+        version = version._replace(parts=[*version.parts, part], n_rows=version.n_rows + part.n_rows)
+        if self.sorted_by:
+            version = self._with_tiers_folded(version, lambda parts: self._scan(parts, schema).orderBy(self.sorted_by))
+        self._publish(_labelled(version, label, part))
+        return self._scan([part], schema)
+
+    def replace(self, rows: DataFrame, bucket_by: str | None = "post_id") -> DataFrame:
+        """Make ``rows``, which may be computed from this store, the whole table, and return it as stored.
+
+        If they have the column ``bucket_by``, they are laid out for upserts by it. Pass ``None`` to save that
+        shuffle for a table that will only be appended to.
+        """
+        rows, schema = conform(rows, self._declared_schema())
+        version = self._current()._replace(schema=schema, key=None, layout=None)
+        with scratch_scope():
+            if bucket_by in rows.columns:
+                measured = rows if is_small(rows) else materialize(rows)
+                version = version._replace(layout=Buckets.for_size(self.spark, bucket_by, estimated_bytes(measured)))
+                # Rebalancing splits the bucket of a key that many rows share.
+                rows = measured.hint("rebalance", version.layout.n_buckets, bucket_by)
+            part = self._write(rows, version)
+        self._publish(version._replace(parts=[part], n_rows=part.n_rows))
+        return self._scan([part], schema)
 
     def upsert(self, updates: DataFrame, key: str = "post_id") -> DataFrame:
-        """Merge ``updates`` in as ``merging.upsert`` does, provided that ``key`` stays unique. Returns the table.
+        """As ``upsert_with_tally``, but returns the table."""
+        self.upsert_with_tally(updates, key)
+        return self.read()
+
+    def upsert_with_tally(self, updates: DataFrame, key: str = "post_id") -> Tally:
+        """Merge ``updates`` in as ``merging.upsert`` does, provided that ``key`` is never null and stays unique.
 
-        Only the updates are written, and readers lay them over the older rows. Once ``fold_at`` have gathered they
-        are folded into one, and into the table itself when they have grown to a quarter of its size.
+        The table is bucketed by ``key``, so only the batch is shuffled. A small batch looks up its own keys, and
+        only the rows that it changes are written. A batch that changes nothing stores nothing. One of a quarter
+        of the table's size is merged with all of it, and so is the first into a table that has no buckets yet.
+        """
+        before = self._current()
+        if before.key not in (None, key):
+            raise ConfigurationError(f"{self.path} has one row per {before.key}, not per {key}.")
+        updates, schema = conform(updates, before.schema, fixed=[key])
+        require_columns(updates, key)
+        if before.parts and not before.key:
+            merging.require_unique(require_columns(self._read(before), key), key)
+        with scratch_scope():
+            batch, given = with_totals(materialize, updates, n_rows=F.count("*"), n_keys=F.count(key))
+            if given.n_keys < given.n_rows:
+                raise MissingKeyError(f"{given.n_rows - given.n_keys} rows of the batch have no {key}.")
+            merging.require_unique(batch, key)
+            version, tally = self._with_batch(before._replace(schema=schema, key=key), batch, given.n_rows)
+        part = version.parts[-1]
+        if tally.n_new or tally.n_changed or not before.number:
+            version = self._with_updates_folded(version)
+            self._publish(version)
+        elif (version := before._replace(schema=schema)) != before:
+            self._publish(version)
+        if part not in version.parts:
+            self._discard(part)
+        return tally
+
+    def fold(self) -> None:
+        """Write the upserted rows into the table now, so that reading is a plain scan. Other buckets stay as they are.
+
+        Upserts do this by themselves once the updates amount to a quarter of the buckets that they touch.
         """
         version = self._current()
-        if version.key not in (None, key):
-            raise ConfigurationError(f"{self.path} has one row per {version.key}, not per {key}.")
-        if version.parts and not version.key:
-            merging.require_unique(self._read(version), key)
-        part = self._write(updates, version)._replace(is_update=bool(version.parts))
-        written = self._scan([part], updates.schema)
-        if version.parts and written.isEmpty() and set(updates.columns) <= set(self._read(version).columns):
-            (self._folder / part.name).remove()
-            return self._read(version)
-        merging.require_unique(written, key)
-        version = self._with_updates_folded(version._replace(parts=[*version.parts, part], key=key))
-        self._publish(version)
-        return self._read(version)
+        if version.key and version.updates:
+            self._publish(self._with_buckets_rewritten(version))
 
     def superseded_paths(self) -> list[str]:
         """The parts that later ones have replaced. They can be archived once no reader uses them."""
@@ -127,54 +211,129 @@ class Store:
         once_used = {name for old in earlier for name in (*(part.name for part in old.parts), *old.labels.values())}
         return [f"{self.path}/{name}" for name in sorted(once_used - in_use)]
 
-    def _read(self, version: Version) -> DataFrame:
-        base, updates = _base_and_updates(version)
-        if not version.parts and self.schema is None:
+    def _read(self, version: Version, buckets: Collection[int] | None = None) -> DataFrame:
+        """The rows of a version, or of some of its ``buckets``, which must include all that updates touch."""
+        if not version.number and self.schema is None:
             raise MissingInputError(f"There is no store at {self.path}.")
-        if updates and not version.key:
+        if version.updates and not version.key:
             raise ConfigurationError(f"{self.path} holds a stream's unmerged updates; export it first.")
-        return merging.upsert(self._scan(base), *(self._scan([part]) for part in updates), key=version.key)
-
-    def _current_rows_of(self, parts: Sequence[Part], version: Version) -> DataFrame:
-        """The whole current rows of the keys that some parts hold."""
-        return merging.with_keys_of(self._read(version), [self._scan([part]) for part in parts], version.key)
+        if not version.layout:
+            return self._scan(version.parts, version.schema)
+        *newer, base = self._layers(version, buckets)
+        if not newer:
+            return base
+        # Hashing the updated keys of each bucket saves sorting the table's rows.
+        updated = newer[0].select(version.key).hint("shuffle_hash")
+        return newer[0].unionByName(base.join(updated, version.key, "left_anti"))
+
+    def _layers(self, version: Version, buckets: Collection[int] | None = None) -> list[DataFrame]:
+        """The newest rows among the updates, if there are any, and then the rows that these lie over."""
+        base = self._scan_buckets(version.base, version)
+        for part in version.base:
+            if replaced := version.replaced_buckets(part):
+                base = base.where((folder_of(base) != part.name) | ~in_buckets(base, replaced))
+        if buckets is not None and len(buckets) < version.layout.n_buckets:
+            base = base.where(in_buckets(base, buckets))
+        return [self._newest(version.updates, version), base] if version.updates else [base]
+
+    def _newest(self, updates: Sequence[Part], version: Version) -> DataFrame:
+        """Each key's row in the last of the ``updates`` that has one. Part names sort by age."""
+        rows = self._scan_buckets(updates, version)
+        if len(updates) == 1:
+            return rows
+        age = F.row_number().over(Window.partitionBy(version.key).orderBy(F.desc("_part")))
+        return rows.withColumn("_part", folder_of(rows)).withColumn("_age", age).where("_age = 1").drop("_part", "_age")
+
+    def _with_batch(self, version: Version, batch: DataFrame, n_given: int) -> tuple[Version, Tally]:
+        """The version with one new part: the rows that the batch changes, or the whole table with the batch in it."""
+        key, layout, stored = version.key, version.layout, self._scan(version.parts, version.schema)
+        wanted = Buckets.for_size(self.spark, key, estimated_bytes(stored) + estimated_bytes(batch))
+        if layout and layout.key == key and wanted.n_buckets < _OUTGROWN_AT * layout.n_buckets:
+            layers, is_update = self._layers(version), n_given < _REWRITE_SHARE * version.n_rows
+        else:
+            table = self._read(version) if version.parts else stored
+            layout, layers, is_update = wanted, [table.repartition(wanted.n_buckets, key)], False
+        if is_update:
+            in_batch = listed_keys(batch, key)
+            layers = [layer.where(in_batch) for layer in layers]
+        version = version._replace(layout=layout)
+        part, counts = with_totals(
+            lambda rows: self._write(rows.drop("_status"), version),
+            merging.overlaid(layers, batch.repartition(layout.n_buckets, key), key, only_changes=is_update),
+            new=F.expr("count_if(_status = 'new')"),
+            changed=F.expr("count_if(_status = 'changed')"),
+        )
+        parts = [*version.parts, part._replace(is_update=True)] if is_update else [part]
+        tally = Tally(counts.new, counts.changed, n_given - counts.new - counts.changed)
+        return version._replace(parts=parts, n_rows=version.n_rows + counts.new), tally
 
     def _with_updates_folded(self, version: Version) -> Version:
-        base, updates = _base_and_updates(version)
-        if len(updates) < self.fold_at:
+        if not version.updates:
             return version
-        base_bytes, update_bytes = (sum((self._folder / part.name).size() for part in some) for some in (base, updates))
-        if 4 * update_bytes >= base_bytes:
-            return version._replace(parts=[self._write(self._read(version), version)])
-        folded = self._write(self._current_rows_of(updates, version), version)
-        return version._replace(parts=[*base, folded._replace(is_update=True)])
-
-    def _scan(self, parts: Sequence[Part], schema: StructType | str | None = None) -> DataFrame:
-        schema = schema or self.schema
+        touched_rows = version.n_rows * len(_touched_buckets(version)) / version.layout.n_buckets
+        if _n_rows(version.updates) >= _REWRITE_SHARE * touched_rows:
+            return self._with_buckets_rewritten(version)
+        return self._with_tiers_folded(version, partial(self._newest, version=version))
+
+    def _with_buckets_rewritten(self, version: Version) -> Version:
+        folded = self._write(self._read(version, _touched_buckets(version)), version)
+        version = version._replace(parts=[*version.base, folded])
+        in_use = [part for part in version.parts if len(version.replaced_buckets(part)) < len(part.buckets)]
+        return version._replace(parts=in_use)
+
+    def _with_tiers_folded(self, version: Version, combine: Callable[[list[Part]], DataFrame]) -> Version:
+        """If the newest part is the ``fold_at``-th of its tier, combine these into one of the next, and so on."""
+        earlier, newest, n_others = version.parts[:-1], version.parts[-1], self.fold_at - 1
+        tier = newest.tier
+        while [(part.is_update, part.tier) for part in earlier[-n_others:]] == [(newest.is_update, tier)] * n_others:
+            earlier, tier = earlier[:-n_others], tier + 1
+        if tier == newest.tier:
+            return version
+        folded = self._write(combine(version.parts[len(earlier) :]), version)
+        return version._replace(parts=[*earlier, folded._replace(is_update=newest.is_update, tier=tier)])
+
+    def _scan(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
         if not parts:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*self._paths(parts)) if schema else self._scan_all_columns(parts)
-
-    def _scan_all_columns(self, parts: Sequence[Part]) -> DataFrame:
-        return self.spark.read.option("mergeSchema", True).parquet(*self._paths(parts))
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{part.name}" for part in parts))
 
-    def _paths(self, parts: Sequence[Part]) -> list[str]:
-        return [f"{self.path}/{part.name}" for part in parts]
+    def _scan_buckets(self, parts: Sequence[Part], version: Version) -> DataFrame:
+        any_part = "{" + ",".join(part.name for part in parts) + "}"
+        return version.layout.read(self.spark, f"{self.path}/{any_part}", version.schema)
 
-    def _write(self, rows: DataFrame, after: Version) -> Part:
+    def _write(self, rows: DataFrame, version: Version) -> Part:
         """Write a part that no reader sees yet. What a stopped run left behind has another name, and is ignored."""
-        if not after.number and any(not name.startswith((_PART_PREFIX, "_", ".")) for name in self._folder.names()):
+        if not version.number and any(not name.startswith((_PART_PREFIX, "_", ".")) for name in self._folder.names()):
             raise ConfigurationError(f"{self.path} holds other files, whose rows a store there would hide.")
-        part = Part(f"{_PART_PREFIX}{after.number + 1:08d}-{uuid.uuid4().hex[:8]}")
-        rows.write.parquet(*self._paths([part]))
-        return part
+        name, layout = f"{_PART_PREFIX}{version.number + 1:08d}-{uuid.uuid4().hex[:8]}", version.layout
+        path, n_rows = f"{self.path}/{name}", F.count("*")
+        if layout:
+            write = partial(layout.write, path=path, **bloom_filter_options(layout.key))
+            _, found = with_totals(write, rows, n_rows=n_rows, buckets=F.collect_set(layout.bucket_of(layout.key)))
+            return Part(name, found.n_rows, sorted(found.buckets))
+        options = bloom_filter_options(self.sorted_by) if self.sorted_by else {}
+        _, found = with_totals(lambda counted: counted.write.options(**options).parquet(path), rows, n_rows=n_rows)
+        return Part(name, found.n_rows)
+
+    def _discard(self, part: Part) -> None:
+        """Remove a part that the running write has made and will not publish."""
+        (self._folder / part.name).remove()
+
+    def _declared_schema(self) -> StructType:
+        return StructType.fromDDL(self.schema) if self.schema else StructType()
 
     def _entry(self, number: int) -> Location:
         return self._folder / f"_log/{number:08d}"
 
     def _version(self, number: int) -> Version:
-        _, parts, key, labels = json.loads(self._entry(number).read_bytes())
-        return Version(number, [Part(*part) for part in parts], key, labels)
+        entry = json.loads(self._entry(number).read_bytes())
+        if "schema" not in entry:
+            raise ConfigurationError(f"The log of {self.path} has no schema. Export it with the release that wrote it.")
+        return Version(**entry)._replace(
+            schema=StructType.fromJson(entry["schema"]),
+            parts=[Part(*part) for part in entry["parts"]],
+            layout=entry["layout"] and Buckets(*entry["layout"]),
+        )
 
     def _current(self) -> Version:
         """Entries are numbered without gaps, so the newest is found by doubling and bisecting."""
@@ -182,22 +341,24 @@ class Store:
         while self._entry(beyond).is_file():
             beyond *= 2
         if beyond == 1:
-            return Version(0, [], None, {})
+            return Version(0, self._declared_schema(), [], {})
         first_missing = bisect_left(range(beyond), True, beyond // 2, key=lambda n: not self._entry(n).is_file())
         return self._version(first_missing - 1)
 
     def _publish(self, changed: Version) -> None:
         """Make a changed copy of the current version the next one."""
-        if not self._entry(changed.number + 1).create_whole(json.dumps(changed).encode()):
+        entry = changed._asdict() | {"number": changed.number + 1, "schema": changed.schema.jsonValue()}
+        if not self._entry(entry["number"]).create_whole(json.dumps(entry).encode()):
             raise ConfigurationError(f"Another writer has changed {self.path} meanwhile; run one at a time.")
 
 
 class MergingStore(Store):
-    """A keyed table that takes frequent small updates without being rewritten for each.
+    """A keyed table that takes frequent small updates without being read or rewritten for each.
 
     ``merge`` reduces rows to one per key, and must give the same result however the rows are split into
-    batches, as a sum or "the latest row" does. Updates are stored as they come and merged on reading. Once
-    ``max_parts`` have gathered, the next update folds them into one.
+    batches, as a sum or "the latest row" does. Updates are stored as they come and merged on reading. Every
+    ``max_parts`` of one tier are folded among themselves. The table itself is rewritten only by a batch that finds
+    the waiting updates at a quarter of its size.
     """
 
     def __init__(
@@ -211,24 +372,40 @@ class MergingStore(Store):
         super().__init__(spark, path, schema, fold_at=max_parts)
         self.merge = merge
 
+    def read(self) -> DataFrame:
+        version = self._current()
+        rows = self._scan(version.parts, version.schema)
+        return self.merge(rows) if version.updates else rows
+
+    def count(self) -> int:
+        """The number of keys, which is known only after merging."""
+        return self.read().count()
+
     def merge_in(self, updates: DataFrame, label: str) -> None:
         """Add ``updates``, which has one row per key, unless a write with this label is already in."""
         version = self._current()
         if label in version.labels:
             return
-        if len(version.parts) < self.fold_at:
-            parts = [*version.parts, self._write(updates, version)._replace(is_update=bool(version.parts))]
-        else:
-            parts = [self._write(self.merge(self._scan(version.parts).unionByName(updates)), version)]
-        self._publish(_labelled(version._replace(parts=parts), label, parts[-1]))
+        updates, schema = conform(updates, version.schema)
+        version = version._replace(schema=schema)
+        if version.updates and _n_rows(version.updates) >= _REWRITE_SHARE * _n_rows(version.base):
+            updates = self.merge(self._scan(version.parts, schema).unionByName(updates))
+            version = version._replace(parts=[])
+        part = self._write(updates, version)._replace(is_update=bool(version.parts))
+        if part.n_rows or not version.number:
+            version = version._replace(parts=[*version.parts, part])
+            version = self._with_tiers_folded(version, lambda parts: self.merge(self._scan(parts, schema)))
+            self._publish(_labelled(version, label, version.parts[-1]))
+        if part not in version.parts:
+            self._discard(part)
+
 
-    def _read(self, version: Version) -> DataFrame:
-        rows = self._scan(version.parts)
-        return self.merge(rows) if len(version.parts) > 1 else rows
+def _n_rows(parts: Sequence[Part]) -> int:
+    return sum(part.n_rows for part in parts)
 
 
-def _base_and_updates(version: Version) -> tuple[list[Part], list[Part]]:
-    return [part for part in version.parts if not part.is_update], [part for part in version.parts if part.is_update]
+def _touched_buckets(version: Version) -> set[int]:
+    return {bucket for part in version.updates for bucket in part.buckets}
 
 
 def _labelled(version: Version, label: str, part: Part) -> Version:

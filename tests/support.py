@@ -1,6 +1,7 @@
 """Helpers for running plans, for reading tables without Spark and for comparing results."""
 
 import math
+import uuid
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -86,6 +87,46 @@ def files_read(frame: DataFrame) -> int:
     return frame._jdf.queryExecution().sparkPlan().collectLeaves().head().selectedPartitions().totalNumberOfFiles()
 
 
+def plan_nodes(frame: DataFrame, below: str = "") -> list:
+    """The nodes of the frame's physical plan, or only those that lie under a node with ``below`` in its name."""
+
+    def walk(node, counts: bool):
+        if counts:
+            yield node
+        if node.nodeName() == "AdaptiveSparkPlan":
+            children = [node.executedPlan()]
+        elif node.nodeName().endswith("QueryStage"):
+            children = [node.plan()]
+        else:
+            children = [node.children().apply(place) for place in range(node.children().size())]
+        for child in children:
+            yield from walk(child, counts or below in node.nodeName())
+
+    return list(walk(frame._jdf.queryExecution().executedPlan(), not below))
+
+
+def rows_scanned(frame: DataFrame) -> int:
+    """How many rows the Parquet scans of a frame that has been collected took from their files."""
+    scans = (node for node in plan_nodes(frame) if node.nodeName().startswith("Scan parquet"))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+@contextmanager
+def started_jobs(spark):
+    """Yields a function that lists the Spark jobs that this thread has started inside the block."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+
+    def job_ids() -> list[int]:
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return context.statusTracker().getJobIdsForGroup(group)
+
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield job_ids
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 @contextmanager
 def session_settings(spark, settings: dict[str, str]):
     for key, value in settings.items():
