@@ -44,6 +44,8 @@ WORD_VECTORS = "token string, vec array<float>"
 
 # Types of the columns that the jobs exchange as CSV, by name pattern.
 _CSV_COLUMN_TYPES = {
+    "string": r"_id|id|post_id|platform|subreddit|campaign|author|author_id|title|text|selftext|clean_text|doc"
+    r"|created_at|date",
     "bigint": r"score|num_comments|text_length|word_count|punctuation_count|n_posts",
     "int": r"has_url|dominant_topic|topic_label|topic_id",
     "double": r"sentiment|sent_(neg|neu|pos|compound)|engagement_(raw|norm)|avg_word_len|uppercase_ratio"
@@ -52,9 +54,9 @@ _CSV_COLUMN_TYPES = {
 }
 
 
-def declared_type(column: str) -> str:
-    """The type of a CSV column. Columns that the library does not know stay text."""
-    return next((kind for kind, names in _CSV_COLUMN_TYPES.items() if re.fullmatch(names, column)), "string")
+def declared_type(column: str) -> str | None:
+    """The type of a CSV column, if the library knows its name."""
+    return next((kind for kind, names in _CSV_COLUMN_TYPES.items() if re.fullmatch(names, column)), None)
 
 
 def quoted(column: str) -> str:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forumlens import schemas
 from forumlens.errors import ConfigurationError, MissingInputError
 from forumlens.functions.times import from_time_text
+from forumlens.operators.column_types import infer_types, with_types
 from forumlens.sources.files import Location
 from forumlens.sources.manifest import has_manifest, read_manifest, write_manifest
 from forumlens.sources.store import Store
@@ -82,23 +83,50 @@ def read_posts(spark: SparkSession, path: str, *required: str) -> DataFrame:
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Headed CSV whose fields may span lines. An empty field is null and ``""`` is empty text.
 
-    Types are never inferred, so ids that look like numbers stay text. A folder from ``write_csv`` states its
-    own; for other files they are declared by column name, and times may have any form that ``from_time_text``
-    takes. Any other value that does not fit its type stops the job.
+    A folder from ``write_csv`` states its own types. In other files, the columns that the library knows are typed by
+    name, so ids that look like numbers stay text, and times may have any form that ``from_time_text`` takes. Any
+    other value that does not fit such a type stops the job. Unknown columns, if there are any, get the type that all
+    of their values spell, at the cost of one more pass.
     """
-    reader = spark.read.options(**_CSV_READING)
     if has_manifest(spark, path):
-        return reader.schema(StructType.fromJson(read_manifest(spark, path)["schema"])).csv(path)
+        schema = StructType.fromJson(read_manifest(spark, path)["schema"])
+        return spark.read.options(**_CSV_READING).schema(schema).csv(path)
 
-    kinds = {name: schemas.declared_type(name) for name in reader.csv(path).columns}
-    if not kinds:
-        raise MissingInputError(f"The CSV at {path} has no header line.")
+    reader, names = _csv_reader(spark, path)
+    kinds = {name: schemas.declared_type(name) or "string" for name in names}
     # Tools that hold a count with gaps as a float write it as 5.0.
     counts = {name: F.regexp_replace(name, r"\.0+\z", "").cast(kind) for name, kind in kinds.items() if "int" in kind}
     converted = counts | {name: from_time_text(F.col(name)) for name, kind in kinds.items() if kind == "timestamp"}
-    read_as = kinds | dict.fromkeys(converted, "string")
-    schema = ", ".join(f"{schemas.quoted(name)} {kind}" for name, kind in read_as.items())
-    return reader.schema(schema).csv(path).withColumns(converted)
+    rows = reader.schema(_ddl(kinds | dict.fromkeys(converted, "string"))).csv(path)
+    if unknown := [schemas.quoted(name) for name in names if not schemas.declared_type(name)]:
+        rows = with_types(rows, infer_types(rows.select(*unknown)))
+    return rows.withColumns(converted)
+
+
+def read_csv_texts(spark: SparkSession, path: str) -> DataFrame:
+    """Any headed CSV with every column as text. Only an empty field, quoted or not, is null."""
+    reader, names = _csv_reader(spark, path)
+    return reader.option("nullValue", "").schema(_ddl(dict.fromkeys(names, "string"))).csv(path)
+
+
+def _csv_reader(spark: SparkSession, path: str) -> tuple[DataFrameReader, list[str]]:
+    """A reader for CSV files with one header, and its names. An empty or repeated name ends in its column's number."""
+    headed = spark.read.options(**_CSV_READING).csv(path)
+    if not (names := headed.columns):
+        raise MissingInputError(f"The CSV at {path} has no header line.")
+    (header,) = spark.read.text(path, lineSep="\n").first()
+    # Each file's header is checked against the names, which cannot work with names that Spark has made up.
+    suspect = any(name.endswith(str(place)) for place, name in enumerate(names))
+    made_up = suspect and list(spark.read.options(**_CSV_READING).csv(path, header=False).first()) != names
+    reader = spark.read.options(**_CSV_READING).option("enforceSchema", made_up)
+    # Unless it is told that lines end in CR LF, the parser also drops the CR of every such pair within quotes.
+    if header.endswith("\r") and (not made_up or len(headed.inputFiles()) == 1):
+        reader = reader.option("lineSep", "\r" if "\r" in header[:-1] else "\r\n")
+    return reader, names
+
+
+def _ddl(kinds: dict[str, str]) -> str:
+    return ", ".join(f"{schemas.quoted(name)} {kind}" for name, kind in kinds.items())
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:

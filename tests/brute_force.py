@@ -1,10 +1,12 @@
 """Plain single-process versions of the computations, written for clarity, to compare the Spark versions with."""
 
+import json
 import math
 import random
 import re
 import string
 from collections import Counter, defaultdict
+from datetime import UTC, datetime
 
 import numpy as np
 
@@ -33,6 +35,33 @@ def count_matrix(token_lists, min_posts, max_share):
     return terms, np.array([[counts[term] for term in terms] for counts in map(Counter, token_lists)], dtype=float)
 
 
+def _spelled(text, kind):
+    """The value of a text as a number, if it spells that type."""
+    clock = r"([ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)?"
+    try:
+        if kind == "timestamp":
+            moment = datetime.fromisoformat(re.fullmatch(r"\d{4}-\d\d-\d\d" + clock, text, re.ASCII)[0])
+            return moment.replace(tzinfo=moment.tzinfo or UTC).timestamp()
+        value = json.loads(text.lower()) if text == text.strip() else None
+    except (TypeError, ValueError):
+        return None
+    fits = {
+        "bigint": type(value) is int and -(2**63) <= value < 2**63,
+        "double": type(value) in (int, float) and math.isfinite(value),
+        "boolean": type(value) is bool,
+    }
+    return float(value) if fits[kind] else None
+
+
+def column_description(fields):
+    """The type, number of values, least and greatest value of a CSV column."""
+    texts = [field for field in fields if field]
+    for kind in ("bigint", "double", "boolean", "timestamp"):
+        if texts and None not in (values := [_spelled(text, kind) for text in texts]):
+            return kind, len(texts), *((None, None) if kind == "boolean" else (min(values), max(values)))
+    return "string", len(texts), None, None
+
+
 def full_sentiment(text, valences, lexicon):
     """(negative, neutral, positive, compound) under all rules and exceptions."""
     text = "".join(f" {lexicon.emoji[c]} " if c in lexicon.emoji else c for c in text or "")
@@ -126,6 +155,26 @@ def lda_pass(counts, weights):
     return updated, np.array(shares)
 
 
+def online_lda(batches, weights, decay):
+    """The term weights after one step for each mini-batch of post-by-term counts that has any."""
+    prior = 1 / weights.shape[1]
+    for counts in filter(np.any, batches):
+        seen, new = (weights - prior).sum(), counts.sum()
+        step = (1 + seen / new) ** -decay
+        shares = (1 - step) * (weights - prior) / seen + step * (lda_pass(counts, weights)[0] - prior) / new
+        weights = prior + (seen + new) * shares
+    return weights
+
+
+def best_log_probability(counts, probabilities):
+    """The mean log probability per token if each post has its best mixture of the term-by-topic probabilities."""
+    counts = counts[counts.any(axis=1)]
+    mixtures = np.full((len(counts), probabilities.shape[1]), 1 / probabilities.shape[1])
+    for _ in range(50):
+        mixtures *= counts / (mixtures @ probabilities.T) @ probabilities / counts.sum(axis=1, keepdims=True)
+    return (counts * np.log(mixtures @ probabilities.T)).sum() / counts.sum()
+
+
 def similarity_ratio(counts, labels):
     """The mean cosine between posts with the same label over that between posts with different labels."""
     has_terms = counts.any(axis=1)
