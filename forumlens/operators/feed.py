@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
+from datetime import datetime
 from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlens.functions.measures import nan_to_null
@@ -110,3 +112,16 @@ def engagement_growth(submissions: DataFrame) -> DataFrame:
         "try_subtract(num_comments, previous.num_comments) AS comment_change",
         "if(sighting = 1, NULL, digest IS DISTINCT FROM previous.digest) AS text_changed",
     )
+
+
+def cut_at(submissions: DataFrame, moments: Sequence[Column | datetime]) -> list[DataFrame]:
+    """The rows fetched before the first of some rising ``moments``, from each to the next, and from the last on."""
+    reached = [F.lit(True), *(F.col("fetched_at") >= moment for moment in moments), F.lit(False)]
+    return [submissions.where(start & ~end) for start, end in pairwise(reached)]
+
+
+def in_arrival_order(submissions: DataFrame, n_pieces: int) -> list[DataFrame]:
+    """The feed cut by ``fetched_at`` into pieces of about equal size, as needed to replay it."""
+    shares = [piece / n_pieces for piece in range(1, n_pieces + 1)]
+    (ends,) = submissions.agg(F.percentile_approx(F.unix_micros("fetched_at"), shares)).first()
+    return cut_at(submissions, [F.timestamp_micros(F.lit(end)) for end in (ends or [])[:-1]])

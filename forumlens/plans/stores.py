@@ -1,5 +1,6 @@
 """Keeping and searching the post store and the feature store. The given tables are copied, never changed."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,19 +10,23 @@ from forumlens.jobs import upkeep
 from forumlens.operators import feed, merging, posts
 from forumlens.operators.ranking import best_per_key
 from forumlens.plans.inputs import cleaned_posts
-from forumlens.runtime import scratch_path
+from forumlens.runtime import materialize, scratch_path
 from forumlens.sources.dated_posts import read_time_range, write_by_date
 from forumlens.sources.indexed_store import IndexedStore
 from forumlens.sources.keyword_index import KeywordIndex
 from forumlens.sources.store import Store
 from forumlens.sources.tables import Tables
+from forumlens.streaming.ingest import sighting_store
+from forumlens.streaming.runner import stored_matches
+
+REFRESHES = (datetime(2025, 3, 24, tzinfo=UTC), datetime(2025, 3, 30, tzinfo=UTC))
 
 
 def append_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post store after the whole feed has been appended to it."""
     tables = Tables(spark, data_dir)
     store = Store(spark, scratch_path(spark, "post_store"))
-    columns = store.replace(tables["stored_posts"].drop(posts.STORE_KEY)).columns
+    columns = store.replace(tables["stored_posts"].drop(posts.STORE_KEY), bucket_by=None).columns
     return posts.without_nan(upkeep.append_submissions(store, tables["submissions"]).select(*columns))
 
 
@@ -63,6 +68,36 @@ def upsert_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.upsert_features(store, upkeep.engagement_updates(tables["stored_posts"]))
 
 
+def upsert_tallies(spark: SparkSession, data_dir: str, refreshes: Sequence[datetime] = REFRESHES) -> DataFrame:
+    """How many posts each ``refresh`` of the feature store from the feed inserts, changes and leaves as they are.
+
+    A refresh brings the latest sighting of each post polled since the one before, and a last one brings the rest.
+    ``n_posts`` is the size of the table afterwards. All figures are taken during the writes.
+    """
+    tables, tallies = Tables(spark, data_dir), []
+    store = Store(spark, scratch_path(spark, "feature_store"))
+    store.replace(tables["feature_store"])
+    for refresh, polled in enumerate(feed.cut_at(tables["submissions"], refreshes), 1):
+        latest = feed.latest_sightings(polled.select("id", "fetched_at", *upkeep.TRACKED_COLUMNS))
+        tally = store.upsert_with_tally(latest.selectExpr("id AS post_id", *upkeep.TRACKED_COLUMNS))
+        tallies.append((refresh, *tally, store.count()))
+    return spark.createDataFrame(tallies, "refresh int, n_new bigint, n_changed bigint, n_same bigint, n_posts bigint")
+
+
+def latest_poll_lookup(spark: SparkSession, data_dir: str, since: datetime = REFRESHES[-1]) -> DataFrame:
+    """Each post polled ``since`` a time, with how often and until when the store of all earlier polls holds it.
+
+    The ids are scattered over the whole store, which is searched through its Bloom filters.
+    """
+    earlier, recent = feed.cut_at(Tables(spark, data_dir)["submissions"], [since])
+    store = sighting_store(spark, scratch_path(spark, "post_store"))
+    store.append(feed.as_stored_posts(earlier, "fetched_at"))
+    wanted = materialize(recent.selectExpr("id AS post_id").distinct())
+    held = F.count("*").alias("n_stored"), F.max("fetched_at").alias("last_stored")
+    found = stored_matches(wanted, store, ["post_id"]).groupBy("post_id").agg(*held)
+    return wanted.join(found, "post_id", "left").fillna({"n_stored": 0})
+
+
 def feature_store_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which posts that merge would insert, change or leave alone."""
     tables = Tables(spark, data_dir)

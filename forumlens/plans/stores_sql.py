@@ -54,6 +54,34 @@ UNION ALL BY NAME
 SELECT * FROM feature_store ANTI JOIN updates USING (post_id)
 """
 
+UPSERT_TALLIES = f"""
+WITH polled AS (
+    SELECT id AS post_id, {{'author': author, 'score': score, 'comments': num_comments}} AS state, fetched_at,
+           1 + ({utc("fetched_at")} >= '2025-03-24')::INT + ({utc("fetched_at")} >= '2025-03-30')::INT AS refresh
+    FROM submissions
+), states AS (
+    SELECT post_id, refresh, arg_max(state, fetched_at) AS state FROM polled GROUP BY post_id, refresh
+    UNION ALL
+    SELECT post_id, 0, {{'author': author, 'score': score, 'comments': num_comments}} FROM feature_store
+), tallies AS (
+    SELECT refresh, count(*) FILTER (earlier IS NULL) AS n_new,
+           count(earlier) FILTER (earlier IS DISTINCT FROM state) AS n_changed,
+           count(*) FILTER (earlier IS NOT DISTINCT FROM state) AS n_same
+    FROM (SELECT *, lag(state) OVER (PARTITION BY post_id ORDER BY refresh) AS earlier FROM states)
+    GROUP BY refresh
+)
+SELECT refresh, coalesce(n_new, 0) AS n_new, coalesce(n_changed, 0) AS n_changed, coalesce(n_same, 0) AS n_same,
+       (SELECT count(DISTINCT post_id) FROM states WHERE states.refresh <= refreshes.refresh) AS n_posts
+FROM (VALUES (1), (2), (3)) AS refreshes (refresh) LEFT JOIN tallies USING (refresh)
+"""
+
+LATEST_POLL_LOOKUP = f"""
+SELECT post_id, count(stored_at) AS n_stored, max(stored_at) AS last_stored
+FROM (SELECT *, CASE WHEN fetched_at < '2025-03-30' THEN fetched_at END AS stored_at FROM ({FEED_POSTS}))
+GROUP BY post_id
+HAVING max(fetched_at) >= '2025-03-30'
+"""
+
 FEATURE_STORE_CHANGES = f"""
 SELECT post_id, status, CASE WHEN status = 'changed' THEN differing ELSE [] END AS changed_columns
 FROM (

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forumlens.functions.tokens import word_tokens
+from forumlens.operators.feed import in_arrival_order
 from forumlens.operators.topics.analysis import learn_topics
 from forumlens.plans.inputs import raw_posts
 from forumlens.runtime import scratch_path
+from forumlens.schemas import SUBMISSIONS
+from forumlens.sources.formats import read_landing
 from forumlens.sources.tables import Tables
 from forumlens.streaming import features, ingest, mentions, trends
 from forumlens.streaming.runner import Schedule
@@ -29,6 +32,20 @@ def stream_ingest_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.post_store(spark, path).read()
 
 
+def stream_dedupe_within(spark: SparkSession, data_dir: str, n_deliveries: int = 3) -> DataFrame:
+    """The post store, with each post's first sighting and then one whenever 24 hours have passed since the last.
+
+    The feed lands in order of arrival in several deliveries, and the stream is started anew after each.
+    """
+    tables, schedule = Tables(spark, data_dir), _once(spark)
+    landing, path = scratch_path(spark, "landing"), scratch_path(spark, "post_store")
+    for delivery in in_arrival_order(tables["submissions"], n_deliveries):
+        delivery.write.parquet(landing, mode="append")
+        arrivals = read_landing(spark, landing, SUBMISSIONS)
+        ingest.ingest_within(arrivals, path, tables.stop_lists.clean, schedule).awaitTermination()
+    return ingest.sighting_store(spark, path).read()
+
+
 def stream_upsert_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's sentiment, length and engagement as of its latest poll."""
     tables, path = Tables(spark, data_dir), scratch_path(spark, "live_features")

@@ -9,6 +9,20 @@ SELECT * EXCLUDE (fetched_at, stop), {sql.strict_text("text", "stop")} AS clean_
 FROM (SELECT *, {sql.stop_list("clean")} AS stop FROM ({sql.FEED_POSTS}))
 """
 
+STREAM_DEDUPE_WITHIN = f"""
+WITH RECURSIVE sightings AS (SELECT DISTINCT * FROM ({sql.FEED_POSTS})),
+kept AS (
+    SELECT post_id, min(fetched_at) AS fetched_at FROM sightings GROUP BY post_id
+    UNION ALL
+    SELECT later.post_id, min(later.fetched_at)
+    FROM kept JOIN sightings AS later
+        ON later.post_id = kept.post_id AND later.fetched_at >= kept.fetched_at + INTERVAL 24 HOUR
+    GROUP BY later.post_id
+)
+SELECT * EXCLUDE (fetched_at, stop), {sql.strict_text("text", "stop")} AS clean_text, fetched_at
+FROM (SELECT *, {sql.stop_list("clean")} AS stop FROM sightings SEMI JOIN kept USING (post_id, fetched_at))
+"""
+
 STREAM_UPSERT_FEATURES = f"""
 WITH posts AS (SELECT *, {sql.basic_text("text")} AS clean_text FROM ({sql.LATEST_FEED_POSTS}))
 SELECT post_id, fetched_at, score, num_comments, clean_text, sent_compound,

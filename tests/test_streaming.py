@@ -1,8 +1,10 @@
 """Each continuous job gets its table in shuffled pieces, with a restart and a replayed batch in between."""
 
+import hashlib
+import logging
 import random
 from collections import Counter
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,15 +13,17 @@ import pytest
 
 from forumlens import schemas
 from forumlens.functions.tokens import word_tokens
+from forumlens.operators.spacing import spaced_sightings
 from forumlens.operators.topics.analysis import PRUNING
 from forumlens.operators.topics.model import TopicModel
 from forumlens.plans import streams_sql
 from forumlens.sources.formats import read_landing
+from forumlens.sources.key_filters import MAX_LISTED_KEYS, key_ranges
 from forumlens.sources.store import Store
 from forumlens.sources.tables import Tables
 from forumlens.streaming import features, ingest, mentions, trends
-from forumlens.streaming.runner import Schedule, key_ranges, not_yet_stored
-from tests.support import assert_same_rows, rows, run_sql
+from forumlens.streaming.runner import Schedule, not_yet_stored, stored_matches
+from tests.support import assert_same_rows, rows, rows_scanned, run_sql
 
 
 class Landing:
@@ -114,6 +118,31 @@ def test_a_lookup_skips_the_stored_keys_between_a_late_one_and_the_recent_ones(s
     assert scan.metrics().apply("numOutputRows").value() <= 400_000 / 8
 
 
+def test_a_lookup_of_scattered_keys_skips_the_parts_without_them_and_misses_none(spark, tmp_path):
+    store, n_parts, part_rows = Store(spark, str(tmp_path), sorted_by="post_id"), 10, 20_000
+    for first in range(0, n_parts * part_rows, part_rows):
+        store.append(spark.range(first, first + part_rows, 1, 1).selectExpr("md5(string(id)) AS post_id"))
+
+    def key_table(numbers):
+        return spark.createDataFrame([(hashlib.md5(b"%d" % n).hexdigest(),) for n in numbers], "post_id string")
+
+    known, unknown = [*range(20), *range(150_000, 150_020)], range(-500, 0)
+    matches = stored_matches(key_table([*known, *unknown]), store, ["post_id"])
+    assert_same_rows(matches, key_table(known))
+    assert rows_scanned(matches) <= 2 * part_rows
+
+    known = range(0, n_parts * part_rows, n_parts * part_rows // MAX_LISTED_KEYS)
+    with not_yet_stored(key_table([*known, *unknown]), store, ["post_id"]) as new:
+        assert_same_rows(new, key_table(unknown))
+
+
+def test_each_batch_logs_its_rows_and_forums(feed, caplog):
+    feed.deliver(feed.table)
+    with caplog.at_level(logging.INFO, "forumlens"):
+        feed.run(ingest.ingest, ())
+    assert f"inserted {feed.table.num_rows} rows from {len(feed.table['subreddit'].unique())} forums" in caplog.text
+
+
 def test_ingesting_once_keeps_one_real_sighting_per_post(spark, feed, tables):
     feed.run_with_interruptions(ingest.ingest_once, tables.stop_lists.clean)
     feed.run(ingest.ingest_once, tables.stop_lists.clean, checkpoint="from the start")
@@ -122,6 +151,44 @@ def test_ingesting_once_keeps_one_real_sighting_per_post(spark, feed, tables):
     assert set(stored) <= set(rows(run_sql(tables.folder, streams_sql.STREAM_INGEST)))
 
 
+def polled(feed, *sightings):
+    """A delivery of (id, hours since a start) sightings, whose score tells them apart."""
+    start = datetime(2025, 3, 29, tzinfo=UTC)
+    seen = [{"id": post, "score": hour, "fetched_at": start + timedelta(hours=hour)} for post, hour in sightings]
+    return pa.Table.from_pylist([{**row, "subreddit": "x"} for row in seen], feed.table.schema)
+
+
+def test_waiting_posts_are_forgotten_but_late_rows_are_neither_lost_nor_doubled(spark, feed):
+    def remembered():
+        return sorted(row.post_id for row in Store(spark, f"{feed.store}-waiting").read().collect())
+
+    feed.deliver(polled(feed, ("a", 0), ("a", 0), ("a", 23), ("b", 5)))
+    feed.run(ingest.ingest_within, ())
+    assert remembered() == ["a", "b"]
+    feed.deliver(polled(feed, ("a", 23), ("a", 24), ("a", 47), ("b", 28), ("c", 200)))
+    feed.run(ingest.ingest_within, ())
+    assert remembered() == ["c"]
+    feed.deliver(polled(feed, ("a", 0), ("a", 40), ("b", 30), ("late", 1), ("c", 223)))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="ZeroDivisionError"):
+        patch.setattr(ingest.WaitingPosts, "remember", lambda *_: 1 / 0)
+        feed.run(ingest.ingest_within, ())
+    feed.run(ingest.ingest_within, ())
+    stored = ingest.sighting_store(spark, feed.store).read().select("post_id", "score")
+    assert_same_rows(stored, [("a", 0), ("a", 24), ("b", 5), ("b", 30), ("c", 200), ("late", 1)])
+    assert remembered() == ["c"]
+
+
+def test_a_post_with_thousands_of_sightings_is_thinned_out_exactly(spark, as_if_large):
+    minutes, expected = sorted(random.Random(0).sample(range(6_000), 2_500)), []
+    for minute in minutes:
+        if not expected or minute >= expected[-1] + 180:
+            expected.append(minute)
+    seen = spark.createDataFrame([*(("hot", minute) for minute in minutes), ("once", 7)], "post_id string, minute long")
+    with as_if_large():
+        kept = spaced_sightings(seen.selectExpr("*", "timestamp_seconds(60 * minute) AS fetched_at"), timedelta(hours=3))
+        assert_same_rows(kept.drop("fetched_at"), [*(("hot", minute) for minute in expected), ("once", 7)])
+
+
 def test_live_features_follow_the_latest_sighting(spark, feed, tables):
     feed.run_with_interruptions(features.upsert_features, tables.lexicon)
     expected = run_sql(tables.folder, streams_sql.STREAM_UPSERT_FEATURES)
