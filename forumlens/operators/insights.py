@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlens.functions.cleaning import remove_links
@@ -13,8 +13,12 @@ from forumlens.operators.graph.mentions import author_of
 from forumlens.operators.posts import with_engagement
 from forumlens.operators.ranking import count_mean_median
 from forumlens.operators.sentiment import sentiment_scores, with_sentiment
+from forumlens.operators.skew import look_up
+from forumlens.operators.topics.analysis import PRUNING
 from forumlens.operators.topics.coherence import keyword_lists
-from forumlens.operators.topics.model import TopicModel
+from forumlens.operators.topics.model import N_KEYWORDS, TopicModel
+from forumlens.operators.vocabulary import pruned_vocabulary
+from forumlens.runtime import materialize
 from forumlens.sources.word_tables import Lexicon
 
 
@@ -67,6 +71,37 @@ def influencer_profiles(posts: DataFrame, ranks: DataFrame, lexicon: Lexicon) ->
     return profiles.fillna({"n_posts": 0, "n_mentioning_posts": 0})
 
 
+def community_profiles(
+    posts: DataFrame, communities: DataFrame, lexicon: Lexicon, tokens: Column, n_keywords: int = N_KEYWORDS
+) -> DataFrame:
+    """For each community of ``(user, community)`` rows: what its members post, how it feels and what it draws.
+
+    Gives ``n_posts``, ``mean_sentiment`` under the full rules, ``mean_engagement`` on the scale of all posts, and the
+    most used ``keywords`` of the topic job's vocabulary. Without posts the means are null and the list is empty.
+    """
+    communities, posts = materialize(communities), posts.withColumn("user", author_of(posts))
+    rated = with_sentiment(with_engagement(posts), lexicon, remove_links("text"), full_rules=True)
+    # Summing per author first keeps the texts, and the weight of a prolific author, out of the join.
+    sums = (F.sum(name).alias(name) for name in ("sent_compound", "engagement_norm"))
+    per_user = rated.groupBy("user").agg(F.count("*").alias("n_posts"), *sums)
+    means = (
+        communities.join(per_user, "user", "left")
+        .groupBy("community")
+        .agg(
+            F.expr("coalesce(sum(n_posts), 0) AS n_posts"),
+            F.expr("sum(sent_compound) / sum(n_posts) AS mean_sentiment"),
+            F.expr("sum(engagement_norm) / sum(n_posts) AS mean_engagement"),
+        )
+    )
+
+    vocabulary = materialize(pruned_vocabulary(posts, tokens, PRUNING).select("term"))
+    uses = look_up(posts.select("user", tokens.alias("tokens")), communities, "user")
+    totals = uses.select("community", F.explode("tokens").alias("term")).groupBy("community", "term").count()
+    known = look_up(materialize(totals), vocabulary, "term")
+    keywords = keyword_lists(top_k(known, n_keywords, [F.desc("count"), "term"], ["community"]), "community")
+    return means.join(keywords, "community", "left").withColumn("keywords", F.coalesce("keywords", F.array()))
+
+
 def topic_sentiment_engagement(model: TopicModel, assigned: DataFrame) -> DataFrame:
     """Each topic's keywords, and the number, mean sentiment and mean engagement of the posts it dominates.
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forumlens.functions.tokens import word_tokens
 from forumlens.jobs.network import report_network
 from forumlens.operators import insights
 from forumlens.operators.graph import communities, mentions
@@ -66,6 +67,13 @@ def community_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return communities.community_links(ties, find_communities(ties))
 
 
+def community_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each community writes about, how it feels and how much engagement it draws."""
+    tables = Tables(spark, data_dir)
+    words = word_tokens("text", tables.stop_lists.vector)
+    return insights.community_profiles(raw_posts(tables), mention_communities(spark, data_dir), tables.lexicon, words)
+
+
 def network_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where to draw each user in the network picture, so that those who mention each other lie close together."""
     return spring_layout(undirected_graph(spark, data_dir))

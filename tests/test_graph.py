@@ -8,13 +8,16 @@ import numpy as np
 import pytest
 
 from forumlens.errors import NotConvergedError
+from forumlens.functions.tokens import word_tokens
 from forumlens.operators.graph import mentions
 from forumlens.operators.graph.communities import community_links, community_summary, with_community_index
 from forumlens.operators.graph.layout import spring_layout
 from forumlens.operators.graph.louvain import find_communities
 from forumlens.operators.graph.pagerank import pagerank, top_influencers
-from forumlens.plans import network, sentiment_sql, text_sql
+from forumlens.operators.insights import community_profiles
+from forumlens.plans import network, sentiment_sql, text_sql, vectors_sql
 from forumlens.runtime import checkpoint, concurrently, materialize
+from forumlens.sources.tables import Tables
 from tests import brute_force
 from tests.support import PlanResults, assert_same_rows, read_rows, run_sql
 
@@ -35,7 +38,7 @@ def edges(awkward_dir):
 @pytest.fixture(scope="module")
 def result(spark, awkward_dir):
     plans = network.mention_communities, network.community_summary, network.top_influencers, network.influencer_profiles
-    return PlanResults(spark, awkward_dir, network.network_layout, *plans)
+    return PlanResults(spark, awkward_dir, network.network_layout, network.community_profiles, *plans)
 
 
 @pytest.fixture(scope="module")
@@ -207,3 +210,30 @@ def test_profiles_combine_rank_engagement_and_the_tone_of_mentions(result, awkwa
     profiles = result[network.influencer_profiles]
     assert_same_rows(profiles.drop("pagerank"), expected)
     assert dict(profiles.select("user", "pagerank").collect()) == pytest.approx(exact, rel=1e-3)
+
+
+def test_community_profiles_describe_the_posts_of_their_members(spark, result, communities, awkward_dir):
+    tables, posts = Tables(spark, awkward_dir), read_rows(awkward_dir, "raw_posts")
+    valences = {row["token"]: row["valence"] for row in read_rows(awkward_dir, "lexicon")}
+    engagement = {row["post_id"]: row for row in run_sql(awkward_dir, text_sql.ENGAGEMENT_SCORES).to_pylist()}
+    home = {post["post_id"]: communities.get("unknown" if post["author"] is None else post["author"]) for post in posts}
+    uses = {name: Counter() for name in (None, *communities.values())}
+    for row in run_sql(awkward_dir, vectors_sql.COUNT_VECTORS).to_pylist():
+        uses[home[row["post_id"]]][row["term"]] += row["tf"]
+
+    expected = []
+    for name in set(communities.values()):
+        own = [post for post in posts if home[post["post_id"]] == name]
+        texts = (brute_force.without_links(post["text"]) for post in own)
+        feeling = mean(brute_force.full_sentiment(text, valences, tables.lexicon)[3] for text in texts)
+        drawn = mean(engagement[post["post_id"]]["engagement_norm"] for post in own)
+        keywords = sorted(sorted(uses[name]), key=uses[name].get, reverse=True)[:12]
+        expected.append((name, len(own), feeling, drawn, keywords))
+    assert_same_rows(result[network.community_profiles], expected)
+
+
+def test_a_community_without_posts_or_terms_keeps_its_row(spark, small_dir):
+    posts = spark.createDataFrame([("a", "hello"), ("stranger", "good")], "author string, text string")
+    partition = spark.createDataFrame([("a", "a"), ("b", "b")], "user string, community string")
+    profiles = community_profiles(posts, partition, Tables(spark, small_dir).lexicon, word_tokens("text"))
+    assert_same_rows(profiles, [("a", 1, 0.0, 0.0, []), ("b", 0, None, None, [])])
