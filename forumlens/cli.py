@@ -8,7 +8,7 @@ import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +19,16 @@ from forumlens.jobs import chain, collect, documents, reports, upkeep
 from forumlens.jobs.clean import clean
 from forumlens.jobs.features import build_features
 from forumlens.jobs.network import report_network
+from forumlens.jobs.topic_updates import update_saved_topics
 from forumlens.jobs.topics import report_topics
+from forumlens.jobs.untyped import load_csv
 from forumlens.operators import feed
 from forumlens.operators.embeddings import Encoder, ModelEncoder, WordVectorEncoder
 from forumlens.operators.features import FeatureSettings
 from forumlens.operators.posts import ensure_clean_text
 from forumlens.operators.topics.analysis import N_TOPICS
 from forumlens.operators.topics.model import N_KEYWORDS
+from forumlens.operators.topics.online import Pace
 from forumlens.plans import all_plans
 from forumlens.runtime import clear_scratch
 from forumlens.sources.dated_posts import read_time_range, write_by_date
@@ -116,6 +119,7 @@ _STREAM = (
     _option("--every", "the time between runs", default=HOURLY),
     _option("--once", "take in what has arrived, then stop", action="store_true"),
 )
+_HOUR = timedelta(hours=1)
 _DEFAULTS = FeatureSettings()
 _MODEL_SIZES = (
     _option("--topics", "topic columns", type=int, default=_DEFAULTS.n_topics),
@@ -196,6 +200,21 @@ def _store_docs(spark: SparkSession, args: Namespace) -> None:
     documents.store_export(spark, args.export, Store(spark, args.store), args.quarantine, args.batches)
 
 
+@_command(
+    "load-csv",
+    _option("csv", "headed CSV with any columns"),
+    _TABLE,
+    _option("--report", "also write the report on the columns to this table"),
+)
+def _load_csv(spark: SparkSession, args: Namespace) -> None:
+    """Load CSV into a table whose column types follow from all values, and print what each column holds."""
+    for kept in (args.csv, args.output) if args.report else ():
+        require_separate(spark, kept, args.report)
+    report = load_csv(spark, args.csv, args.output)
+    for column in (write_table(report, args.report) if args.report else report).collect():
+        print(*column, sep="\t")
+
+
 @_command("clean", _POSTS, _TABLE, _STOP_WORDS)
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Add each post's body without links and stop words."""
@@ -252,6 +271,24 @@ def _topics(spark: SparkSession, args: Namespace) -> None:
     report_topics(spark, args.posts, args.output, _stop_lists(spark, args), args.topics, args.keywords)
 
 
+@_command(
+    "update-topics",
+    _option("model", "the model folder of the topics command, or the folder of features --save-models"),
+    _POSTS,
+    _option("output", "the folder that receives the updated model"),
+    _option("--shifts", "also write each term's probabilities before and after to this table"),
+    _option("--batches", "mini-batches to deal the posts into", type=int, default=Pace.n_batches),
+    _option("--decay", "from 0.5, favouring new posts, to 1, weighing all alike", type=float, default=Pace.decay),
+)
+def _update_topics(spark: SparkSession, args: Namespace) -> None:
+    """Bring a saved topic model up to date from new posts alone."""
+    for kept in (args.model, args.posts, args.output) if args.shifts else ():
+        require_separate(spark, kept, args.shifts)
+    shifts = update_saved_topics(spark, args.model, args.posts, args.output, Pace(args.batches, args.decay))
+    if args.shifts:
+        write_table(shifts, args.shifts)
+
+
 @_command("network", _POSTS, _FOLDER, _option("--layout", "also place the users for a picture", action="store_true"))
 def _network(spark: SparkSession, args: Namespace) -> None:
     """Rank the users of the mention graph and find their communities."""
@@ -312,6 +349,19 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     open_store(spark, args.store).append(read_posts(spark, args.posts, "post_id"))
 
 
+@_command("upsert", _POSTS, _STORE)
+def _upsert(spark: SparkSession, args: Namespace) -> None:
+    """Merge a table into the feature store by post_id, converting its column types or refusing it whole."""
+    upkeep.upsert_features(open_store(spark, args.store), read_posts(spark, args.posts, "post_id"))
+
+
+@_command("fold", _STORE)
+def _fold(spark: SparkSession, args: Namespace) -> None:
+    """Write the feature store's recent upserts into the buckets that they touch, so that it reads fastest."""
+    require_input(spark, args.store)
+    open_store(spark, args.store).fold()
+
+
 @_command("append", _FEED, _STORE)
 def _append(spark: SparkSession, args: Namespace) -> None:
     """Append polled submissions to the post store."""
@@ -401,6 +451,18 @@ def _stream_ingest_once(spark: SparkSession, args: Namespace) -> None:
     ingest.ingest_once(_arrivals(spark, args), args.store, stop_words, _schedule(args)).awaitTermination()
 
 
+@_command(
+    "stream-ingest-within",
+    *_STREAM,
+    _STOP_WORDS,
+    _option("--hours", "how long a stored post's repeats are dropped", type=float, default=ingest.WAIT / _HOUR),
+)
+def _stream_ingest_within(spark: SparkSession, args: Namespace) -> None:
+    """Clean arriving submissions and append each post again only after a waiting time."""
+    stop_words, wait = _stop_lists(spark, args).clean, args.hours * _HOUR
+    ingest.ingest_within(_arrivals(spark, args), args.store, stop_words, _schedule(args), wait).awaitTermination()
+
+
 @_command("stream-features", *_STREAM, _WORD_TABLES)
 def _stream_features(spark: SparkSession, args: Namespace) -> None:
     """Keep each post's sentiment, length and engagement current."""
