@@ -1,6 +1,8 @@
 """Operators that turn a raw corpus into training data for language models.
 
-Filtering     ``toxicity``, ``quality``
+Filtering     ``toxicity``, ``quality``, ``languages``
+Repairing     ``conversations``
+Phrases       ``collocations``
 Duplicates    ``simhash``, ``embedding_dedup``, ``fingerprints``
 Arranging     ``curriculum``, ``sharding``
 Tokens        ``bpe``, ``token_files``

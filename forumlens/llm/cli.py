@@ -13,16 +13,19 @@ from forumlens.errors import ForumLensError
 from forumlens.llm import plans, warc
 from forumlens.llm.bpe import BytePairTokenizer
 from forumlens.llm.classifier import Examples
+from forumlens.llm.collocations import mine_collocations
+from forumlens.llm.conversations import repair_conversations, repair_report, repaired_turns
 from forumlens.llm.curriculum import SCHEDULES, mix_sources
 from forumlens.llm.embedding_dedup import embedding_duplicates
 from forumlens.llm.fingerprints import FRACTION, with_sketches
 from forumlens.llm.folders import new_folder
+from forumlens.llm.languages import LanguageFilters
 from forumlens.llm.quality import QualityModel
 from forumlens.llm.sharding import shuffle_into_shards, write_shards
 from forumlens.llm.simhash import drop_near_duplicates
 from forumlens.llm.token_files import write_token_files
 from forumlens.llm.toxicity import ToxicityModel
-from forumlens.runtime import clear_scratch
+from forumlens.runtime import clear_scratch, materialize
 from forumlens.sources.formats import require_input
 
 # A command returns the table that is to be written, or writes its own output.
@@ -100,6 +103,32 @@ def _filter(spark: SparkSession, args: Namespace) -> DataFrame:
     return kind.load(spark, args.model).keep_harmless(_table(spark, args.input), threshold)
 
 
+@_command("learn-languages")
+def _learn_languages(spark: SparkSession, args: Namespace) -> None:
+    """Learn language filters from all documents that have a lang, and save them."""
+    LanguageFilters.fit(_table(spark, args.input)).save(spark, args.output)
+
+
+@_command("identify", model={"help": "the folder from learn-languages", "required": True})
+def _identify(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add each text's language and how well it fits."""
+    return LanguageFilters.load(spark, args.model).identify(_table(spark, args.input))
+
+
+@_command("repair")
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Repair conversations, and write their turns and a report on each into the output folder."""
+    pieces = materialize(repair_conversations(_table(spark, args.input)))
+    repaired_turns(pieces).write.parquet(f"{args.output}/turns")
+    repair_report(pieces).write.parquet(f"{args.output}/report")
+
+
+@_command("phrases", min_count=_default(plans.MIN_PHRASE_COUNT), limit=_default(plans.PHRASES_PER_LANGUAGE))
+def _phrases(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rank each language's collocations; all of them with a limit of 0."""
+    return mine_collocations(_table(spark, args.input), args.min_count, limit=args.limit or None)
+
+
 @_command("dedup", max_distance=_default(plans.MAX_BIT_DISTANCE))
 def _dedup(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep one document of each group of near duplicates."""

@@ -1,8 +1,8 @@
 """The corpus operators with their production settings, each applied to a whole table of a data folder.
 
-The folder holds ``<name>.parquet`` for ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality, toxic),
-``embeddings`` (vec_id, embedding, label) and ``pages`` (page_id, url, html). Plans that write files do so in this
-run's scratch folder, and report checksums of what they read back.
+The folder holds ``<name>.parquet`` for ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality,
+toxic), ``embeddings`` (vec_id, embedding, label) and ``pages`` (page_id, url, html). Plans that write files do so in
+this run's scratch folder, and report checksums of what they read back.
 """
 
 from __future__ import annotations
@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from forumlens.llm import warc
 from forumlens.llm.bpe import BytePairTokenizer
 from forumlens.llm.classifier import Examples
+from forumlens.llm.collocations import mine_collocations
 from forumlens.llm.columns import whole_text, word_count
 from forumlens.llm.curriculum import Mix, mix_sources, ramp_schedules
 from forumlens.llm.embedding_dedup import embedding_duplicates
+from forumlens.llm.languages import LanguageFilters
 from forumlens.llm.quality import QualityModel
 from forumlens.llm.sharding import shuffle_into_shards
 from forumlens.llm.simhash import simhash_components
@@ -35,6 +37,10 @@ TOXIC_FROM = 0.7
 GOOD_FROM = 0.3
 SOURCE_WEIGHTS = [5, 2, 1]
 MAX_EPOCHS = 3
+MIN_PHRASE_COUNT = 100
+PHRASE_WORDS = 5
+ABSORBED_FROM_PERCENT = 100
+PHRASES_PER_LANGUAGE = 2_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -163,3 +169,17 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language by filters learned from two thirds of the folder, and whether it is of the rest."""
+    documents, held_out = spread(read_table(spark, data_dir, "documents")), _fold(3).eqNullSafe(1)
+    identified = LanguageFilters.fit(documents.where(~held_out)).identify(documents.select("doc_id", "text"))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "margin")
+
+
+def leading_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's strongest phrases, with their count ``a``, those of their parts and that of all words, ``n``."""
+    documents = spread(read_table(spark, data_dir, "documents"))
+    found = mine_collocations(documents, MIN_PHRASE_COUNT, PHRASE_WORDS, ABSORBED_FROM_PERCENT, PHRASES_PER_LANGUAGE)
+    return found.toDF("lang", "rank", "phrase", "a", "l", "r", "n", "score")

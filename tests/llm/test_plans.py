@@ -17,6 +17,7 @@ import corpus_pipeline
 from forumlens.llm import plans
 from forumlens.runtime import materialize
 from tests.llm import corpus
+from tests.llm.test_collocations import plain_collocations, plain_counts
 from tests.llm.test_duplicates import plain_simhash
 from tests.support import PlanResults, assert_same_rows, read_rows
 
@@ -31,6 +32,8 @@ PLANS = (
     plans.simhash_near_duplicates,
     plans.quality_scores,
     plans.bpe_round_trip,
+    plans.identified_languages,
+    plans.leading_collocations,
 )
 
 
@@ -133,6 +136,20 @@ def test_held_out_labels_are_predicted(result, data_dir, texts, plan, label, n_f
     assert np.mean(recalls) >= least
 
 
+def test_held_out_languages_are_identified(result, data_dir):
+    known = {row["doc_id"]: row["lang"] for row in read_rows(data_dir, "documents")}
+    rows = result[plans.identified_languages].collect()
+    assert {row.doc_id: row.held_out for row in rows} == {i: zlib.crc32(b"%d" % i) % 3 == 1 for i in known}
+    assert np.mean([row.lang_pred == known[row.doc_id] for row in rows if row.held_out]) >= 0.95
+
+
+def test_collocations_equal_those_of_plain_counting(result, data_dir):
+    counts = plain_counts([(row["lang"], row["text"]) for row in read_rows(data_dir, "documents")], 100)
+    expected = plain_collocations(counts, limit=2_000)
+    assert expected
+    assert_same_rows(result[plans.leading_collocations], expected)
+
+
 def test_the_pipeline_encodes_a_mix_of_what_the_filters_keep(result, ids):
     scores = result[plans.toxicity_scores], result[plans.quality_scores]
     toxic, good = ({row.doc_id for row in scored.where("predicted = 1").collect()} for scored in scores)
