@@ -95,12 +95,12 @@ def look_up(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") ->
 
 
 @contextmanager
-def repeated_join(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def repeated_join(rows: DataFrame, key: str, hot: HotKeys | None = None) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that joins ``rows`` with one lookup after another, without moving or sorting ``rows`` again."""
     if is_small(rows):
         yield lambda lookup: F.broadcast(rows).join(lookup, key)
         return
-    hot = HotKeys.find(rows, key)
+    hot = hot or HotKeys.find(rows, key)
     columns = hot.columns(key)
     with cached(hot.scatter(rows, key).repartition(*columns).sortWithinPartitions(*columns)) as arranged:
         # Once the cache is filled, Spark knows its layout and plans no shuffle for it.

@@ -29,9 +29,6 @@ BLOCK_POSTS = "spark.forumlens.blockPosts"
 BUCKET_BYTES = "spark.forumlens.bucketBytes"
 _DEFAULTS = {BROADCAST_BYTES: 128 << 20, HOT_KEY_ROWS: 1_000_000, BLOCK_POSTS: 100_000, BUCKET_BYTES: 128 << 20}
 
-# A table is tiny if this many of it could be broadcast: by default, half a megabyte.
-_TINY_PER_BROADCAST = 256
-
 _RUN_FOLDER = f"forumlens-{uuid.uuid4().hex}"
 # The folder behind each table that ``materialize`` has returned, and the tables of the innermost ``scratch_scope``.
 _FOLDER_OF: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -77,9 +74,18 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     can base the choice between broadcasting and shuffling.
     """
     spark = rows.sparkSession
+
+    def write(path: str) -> DataFrame:
+        rows.write.parquet(path, partitionBy=partition_by)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    return scratch_table(spark, write)
+
+
+def scratch_table(spark: SparkSession, write: Callable[[str], DataFrame]) -> DataFrame:
+    """The table that ``write`` makes at a new scratch path and reads back. It counts as materialized."""
     path = scratch_path(spark, "table")
-    rows.write.parquet(path, partitionBy=partition_by)
-    table = spark.read.schema(rows.schema).parquet(path)
+    table = write(path)
     _FOLDER_OF[table] = path
     _SCOPE.get([]).append(table)
     return table
@@ -159,15 +165,6 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
-def unsplit_if_tiny(rows: DataFrame, within: DataFrame | None = None) -> DataFrame:
-    """Declare ``rows`` one partition if they, or a table ``within`` whose size they stay, are known to be tiny.
-
-    Adaptive execution gives so few rows a single task anyway, but only after a stage for each aggregate. Told in
-    advance, Spark plans no exchange, which is most of the cost of a step in a loop.
-    """
-    return rows.coalesce(1) if is_small(rows if within is None else within, _TINY_PER_BROADCAST) else rows
-
-
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a settings table, refusing one that is too long to be written into a query plan."""
     collected = rows.take(limit + 1)
