@@ -25,6 +25,7 @@ from forumlens.jobs.untyped import load_csv
 from forumlens.operators import feed
 from forumlens.operators.embeddings import Encoder, ModelEncoder, WordVectorEncoder
 from forumlens.operators.features import FeatureSettings
+from forumlens.operators.graph.louvain import N_TRIES
 from forumlens.operators.posts import ensure_clean_text
 from forumlens.operators.topics.analysis import N_TOPICS
 from forumlens.operators.topics.model import N_KEYWORDS
@@ -32,6 +33,7 @@ from forumlens.operators.topics.online import Pace
 from forumlens.plans import all_plans
 from forumlens.runtime import clear_scratch
 from forumlens.sources.dated_posts import read_time_range, write_by_date
+from forumlens.sources.document_store import MAX_COLUMNS
 from forumlens.sources.formats import read_feed, read_landing, read_posts, require_input, require_separate, write_table
 from forumlens.sources.indexed_store import IndexedStore, open_store
 from forumlens.sources.keyword_index import KeywordIndex
@@ -194,10 +196,17 @@ def _import_docs(spark: SparkSession, args: Namespace) -> None:
         documents.validate_export(spark, args.export, args.quarantine)
 
 
-@_command("store-docs", _EXPORT, _STORE, _QUARANTINE, _option("--batches", "appends to make", type=int, default=1))
+@_command(
+    "store-docs",
+    _EXPORT,
+    _STORE,
+    _QUARANTINE,
+    _option("--batches", "appends to make", type=int, default=1),
+    _option("--columns", "fields that get a column of their own; the rest share a map", type=int, default=MAX_COLUMNS),
+)
 def _store_docs(spark: SparkSession, args: Namespace) -> None:
     """Append a schemaless export to a store, keeping every field of every document."""
-    documents.store_export(spark, args.export, Store(spark, args.store), args.quarantine, args.batches)
+    documents.store_export(spark, args.export, Store(spark, args.store), args.quarantine, args.batches, args.columns)
 
 
 @_command(
@@ -289,10 +298,16 @@ def _update_topics(spark: SparkSession, args: Namespace) -> None:
         write_table(shifts, args.shifts)
 
 
-@_command("network", _POSTS, _FOLDER, _option("--layout", "also place the users for a picture", action="store_true"))
+@_command(
+    "network",
+    _POSTS,
+    _FOLDER,
+    _option("--layout", "also place the users for a picture", action="store_true"),
+    _option("--tries", "searches for communities; one is enough on a large graph", type=int, default=N_TRIES),
+)
 def _network(spark: SparkSession, args: Namespace) -> None:
     """Rank the users of the mention graph and find their communities."""
-    report_network(spark, args.posts, args.output, args.layout)
+    report_network(spark, args.posts, args.output, args.layout, args.tries)
 
 
 @_command("timeline", _POSTS, _CSV, _TIME_FORMAT)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forumlens.runtime import cached, scratch_path, with_totals
 from forumlens.sources import post_docs
-from forumlens.sources.document_store import append_documents
+from forumlens.sources.document_store import MAX_COLUMNS, append_documents
 from forumlens.sources.formats import require_separate, write_table
 from forumlens.sources.post_docs import accepted_posts, check_lines, read_lines, rejected_lines
 from forumlens.sources.store import Store
@@ -31,10 +31,13 @@ def import_export(spark: SparkSession, export: str, output: str, quarantine: str
         return write_table(accepted_posts(checked), output)
 
 
-def store_export(spark: SparkSession, export: str, store: Store, quarantine: str, n_batches: int = 1) -> None:
+def store_export(
+    spark: SparkSession, export: str, store: Store, quarantine: str, n_batches: int = 1, max_columns: int = MAX_COLUMNS
+) -> None:
     """Append the usable lines to ``store`` with every field that they have, and write the others to ``quarantine``.
 
     The lines are parsed once and dealt into ``n_batches``, each of which becomes visible as soon as it is written.
+    The first ``max_columns`` fields that the store meets get a column each, and the others share a map.
     """
     require_separate(spark, export, store.path, quarantine)
     lines, staging = read_lines(spark, export), scratch_path(spark, "documents")
@@ -43,7 +46,7 @@ def store_export(spark: SparkSession, export: str, store: Store, quarantine: str
     checked = spark.read.schema(checked.schema).parquet(staging)
     _quarantine(checked, quarantine)
     for batch in range(n_batches):
-        append_documents(store, post_docs.accepted_documents(checked.where(F.col("batch") == batch)))
+        append_documents(store, post_docs.accepted_documents(checked.where(F.col("batch") == batch)), max_columns)
 
 
 def _quarantine(checked: DataFrame, path: str) -> DataFrame:

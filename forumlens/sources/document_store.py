@@ -3,7 +3,8 @@
 A field is a column called ``doc_<name>``. Since its type may change from document to document, a value is a
 struct in which one of ``text_value``, ``number_value`` and ``json_value`` is set. A batch has the columns of its
 own fields only, and reading gives the union. Once the store has ``MAX_COLUMNS`` of them, further fields go into
-the map ``other_fields``, so that stray names cannot widen the table without limit.
+the map ``other_fields``, so that stray names cannot widen the table without limit. Which fields those are
+depends on the order of the batches, but ``read_cells`` does not. With a limit of 0 all fields are stored alike.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ def append_documents(store: Store, documents: DataFrame, max_columns: int = MAX_
     uses = documents.select(F.explode(F.map_keys("fields")).alias("field")).groupBy("field").count()
     has_column = F.col("field").isin([unquote(name.removeprefix(_PREFIX)) for name in known])
     found = [row.field for row in uses.orderBy(~has_column, F.desc("count"), "field").take(max_columns + 1)]
-    n_with_column = max_columns - len(known - set(map(column_of, found)))
+    n_with_column = max(max_columns - len(known - set(map(column_of, found))), 0)
     fields, others = found[:n_with_column], found[n_with_column:]
 
     columns = [F.col("fields")[field].alias(column_of(field)) for field in fields]
