@@ -46,12 +46,14 @@ class Examples:
         key: str = "doc_id",
         text: str = "text",
         seed: int = 0,
+        drop_copies: bool = True,
     ) -> Examples:
         """A random sample of labelled documents: at most ``max_per_class`` keys of a class and ``max_bytes`` in all.
 
         The sample is drawn on keys alone, and only one text per key is fetched. It does not depend on partitioning.
-        Keys that are null, have no label of 0 or 1, or have both are left out. So are copies and near copies within
-        a class, since a text that occurs a thousand times says no more about its class than it does once.
+        Keys that are null, have no label of 0 or 1, or have both are left out. With ``drop_copies``, so is a text
+        whose lowest word-pair hashes have mostly occurred in its class, since a text that comes a thousand times says
+        no more about its class than it does once.
         """
         require_columns(documents, key, text)
         labels = require_columns(labels, key, label).select(column(key), column(label).try_cast("double"))
@@ -74,7 +76,8 @@ class Examples:
             .toArrow()
             .sort_by([("label", "ascending"), ("draw", "ascending")])
         )
-        return cls(sample["text"].combine_chunks(), sample["label"].to_numpy().astype(np.int64))._without_copies()
+        drawn = cls(sample["text"].combine_chunks(), sample["label"].to_numpy().astype(np.int64))
+        return drawn._without_copies() if drop_copies else drawn
 
     def _without_copies(self) -> Examples:
         seen, kept = (set(), set()), []

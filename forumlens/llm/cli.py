@@ -89,10 +89,16 @@ def _table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", True).parquet(require_input(spark, path).path)
 
 
-@_command("train", label=_LABEL, labels={"help": "a table of doc_id and the label, 0 or 1", "required": True})
+@_command(
+    "train",
+    label=_LABEL,
+    labels={"help": "a table of doc_id and the label, 0 or 1", "required": True},
+    keep_copies={"help": "also learn from near copies within the sample", "action": "store_true"},
+)
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train a classifier on a sample of the labelled documents, and save it."""
-    examples = Examples.draw(_table(spark, args.input), _table(spark, args.labels), args.label)
+    documents, labels = _table(spark, args.input), _table(spark, args.labels)
+    examples = Examples.draw(documents, labels, args.label, drop_copies=not args.keep_copies)
     _CLASSIFIERS[args.label][0].fit(examples).save(spark, args.output)
 
 

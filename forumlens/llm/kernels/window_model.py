@@ -9,10 +9,11 @@ flagrant window is enough, doubtful ones add up, and no amount of clean text tak
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from forumlens.llm.kernels.batches import list_sums, places
 from forumlens.llm.kernels.recurrent import Pass, Weights, initial_weights, sigmoid
@@ -26,12 +27,15 @@ _GRAM_SIZES = (4, 6, 8)
 _EMBEDDING_WIDTH = 4
 _WINDOWS_AT_ONCE = 512
 _TEXTS_PER_CLASS = 12
-_FOLDS, _STEPS_PER_FOLD = 6, 8
-# What is assumed before training: how rare the markers of class 1 are, and the share of their texts in that class.
-_BUCKETS_PER_MARKER = 3_000
-_MARKER_PURITY = 0.95
-# The texts, split between the classes by chance, that smooth each bucket's odds.
-_PRIOR_TEXTS = 30
+_EMBEDDINGS = ("words", "grams")
+_INITIAL_SPREAD = 0.01
+# The first step: the texts per gradient, and how far a normalised sum of gradients is shrunk and then scaled.
+_TEXTS_PER_GRADIENT = 6
+_SHRINKAGE = 1.75
+_FIRST_RATE = 0.15
+# Later steps: how much faster than the network the embeddings move, and the share of each kind that is hidden.
+_EMBEDDING_PACE = 5
+_DROPOUT = {"words": 0.5, "grams": 0.1}
 
 
 def _hashed(texts: pa.Array) -> HashedTexts:
@@ -39,9 +43,12 @@ def _hashed(texts: pa.Array) -> HashedTexts:
 
 
 class Windows:
-    """Windows that cover every word of some texts. A text's last window ends with it; a short text has one."""
+    """Windows that cover every word of some texts. A text's last window ends with it; a short text has one.
 
-    def __init__(self, texts: pa.Array, weights: Weights):
+    With a ``dropout`` generator, some embeddings are hidden at random, as those of an unseen spelling are.
+    """
+
+    def __init__(self, texts: pa.Array, weights: Weights, dropout: np.random.Generator | None = None):
         self._hashed, self._weights = (hashed := _hashed(texts)), weights
         lengths = np.diff(hashed.offsets)
         last_starts = np.maximum(lengths - WINDOW_WORDS, 0)
@@ -50,11 +57,15 @@ class Windows:
         self._starts = hashed.offsets[self.texts] + np.minimum(places(counts) * STRIDE_WORDS, last_starts[self.texts])
         self._ends = hashed.offsets[self.texts + 1]
 
-        self._words, self._grams = bucket(hashed.words, BUCKET_BITS), bucket(hashed.grams, BUCKET_BITS)
-        self._pooling = np.maximum(np.diff(hashed.gram_offsets), 1).astype(np.float32) ** -0.5
-        gram_vectors = weights["grams"].take(self._grams, axis=0)
-        spellings = [list_sums(values, hashed.gram_offsets) * self._pooling for values in gram_vectors.T]
-        self._vectors = np.column_stack([weights["words"].take(self._words, axis=0), *spellings])
+        self._n_grams = np.diff(hashed.gram_offsets)
+        self._buckets = {"words": bucket(hashed.words, BUCKET_BITS), "grams": bucket(hashed.grams, BUCKET_BITS)}
+        vectors, self._shown = {name: weights[name].take(some, axis=0) for name, some in self._buckets.items()}, {}
+        for name in _EMBEDDINGS if dropout else ():
+            self._shown[name] = (dropout.random((len(vectors[name]), 1)) >= _DROPOUT[name]) / (1 - _DROPOUT[name])
+            vectors[name] *= self._shown[name]
+        self._pooling = np.maximum(self._n_grams, 1).astype(np.float32) ** -0.5
+        spellings = [list_sums(values, hashed.gram_offsets) * self._pooling for values in vectors["grams"].T]
+        self._vectors = np.column_stack([vectors["words"], *spellings])
 
     def _contents(self, chosen: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
         """The distinct word at each step of each chosen window, and whether that step is within the text."""
@@ -65,9 +76,11 @@ class Windows:
         words, real = self._contents(chosen)
         return Pass(self._weights, np.ascontiguousarray(self._vectors.take(words, axis=0).mT), real, recorded)
 
+    def blocks(self) -> Iterator[slice]:
+        return (slice(start, start + _WINDOWS_AT_ONCE) for start in range(0, len(self.texts), _WINDOWS_AT_ONCE))
+
     def logits(self) -> np.ndarray:
-        blocks = (slice(start, start + _WINDOWS_AT_ONCE) for start in range(0, len(self.texts), _WINDOWS_AT_ONCE))
-        return np.concatenate([np.empty(0, np.float32), *(self.run(block).logits for block in blocks)])
+        return np.concatenate([np.empty(0, np.float32), *(self.run(block).logits for block in self.blocks())])
 
     def worst(self, logits: np.ndarray) -> np.ndarray:
         """The windows with each text's highest logits."""
@@ -78,14 +91,22 @@ class Windows:
         evidence = np.bincount(self.texts[worst], np.logaddexp(0, their_logits), minlength=len(self.counts))
         return sigmoid(evidence + self._weights["text_bias"]) * (self.counts > 0)
 
-    def adjust_embeddings(self, chosen: np.ndarray, changes: np.ndarray) -> None:
-        """Add ``changes``, shaped like the inputs of the chosen windows, to the embeddings that made those inputs."""
+    def word_gradients(self, chosen: np.ndarray | slice, d_inputs: np.ndarray) -> np.ndarray:
+        """The gradient of each distinct word's input, from that of the chosen windows' inputs."""
         words, real = self._contents(chosen)
-        words, (to_words, to_grams) = words[real], np.hsplit(changes.mT[real], 2)
-        np.add.at(self._weights["words"], self._words[words], to_words)
-        n_grams = np.diff(self._hashed.gram_offsets)[words]
-        grams = self._grams[np.repeat(self._hashed.gram_offsets[words], n_grams) + places(n_grams)]
-        np.add.at(self._weights["grams"], grams, np.repeat(to_grams * self._pooling[words, None], n_grams, axis=0))
+        return _sums_by(words[real], d_inputs.mT[real], len(self._vectors))
+
+    def embedding_gradients(self, d_words: np.ndarray) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+        """For each table of embeddings: its name, the rows behind these words, and their gradients."""
+        of_words, of_spellings = np.hsplit(d_words, 2)
+        of_grams = np.repeat(of_spellings * self._pooling[:, None], self._n_grams, axis=0)
+        for name, gradients in zip(_EMBEDDINGS, (of_words, of_grams)):
+            rows, index = np.unique(self._buckets[name], return_inverse=True)
+            yield name, rows, _sums_by(index, gradients * self._shown.get(name, True), len(rows))
+
+
+def _sums_by(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
+    return np.column_stack([np.bincount(groups, column, n_groups) for column in values.T]).astype(np.float32)
 
 
 class Scorer:
@@ -99,65 +120,26 @@ class Scorer:
         return windows.probabilities(worst, logits[worst])
 
 
-class _ClassCounts:
-    """In how many texts of each class every bucket occurs."""
-
-    def __init__(self, per_text: list[np.ndarray], by_class: list[np.ndarray]):
-        self._per_text = per_text
-        counts = self._count(by_class)
-        self._seen = np.flatnonzero(counts.any(axis=0))
-        self._counts = counts[:, self._seen]
-        self._chance = float(np.clip(counts[1].sum() / max(counts.sum(), 1), 0.01, 0.8))
-
-    def _count(self, by_class: list[np.ndarray]) -> np.ndarray:
-        counts = np.zeros((2, 1 << BUCKET_BITS), np.float32)
-        for of_class, rows in zip(counts, by_class):
-            for row in rows:
-                of_class[self._per_text[row]] += 1
-        return counts
-
-    def describe(self, embeddings: np.ndarray, without: list[np.ndarray]) -> None:
-        """Set the first two components of each embedding from the counts, leaving some texts of each class out.
-
-        One is the probability that the bucket is a marker of class 1, rather than falling into classes by chance.
-        The other is its smoothed log odds. A rare word gets little of either from the few texts that it is in.
-        """
-        (clean, marked), chance = self._counts - self._count(without)[:, self._seen], self._chance
-        for_marker = marked * math.log(_MARKER_PURITY / chance) + clean * math.log((1 - _MARKER_PURITY) / (1 - chance))
-        embeddings[self._seen, 0] = 2 * sigmoid(for_marker - math.log(_BUCKETS_PER_MARKER))
-        embeddings[self._seen, 1] = np.log((marked / chance + _PRIOR_TEXTS) / (clean / (1 - chance) + _PRIOR_TEXTS))
-
-
-def _class_counts(texts: pa.Array, by_class: list[np.ndarray]) -> dict[str, _ClassCounts]:
-    words, grams = [], []
-    for row in range(len(texts)):
-        hashed = _hashed(texts[row : row + 1])
-        words.append(bucket(hashed.words, BUCKET_BITS))
-        grams.append(bucket(hashed.grams, BUCKET_BITS))
-    return {"words": _ClassCounts(words, by_class), "grams": _ClassCounts(grams, by_class)}
-
-
 def train(texts: pa.Array, labels: np.ndarray, n_hidden: int, steps: int, rate: float, seed: int) -> Weights:
-    """Minimise the texts' cross-entropy, on batches with as many texts of each class.
+    """Learn network and embeddings by backpropagation from a random start.
 
-    The network takes Adam steps (Kingma and Ba 2015) and the embeddings plain ones, at a rate that falls to 0.
-    Half of an embedding is class statistics, which show the network from the start where to attend. They would
-    also give away the label of every text that they were counted on, so the batches come from one fold after
-    another, and the statistics meanwhile from the other folds.
+    After ``_first_step`` has moved the embeddings, everything is trained on the texts' cross-entropy, in batches with
+    as many texts of each class. The network takes Adam steps (Kingma and Ba 2015) and the embeddings AdaGrad steps,
+    at a rate that falls to 0.
     """
     random = np.random.default_rng(seed)
-    by_class = [np.flatnonzero(labels == label) for label in (0, 1)]
-    statistics = _class_counts(texts, by_class)
     network = initial_weights(random, 2 * _EMBEDDING_WIDTH, n_hidden) | {"text_bias": np.float32([-WORST_WINDOWS])}
-    weights = network | {name: np.zeros((1 << BUCKET_BITS, _EMBEDDING_WIDTH), np.float32) for name in statistics}
+    shape = 1 << BUCKET_BITS, _EMBEDDING_WIDTH
+    weights = network | {name: _INITIAL_SPREAD * random.standard_normal(shape, np.float32) for name in _EMBEDDINGS}
+    moved = _first_step(weights, texts, labels, random)
+    # An infinite sum of earlier gradients keeps the other embeddings where they are.
+    history = {name: np.where(rows, np.float32(1e-4), np.float32(np.inf)) for name, rows in moved.items()}
+
+    by_class = [np.flatnonzero(labels == label) for label in (0, 1)]
     means, squares = ({name: np.zeros_like(values) for name, values in network.items()} for _ in range(2))
     for step in range(steps):
-        if step % _STEPS_PER_FOLD == 0:
-            fold = [rows[step // _STEPS_PER_FOLD % min(_FOLDS, len(rows)) :: _FOLDS] for rows in by_class]
-            for name, counts in statistics.items():
-                counts.describe(weights[name], without=fold)
-        batch = np.concatenate([random.choice(rows, _TEXTS_PER_CLASS) for rows in fold])
-        windows = Windows(texts.take(batch), weights)
+        batch = np.concatenate([random.choice(rows, _TEXTS_PER_CLASS) for rows in by_class])
+        windows = Windows(texts.take(batch), weights, dropout=random)
         worst = windows.worst(windows.logits())
         run = windows.run(worst, recorded=True)
         errors = np.float32(windows.probabilities(worst, run.logits) - labels[batch]) / len(batch)
@@ -170,7 +152,38 @@ def train(texts: pa.Array, labels: np.ndarray, n_hidden: int, steps: int, rate:
             squares[name] += 0.01 * (gradient**2 - squares[name])
             mean, square = means[name] / (1 - 0.9 ** (step + 1)), squares[name] / (1 - 0.99 ** (step + 1))
             weights[name] -= pace * mean / (np.sqrt(square) + 1e-6)
-        windows.adjust_embeddings(worst, -pace * d_inputs)
-    for name, counts in statistics.items():
-        counts.describe(weights[name], without=[])
+        for name, rows, gradient in windows.embedding_gradients(windows.word_gradients(worst, d_inputs)):
+            history[name][rows] += (gradient**2).sum(axis=1)
+            weights[name][rows] -= _EMBEDDING_PACE * pace * gradient / np.sqrt(history[name][rows, None])
     return weights
+
+
+def _first_step(
+    weights: Weights, texts: pa.Array, labels: np.ndarray, random: np.random.Generator
+) -> dict[str, np.ndarray]:
+    """Move the embeddings by one AdaGrad step with a sparsity penalty (Duchi et al. 2011), and say which have moved.
+
+    The network cannot tell yet which windows are the worst, so every window of every text is held to its text's
+    label. An embedding moves only if its gradients from several batches agree. Without that penalty, the many words
+    that occur in a single text would learn its label long before the few words that mark abuse do.
+    """
+    sums = {name: np.zeros_like(weights[name]) for name in _EMBEDDINGS}
+    squares = {name: np.full(1 << BUCKET_BITS, 1e-12, np.float32) for name in _EMBEDDINGS}
+    class_sizes = np.bincount(labels, pc.binary_length(texts).to_numpy()) + 1
+    for batch in np.array_split(random.permutation(len(labels)), max(len(labels) // _TEXTS_PER_GRADIENT, 1)):
+        windows, d_words = Windows(texts.take(batch), weights), 0
+        for block in windows.blocks():
+            run, wanted = windows.run(block, recorded=True), labels[batch][windows.texts[block]]
+            errors = (sigmoid(run.logits) - wanted) * class_sizes.mean() / class_sizes[wanted]
+            d_words += windows.word_gradients(block, run.gradients(np.float32(errors))[1])
+        for name, rows, gradient in windows.embedding_gradients(d_words) if len(windows.texts) else ():
+            sums[name][rows] += gradient
+            squares[name][rows] += (gradient**2).sum(axis=1)
+
+    moved = {}
+    for name, normalised in sums.items():
+        normalised /= np.sqrt(squares[name][:, None])
+        kept_share = 1 - _SHRINKAGE / np.maximum(np.linalg.norm(normalised, axis=1), _SHRINKAGE)
+        weights[name] -= normalised * (_FIRST_RATE * kept_share[:, None])
+        moved[name] = kept_share > 0
+    return moved

@@ -10,7 +10,7 @@ from forumlens.llm.kernels import subword_model
 from forumlens.llm.kernels.recurrent import Pass, initial_weights
 from forumlens.llm.quality import QualityModel
 from forumlens.llm.toxicity import ToxicityModel
-from tests.llm import corpus
+from tests.llm import corpus, plain_classifiers
 from tests.support import physical_plan
 
 LABELLED = "doc_id long, text string, quality int, toxic int"
@@ -77,6 +77,24 @@ def test_quality_is_the_softmax_of_the_averaged_embeddings(spark, models):
     assert scores(spark, models["quality"], texts) == pytest.approx(expected, abs=1e-5)
 
 
+@pytest.mark.parametrize(
+    ("label", "plain"), [("toxic", plain_classifiers.toxicity), ("quality", plain_classifiers.quality)]
+)
+def test_scores_equal_those_worked_out_word_by_word(spark, models, label, plain):
+    rng = random.Random(6)
+    texts = [make(rng, n) for make in (corpus.prose, corpus.abusive, corpus.junk) for n in (3, 29, 32, 33, 48, 150)]
+    texts += [None, " ", "a", "(ÉCOLE) ... nitwits! 広告の予算 🦩"]
+    expected = [plain(models[label].weights, text) for text in texts]
+    assert scores(spark, models[label], texts) == pytest.approx(expected, abs=1e-4)
+
+
+def test_what_the_network_knows_of_abuse_lies_in_its_learned_embeddings(spark, models):
+    learned, texts = models["toxic"].weights, [corpus.abusive(random.Random(seed), 60) for seed in range(20)]
+    afresh = np.random.default_rng(0).normal(0, 0.01, learned["words"].shape).astype(np.float32)
+    assert min(scores(spark, ToxicityModel(learned | {"words": afresh}), texts)) > 0.7
+    assert max(scores(spark, ToxicityModel(learned | {"words": afresh, "grams": afresh}), texts)) < 0.7
+
+
 @pytest.mark.parametrize("label", ["toxic", "quality"])
 def test_awkward_rows_are_scored_by_their_text_alone(spark, models, label):
     texts = [*corpus.AWKWARD_TEXTS, "x" * 3_000_000]
@@ -115,6 +133,8 @@ def test_the_sample_is_bounded_and_leaves_out_copies_and_doubtful_labels(spark):
     drawn = set(zip(everything.texts.to_pylist(), everything.labels))
     assert len(everything.labels) == 101 and drawn > {(text, toxic) for _, text, _, toxic in rows[:100]}
 
+    assert len(Examples.draw(frame, frame, "toxic", drop_copies=False).labels) == 120
+
     bounds = {"max_per_class": 8, "max_bytes": 5_000}
     few, again = (Examples.draw(some, some, "toxic", **bounds) for some in (frame, frame.repartition(3)))
     assert few.texts == again.texts and set(few.labels) == {0, 1}

@@ -28,3 +28,17 @@ def test_commands_lead_from_labelled_documents_to_token_files_in_training_order(
     assert table("mixed").selectExpr("count(*)", "min(quality)").first() == (160, 1)
     stored = read_token_files(spark, str(tmp_path / "tokens")).orderBy("start").select("step", "n_tokens")
     assert stored.collect() == table("encoded").selectExpr("step", "size(ids) + 1").orderBy("step").collect()
+
+
+def test_commands_identify_languages_mine_phrases_and_repair_conversations(spark, tmp_path):
+    # The texts are made up for the test.
+    rows = [(1, 2, "user", "fi", "iso kissa."), *((1, turn, "user", "en", "the big cat.") for turn in (0, 3))]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, lang string, text string")
+    table.coalesce(1).write.parquet(f"{tmp_path}/in")
+    options = {"learn-languages": [], "identify": ["--model", f"{tmp_path}/learn-languages"], "repair": []}
+    for name, more in (options | {"phrases": ["--min-count", "2"]}).items():
+        assert cli.run(spark, cli.parser().parse_args([name, f"{tmp_path}/in", f"{tmp_path}/{name}", *more])) == 0
+    assert spark.read.parquet(f"{tmp_path}/identify").where("lang_pred = lang").count() == 3
+    assert spark.read.parquet(f"{tmp_path}/phrases").select("group", "phrase").collect() == [("en", "the big cat")]
+    assert spark.read.parquet(f"{tmp_path}/repair/report").select("gaps", "audit").collect() == [(1, "KRD")]
+    assert spark.read.parquet(f"{tmp_path}/repair/turns").count() == 2
