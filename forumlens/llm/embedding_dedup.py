@@ -25,15 +25,18 @@ from forumlens.errors import ConfigurationError
 from forumlens.llm.columns import column, pack, unpack
 from forumlens.llm.components import smallest_reachable
 from forumlens.llm.kernels.batches import spans
-from forumlens.llm.kernels.pivots import ROLE, Pivots, choose_pivots, link_tile, unit_rows
+from forumlens.llm.kernels.pivots import PROBE_ROWS, ROLE, Division, Pivots, link_tile, unit_rows
 from forumlens.llm.tiles import draw_sample, group_into_tiles
 from forumlens.operators.skew import look_up
 from forumlens.runtime import materialize
 from forumlens.schemas import require_columns
 
-# The most pivots that are broadcast. They are chosen from a sample that is this much larger.
+# The most pivots of one division. They are chosen from a sample that is this much larger.
 MAX_PIVOTS = 2_048
 _SPARE_SAMPLE = 1_024
+# A group with more than one such share of all vectors has pivots of its own. The others share a division.
+_MAX_OWN_DIVISIONS = 5
+_SHARED = -1
 # The most vector components that placing a run of rows may put out at once.
 _PLACED_VALUES = 8_000_000
 
@@ -54,8 +57,9 @@ def embedding_duplicates(
     - ``component_id``: the smallest ``key`` that links lead to, the row's own included;
     - ``kept``: whether that is the row's own key.
 
-    A group gets one pivot per ``cell_rows`` distinct vectors, and a task compares about two blocks of
-    ``block_rows`` at a time. Neither changes the result. With ``within=None`` all rows form one group.
+    A group gets at most one pivot per ``cell_rows`` distinct vectors, and fewer if a sample shows that copying across
+    their boundaries would cost more than they save. A task compares about two blocks of ``block_rows`` at a time.
+    Neither changes the result. With ``within=None`` all rows form one group.
 
     Every input row comes back once, and an empty table gives an empty one. A row links with nothing if its group
     is null or its vector is null, empty, zero, or has a null or non-finite component. Vectors of different lengths
@@ -85,7 +89,7 @@ def embedding_duplicates(
         .agg(F.min("id").alias("smallest_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    members = _place(nodes, math.sqrt(2 - 2 * min_cosine), cell_rows)
+    members = _place(nodes, math.sqrt(2 - 2 * min_cosine), cell_rows, block_rows)
     tiles = group_into_tiles(members.drop("core"), block_rows)
     compared = tiles.applyInArrow(lambda tile: link_tile(tile, min_cosine), "node long, n_links long, reaches long")
     linked = materialize(compared.union(_link_cores(members)))
@@ -108,27 +112,38 @@ def _link_cores(members: DataFrame) -> DataFrame:
     return look_up(cores, totals, "cell").selectExpr("node", "n_rows - copies AS n_links", "reaches")
 
 
-def _place(nodes: DataFrame, radius: float, cell_rows: int) -> DataFrame:
+def _divisions(sized: DataFrame, groups: DataFrame, radius: float, cell_rows: int) -> dict[int, tuple]:
+    """Each ``Division``, from a sample of its own vectors. They are plain tuples, which tasks can always unpickle."""
+    divisions = {}
+    for division, largest in groups.groupBy("division").max("n_vectors").collect():
+        n_pivots = min(math.ceil(largest / cell_rows), MAX_PIVOTS)
+        drawn = draw_sample(sized.where(F.col("division") == division), "vector", n_pivots + _SPARE_SAMPLE + PROBE_ROWS)
+        sample = [unit_rows(drawn[row : row + 1])[0] for row in range(len(drawn))]
+        divisions[division] = tuple(Division.measured(sample, n_pivots, radius))
+    return divisions
+
+
+def _place(nodes: DataFrame, radius: float, cell_rows: int, block_rows: int) -> DataFrame:
     """One row for each vector in its home cell, and one for each cell in which it is a guest."""
-    n_cells = F.least(F.ceil(F.count("*") / cell_rows), F.lit(MAX_PIVOTS))
-    groups = materialize(nodes.groupBy("group").agg(n_cells.alias("n_cells")))
-    n_pivots = groups.agg(F.max("n_cells")).first()[0] or 0
-    drawn = draw_sample(nodes, "vector", n_pivots + _SPARE_SAMPLE)
-    sample = [unit_rows(drawn[row : row + 1])[0] for row in range(len(drawn))]
-    shared = nodes.sparkSession.sparkContext.broadcast(choose_pivots(sample, n_pivots, radius))
+    is_large = F.count("*") > max(nodes.count() / _MAX_OWN_DIVISIONS, cell_rows)
+    division = F.when(is_large, F.min("node")).otherwise(_SHARED).alias("division")
+    groups = materialize(nodes.groupBy("group").agg(F.count("*").alias("n_vectors"), division))
+    sized = look_up(nodes.select("group", "node", "copies", "vector"), groups, "group")
+    shared = nodes.sparkSession.sparkContext.broadcast(_divisions(sized, groups, radius, cell_rows))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            widths = pc.list_value_length(batch["vector"]).to_numpy()
-            for width in np.unique(widths).tolist():
-                alike, pivots = batch.filter(widths == width), Pivots(shared.value, width, radius)
-                n_cells = alike["n_cells"].to_numpy()
+            widths, numbers = pc.list_value_length(batch["vector"]).to_numpy(), batch["division"].to_numpy()
+            for width, number in set(zip(widths.tolist(), numbers.tolist())):
+                division = Division(*shared.value[number])
+                pivots = Pivots(division.points, width, radius)
+                alike = batch.filter((widths == width) & (numbers == number))
+                n_cells = division.cell_counts(alike["n_vectors"].to_numpy(), cell_rows, block_rows)
                 for span in spans(n_cells * width, _PLACED_VALUES):
                     rows, roles = pivots.place(unit_rows(alike["vector"][span]), n_cells[span])
                     placed = alike[span].take(rows)
                     yield pa.record_batch([*placed.columns, *roles.values()], [*placed.column_names, *roles])
 
-    sized = look_up(nodes.select("group", "node", "copies", "vector"), groups, "group")
     schema = StructType([*sized.schema, *StructType.fromDDL(ROLE)])
     cell = F.struct("group", "pivot").alias("cell")
     return sized.mapInArrow(place, schema).select(cell, "node", "guest", "core", "home", "visits", "copies", "vector")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import statistics
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,10 @@ from forumlens.llm.kernels.forest import Forest
 # What a vector is to one cell.
 ROLE = "pivot long, guest boolean, core boolean, home long, visits array<int>"
 _NO_HOME = -1
+# The sampled vectors on which replication is measured.
+PROBE_ROWS = 512
+# Cells differ in size, so a vector's own is taken to be this much larger than the mean.
+_UNEVENNESS = 1.5
 # Added to every bound, so that rounding can only cause a comparison too many.
 _SLACK = 1e-6
 # The rows of a tile that are compared with all others at once.
@@ -89,6 +94,47 @@ class Pivots:
         }
 
 
+class Division(NamedTuple):
+    """Pivots, and for some ``counts`` of them, in how many cells a typical vector is a host and a guest."""
+
+    points: list[np.ndarray]
+    counts: np.ndarray
+    hosts: np.ndarray
+    guests: np.ndarray
+
+    @classmethod
+    def measured(cls, sample: list[np.ndarray], n_pivots: int, radius: float) -> Division:
+        """Choose pivots from some unit vectors and place others, since a pivot's own vector would flatter them."""
+        n_probes = min(PROBE_ROWS, len(sample) // 3)
+        points = choose_pivots(sample[n_probes:], n_pivots, radius)
+        width = len(points[0])
+        pivots, probes = Pivots(points, width, radius), _with_width(sample[:n_probes] or sample, width)
+        counts = np.unique(np.minimum(2 ** np.arange(len(points).bit_length() + 1), len(points)))
+        is_guest = [pivots.place(probes, np.full(len(probes), count))[1]["guest"] for count in counts]
+        hosts, guests = np.array([np.bincount(some, minlength=2) for some in is_guest]).T / len(probes)
+        return cls(points, counts, hosts, guests)
+
+    def cell_counts(self, sizes: np.ndarray, cell_rows: int, block_rows: int) -> np.ndarray:
+        """For groups of these sizes, the cheapest number of pivots that leaves ``cell_rows`` vectors for each.
+
+        The cost is the rows that tiling the cells shuffles, where comparing a row with a block counts as one more.
+        One pivot is plain tiling, so pivots are used only as far as they beat it. In many dimensions most vectors are
+        near many boundaries, and few pivots are best.
+        """
+        n_cells = np.maximum(self.counts / _UNEVENNESS, 1)
+        hosts, guests = (sizes[:, None] * per_vector / n_cells for per_vector in (self.hosts, self.guests))
+        costs = n_cells * (tiled_rows(hosts, guests, block_rows) + hosts * (hosts / 2 + guests) / block_rows)
+        costs[self.counts > np.ceil(sizes / cell_rows)[:, None]] = np.inf
+        return self.counts[costs.argmin(axis=1)]
+
+
+def tiled_rows(hosts: np.ndarray, guests: np.ndarray, block_rows: int) -> np.ndarray:
+    """The rows that are shuffled into the tiles of cells with so many members."""
+    host_blocks, guest_blocks = np.ceil(hosts / block_rows), np.ceil(guests / block_rows)
+    crowded = hosts * (host_blocks + guest_blocks) + guests * host_blocks
+    return np.where(hosts + guests > block_rows, crowded, hosts + guests)
+
+
 def _visited(visits: pa.ListArray, homes: np.ndarray) -> np.ndarray:
     """Whether each row visits each cell. The last column stands for ``_NO_HOME``, which no row visits."""
     cells = visits.flatten().to_numpy()

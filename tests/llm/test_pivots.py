@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from forumlens.llm.kernels.pivots import Pivots, link_tile
+from forumlens.llm.kernels.pivots import Division, Pivots, link_tile, tiled_rows
 
 
 def units(vectors):
@@ -47,3 +47,14 @@ def test_evenly_spread_vectors_are_copied_to_few_of_many_cells():
     points, vectors = np.split(units(np.random.default_rng(0).normal(size=(3_000, 64))), [2_000])
     rows, _ = Pivots(list(points), 64, 0.2).place(vectors, np.full(len(vectors), len(points)))
     assert len(rows) / len(vectors) < 0.02 * len(points)
+
+
+@pytest.mark.parametrize(("width", "most"), [(64, 0.2), (384, 1), (768, 1)])
+def test_the_chosen_pivots_shuffle_no_more_rows_than_plain_tiling(width, most):
+    vectors, n_vectors = units(np.random.default_rng(0).normal(size=(12_000, width))), 2_048 * 1_024
+    division = Division.measured(list(vectors[:3_000]), 2_048, radius=0.2)
+    (n_cells,) = division.cell_counts(np.array([n_vectors]), cell_rows=1_024, block_rows=4_096)
+    _, roles = Pivots(division.points, width, 0.2).place(vectors[3_000:], np.full(9_000, n_cells))
+    members = (np.bincount(roles["pivot"], roles["guest"] == guest) * n_vectors / 9_000 for guest in (False, True))
+    copies = tiled_rows(*members, block_rows=4_096).sum() / n_vectors
+    assert copies <= most * n_vectors / 4_096
