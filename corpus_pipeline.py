@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from forumlens.llm import plans
 from forumlens.llm.curriculum import with_stored_order
 from forumlens.llm.simhash import drop_near_duplicates
-from forumlens.runtime import materialize, spread
+from forumlens.runtime import release, scratch_scope, spread
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,14 +35,18 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in training order, each as often as the mix takes it. Null is a source like any other."""
+    """The documents in training order, each as often as the mix takes it.
+
+    Null is a source like any other, and repeated rows are separate documents. Ties go by source and a hash of the id.
+    """
     return plans.source_mix(docs).documents()
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add or replace ``ids``, their number ``n_tokens``, and ``decoded_sha256`` of the text that they decode to.
 
-    ``training_step`` keeps the order in which the mix was written. Repeated rows are encoded alike.
+    ``training_step`` numbers the rows in the order in which they were written or are given.
+    Repeated rows are encoded alike.
     """
     encoded = plans.word_tokenizer(spark).round_trip(with_stored_order(docs, "training_step"))
     return encoded.withColumns(
@@ -60,8 +64,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and read again by the next."""
+    """Apply all stages to the folder's documents. Each result is written as Parquet and read again by the next.
+
+    Once a result is written, its stage's working tables and the result before it are removed.
+    """
     docs = plans.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with scratch_scope() as keep:
+            given, docs = docs, keep(stage(spark, docs, sf_dir))
+        release(given)
     return docs

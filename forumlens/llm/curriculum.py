@@ -12,12 +12,12 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlens.errors import ConfigurationError
 from forumlens.llm.columns import column, pack, unpack, word_count
+from forumlens.llm.pinned import PinnedRows
 from forumlens.operators.ranking import number_rows
 from forumlens.operators.skew import look_up
 from forumlens.runtime import broadcast_if_small, materialize
@@ -30,7 +30,7 @@ SCHEDULES = "source string, weights array<double>"
 class Mix:
     """Which documents training takes, how often and when. The texts have not been moved yet."""
 
-    _documents: DataFrame
+    _documents: PinnedRows
     _targets: DataFrame
     _copies: DataFrame
 
@@ -51,12 +51,12 @@ class Mix:
         ``taken`` is the size times the number of copies. ``first_step`` is null if there is none.
         """
         uses = self._copies.groupBy("row_id").agg(F.count("*").alias("copies"), F.min("step").alias("first_step"))
-        rows = look_up(self._documents, self._targets, "source").join(uses, "row_id", "left")
+        rows = look_up(self._documents.rows, self._targets, "source").join(uses, "row_id", "left")
         rows = rows.withColumn("taken", F.col("size") * F.coalesce("copies", F.lit(0)))
         return unpack(rows, "size", "source_size", "target", "taken", "first_step")
 
     def _in_order(self) -> DataFrame:
-        return self._documents.select("row_id", "row").join(broadcast_if_small(self._copies), "row_id").orderBy("step")
+        return self._documents.join(self._copies).select("row", "epoch", "position", "step").orderBy("step")
 
 
 def mix_sources(
@@ -79,25 +79,27 @@ def mix_sources(
 
     Null is a source like any other. A source without a schedule, or with no weight, gives nothing. A null text or
     size counts as 0, and such a document is taken whenever its turn comes. Repeated rows and null keys are
-    documents like any other, and an empty table gives an empty mix. Other columns pass through.
+    documents like any other, and an empty table gives an empty mix. A document of any length is taken whole or not at
+    all. Copies at the same position go by source, epoch and the hash of their key. Other columns pass through, except
+    those named like a column that ``training_order`` or ``report`` adds.
     """
     if budget_share < 0 or not 0 < max_epochs < math.inf:
         raise ConfigurationError("budget_share must not be negative, and max_epochs must be positive and finite.")
     require_columns(documents, key, source)
     # Writing the rows down fixes their ids and measures each text once.
-    rows = materialize(
+    pinned = PinnedRows(
         pack(
             documents,
-            row_id=F.monotonically_increasing_id(),
             source=_source_key(column(source)),
             draw=F.xxhash64(F.lit(seed), column(key)),
             size=F.greatest((word_count("text") if size is None else size).cast("long"), F.lit(0)),
         )
     )
+    rows = pinned.rows.select("row_id", "source", "draw", "size")
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = _targets(materialize(sizes.join(_integrated(schedules), "source", "left")), budget_share, max_epochs)
 
-    supply = number_rows(rows.drop("row"), ["draw", "size", "row_id"], ["source"], name="through", weight="size")
+    supply = number_rows(rows, ["draw", "size", "row_id"], ["source"], name="through", weight="size")
     middle = F.col("epoch") * F.col("source_size") + F.col("through") - F.col("size") / 2
     copies = (
         look_up(supply, targets.where("target > 0"), "source")
@@ -107,7 +109,7 @@ def mix_sources(
     )
     placed = _with_position(copies).select("position", "source", "epoch", "draw", "size", "row_id")
     ordered = number_rows(placed, placed.columns, name="step")
-    return Mix(rows, targets, materialize(ordered.select("row_id", "epoch", "position", F.expr("step - 1 AS step"))))
+    return Mix(pinned, targets, materialize(ordered.select("row_id", "epoch", "position", F.expr("step - 1 AS step"))))
 
 
 def ramp_schedules(documents: DataFrame, weights: list[float], *, source: str = "source") -> DataFrame:
@@ -122,16 +124,17 @@ def ramp_schedules(documents: DataFrame, weights: list[float], *, source: str =
 
 
 def with_stored_order(stored: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a Parquet folder from 0 as they lie in it, by file number and place in the file.
+    """Number rows from 0 in their order, which for a Parquet folder is by file number and place in the file.
 
     Spark reads files in any order, so this is what brings back a training order that was written without its
-    ``step``. Only the files' row counts are shuffled. For rows that do not come straight from files, it is null.
+    ``step``. Only the files' row counts are shuffled. Rows that do not come straight from such a folder are first
+    written to one in the order in which they are given, so every row gets a number.
     """
-    try:
-        place = stored.metadataColumn("_metadata")
-        rows = pack(stored, file=place["file_path"], place=place["row_index"])
-    except AnalysisException:
-        return stored.withColumn(name, F.lit(None).cast("long"))
+    plan = stored._jdf.queryExecution().analyzed()
+    if plan.nodeName() != "LogicalRelation" or plan.relation().toString().lower() != "parquet":
+        stored = materialize(stored)
+    place = stored.metadataColumn("_metadata")
+    rows = pack(stored, file=place["file_path"], place=place["row_index"])
     sizes = materialize(rows.groupBy("file").agg((F.max("place") + 1).alias("n_rows")))
     ends = number_rows(sizes, [_padded_numbers("file"), "file"], name="end", weight="n_rows")
     firsts = ends.selectExpr("file", "end - n_rows AS first")

@@ -21,9 +21,10 @@ from forumlens.llm.components import smallest_reachable
 from forumlens.llm.kernels.batches import text_slices
 from forumlens.llm.kernels.forest import stars
 from forumlens.llm.kernels.hamming import Tree, descend, grow_tree, near_pairs, simhashes
+from forumlens.llm.pinned import PinnedRows
 from forumlens.llm.tiles import draw_sample, group_into_tiles
 from forumlens.operators.skew import look_up
-from forumlens.runtime import materialize
+from forumlens.runtime import is_small, materialize
 from forumlens.schemas import require_columns
 
 SHARD_ROWS = 250_000
@@ -106,9 +107,8 @@ def drop_near_duplicates(
     rows = pack(documents, id=identity, text=column(text))
     labelled = simhash_components(rows, max_distance, shingle_words, key="id")
     fates = labelled.groupBy("id").agg(F.bool_and(F.col("id") == F.col("component_id")).alias("stays"), F.count("*"))
-    # Only the exceptions are looked up, so that the texts stay in place as long as those can be broadcast.
     exceptions = materialize(fates.toDF("id", "stays", "n_rows").where("NOT stays OR n_rows > 1").drop("n_rows"))
-    kept = look_up(rows.drop("text"), exceptions, "id", "left").where("stays IS NULL").select("row")
+    kept = _without(rows.drop("text"), exceptions).select("row")
     repeated = materialize(exceptions.where("stays"))
     if repeated.count():
         one_each = look_up(rows, repeated, "id").groupBy("id").agg(F.min_by("row", F.xxhash64(F.to_json("row"))))
@@ -116,6 +116,15 @@ def drop_near_duplicates(
     return unpack(kept)
 
 
+def _without(rows: DataFrame, exceptions: DataFrame) -> DataFrame:
+    """The rows whose ``id`` is not among the exceptions. Only ids are shuffled, if these are too many to broadcast."""
+    if is_small(exceptions):
+        return rows.join(F.broadcast(exceptions), "id", "left_anti")
+    pinned = PinnedRows(rows)
+    fates = look_up(pinned.rows.select("row_id", "id"), exceptions, "id", "left")
+    return pinned.join(materialize(fates.where("stays IS NULL").drop("id")))
+
+
 def hamming_links(nodes: DataFrame, radius: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Links that connect the distinct longs in ``node`` exactly as all their pairs within ``radius`` bits do."""
     shared = nodes.sparkSession.sparkContext.broadcast(_upper_levels(nodes, radius, shard_rows))

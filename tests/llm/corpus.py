@@ -2,6 +2,8 @@
 
 import random
 
+from tests.support import plan_nodes
+
 DOCUMENTS = "doc_id long, text string, source string"
 # Extra columns that are named like the operators' working columns, or that need quoting.
 CLASHING = ("row", "id", "node", "size", "draw", "rank", "run", "hash", "result", "Step", "a.b")
@@ -23,6 +25,12 @@ def clashing_values(frame) -> set:
     return {row[name] for row in frame.collect() for name in CLASHING}
 
 
+def shuffles_of_rows(frame) -> int:
+    """How many exchanges in the frame's plan carry the documents' text."""
+    exchanges = (node for node in plan_nodes(frame) if "Exchange" in node.nodeName())
+    return sum("text:string" in node.schema().catalogString() for node in exchanges)
+
+
 def prose(rng: random.Random, n_words: int) -> str:
     syllables = "ka lo mi ter un sa ve dor pi an".split()
     words = ("".join(rng.choices(syllables, k=rng.randint(1, 3))) for _ in range(n_words))

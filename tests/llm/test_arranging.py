@@ -112,7 +112,32 @@ def test_a_written_order_is_recovered_from_its_files(spark, tmp_path):
     numbered = with_stored_order(spark.read.parquet(str(tmp_path / "order")), "place_in_order")
     assert numbered.columns == [*rows.columns, "place_in_order"]
     assert numbered.where("n = place_in_order").count() == 900
-    assert with_stored_order(rows, "place_in_order").first().place_in_order is None
+    for unwritten in (rows, spark.read.parquet(str(tmp_path / "order"))):
+        assert with_stored_order(unwritten.orderBy("n", ascending=False), "at").where("at = 899 - n").count() == 900
+
+
+def test_copies_and_their_order_equal_a_plain_version_and_texts_are_shuffled_once(spark, as_if_large):
+    rng, schedules = random.Random(1), {"a": [3.0, 1.0], "b": [0.0, 2.0, 1.0]}
+    rows = [(i, "word " * rng.randint(1, 30), "ab"[i % 4 > 0]) for i in range(5_000)]
+    frame = spark.createDataFrame(rows, corpus.DOCUMENTS).coalesce(1)
+    draws = dict(frame.selectExpr("doc_id", "xxhash64(0, doc_id)").collect())
+    sizes, times = {i: len(text.split()) for i, text, _ in rows}, np.linspace(0, 1, 200_001)
+    heights = {name: np.interp(times, np.linspace(0, 1, len(weights)), weights) for name, weights in schedules.items()}
+    areas = {name: np.cumsum([0, *(values[1:] + values[:-1])]) for name, values in heights.items()}
+    placed = []
+    for name, area in areas.items():
+        demand, supplied = area * sum(sizes.values()) / sum(whole[-1] for whole in areas.values()), 0
+        for i in sorted((i for i, _, source in rows if source == name), key=draws.get) * 3:
+            if supplied + sizes[i] / 2 < demand[-1]:
+                placed.append((np.interp(supplied + sizes[i] / 2, demand, times), i))
+            supplied += sizes[i]
+
+    with as_if_large():
+        mix = mix_sources(frame, spark.createDataFrame(schedules.items(), SCHEDULES))
+        assert corpus.shuffles_of_rows(mix.documents()) == 1
+        assert mix.documents().collect() == [rows[i] for _, i in sorted(placed)]
+    copies = Counter(i for _, i in placed)
+    assert dict(mix.report().select("doc_id", "taken").collect()) == {i: copies[i] * sizes[i] for i in sizes}
 
 
 @pytest.mark.parametrize("given", [[[-1.0]], [[math.nan]], [[1.0, None]], [[1.0], [1.0]]])

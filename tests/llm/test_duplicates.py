@@ -177,3 +177,10 @@ def test_embedding_links_match_comparing_every_pair(spark):
     assert found.columns == [*frame.columns, "n_links", "component_id", "kept"]
     assert corpus.clashing_values(found) == {"mine"}
     assert_same_rows(found.select("vec_id", "n_links", "component_id", "kept"), expected)
+
+
+def test_dropping_near_duplicates_shuffles_no_text_even_without_broadcasts(spark, as_if_large):
+    rows = [(i, corpus.prose(random.Random(i // 2), 50), "a") for i in range(20)]
+    with as_if_large():
+        kept = drop_near_duplicates(spark.createDataFrame(rows, corpus.DOCUMENTS).coalesce(2))
+        assert corpus.shuffles_of_rows(kept) == 0 and sorted(kept.collect()) == rows[::2]

@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from forumlens.llm import plans
 from forumlens.runtime import materialize
+from forumlens.sources.files import Location
 from tests.llm import corpus
 from tests.llm.test_collocations import plain_collocations, plain_counts
 from tests.llm.test_duplicates import plain_simhash
@@ -191,3 +192,16 @@ def test_each_stage_acts_on_awkward_rows_and_never_learns_a_held_out_label(spark
     assert kept[:3] == [Counter([*clean, *copies, junk]), Counter([*clean, *copies]), Counter(clean)]
     assert set(kept[3]) <= set(clean) and kept[4] == kept[3] != kept[2] and corpus.clashing_values(docs) == {"mine"}
     assert all(row.ids == library.encode(row.text or "", add_special_tokens=False).ids for row in docs.collect())
+
+
+def test_the_pipeline_keeps_only_its_last_table(spark, data_dir, monkeypatch):
+    files = []
+
+    def stage(spark, docs, sf_dir):
+        working = materialize(docs.select("doc_id"))
+        files.extend([*docs.inputFiles(), *working.inputFiles()])
+        return working
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    assert corpus_pipeline.run(spark, data_dir).count() == len(read_rows(data_dir, "documents"))
+    assert [Path(file).name for file in files if Location(spark, file).exists()] == ["documents.parquet"]
