@@ -3,7 +3,7 @@
 A row is one piece of one record's payload, identified by ``record_id`` and ``chunk_no``, with the record's header
 fields beside it. Reading adds ``running_digest``: the SHA-1 of the payload up to the end of that chunk, so that the
 row marked ``is_last`` carries the digest of the whole. Reader and writer both stream, and a record of any size
-needs the memory of a few chunks.
+needs the memory of a few chunks. Only ``pages_as_chunks`` holds a whole payload, since a page comes as one value.
 """
 
 from __future__ import annotations

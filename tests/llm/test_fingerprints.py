@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forumlens.llm.fingerprints import as_text, containment, merge, merge_groups, resemblance, sketch, with_sketches
+from forumlens.llm.neighbours import with_next_sketches
 from tests.llm import corpus
 from tests.support import physical_plan
 
@@ -59,3 +60,15 @@ def test_sketches_hold_the_low_hashes_and_merge_by_union(spark):
     union = sorted({*rows[0].hashes, *rows[1].hashes})
     assert sketched.agg(merge(F.min("sketch"), F.max("sketch"))["hashes"]).first()[0] == union
     assert sorted(merge_groups(sketched, "source").collect(), key=lambda row: row.hash) == [(None, h) for h in union]
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 60])
+def test_each_document_meets_the_next_by_descending_id_and_the_last_meets_the_first(spark, n_rows):
+    ids = [None, 7, 7, None, *range(-(2**62), 2**62, 2**57)]
+    rows = [(doc_id, corpus.AWKWARD_TEXTS[n % 17], "a") for n, doc_id in enumerate(ids[:n_rows])]
+    ordered = sorted((doc_id is None, -(doc_id or 0), text or "", doc_id) for doc_id, text, _ in rows)
+    paired = with_next_sketches(corpus.with_clashing_columns(spark.createDataFrame(rows, corpus.DOCUMENTS))).collect()
+    expected = [(row[3], row[2], following[2]) for row, following in zip(ordered, ordered[1:] + ordered[:1])]
+    assert sorted(((row.doc_id, row.text, row.next_text) for row in paired), key=repr) == sorted(expected, key=repr)
+    sketches = {row.text: row.sketch for row in paired}
+    assert all(row.next_sketch == sketches[row.next_text] for row in paired)

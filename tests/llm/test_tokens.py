@@ -140,3 +140,12 @@ def test_a_loader_without_spark_can_read_the_blocks_and_damage_shows(spark, tmp_
     file.write_bytes(file.read_bytes()[:100] + b"damage" + file.read_bytes()[106:])
     with pytest.raises(Exception, match="ZstdError"):
         read_token_files(spark, str(folder)).collect()
+
+
+def test_rows_that_share_a_key_are_written_in_the_order_of_their_texts_hashes(spark, tmp_path):
+    frame = spark.createDataFrame([(n % 2, f"text number {n}", None) for n in range(12)], corpus.DOCUMENTS)
+    write_token_files(frame.repartition(3), str(tmp_path / "tokens"), tokenizer_file(WORDS), 1)
+    library = Tokenizer.from_str(definition(WORDS))
+    in_order = sorted(frame.selectExpr("doc_id", "xxhash64(text)", "text").collect())
+    expected = [np.array([*library_ids(library, row.text), 1], "<u4").tobytes() for row in in_order]
+    assert [row.ids for row in read_token_files(spark, str(tmp_path / "tokens")).orderBy("start").collect()] == expected
