@@ -61,8 +61,8 @@ def phrase_counts(
     as_word = F.concat(F.lit("#"), F.hex(name))
     texts = documents.select(as_word.cast("binary").alias("group"), whole_text(text).cast("binary").alias("text"))
 
-    shared = documents.sparkSession.sparkContext.broadcast(_routing(texts, max_words, partition_bytes))
-    runs = texts.mapInArrow(lambda batches: spilled_runs(batches, max_words, shared.value, trie_rows), RUNS)
+    shared = documents.sparkSession.sparkContext.broadcast(tuple(_routing(texts, max_words, partition_bytes)))
+    runs = texts.mapInArrow(lambda batches: spilled_runs(batches, max_words, Routing(*shared.value), trie_rows), RUNS)
     merged = runs.groupBy("partition").applyInArrow(lambda some: merge_runs(some, min_count), PHRASES)
     counts = merged.groupBy("group", "phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
     return counts.withColumn("group", F.unhex(F.substr("group", F.lit(2))).cast("string"))
