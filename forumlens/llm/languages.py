@@ -122,7 +122,7 @@ def _gram_counts(labelled: DataFrame) -> DataFrame:
             while held:
                 lang, parts = held.popitem()
                 grams, counts = summed(*map(np.concatenate, zip(*parts)))
-                yield pa.record_batch([pa.repeat(lang, len(grams)), grams.view(np.int32), counts], ["lang", "gram", "n"])
+                yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams.view(np.int32), "n": counts})
 
         for some in (batch[span] for batch in batches for span in text_spans(batch["text"])):
             for lang in some["lang"].unique().to_pylist():

@@ -53,7 +53,8 @@ def rows():
     rng = random.Random(0)
     fixed = ["New York", "of the", "a a a", "ad hoc rule", "x \uffff", "x 🦩", "É é", "one two three four five six"]
     parts = [*fixed, *(corpus.prose(rng, 2) for _ in range(60)), *filter(None, corpus.AWKWARD_TEXTS)]
-    texts = ["".join(rng.choice(parts) + rng.choice("    \t\n;") for _ in range(rng.randint(1, 40))) for _ in range(300)]
+    lengths = (rng.randint(1, 40) for _ in range(300))
+    texts = ["".join(rng.choice(parts) + rng.choice("    \t\n;") for _ in range(length)) for length in lengths]
     labelled = [(rng.choice(["en", "en", "de", "und", None, "", "a b"]), text) for text in (*texts, None, "", "...")]
     return [*labelled, *[labelled[0]] * 100, ("en", "of the " * 150_000)]
 
@@ -98,7 +99,8 @@ def test_scores_are_exact_beyond_64_bits(spark):
     third = 3 * 10**13 + 1
     counts = {("x", ""): 3 * third - 1, ("x", "a"): third, ("x", "b"): third, ("x", "a b"): third}
     table = spark.createDataFrame([(*key, n) for key, n in counts.items()], "group string, phrase string, count long")
-    assert_same_rows(rank_collocations(materialize(table)), [("x", 1, "a b", third, third, third, 3 * third - 1, 2_999)])
+    expected = "x", 1, "a b", third, third, third, 3 * third - 1, 2_999
+    assert_same_rows(rank_collocations(materialize(table)), [expected])
 
 
 @pytest.mark.parametrize("rows", [[], [(None, None), ("en", " .")]])
