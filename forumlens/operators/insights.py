@@ -11,7 +11,7 @@ from forumlens.operators import trends
 from forumlens.operators.feed import latest_sightings
 from forumlens.operators.graph.mentions import author_of
 from forumlens.operators.posts import with_engagement
-from forumlens.operators.ranking import count_mean_median
+from forumlens.operators.ranking import count_mean_median, top_k
 from forumlens.operators.sentiment import sentiment_scores, with_sentiment
 from forumlens.operators.skew import look_up
 from forumlens.operators.topics.analysis import PRUNING

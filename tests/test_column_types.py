@@ -36,7 +36,8 @@ def write_rows(path, rows, **dialect):
 
 
 def test_a_column_gets_the_first_type_that_all_its_values_spell(spark, tmp_path):
-    fields = [[*values, *[""] * (4 - len(values))] for _, *values in COLUMNS] + [[text or ""] * 4 for text in TIME_TEXTS]
+    fields = [[*values, *[""] * (4 - len(values))] for _, *values in COLUMNS]
+    fields += [[text or ""] * 4 for text in TIME_TEXTS]
     names = [f"column {n}." for n in range(len(fields))]
     report = load_csv(spark, write_rows(tmp_path / "in.csv", [names, *zip(*fields)]), str(tmp_path / "out"))
     assert [row.column_type for row in report.collect()][: len(COLUMNS)] == [kind for kind, *_ in COLUMNS]

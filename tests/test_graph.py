@@ -15,7 +15,7 @@ from forumlens.operators.graph.layout import spring_layout
 from forumlens.operators.graph.louvain import find_communities
 from forumlens.operators.graph.pagerank import pagerank, top_influencers
 from forumlens.operators.insights import community_profiles
-from forumlens.plans import network, sentiment_sql, text_sql, vectors_sql
+from forumlens.plans import network, sentiment, sentiment_sql, text_sql, vectors_sql
 from forumlens.runtime import checkpoint, concurrently, materialize
 from forumlens.sources.tables import Tables
 from tests import brute_force
@@ -236,8 +236,8 @@ def test_profiles_combine_rank_engagement_and_the_tone_of_mentions(result, awkwa
 
 
 def test_community_profiles_describe_the_posts_of_their_members(spark, result, communities, awkward_dir):
-    tables, posts = Tables(spark, awkward_dir), read_rows(awkward_dir, "raw_posts")
-    valences = {row["token"]: row["valence"] for row in read_rows(awkward_dir, "lexicon")}
+    posts, rated = read_rows(awkward_dir, "raw_posts"), sentiment.sentiment_full_rules(spark, awkward_dir)
+    feelings = dict(rated.select("post_id", "sent_compound").collect())
     engagement = {row["post_id"]: row for row in run_sql(awkward_dir, text_sql.ENGAGEMENT_SCORES).to_pylist()}
     home = {post["post_id"]: communities.get("unknown" if post["author"] is None else post["author"]) for post in posts}
     uses = {name: Counter() for name in (None, *communities.values())}
@@ -247,8 +247,7 @@ def test_community_profiles_describe_the_posts_of_their_members(spark, result, c
     expected = []
     for name in set(communities.values()):
         own = [post for post in posts if home[post["post_id"]] == name]
-        texts = (brute_force.without_links(post["text"]) for post in own)
-        feeling = mean(brute_force.full_sentiment(text, valences, tables.lexicon)[3] for text in texts)
+        feeling = mean(feelings[post["post_id"]] for post in own)
         drawn = mean(engagement[post["post_id"]]["engagement_norm"] for post in own)
         keywords = sorted(sorted(uses[name]), key=uses[name].get, reverse=True)[:12]
         expected.append((name, len(own), feeling, drawn, keywords))

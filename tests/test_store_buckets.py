@@ -120,7 +120,8 @@ def test_any_run_of_upserts_equals_updating_a_dictionary(spark, store):
         given = spark.createDataFrame([(key, *values.values()) for key, values in batch.items()], schema)
         assert store.upsert_with_tally(given.coalesce(1)).n_new == n_new and store.count() == len(expected)
         table = store.read()
-        assert sorted(table.collect()) == sorted((key, *map(row.get, table.columns[1:])) for key, row in expected.items())
+        wanted = ((key, *map(row.get, table.columns[1:])) for key, row in expected.items())
+        assert sorted(table.collect()) == sorted(wanted)
 
 
 def test_a_stop_before_publishing_leaves_the_previous_table(spark, store, monkeypatch):

@@ -184,8 +184,9 @@ def test_a_post_with_thousands_of_sightings_is_thinned_out_exactly(spark, as_if_
         if not expected or minute >= expected[-1] + 180:
             expected.append(minute)
     seen = spark.createDataFrame([*(("hot", minute) for minute in minutes), ("once", 7)], "post_id string, minute long")
+    seen = seen.selectExpr("*", "timestamp_seconds(60 * minute) AS fetched_at")
     with as_if_large():
-        kept = spaced_sightings(seen.selectExpr("*", "timestamp_seconds(60 * minute) AS fetched_at"), timedelta(hours=3))
+        kept = spaced_sightings(seen, timedelta(hours=3))
         assert_same_rows(kept.drop("fetched_at"), [*(("hot", minute) for minute in expected), ("once", 7)])
 
 
