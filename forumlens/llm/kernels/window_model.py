@@ -28,6 +28,7 @@ _EMBEDDING_WIDTH = 4
 _WINDOWS_AT_ONCE = 512
 _TEXTS_PER_CLASS = 12
 _EMBEDDINGS = ("words", "grams")
+_TABLES_SHAPE = len(_EMBEDDINGS), 1 << BUCKET_BITS, _EMBEDDING_WIDTH
 _INITIAL_SPREAD = 0.01
 # The first step: the texts per gradient, and how far a normalised sum of gradients is shrunk and then scaled.
 _TEXTS_PER_GRADIENT = 6
@@ -129,8 +130,10 @@ def train(texts: pa.Array, labels: np.ndarray, n_hidden: int, steps: int, rate:
     """
     random = np.random.default_rng(seed)
     network = initial_weights(random, 2 * _EMBEDDING_WIDTH, n_hidden) | {"text_bias": np.float32([-WORST_WINDOWS])}
-    shape = 1 << BUCKET_BITS, _EMBEDDING_WIDTH
-    weights = network | {name: _INITIAL_SPREAD * random.standard_normal(shape, np.float32) for name in _EMBEDDINGS}
+    # Both tables share one block and are changed in place, so that their memory goes back to the system with them.
+    tables = random.standard_normal(_TABLES_SHAPE, np.float32)
+    tables *= _INITIAL_SPREAD
+    weights = network | dict(zip(_EMBEDDINGS, tables))
     moved = _first_step(weights, texts, labels, random)
     # An infinite sum of earlier gradients keeps the other embeddings where they are.
     history = {name: np.where(rows, np.float32(1e-4), np.float32(np.inf)) for name, rows in moved.items()}
@@ -155,6 +158,9 @@ def train(texts: pa.Array, labels: np.ndarray, n_hidden: int, steps: int, rate:
         for name, rows, gradient in windows.embedding_gradients(windows.word_gradients(worst, d_inputs)):
             history[name][rows] += (gradient**2).sum(axis=1)
             weights[name][rows] -= _EMBEDDING_PACE * pace * gradient / np.sqrt(history[name][rows, None])
+    # An embedding that has never moved is only noise, and as zeros it takes no room when the model is sent or saved.
+    for name, rows in moved.items():
+        np.copyto(weights[name], 0, where=~rows[:, None])
     return weights
 
 
@@ -167,7 +173,7 @@ def _first_step(
     label. An embedding moves only if its gradients from several batches agree. Without that penalty, the many words
     that occur in a single text would learn its label long before the few words that mark abuse do.
     """
-    sums = {name: np.zeros_like(weights[name]) for name in _EMBEDDINGS}
+    sums = dict(zip(_EMBEDDINGS, np.zeros(_TABLES_SHAPE, np.float32)))
     squares = {name: np.full(1 << BUCKET_BITS, 1e-12, np.float32) for name in _EMBEDDINGS}
     class_sizes = np.bincount(labels, pc.binary_length(texts).to_numpy()) + 1
     for batch in np.array_split(random.permutation(len(labels)), max(len(labels) // _TEXTS_PER_GRADIENT, 1)):
@@ -180,10 +186,9 @@ def _first_step(
             sums[name][rows] += gradient
             squares[name][rows] += (gradient**2).sum(axis=1)
 
-    moved = {}
-    for name, normalised in sums.items():
-        normalised /= np.sqrt(squares[name][:, None])
-        kept_share = 1 - _SHRINKAGE / np.maximum(np.linalg.norm(normalised, axis=1), _SHRINKAGE)
-        weights[name] -= normalised * (_FIRST_RATE * kept_share[:, None])
-        moved[name] = kept_share > 0
+    moved = {name: np.vecdot(sums[name], sums[name]) > _SHRINKAGE**2 * squares[name] for name in _EMBEDDINGS}
+    for name, rows in moved.items():
+        normalised = sums[name][rows] / np.sqrt(squares[name][rows, None])
+        kept_share = 1 - _SHRINKAGE / np.linalg.norm(normalised, axis=1, keepdims=True)
+        weights[name][rows] -= _FIRST_RATE * kept_share * normalised
     return moved
