@@ -130,8 +130,9 @@ def rank_collocations(counts: DataFrame, absorbed_from: int = 100, limit: int |
     scored = cuts.groupBy("group", "phrase").agg(weakest).select("group", "phrase", "weakest.*")
     kept = materialize(scored.join(absorbed.distinct(), ["group", "phrase"], "left_anti"))
 
-    order = [F.desc("score"), F.desc("count"), "phrase"]
-    ranked = number_rows(kept, order, ["group"], "rank") if limit is None else top_k(kept, limit, order, ["group"])
+    ranked = number_rows(kept, [F.desc("score"), F.desc("count"), "phrase"], ["group"], "rank")
+    if limit is not None:
+        ranked = ranked.where(F.col("rank") <= limit)
     figures = "count", "left_count", "right_count", "n_words", "score"
     return ranked.select("group", F.col("rank").cast("long"), "phrase", *figures)
 
