@@ -178,6 +178,12 @@ def test_waiting_posts_are_forgotten_but_late_rows_are_neither_lost_nor_doubled(
     assert remembered() == ["c"]
 
 
+def test_a_sighting_without_a_time_stops_the_stream(feed):
+    feed.deliver(pa.Table.from_pylist([{"id": "a"}], feed.table.schema))
+    with pytest.raises(Exception, match="lacks its id or fetched_at"):
+        feed.run(ingest.ingest_within, ())
+
+
 def test_a_post_with_thousands_of_sightings_is_thinned_out_exactly(spark, as_if_large):
     minutes, expected = sorted(random.Random(0).sample(range(6_000), 2_500)), []
     for minute in minutes:
