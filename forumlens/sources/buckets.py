@@ -7,7 +7,7 @@ as long as it takes to write it or to plan a scan, and no lasting metastore is n
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -25,31 +25,43 @@ MAX_BUCKETS = 65_536
 
 
 class Buckets(NamedTuple):
-    """Rows dealt into ``n_buckets`` by the hash of their ``key``, and sorted by it within each file."""
+    """Rows dealt into ``n_buckets`` by the hash of their ``key``, and sorted by it within each file.
+
+    ``also`` names the further columns of a key that has several.
+    """
 
     key: str
     n_buckets: int
+    also: Sequence[str] = ()
 
     @classmethod
-    def for_size(cls, spark: SparkSession, key: str, n_bytes: int) -> Buckets:
+    def for_size(cls, spark: SparkSession, columns: Sequence[str], n_bytes: int) -> Buckets:
         """The power of two that keeps the buckets of a table within the session's bucket size."""
         wanted = 1 << (n_bytes // setting(spark, BUCKET_BYTES)).bit_length()
-        return cls(key, min(max(wanted, MIN_BUCKETS), MAX_BUCKETS))
+        return cls(columns[0], min(max(wanted, MIN_BUCKETS), MAX_BUCKETS), tuple(columns[1:]))
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return self.key, *self.also
+
+    def bucket_of(self, *values: Column | str) -> Column:
+        """The bucket to which Spark assigns values of the key's types."""
+        return F.pmod(F.hash(*values), F.lit(self.n_buckets))
 
-    def bucket_of(self, value: Column | str) -> Column:
-        """The bucket to which Spark assigns a value of the key's type."""
-        return F.pmod(F.hash(value), F.lit(self.n_buckets))
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each bucket's rows together for writing. Small buckets share a task, and a crowded one is split."""
+        return rows.hint("rebalance", self.n_buckets, *self.columns)
 
     def write(self, rows: DataFrame, path: str, **options: str) -> None:
         """Write a new folder without a shuffle. Each task makes one file for every bucket that it has rows of."""
-        spark, writer = rows.sparkSession, rows.write.bucketBy(self.n_buckets, self.key).sortBy(self.key)
+        spark, writer = rows.sparkSession, rows.write.bucketBy(self.n_buckets, *self.columns).sortBy(*self.columns)
         with _catalog_entry(spark) as name:
             writer.saveAsTable(name, "parquet", path=Location(spark, path).uri(), **options)
 
     def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         """The rows of a written folder, or of all that a glob pattern matches."""
         with _catalog_entry(spark) as name:
-            layout = f"CLUSTERED BY ({quoted(self.key)}) INTO {self.n_buckets} BUCKETS"
+            layout = f"CLUSTERED BY ({', '.join(map(quoted, self.columns))}) INTO {self.n_buckets} BUCKETS"
             statement = f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet {layout} LOCATION :path"
             spark.sql(statement, {"path": Location(spark, path).uri()})
             return spark.table(name)

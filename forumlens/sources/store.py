@@ -122,6 +122,10 @@ class Store:
         """The number of rows. Every write counts its own as they pass, so this starts no job."""
         return self._current().n_rows
 
+    def labels(self) -> list[str]:
+        """The labels of the latest writes that had one, oldest first."""
+        return list(self._current().labels)
+
     def append(self, rows: DataFrame, label: str = "") -> DataFrame | None:
         """Add rows and return them as stored. An empty batch changes nothing and returns ``None``."""
         version = self._current()
@@ -148,16 +152,10 @@ class Store:
         shuffle for a table that will only be appended to.
         """
         rows, schema = conform(rows, self._declared_schema())
-        version = self._current()._replace(schema=schema, key=None, layout=None)
-        with scratch_scope():
-            if bucket_by in rows.columns:
-                measured = rows if is_small(rows) else materialize(rows)
-                version = version._replace(layout=Buckets.for_size(self.spark, bucket_by, estimated_bytes(measured)))
-                # Rebalancing splits the bucket of a key that many rows share.
-                rows = measured.hint("rebalance", version.layout.n_buckets, bucket_by)
-            part = self._write(rows, version)
-        self._publish(version._replace(parts=[part], n_rows=part.n_rows))
-        return self._scan([part], schema)
+        version = self._current()._replace(schema=schema, key=None)
+        version = self._with_table(version, rows, [bucket_by] if bucket_by in rows.columns else [])
+        self._publish(version)
+        return self._scan(version.parts, schema)
 
     def upsert(self, updates: DataFrame, key: str = "post_id") -> DataFrame:
         """As ``upsert_with_tally``, but returns the table."""
@@ -244,10 +242,21 @@ class Store:
         age = F.row_number().over(Window.partitionBy(version.key).orderBy(F.desc("_part")))
         return rows.withColumn("_part", folder_of(rows)).withColumn("_age", age).where("_age = 1").drop("_part", "_age")
 
+    def _with_table(self, version: Version, rows: DataFrame, bucket_by: Sequence[str]) -> Version:
+        """The version with ``rows`` as its only part, in as many buckets as their measured size calls for, if any."""
+        version = version._replace(layout=None)
+        with scratch_scope():
+            if bucket_by:
+                measured = rows if is_small(rows) else materialize(rows)
+                version = version._replace(layout=Buckets.for_size(self.spark, bucket_by, estimated_bytes(measured)))
+                rows = version.layout.gathered(measured)
+            part = self._write(rows, version)
+        return version._replace(parts=[part], n_rows=part.n_rows)
+
     def _with_batch(self, version: Version, batch: DataFrame, n_given: int) -> tuple[Version, Tally]:
         """The version with one new part: the rows that the batch changes, or the whole table with the batch in it."""
         key, layout, stored = version.key, version.layout, self._scan(version.parts, version.schema)
-        wanted = Buckets.for_size(self.spark, key, estimated_bytes(stored) + estimated_bytes(batch))
+        wanted = Buckets.for_size(self.spark, [key], estimated_bytes(stored) + estimated_bytes(batch))
         if layout and layout.key == key and wanted.n_buckets < _OUTGROWN_AT * layout.n_buckets:
             layers, is_update = self._layers(version), n_given < _REWRITE_SHARE * version.n_rows
         else:
@@ -309,7 +318,8 @@ class Store:
         path, n_rows = f"{self.path}/{name}", F.count("*")
         if layout:
             write = partial(layout.write, path=path, **bloom_filter_options(layout.key))
-            _, found = with_totals(write, rows, n_rows=n_rows, buckets=F.collect_set(layout.bucket_of(layout.key)))
+            buckets = F.collect_set(layout.bucket_of(*layout.columns))
+            _, found = with_totals(write, rows, n_rows=n_rows, buckets=buckets)
             return Part(name, found.n_rows, sorted(found.buckets))
         options = bloom_filter_options(self.sorted_by) if self.sorted_by else {}
         _, found = with_totals(lambda counted: counted.write.options(**options).parquet(path), rows, n_rows=n_rows)
@@ -355,10 +365,13 @@ class Store:
 class MergingStore(Store):
     """A keyed table that takes frequent small updates without being read or rewritten for each.
 
-    ``merge`` reduces rows to one per key, and must give the same result however the rows are split into
-    batches, as a sum or "the latest row" does. Updates are stored as they come and merged on reading. Every
+    ``merge`` groups rows by ``key`` and reduces them to one, and must give the same result however the rows are split
+    into batches, as a sum or "the latest row" does. Updates are stored as they come and merged on reading. Every
     ``max_parts`` of one tier are folded among themselves. The table itself is rewritten only by a batch that finds
     the waiting updates at a quarter of its size.
+
+    All parts share buckets by the whole key, so neither a read nor a fold shuffles them, and a value that is frequent
+    in one of its columns crowds no bucket. The table is dealt anew only when it has outgrown its buckets.
     """
 
     def __init__(
@@ -368,14 +381,24 @@ class MergingStore(Store):
         schema: str,
         merge: Callable[[DataFrame], DataFrame],
         max_parts: int = FOLD_AT,
+        key: Sequence[str] = ("post_id",),
     ):
         super().__init__(spark, path, schema, fold_at=max_parts)
         self.merge = merge
+        self.key = key
 
     def read(self) -> DataFrame:
+        """The current rows. Only the buckets that have updates are merged; the others are a plain scan."""
         version = self._current()
-        rows = self._scan(version.parts, version.schema)
-        return self.merge(rows) if version.updates else rows
+        if not version.updates:
+            return self._read(version)
+        if not version.layout:
+            return self.merge(self._scan(version.parts, version.schema))
+        rows, touched = self._scan_buckets(version.parts, version), _touched_buckets(version)
+        if len(touched) == version.layout.n_buckets:
+            return self.merge(rows)
+        has_updates = in_buckets(rows, touched)
+        return self.merge(rows.where(has_updates)).unionByName(rows.where(~has_updates))
 
     def count(self) -> int:
         """The number of keys, which is known only after merging."""
@@ -386,19 +409,36 @@ class MergingStore(Store):
         version = self._current()
         if label in version.labels:
             return
-        updates, schema = conform(updates, version.schema)
+        updates, schema = conform(updates, version.schema, fixed=self.key)
         version = version._replace(schema=schema)
-        if version.updates and _n_rows(version.updates) >= _REWRITE_SHARE * _n_rows(version.base):
-            updates = self.merge(self._scan(version.parts, schema).unionByName(updates))
-            version = version._replace(parts=[])
-        part = self._write(updates, version)._replace(is_update=bool(version.parts))
-        if part.n_rows or not version.number:
-            version = version._replace(parts=[*version.parts, part])
-            version = self._with_tiers_folded(version, lambda parts: self.merge(self._scan(parts, schema)))
+        if not version.number:
+            version = self._with_table(version, updates, self.key)
+            self._publish(_labelled(version, label, version.parts[-1]))
+            return
+        part = self._write(version.layout.gathered(updates) if version.layout else updates, version)
+        part = part._replace(is_update=True)
+        if part.n_rows:
+            version = self._with_updates_folded(version._replace(parts=[*version.parts, part]))
             self._publish(_labelled(version, label, version.parts[-1]))
         if part not in version.parts:
             self._discard(part)
 
+    def _with_updates_folded(self, version: Version) -> Version:
+        def merged(parts: Sequence[Part]) -> DataFrame:
+            return self.merge(self._scan_buckets(parts, version))
+
+        due_at, waiting = _REWRITE_SHARE * _n_rows(version.base), version.updates[:-1]
+        if not version.layout or (_n_rows(version.updates) >= due_at and self._is_outgrown(version)):
+            return self._with_table(version, self.merge(self._scan(version.parts, version.schema)), self.key)
+        if waiting and _n_rows(waiting) >= due_at:
+            table = self._write(merged(version.parts), version)
+            return version._replace(parts=[table], n_rows=table.n_rows)
+        return self._with_tiers_folded(version, merged)
+
+    def _is_outgrown(self, version: Version) -> bool:
+        wanted = Buckets.for_size(self.spark, self.key, estimated_bytes(self._scan(version.parts, version.schema)))
+        return wanted.n_buckets >= _OUTGROWN_AT * version.layout.n_buckets
+
 
 def _n_rows(parts: Sequence[Part]) -> int:
     return sum(part.n_rows for part in parts)

@@ -26,7 +26,7 @@ def _combine(rows: DataFrame) -> DataFrame:
 def edge_table(spark: SparkSession, path: str) -> MergingStore:
     """Who has mentioned whom, in how many posts, and when a poll first and last saw it."""
     schema = "src string, dst string, n_posts bigint, first_seen timestamp, last_seen timestamp"
-    return MergingStore(spark, f"{path}/edges", schema, _combine)
+    return MergingStore(spark, f"{path}/edges", schema, _combine, key=("src", "dst"))
 
 
 def _counted_links(spark: SparkSession, path: str) -> Store:

@@ -33,7 +33,7 @@ def _add_counts(rows: DataFrame) -> DataFrame:
 def window_table(spark: SparkSession, path: str) -> MergingStore:
     """Uses per hashtag in windows of 24 hours that start every six."""
     schema = "window_start timestamp, window_end timestamp, hashtag string, count bigint"
-    return MergingStore(spark, path, schema, _add_counts)
+    return MergingStore(spark, path, schema, _add_counts, key=("hashtag", "window_start"))
 
 
 def track_hashtag_windows(posts: DataFrame, path: str, schedule: Schedule) -> StreamingQuery:

@@ -180,16 +180,76 @@ def test_indexes_follow_small_upserts_and_folds(spark, tmp_path):
     assert len(list(tmp_path.glob("_indexes/rows-*"))) == 3
 
 
-def test_one_row_stream_batches_never_rewrite_the_table(spark, tmp_path):
-    def add_up(rows):
-        return rows.groupBy("post_id").agg(F.sum("score").alias("score"))
+def add_up(rows):
+    return rows.groupBy(*rows.columns[:-1]).agg(F.sum("score").alias("score"))
 
-    totals = MergingStore(spark, str(tmp_path), "post_id string, score bigint", add_up, max_parts=3)
-    totals.merge_in(posts(spark, 0), "load")
+
+@pytest.fixture
+def totals(spark, tmp_path):
+    loaded = MergingStore(spark, str(tmp_path), "post_id string, score bigint", add_up, max_parts=3)
+    loaded.merge_in(posts(spark, 0), "load")
+    return loaded
+
+
+def test_one_row_stream_batches_never_rewrite_the_table(spark, totals):
     for batch in range(30):
         totals.merge_in(posts(spark, 1, batch % 5, batch % 5 + 1), f"batch-{batch}")
     assert_same_rows(totals.read(), posts(spark, "if(id < 5, 6, 0)"))
-    assert sum(rows_per_part(totals)[1:]) < 100 and len(totals.read().inputFiles()) == 3
+    assert sum(rows_per_part(totals)[1:]) < 100
+    assert len({Path(file).parent for file in totals.read().inputFiles()}) == 3
+
+
+def test_neither_reading_nor_rewriting_a_streams_table_shuffles_it(spark, totals, as_if_large):
+    merges = []
+    totals.merge = lambda rows: merges.append(add_up(rows)) or merges[-1]
+    with as_if_large():
+        for n_updates, expected in ((2, "int(id < 2)"), (N_POSTS, "1 + int(id < 2)"), (1, "greatest(3 - id, 1)")):
+            totals.merge_in(posts(spark, 1, end=n_updates), f"batch of {n_updates}")
+            table = totals.read()
+            assert_same_rows(table, posts(spark, expected))
+            assert "Exchange" not in physical_plan(table)
+            assert table.join(posts(spark), "post_id", "full").count() == N_POSTS
+        assert len(merges) == 3 and not any("Exchange" in physical_plan(merge) for merge in merges)
+    assert "Aggregate" not in physical_plan(table)
+
+
+def test_a_read_aggregates_only_the_buckets_that_have_updates(spark, totals):
+    totals.merge_in(posts(spark, 1, end=1), "one row")
+    table = totals.read()
+    assert len(table.collect()) == N_POSTS and rows_scanned(table) == N_POSTS + 1
+    (merged,) = (node for node in plan_nodes(table, "Aggregate") if node.nodeName().startswith("Scan parquet"))
+    assert merged.metrics().apply("numOutputRows").value() < N_POSTS / 6
+
+
+def test_a_key_of_two_columns_spreads_a_hub_and_merges_its_nulls(spark, tmp_path):
+    edges = MergingStore(spark, str(tmp_path), "src string, dst bigint, score bigint", add_up, key=("src", "dst"))
+    from_hub = spark.range(0, 800, 1, 1).selectExpr("'hub' AS src", "nullif(id, 0) AS dst", "1L AS score")
+    edges.merge_in(from_hub, "load")
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.glob("rows-*/*.parquet")) < 800 / 6
+    edges.merge_in(from_hub.where("dst IS NULL OR dst = 7"), "again")
+    assert_same_rows(edges.read().where("score != 1"), [("hub", None, 2), ("hub", 7, 2)])
+    assert edges.count() == 800
+
+
+def test_a_streams_table_gets_buckets_when_it_has_none_and_more_when_a_backlog_arrives(spark, tmp_path):
+    Store(spark, str(tmp_path)).replace(posts(spark, 1, end=10), bucket_by=None)
+    totals = MergingStore(spark, str(tmp_path), "post_id string, score bigint", add_up)
+    totals.merge_in(posts(spark, 1, end=1), "first")
+    assert "Exchange" not in physical_plan(add_up(totals.read()))
+    with session_settings(spark, {BUCKET_BYTES: "3000"}):
+        totals.merge_in(posts(spark, 1), "backlog")
+    assert len(totals.read().inputFiles()) >= 32
+    assert_same_rows(totals.read(), posts(spark, "1 + int(id < 10) + int(id < 1)"))
+
+
+def test_pending_changes_are_counted_as_they_are_written(spark, small_dir, tmp_path, caplog):
+    tables = Tables(spark, small_dir)
+    for output in ("changes", "changes.csv"):
+        caplog.clear()
+        with caplog.at_level(logging.INFO, "forumlens"):
+            written = upkeep.report_changes(tables["feature_store"], tables["stored_posts"], str(tmp_path / output))
+        counts = written.groupBy("status").count().collect()
+        assert counts and all(f"'{status}': {count}" in caplog.text for status, count in counts)
 
 
 def test_an_append_is_counted_by_the_job_that_writes_it(spark, small_dir, tmp_path, caplog):
