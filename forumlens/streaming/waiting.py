@@ -14,17 +14,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlens.operators.spacing import in_micros
-from forumlens.sources.store import Store
+from forumlens.sources.store import Part, Store, Version
 from forumlens.streaming.runner import stored_matches
 
 _SIGHTING = ("post_id", "fetched_at")
+_STATE = "post_id string, fetched_at timestamp, horizon bigint"
+# For each state table, the copy that this process wrote last.
+_OWN_COPY: dict[str, Part] = {}
+
+
+class _StateTable(Store):
+    """A table that only its stream reads. Publishing a copy removes the one before, if this process wrote that too."""
+
+    def _publish(self, changed: Version) -> None:
+        super()._publish(changed)
+        if earlier := _OWN_COPY.get(self.path):
+            self._discard(earlier)
+        (_OWN_COPY[self.path],) = changed.parts
 
 
 class WaitingPosts:
     """The last stored sighting of every post that has one after the ``horizon``. It lies beside the post store."""
 
     def __init__(self, posts: Store, wait: timedelta, delay: timedelta):
-        self.table = Store(posts.spark, f"{posts.path}-waiting", "post_id string, fetched_at timestamp, horizon bigint")
+        self.table = _StateTable(posts.spark, f"{posts.path}-waiting", _STATE)
         self._posts, self._wait, self._delay = posts, in_micros(wait), in_micros(delay)
         entry = self.table.exists() and self.table.read().first()
         self._horizon = entry.horizon if entry else None

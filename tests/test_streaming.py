@@ -21,7 +21,7 @@ from forumlens.sources.formats import read_landing
 from forumlens.sources.key_filters import MAX_LISTED_KEYS, key_ranges
 from forumlens.sources.store import Store
 from forumlens.sources.tables import Tables
-from forumlens.streaming import features, ingest, mentions, trends
+from forumlens.streaming import features, ingest, mentions, trends, waiting
 from forumlens.streaming.runner import Schedule, not_yet_stored, stored_matches
 from tests.support import assert_same_rows, rows, rows_scanned, run_sql
 
@@ -178,6 +178,17 @@ def test_waiting_posts_are_forgotten_but_late_rows_are_neither_lost_nor_doubled(
     assert remembered() == ["c"]
 
 
+def test_the_waiting_posts_are_on_disk_once_apart_from_what_an_earlier_process_left(feed, monkeypatch):
+    n_copies = []
+    for hour in range(3):
+        if hour == 2:
+            monkeypatch.setattr(waiting, "_OWN_COPY", {})
+        feed.deliver(polled(feed, (f"post{hour}", hour)))
+        feed.run(ingest.ingest_within, ())
+        n_copies.append(len(list(Path(f"{feed.store}-waiting").glob("rows-*"))))
+    assert n_copies == [1, 1, 2]
+
+
 def test_a_sighting_without_a_time_stops_the_stream(feed):
     feed.deliver(pa.Table.from_pylist([{"id": "a"}], feed.table.schema))
     with pytest.raises(Exception, match="lacks its id or fetched_at"):
