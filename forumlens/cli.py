@@ -40,7 +40,7 @@ from forumlens.sources.keyword_index import KeywordIndex
 from forumlens.sources.store import Store
 from forumlens.sources.tables import Tables
 from forumlens.sources.word_tables import StopLists
-from forumlens.streaming import features, ingest, mentions, trends
+from forumlens.streaming import features, ingest, mentions, topics, trends
 from forumlens.streaming.runner import HOURLY, Schedule
 
 Handler = Callable[[SparkSession, Namespace], None]
@@ -113,6 +113,10 @@ _WORD_TABLES = _option("--word-tables", "the folder with the lexicon and the oth
 _TIME_FORMAT = _option("--time-format", "a further Spark datetime pattern to accept", action="append", default=[])
 _LANDING = _option("landing", "the folder in which new files arrive")
 _FORMAT = _option("--format", "the format of the arriving files", choices=["json", "parquet"], default="json")
+_PACE = (
+    _option("--batches", "mini-batches to deal the posts into", type=int, default=Pace.n_batches),
+    _option("--decay", "from 0.5, favouring new posts, to 1, weighing all alike", type=float, default=Pace.decay),
+)
 _STREAM = (
     _LANDING,
     _STORE,
@@ -135,6 +139,7 @@ _STREAM_TABLES = {
     "ingest": ingest.post_store,
     "features": features.live_features,
     "topics": features.topic_labels,
+    "learn-topics": topics.topic_history,
     "mentions": mentions.edge_table,
     "sentiment": trends.hourly_table,
     "hashtags": trends.window_table,
@@ -286,8 +291,7 @@ def _topics(spark: SparkSession, args: Namespace) -> None:
     _POSTS,
     _option("output", "the folder that receives the updated model"),
     _option("--shifts", "also write each term's probabilities before and after to this table"),
-    _option("--batches", "mini-batches to deal the posts into", type=int, default=Pace.n_batches),
-    _option("--decay", "from 0.5, favouring new posts, to 1, weighing all alike", type=float, default=Pace.decay),
+    *_PACE,
 )
 def _update_topics(spark: SparkSession, args: Namespace) -> None:
     """Bring a saved topic model up to date from new posts alone."""
@@ -491,6 +495,14 @@ def _stream_topics(spark: SparkSession, args: Namespace) -> None:
     features.assign_topics(_arrivals(spark, args), args.store, args.model, _schedule(args)).awaitTermination()
 
 
+@_command("stream-learn-topics", *_STREAM, _option("--model", "the model folder to start from", required=True), *_PACE)
+def _stream_learn_topics(spark: SparkSession, args: Namespace) -> None:
+    """Keep a topic model up to date from arriving posts, and record how its topics drift."""
+    pace = Pace(args.batches, args.decay)
+    topics.follow_topics(_arrivals(spark, args), args.store, args.model, _schedule(args), pace).awaitTermination()
+    print(topics.latest_model_path(spark, args.store) or args.model)
+
+
 @_command("stream-mentions", *_STREAM)
 def _stream_mentions(spark: SparkSession, args: Namespace) -> None:
     """Grow the mention graph from arriving submissions."""

@@ -83,9 +83,26 @@ def _stepped(weights: TermWeights, batch: DataFrame, pace: Pace) -> TermWeights:
 def term_shifts(before: TopicModel, after: TopicModel, posts: DataFrame, tokens: Column) -> DataFrame:
     """For each ``topic_id`` and ``term``: its ``new_count`` in the posts, and its probability before and after."""
     uses = posts.select(F.explode(tokens).alias("term")).groupBy("term").agg(F.count("*").alias("new_count"))
+    shifts = _side_by_side(before, after).join(uses, "term", "left").fillna({"new_count": 0})
+    return shifts.select("topic_id", "term", "new_count", "probability_before", "probability_after")
+
+
+def topic_drift(before: TopicModel, after: TopicModel) -> DataFrame:
+    """For each ``topic_id``: its ``share`` of all weight and its ``keywords`` after an update, and its ``drift``.
+
+    That is the Hellinger distance between its term probabilities: 0 if nothing moved, and 1 if no term is shared.
+    """
+    distance = F.expr("sqrt(sum(pow(sqrt(probability_after) - sqrt(probability_before), 2)) / 2) AS drift")
+    in_order = F.expr("sort_array(collect_list(struct(rank, term))).term AS keywords")
+    share = F.get(F.lit((after.weights.totals / after.weights.totals.sum()).tolist()), "topic_id")
+    moved = _side_by_side(before, after).groupBy("topic_id").agg(distance)
+    described = moved.join(after.keywords().groupBy("topic_id").agg(in_order), "topic_id")
+    return described.select("topic_id", share.alias("share"), "drift", "keywords")
+
+
+def _side_by_side(before: TopicModel, after: TopicModel) -> DataFrame:
     earlier, later = (
         model.term_probabilities().withColumnRenamed("probability", f"probability_{moment}")
         for model, moment in ((before, "before"), (after, "after"))
     )
-    shifts = earlier.join(later, ["topic_id", "term"]).join(uses, "term", "left").fillna({"new_count": 0})
-    return shifts.select("topic_id", "term", "new_count", "probability_before", "probability_after")
+    return earlier.join(later, ["topic_id", "term"])

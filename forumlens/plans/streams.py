@@ -1,5 +1,7 @@
 """What each continuous job has written once it has taken in a whole table as a stream."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forumlens.functions.tokens import word_tokens
@@ -10,7 +12,7 @@ from forumlens.runtime import scratch_path
 from forumlens.schemas import SUBMISSIONS
 from forumlens.sources.formats import read_landing
 from forumlens.sources.tables import Tables
-from forumlens.streaming import features, ingest, mentions, trends
+from forumlens.streaming import features, ingest, mentions, topics, trends
 from forumlens.streaming.runner import Schedule
 
 
@@ -18,6 +20,21 @@ def _once(spark: SparkSession) -> Schedule:
     return Schedule(scratch_path(spark, "progress"), every=None)
 
 
+def _deliveries(tables: Tables, n_deliveries: int) -> Iterator[DataFrame]:
+    """Let the feed land piece by piece in order of arrival, and yield the landing folder as a stream after each."""
+    landing = scratch_path(tables.spark, "landing")
+    for delivery in in_arrival_order(tables["submissions"], n_deliveries):
+        delivery.write.parquet(landing, mode="append")
+        yield read_landing(tables.spark, landing, SUBMISSIONS)
+
+
+def _saved_topics(tables: Tables) -> str:
+    """The folder of a topic model that is learned from the collected posts."""
+    path = scratch_path(tables.spark, "model")
+    learn_topics(raw_posts(tables), word_tokens("text", tables.stop_lists.vector)).save(path)
+    return path
+
+
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post store, with one strictly cleaned row for every row of the feed."""
     tables, path = Tables(spark, data_dir), scratch_path(spark, "post_store")
@@ -37,11 +54,8 @@ def stream_dedupe_within(spark: SparkSession, data_dir: str, n_deliveries: int =
 
     The feed lands in order of arrival in several deliveries, and the stream is started anew after each.
     """
-    tables, schedule = Tables(spark, data_dir), _once(spark)
-    landing, path = scratch_path(spark, "landing"), scratch_path(spark, "post_store")
-    for delivery in in_arrival_order(tables["submissions"], n_deliveries):
-        delivery.write.parquet(landing, mode="append")
-        arrivals = read_landing(spark, landing, SUBMISSIONS)
+    tables, path, schedule = Tables(spark, data_dir), scratch_path(spark, "post_store"), _once(spark)
+    for arrivals in _deliveries(tables, n_deliveries):
         ingest.ingest_within(arrivals, path, tables.stop_lists.clean, schedule).awaitTermination()
     return ingest.sighting_store(spark, path).read()
 
@@ -55,12 +69,20 @@ def stream_upsert_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_assign_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dominant topic of every row of the feed, by a model saved from the collected posts."""
-    tables, path, model_path = Tables(spark, data_dir), scratch_path(spark, "labels"), scratch_path(spark, "model")
-    learn_topics(raw_posts(tables), word_tokens("text", tables.stop_lists.vector)).save(model_path)
-    features.assign_topics(tables.stream("submissions"), path, model_path, _once(spark)).awaitTermination()
+    tables, path = Tables(spark, data_dir), scratch_path(spark, "labels")
+    features.assign_topics(tables.stream("submissions"), path, _saved_topics(tables), _once(spark)).awaitTermination()
     return features.topic_labels(spark, path).read()
 
 
+def stream_topic_drift(spark: SparkSession, data_dir: str, n_deliveries: int = 3) -> DataFrame:
+    """How far each topic of the collected posts moves, and to which keywords, with every delivery of the feed."""
+    tables, path, schedule = Tables(spark, data_dir), scratch_path(spark, "live_topics"), _once(spark)
+    model_path = _saved_topics(tables)
+    for arrivals in _deliveries(tables, n_deliveries):
+        topics.follow_topics(arrivals, path, model_path, schedule).awaitTermination()
+    return topics.topic_history(spark, path).read()
+
+
 def stream_hourly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume and mean sentiment of the rated posts, hour by hour."""
     tables, path = Tables(spark, data_dir), scratch_path(spark, "hourly_sentiment")
