@@ -129,10 +129,14 @@ def started_jobs(spark):
 
 @contextmanager
 def session_settings(spark, settings: dict[str, str]):
+    earlier = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in settings:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
