@@ -1,17 +1,19 @@
 """A uniform shuffle into shards of exact sizes, in DataFrame operations alone.
 
 The method is that of Gustedt, "Efficient Sampling of Random Permutations" (2008). How many rows each input
-partition sends to each destination is drawn first, from the multivariate hypergeometric distribution that a
+partition sends to each shard is drawn first, from the multivariate hypergeometric distribution that a
 uniform permutation would give. Partitions then permute their rows and deal them out by those counts, the rows
-are exchanged once, and each destination permutes what it received.
+are exchanged once, and each shard permutes what it received.
 
-A destination is a run of slots within a shard, so a few large shards still keep all tasks busy.
+That last permutation is a sort by random keys. Their range is cut into equal lanes, one per task, so a few large
+shards keep any number of tasks busy without making the matrix larger.
 """
 
 from __future__ import annotations
 
 import json
 import math
+from collections import Counter
 from collections.abc import Iterable
 
 import numpy as np
@@ -26,13 +28,16 @@ from forumlens.sources.files import Location
 # The most entries of the communication matrix, which is drawn centrally and broadcast.
 MAX_MATRIX_CELLS = 1 << 24
 MAX_SHARDS = 1 << 16
+# The most receiving tasks, about each of which one number is collected and broadcast.
+MAX_LANES = 1 << 20
 
 
 def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
     """Add ``shard``, from 0 to ``n_shards - 1``, and ``slot``, which numbers a shard's rows from 0 without gaps.
 
     Shard sizes are at most one row apart, with the larger ones first, and every arrangement is equally likely.
-    The same seed and input partitions give the same arrangement, also after an executor is lost.
+    The same seed and input partitions give the same arrangement, also after an executor is lost. The session's
+    shuffle partitions set the number of receiving tasks, which does not change it.
 
     No value is looked at, so nulls, long texts, repeated rows and hot keys are rows like any other. An empty table
     gives an empty one. Other columns pass through, except those named like a result.
@@ -40,28 +45,16 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFr
     if not 1 <= n_shards <= MAX_SHARDS:
         raise ConfigurationError(f"n_shards must lie between 1 and {MAX_SHARDS}.")
     spark = rows.sparkSession
-    n_tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), math.isqrt(MAX_MATRIX_CELLS))
-    runs_per_shard = math.ceil(n_tasks / n_shards)
-    n_runs = n_shards * runs_per_shard
 
     # The counts hold only for these very partitions, so they are written down before they are counted.
-    ranked = materialize(_permute_locally(pack(rows).coalesce(MAX_MATRIX_CELLS // n_runs), seed))
+    ranked = materialize(_permute_locally(pack(rows).coalesce(MAX_MATRIX_CELLS // n_shards), seed))
     supplies = dict(sorted(ranked.groupBy("sender").count().collect()))
     shard_sizes = _even_parts(sum(supplies.values()), n_shards)
-    run_sizes = np.array([_even_parts(size, runs_per_shard) for size in shard_sizes])
-    matrix = communication_matrix(np.array(list(supplies.values()), np.int64), run_sizes.ravel(), seed)
+    matrix = communication_matrix(np.array(list(supplies.values()), np.int64), shard_sizes, seed)
 
     ends = ({"sender": sender, "ends": counts.cumsum().tolist()} for sender, counts in zip(supplies, matrix))
-    dealt = _find_run(ranked.join(_broadcast(spark, ends, "sender int, ends array<long>"), "sender"), n_runs)
-    first_slots = (run_sizes.cumsum(axis=1) - run_sizes).ravel().tolist()
-    runs = ({"run": run, "shard": run // runs_per_shard, "first": first} for run, first in enumerate(first_slots))
-    permuted = Window.partitionBy("run").orderBy(F.xxhash64(F.lit(seed), "run", "sender", "rank"), "sender", "rank")
-    received = (
-        dealt.repartitionById(n_runs, "run")
-        .withColumn("place", F.row_number().over(permuted) - 1)
-        .join(_broadcast(spark, runs, "run int, shard int, first long"), "run")
-    )
-    return unpack(received.withColumn("slot", F.col("first") + F.col("place")), "shard", "slot")
+    dealt = _find_shard(ranked.join(_broadcast(spark, ends, "sender int, ends array<long>"), "sender"), n_shards)
+    return unpack(_permute_within_shards(dealt, n_shards, seed), "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -105,16 +98,35 @@ def _permute_locally(rows: DataFrame, seed: int) -> DataFrame:
     return numbered.drop("draw")
 
 
-def _find_run(rows: DataFrame, n_runs: int) -> DataFrame:
-    """Add ``run``: how many of the sender's cumulative counts, ``ends``, the rank has reached. A binary search."""
-    rows = rows.withColumn("run", F.lit(0))
-    for bit in reversed(range(n_runs.bit_length())):
-        further = F.col("run") + (1 << bit)
+def _find_shard(rows: DataFrame, n_shards: int) -> DataFrame:
+    """Add ``shard``: how many of the sender's cumulative counts, ``ends``, the rank has reached. A binary search."""
+    rows = rows.withColumn("shard", F.lit(0))
+    for bit in reversed(range(n_shards.bit_length())):
+        further = F.col("shard") + (1 << bit)
         reached = F.try_element_at("ends", further) <= F.col("rank")
-        rows = rows.withColumn("run", F.when(reached, further).otherwise(F.col("run")))
+        rows = rows.withColumn("shard", F.when(reached, further).otherwise(F.col("shard")))
     return rows.drop("ends")
 
 
+def _permute_within_shards(dealt: DataFrame, n_shards: int, seed: int) -> DataFrame:
+    """Exchange the rows and add ``slot``. The lanes are counted beforehand from the senders and ranks alone."""
+    spark = dealt.sparkSession
+    n_lanes = math.ceil(min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_LANES) / n_shards)
+    keyed = dealt.withColumn("draw", F.xxhash64(F.lit(seed), "shard", "sender", "rank"))
+    # The upper half of the signed key, scaled to the shard's lanes, so that lanes follow the order of the keys.
+    lane = f"int(shiftright((shiftright(draw, 32) + {1 << 31}) * {n_lanes}, 32))"
+    keyed = keyed.withColumn("lane", F.expr(f"shard * {n_lanes} + {lane}"))
+
+    filled, starts = Counter(), []
+    for number, size in sorted(keyed.groupBy("lane").count().collect()):
+        starts.append({"lane": number, "first": filled[number // n_lanes]})
+        filled[number // n_lanes] += size
+    place = F.row_number().over(Window.partitionBy("lane").orderBy("draw", "sender", "rank")) - 1
+    received = keyed.repartitionById(n_shards * n_lanes, "lane").withColumn("place", place)
+    placed = received.join(_broadcast(spark, starts, "lane int, first long"), "lane")
+    return placed.withColumn("slot", F.col("first") + F.col("place"))
+
+
 def _broadcast(spark: SparkSession, records: Iterable[dict], schema: str) -> DataFrame:
     """A table of at most ``MAX_MATRIX_CELLS`` numbers. It goes through a file, so executors need no Python."""
     path = scratch_path(spark, "counts.json")

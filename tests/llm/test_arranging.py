@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 from itertools import permutations
 
@@ -15,7 +16,7 @@ from forumlens.errors import ConfigurationError
 from forumlens.llm.curriculum import SCHEDULES, mix_sources, ramp_schedules, with_stored_order
 from forumlens.llm.sharding import communication_matrix, shuffle_into_shards, write_shards
 from tests.llm import corpus
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, physical_plan, session_settings
 
 
 def test_the_matrix_is_distributed_as_under_a_uniform_permutation():
@@ -58,6 +59,18 @@ def test_the_shuffle_mixes_thoroughly_and_repeatably_with_one_exchange_and_no_py
     assert 40 < ((counts - 40) ** 2 / 40).sum() < 125
 
 
+def test_any_number_of_tasks_share_the_shards_evenly_and_give_the_same_arrangement(spark):
+    def shuffled(n_tasks):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(n_tasks)}):
+            return shuffle_into_shards(spark.range(0, 6_000, 1, 2), 2)
+
+    by_few, by_many = shuffled(1), shuffled(20)
+    assert_same_rows(by_many, by_few)
+    loads = Counter(by_many.select(F.spark_partition_id()).collect()).values()
+    assert len(loads) == 20 and max(loads) < 1.3 * 6_000 / 20
+    assert re.search(r"Exchange shufflepartitionidpassthrough\(.*, 50000\)", physical_plan(shuffled(50_000)))
+
+
 def test_the_shuffle_is_the_same_after_an_executor_is_lost(spark):
     sharded = shuffle_into_shards(spark.range(200).repartition(3), 2)
     before, environment = sharded.collect(), spark._jvm.org.apache.spark.SparkEnv.get()
