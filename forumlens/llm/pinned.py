@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlens.runtime import is_small, scratch_table
+from forumlens.runtime import is_small, materialize, scratch_table
 from forumlens.sources.buckets import MAX_BUCKETS, Buckets
 
 _BLOCK_ROWS = 4_096
@@ -41,3 +41,11 @@ class PinnedRows:
         in_order = F.expr("sort_array(collect_list(struct(row_id, found))).found AS found")
         joined = self.rows.join(per_row.groupBy(F.expr(_BLOCK)).agg(in_order).hint("shuffle_hash"), "block")
         return joined.selectExpr("*", f"inline(found[int(row_id % {_BLOCK_ROWS})])").drop("found")
+
+    def without(self, dropped: DataFrame) -> DataFrame:
+        """The rows whose ``row_id`` is not in ``dropped``."""
+        ids = materialize(dropped.select("row_id"))
+        if is_small(ids):
+            return self.rows.join(F.broadcast(ids), "row_id", "left_anti")
+        others = self.rows.select("row_id", F.lit(True).alias("stays")).join(ids, "row_id", "left_anti")
+        return self.join(materialize(others)).drop("stays")

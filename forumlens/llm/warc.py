@@ -25,6 +25,7 @@ from forumlens.llm.folders import new_folder
 from forumlens.llm.kernels.batches import text_spans
 from forumlens.llm.kernels.files import attempt_name, create, open_for_reading
 from forumlens.llm.kernels.records import CHUNKS, as_batches, read_records, write_record
+from forumlens.llm.pinned import PinnedRows
 from forumlens.operators.skew import look_up
 from forumlens.runtime import materialize
 from forumlens.schemas import require_columns
@@ -55,7 +56,7 @@ def pages_as_chunks(
 
     Of the pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest key becomes a
     response, and the others become revisits that refer to it and store no payload. Smaller ones are all responses.
-    Copies are reduced within each task, so a payload that fills a third of the table is shuffled once per task.
+    The pages are read and hashed once. Copies are found on the digests alone, and no payload is shuffled.
 
     A null payload is empty. A null key ranks lowest, and a null key or address is left out of the header. Control
     characters in an address are percent-encoded. Of repeated rows, one is the response and the others revisit it.
@@ -70,30 +71,16 @@ def pages_as_chunks(
         F.sha1(body).alias("sha1"),
         F.length(body).cast("long").alias("full_bytes"),
     )
-    shared = F.col("full_bytes") >= min_revisit_bytes
-    # Serial numbers tell repeated rows apart. They are written down, since computing them again could change them.
-    numbered = materialize(
-        pages.withColumns({"serial": F.monotonically_increasing_id(), "payload": F.when(~shared, F.col("payload"))})
-    )
-    originals = (
-        numbered.where(shared)
-        .groupBy("sha1")
-        .agg(F.max(F.struct("page", "serial")).alias("original"), F.count("*").alias("n_pages"))
-    )
-    revisits = look_up(numbered, materialize(originals.where("n_pages > 1")), "sha1").where("serial != original.serial")
-    responses = (
-        pages.where(shared)
-        .groupBy("sha1", "full_bytes")
-        .agg(F.max("page").alias("page"), F.first("payload").alias("payload"))
-    )
+    pinned = PinnedRows(pages)
+    shared = pinned.rows.drop("payload").where(F.col("full_bytes") >= min_revisit_bytes)
+    originals = shared.groupBy("sha1").agg(F.max(F.struct("page", "row_id")).alias("original"), F.count("*").alias("n"))
+    copies = look_up(shared, materialize(originals.where("n > 1")), "sha1")
+    revisits = copies.where("row_id != original.row_id").withColumn("payload", F.lit(b""))
 
     date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    own_id, no_original = _record_id(date, "page", "serial"), F.lit(None).cast("string")
-    records = (
-        _records(responses, _record_id(date, "page"), no_original, date)
-        .union(_records(numbered.where(~shared), own_id, no_original, date))
-        .union(_records(revisits, own_id, _record_id(date, "original.page"), date))
-    )
+    own_id, original_id = _record_id(date, "page", "row_id"), _record_id(date, "original.page", "original.row_id")
+    responses = _records(pinned.without(revisits), own_id, F.lit(None).cast("string"), date)
+    records = responses.union(_records(revisits, own_id, original_id, date))
     last_chunk = F.greatest(F.ceil(F.col("payload_bytes") / chunk_bytes) - 1, F.lit(0))
     data = F.substring("payload", (F.col("chunk_no") * chunk_bytes + 1).cast("int"), F.lit(chunk_bytes))
     chunks = records.withColumn("chunk_no", F.explode(F.sequence(F.lit(0), last_chunk)))
@@ -113,7 +100,7 @@ def _base32(sha1: Column) -> Column:
 
 
 def _records(pages: DataFrame, record_id: Column, refers_to: Column, date: str) -> DataFrame:
-    is_revisit, payload = refers_to.isNotNull(), F.coalesce("payload", F.lit(b""))
+    is_revisit = refers_to.isNotNull()
     return pages.select(
         F.when(is_revisit, "revisit").otherwise("response").alias("record_type"),
         record_id.alias("record_id"),
@@ -125,8 +112,8 @@ def _records(pages: DataFrame, record_id: Column, refers_to: Column, date: str)
         refers_to.alias("refers_to"),
         F.concat(F.lit("sha1:"), _base32(F.col("sha1"))).alias("payload_digest"),
         F.format_string(_HTTP_HEAD, "full_bytes").cast("binary").alias("http_head"),
-        F.length(payload).cast("long").alias("payload_bytes"),
-        payload.alias("payload"),
+        F.length("payload").cast("long").alias("payload_bytes"),
+        "payload",
     )
 
 

@@ -13,7 +13,7 @@ from forumlens.llm import warc
 from forumlens.llm.kernels.records import read_records, write_record
 from forumlens.runtime import materialize
 from tests.llm import corpus
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_nodes
 
 PAGES = "page_id long, url string, html string"
 
@@ -47,6 +47,17 @@ def test_every_page_comes_back_and_each_payload_is_stored_once(spark, tmp_path,
     assert listed.select("record_id").distinct().count() == len(pages)
 
 
+def test_without_broadcasts_the_pages_are_read_once_and_no_payload_is_shuffled(spark, as_if_large):
+    pages = materialize(spark.range(0, 60, 1, 2).selectExpr("id AS page_id", "'' AS url", "string(least(id, 39)) html"))
+    with as_if_large():
+        chunks = warc.pages_as_chunks(pages)
+        shuffled = " ".join(node.output().toString() for node in plan_nodes(chunks, "Exchange"))
+        assert "row_id#" in shuffled and "payload#" not in shuffled
+        assert not set(chunks.inputFiles()) & set(pages.inputFiles())
+        expected = [(str(n), b"" if 39 <= n < 59 else b"%d" % min(n, 39)) for n in range(60)]
+        assert_same_rows(chunks.select("page_id", "data"), expected)
+
+
 def test_a_record_is_standard_warc(spark, tmp_path):
     pages = spark.createDataFrame([(7, "http://example.test/", "hé")], PAGES)
     warc.write_archives(warc.pages_as_chunks(pages, captured=datetime(2025, 1, 2, tzinfo=UTC)), str(tmp_path / "out"))
