@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -29,6 +30,18 @@ def text_slices(batches: Iterable[pa.Array], budget: int = SLICE_BYTES) -> Itera
     return (texts[span] for texts in batches for span in text_spans(texts, budget))
 
 
+def in_parts(texts: pa.Array, boundaries: bytes, budget: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """A slice of several texts as it is, or a lone one cut at the first of the ``boundaries`` after each ``budget``."""
+    if len(texts) != 1:
+        yield texts
+        return
+    text, boundary, start = memoryview(texts[0].as_buffer()), re.compile(b"[%b]" % re.escape(boundaries)), 0
+    while cut := boundary.search(text, start + budget):
+        yield pa.array([bytes(text[start : cut.start()])], texts.type)
+        start = cut.start()
+    yield pa.array([bytes(text[start:])], texts.type)
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of consecutive lists starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

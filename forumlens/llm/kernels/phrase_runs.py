@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from forumlens.llm.kernels.batches import offsets_of, text_spans
+from forumlens.llm.kernels.batches import in_parts, offsets_of, text_spans
 from forumlens.llm.kernels.hat_trie import GOLDEN, Trie
 
 RUNS = "partition long, words binary, depths binary, counts binary"
@@ -114,7 +114,10 @@ def prefix_counts(batches: Iterable[pa.RecordBatch], max_words: int) -> Iterator
 
 
 def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[span] for batch in batches for span in text_spans(batch["text"]))
+    """A bounded amount of text at a time. A long text is cut between its pieces, which no phrase crosses."""
+    for some in (batch[span] for batch in batches for span in text_spans(batch["text"])):
+        for texts in in_parts(some["text"], _PIECE_ENDS):
+            yield pa.record_batch({"group": some["group"], "text": texts})
 
 
 def spilled_runs(
@@ -132,7 +135,7 @@ def spilled_runs(
             yield from spill()
             vocabulary, n_words = Vocabulary(), 0
         for windows in vocabulary.windows(documents, max_words):
-            # Only one very long text gets this far beyond the bound.
+            # Only one very long piece gets this far beyond the bound.
             if trie.size >= 2 * trie_rows:
                 yield from spill()
             trie.add(windows, np.ones(len(windows), np.uint32))

@@ -4,15 +4,20 @@ import random
 import re
 from collections import Counter
 from contextlib import nullcontext
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from forumlens.llm import collocations
 from forumlens.llm.collocations import mine_collocations, phrase_counts, rank_collocations
+from forumlens.llm.kernels import phrase_runs
+from forumlens.llm.kernels.batches import in_parts
 from forumlens.llm.kernels.hat_trie import Trie
-from forumlens.llm.kernels.phrase_runs import spilled_runs
+from forumlens.llm.kernels.phrase_runs import Routing, merge_runs, spilled_runs
 from forumlens.runtime import materialize
 from tests.llm import corpus
 from tests.support import assert_same_rows
@@ -79,6 +84,25 @@ def test_every_phrase_is_counted_exactly_however_the_work_is_divided(spark, rows
     assert sorted(found) == sorted((*key, count) for key, count in plain_counts(rows, min_count).items())
 
 
+@settings(deadline=None, database=None, derandomize=True)
+@given(st.text("aAé🦩  \t.?\n", min_size=20, max_size=200), st.integers(1, 30))
+def test_a_long_text_is_counted_exactly_wherever_it_is_cut(text, budget):
+    batch = pa.record_batch({"group": [b"und"], "text": [f"word {text}".encode()]})
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(phrase_runs, "in_parts", partial(in_parts, budget=budget))
+        runs = pa.Table.from_batches(spilled_runs([batch], 5, Routing(1, np.zeros(0, np.uint64)), trie_rows=4))
+    counted = {(row["group"], row["phrase"]): row["count"] for row in merge_runs(runs, 1).to_pylist()}
+    assert counted == plain_counts([(None, f"word {text}")], 1)
+
+
+@pytest.mark.parametrize(
+    ("texts", "parts"),
+    [([""], [[""]]), (["ab.c.déf.g"], [["ab.c"], [".déf"], [".g"]]), (["a.b.c", "d"], [["a.b.c", "d"]])],
+)
+def test_only_a_lone_text_is_cut_and_only_at_a_boundary(texts, parts):
+    assert [part.to_pylist() for part in in_parts(pa.array(texts), b".", budget=3)] == parts
+
+
 def test_the_phrases_under_a_very_frequent_prefix_are_spread_over_the_partitions(spark):
     texts = [" ".join(f"of the same w{row}x{n}." for n in range(50)).encode() for row in range(400)]
     batch = pa.record_batch({"group": [b"#"] * len(texts), "text": texts})
