@@ -6,22 +6,31 @@ the AND of an n-gram's rows is the mask of the languages that contain it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from forumlens.llm.kernels.batches import list_sums, offsets_of
+from forumlens.llm.kernels.batches import in_parts, list_sums, offsets_of
 from forumlens.llm.kernels.subwords import HashedTexts, bucket, scramble
 
 GRAM_SIZES = (1, 2, 3, 4, 5)
 N_HASHES = 3
 
+# No n-gram crosses these bytes, so a long text can be cut at them.
+_WORD_ENDS = b" \t\n\x0b\x0c\r"
+# The languages whose bits one lookup fetches: a machine word.
+_MASK_BITS = 64
 
-def gram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashed character n-grams of the texts' lower-cased words, and how often each occurs."""
-    hashed = HashedTexts.of(texts, GRAM_SIZES, fold=True)
-    word_uses = np.bincount(hashed.occurrences, minlength=len(hashed.words))
-    return summed(hashed.grams, np.repeat(word_uses, np.diff(hashed.gram_offsets)))
+
+def gram_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Part by part, the distinct hashed character n-grams of the texts' lower-cased words and how often each occurs."""
+    for part in in_parts(texts, _WORD_ENDS):
+        hashed = HashedTexts.of(part, GRAM_SIZES, fold=True)
+        word_uses = np.bincount(hashed.occurrences, minlength=len(hashed.words))
+        yield summed(hashed.grams, np.repeat(word_uses, np.diff(hashed.gram_offsets)))
 
 
 def summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -57,17 +66,26 @@ def known_shares(texts: pa.Array, table: np.ndarray, error_rates: np.ndarray) ->
 
     If that share is ``s``, the filter is expected to confirm ``s + (1 - s) * error_rate``, which is solved for ``s``.
     """
+    counts = sum(_gram_hits(part, table, len(error_rates)) for part in in_parts(texts, _WORD_ENDS))
+    confirmed = counts[:, 1:] / np.maximum(counts[:, :1], 1)
+    return np.clip((confirmed - error_rates) / np.maximum(1 - error_rates, 1e-9), 0, 1)
+
+
+def _gram_hits(texts: pa.Array, table: np.ndarray, n_languages: int) -> np.ndarray:
+    """For each text, the number of its n-grams and then how many of them each language's filter confirms."""
     hashed = HashedTexts.of(texts, GRAM_SIZES, fold=True)
-    rows = [table.take(some, axis=0) for some in slots(hashed.grams, len(table).bit_length() - 1)]
-    masks = np.bitwise_and.reduce(rows)
+    probes = slots(hashed.grams, len(table).bit_length() - 1)
 
     def per_text(per_word: np.ndarray) -> np.ndarray:
         return list_sums(per_word.take(hashed.occurrences), hashed.offsets)
 
-    planes = (_plane(masks, language) for language in range(len(error_rates)))
-    hits = np.column_stack([per_text(_popcounts(plane, hashed.gram_offsets)) for plane in planes])
-    confirmed = hits / np.maximum(per_text(np.diff(hashed.gram_offsets)), 1)[:, None]
-    return np.clip((confirmed - error_rates) / np.maximum(1 - error_rates, 1e-9), 0, 1)
+    columns = [per_text(np.diff(hashed.gram_offsets))]
+    for first in range(0, n_languages, _MASK_BITS):
+        own = np.ascontiguousarray(table[:, first // 8 : (first + _MASK_BITS) // 8])
+        masks = reduce(np.bitwise_and, (own.take(some, axis=0) for some in probes))
+        planes = (_plane(masks, language) for language in range(min(_MASK_BITS, n_languages - first)))
+        columns += (per_text(_popcounts(plane, hashed.gram_offsets)) for plane in planes)
+    return np.column_stack(columns)
 
 
 def identify(texts: pa.Array, table: np.ndarray, error_rates: np.ndarray, languages: pa.Array) -> pa.StructArray:

@@ -117,6 +117,7 @@ def _gram_counts(labelled: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
+        n_held = 0
 
         def handed_on() -> Iterator[pa.RecordBatch]:
             while held:
@@ -126,9 +127,11 @@ def _gram_counts(labelled: DataFrame) -> DataFrame:
 
         for some in (batch[span] for batch in batches for span in text_spans(batch["text"])):
             for lang in some["lang"].unique().to_pylist():
-                held.setdefault(lang, []).append(gram_counts(some["text"].filter(pc.equal(some["lang"], lang))))
-            if sum(len(grams) for parts in held.values() for grams, _ in parts) > _HELD_COUNTS:
-                yield from handed_on()
+                for counted in gram_counts(some["text"].filter(pc.equal(some["lang"], lang))):
+                    held.setdefault(lang, []).append(counted)
+                    if (n_held := n_held + len(counted[0])) > _HELD_COUNTS:
+                        yield from handed_on()
+                        n_held = 0
         yield from handed_on()
 
     partial = labelled.mapInArrow(count, "lang string, gram int, n long")
