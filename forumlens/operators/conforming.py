@@ -5,14 +5,19 @@ For each column whose type differs from the stored one, the first of these appli
 1. The batch is converted, if that loses none of its values. A number fits a numeric type that holds it exactly.
    Times and epoch seconds stand for each other, in UTC. Text fits the type that it spells, and integers fit text.
    Null fits everything, and so does NaN, which becomes null where the type has no NaN.
-2. The stored column is widened, if some type holds every value of both: a longer integer or decimal, a double, or
-   an array of those. Parquet's reader makes these promotions itself, so no stored file has to change.
+2. The stored column is widened, if some type holds every value of both: a longer integer or decimal, or a double.
+   Parquet's reader makes these promotions itself, so no stored file has to change.
 3. The batch is refused.
+
+Structs, arrays and the values of maps are fitted member by member, at any depth, so one field can be converted while
+its neighbour is widened. A struct gains the fields that a batch brings, and those that a batch lacks are null in it.
+The keys of a map keep their type, since converting them could make two equal.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +38,20 @@ _PROMOTIONS = {
 _FLOATING = T.FloatType | T.DoubleType
 _TIME = T.TimestampType | T.TimestampNTZType | T.DateType
 _LARGEST_BIGINT = 2**63 - 1
+# The name of an array's elements or a map's values in a path.
+_ITEMS = "[]"
+
+_Path = tuple[str, ...]
+
+
+class _Doubt(NamedTuple):
+    """A place whose types alone do not say whether the batch fits. Its ``path`` starts with the column.
+
+    ``wider`` is the type to which it can be widened, if any.
+    """
+
+    path: _Path
+    wider: T.DataType | None
 
 
 def conform(batch: DataFrame, schema: T.StructType, fixed: Collection[str] = ()) -> tuple[DataFrame, T.StructType]:
@@ -42,17 +61,15 @@ def conform(batch: DataFrame, schema: T.StructType, fixed: Collection[str] = ())
     The ``fixed`` columns are never widened. Raises ``ColumnTypeError`` with the column, both types and a value.
     Values are read only where the types alone do not settle the matter, and then in one pass.
     """
-    fields = {field.name.lower(): field for field in schema}
-    given = [field for field in batch.schema if field.name.lower() in fields or field.dataType != T.NullType()]
-    for field in given:
-        fields.setdefault(field.name.lower(), T.StructField(field.name, field.dataType))
-    fields = dict(zip(fields, T.StructType(list(fields.values())).toNullable()))
-
-    doubtful = [field for field in given if not _holds(fields[field.name.lower()].dataType, field.dataType)]
-    misfits = [_misfit(field, fields[field.name.lower()].dataType) for field in doubtful]
-    for field, misfit in zip(doubtful, batch.agg(*misfits).first() if misfits else ()):
+    doubts, widened = _column_doubts(batch, schema, fixed), {}
+    misfits = [F.min(_column_misfit(batch, schema, doubt.path)) for doubt in doubts]
+    for doubt, misfit in zip(doubts, batch.agg(*misfits).first() if misfits else ()):
+        if misfit is not None and doubt.wider is None:
+            raise _refusal(batch, schema, doubt.path, misfit)
         if misfit is not None:
-            fields[field.name.lower()] = _widened(fields[field.name.lower()], field.dataType, misfit, fixed)
+            widened[doubt.path] = doubt.wider
+    schema = _merged(batch.schema, schema, widened).toNullable()
+    fields = _members(schema)
 
     def column(field: T.StructField) -> Column | str:
         stored = fields[field.name.lower()]
@@ -60,7 +77,30 @@ def conform(batch: DataFrame, schema: T.StructType, fixed: Collection[str] = ())
             return quoted(field.name)
         return _converted(F.col(quoted(field.name)), field.dataType, stored.dataType).alias(stored.name)
 
-    return batch.select(*map(column, given)), T.StructType(list(fields.values()))
+    return batch.select(*(column(field) for field in batch.schema if field.name.lower() in fields)), schema
+
+
+def misfit_reason(batch: DataFrame, schema: T.StructType, fixed: Collection[str] = ()) -> Column:
+    """For each row, the first column over which ``conform`` would refuse it, in words. Null if the row fits."""
+    reasons = []
+    for doubt in _column_doubts(batch, schema, fixed):
+        if doubt.wider is None:
+            stored, misfit = _members(schema)[doubt.path[0]], _column_misfit(batch, schema, doubt.path)
+            reasons.append(F.when(misfit.isNotNull(), f"{stored.name} does not fit {stored.dataType.simpleString()}"))
+    return F.coalesce(*reasons, F.lit(None).cast("string"))
+
+
+def _members(nested: T.DataType) -> dict[str, T.StructField]:
+    """What a nested type holds, by lower-case name: a struct's fields, an array's elements or a map's values."""
+    if isinstance(nested, T.StructType):
+        return {field.name.lower(): field for field in nested}
+    return {_ITEMS: T.StructField(_ITEMS, nested.elementType if isinstance(nested, T.ArrayType) else nested.valueType)}
+
+
+def _nest_alike(given: T.DataType, stored: T.DataType) -> bool:
+    if isinstance(given, T.MapType) and isinstance(stored, T.MapType):
+        return given.keyType.simpleString() == stored.keyType.simpleString()
+    return isinstance(given, T.StructType | T.ArrayType) and type(given) is type(stored)
 
 
 def _holds(wide: T.DataType, narrow: T.DataType) -> bool:
@@ -73,28 +113,73 @@ def _holds(wide: T.DataType, narrow: T.DataType) -> bool:
     return name == "void" or wide.simpleString() in (name, *_PROMOTIONS.get(name, ()))
 
 
-def _misfit(field: T.StructField, stored: T.DataType) -> Column:
-    """Aggregate: the start of a value that converting would lose, or null if there is none."""
-    value = F.col(quoted(field.name))
-    present = value.isNotNull() & ~F.isnan(value) if isinstance(field.dataType, _FLOATING) else value.isNotNull()
-    lost = present & _converted(value, field.dataType, stored).isNull()
-    return F.min(F.when(lost, F.substring(value.cast("string"), 1, 40)))
+def _column_doubts(batch: DataFrame, schema: T.StructType, fixed: Collection[str]) -> list[_Doubt]:
+    kept = {name.lower() for name in fixed}
+    return [doubt._replace(wider=None) if doubt.path[0] in kept else doubt for doubt in _doubts(batch.schema, schema)]
+
 
+def _doubts(given: T.DataType, stored: T.DataType, path: _Path = ()) -> Iterator[_Doubt]:
+    if _nest_alike(given, stored):
+        known = _members(stored)
+        for name, member in _members(given).items():
+            if name in known:
+                yield from _doubts(member.dataType, known[name].dataType, (*path, name))
+    elif not _holds(stored, given):
+        hold_both = (wider for wider in (given, T.DoubleType()) if _holds(wider, stored) and _holds(wider, given))
+        yield _Doubt(path, next(hold_both, None))
 
-def _widened(stored: T.StructField, given: T.DataType, misfit: str, fixed: Collection[str]) -> T.StructField:
-    for wider in () if stored.name in fixed else (given, T.DoubleType()):
-        if _holds(wider, stored.dataType) and _holds(wider, given):
-            return T.StructType().add(stored.name, wider).toNullable()[0]
-    raise ColumnTypeError(
-        f"Column {stored.name!r} is {stored.dataType.simpleString()} in the table but {given.simpleString()} "
-        f"in the batch, whose value {misfit!r} does not fit. The batch was not stored."
+
+def _column_misfit(batch: DataFrame, schema: T.StructType, path: _Path) -> Column:
+    given, stored = _members(batch.schema)[path[0]], _members(schema)[path[0]]
+    return _misfit(F.col(quoted(given.name)), given.dataType, stored.dataType, path[1:])
+
+
+def _misfit(value: Column, given: T.DataType, stored: T.DataType, path: _Path) -> Column:
+    """The start of something at ``path`` in the value that converting would lose, or null if there is none."""
+    if not path:
+        present = value.isNotNull() & ~F.isnan(value) if isinstance(given, _FLOATING) else value.isNotNull()
+        return F.when(present & _converted(value, given, stored).isNull(), F.substring(value.cast("string"), 1, 40))
+    member, known = _members(given)[path[0]], _members(stored)[path[0]]
+
+    def inside(item: Column) -> Column:
+        return _misfit(item, member.dataType, known.dataType, path[1:])
+
+    if isinstance(given, T.StructType):
+        return inside(value[member.name])
+    return F.array_min(F.transform(value if isinstance(given, T.ArrayType) else F.map_values(value), inside))
+
+
+def _refusal(batch: DataFrame, schema: T.StructType, path: _Path, misfit: str) -> ColumnTypeError:
+    given, stored = _members(batch.schema)[path[0]], _members(schema)[path[0]]
+    place = f" at {'.'.join(path)}" if path[1:] else ""
+    return ColumnTypeError(
+        f"Column {stored.name!r} is {stored.dataType.simpleString()} in the table but {given.dataType.simpleString()} "
+        f"in the batch, whose value {misfit!r}{place} does not fit. The batch was not stored."
     )
 
 
+def _merged(given: T.DataType, stored: T.DataType, widened: dict[_Path, T.DataType], path: _Path = ()) -> T.DataType:
+    """The stored type with its ``widened`` places, and with the struct fields that only the given one has."""
+    if not _nest_alike(given, stored):
+        return widened.get(path, stored)
+    members = _members(stored)
+    for name, member in _members(given).items():
+        if known := members.get(name):
+            members[name] = T.StructField(known.name, _merged(member.dataType, known.dataType, widened, (*path, name)))
+        elif member.dataType != T.NullType():
+            members[name] = T.StructField(member.name, member.dataType)
+    if isinstance(stored, T.StructType):
+        return T.StructType(list(members.values()))
+    items = members[_ITEMS].dataType
+    return T.ArrayType(items) if isinstance(stored, T.ArrayType) else T.MapType(stored.keyType, items)
+
+
 def _converted(value: Column, given: T.DataType, stored: T.DataType) -> Column:
     """The value in the type ``stored``, or null if that has no equal of it."""
     if _holds(stored, given) or isinstance(given, T.IntegralType) and isinstance(stored, T.StringType):
         return value.cast(stored)
+    if _nest_alike(given, stored):
+        return _with_members_converted(value, given, stored)
     if isinstance(stored, _TIME) and isinstance(given, _TIME | T.NumericType | T.StringType):
         return _as_time(parse_timestamp(value, given), stored)
     if isinstance(stored, T.NumericType) and isinstance(given, _TIME):
@@ -111,6 +196,21 @@ def _converted(value: Column, given: T.DataType, stored: T.DataType) -> Column:
     return F.lit(None).cast(stored)
 
 
+def _with_members_converted(value: Column, given: T.DataType, stored: T.DataType) -> Column:
+    members, known = _members(given), _members(stored)
+
+    def converted(item: Column, name: str) -> Column:
+        return _converted(item, members[name].dataType, known[name].dataType)
+
+    if isinstance(stored, T.ArrayType):
+        return F.transform(value, lambda item: converted(item, _ITEMS))
+    if isinstance(stored, T.MapType):
+        return F.transform_values(value, lambda _, item: converted(item, _ITEMS))
+    fields = {field.name: F.lit(None).cast(field.dataType) for field in stored}
+    fields |= {known[name].name: converted(value[members[name].name], name) for name in members if name in known}
+    return F.when(value.isNotNull(), F.struct(*(field.alias(name) for name, field in fields.items())))
+
+
 def _as_number(value: Column, given: T.DataType, stored: T.DataType) -> Column:
     number = value.try_cast(stored)
     survives = number.try_cast(given) == value
