@@ -48,6 +48,10 @@ class Buckets(NamedTuple):
         """The bucket to which Spark assigns values of the key's types."""
         return F.pmod(F.hash(*values), F.lit(self.n_buckets))
 
+    def occupied_by(self, rows: DataFrame) -> list[int]:
+        """The buckets that ``rows`` fall in, of which there are at most ``MAX_BUCKETS``."""
+        return rows.agg(F.collect_set(self.bucket_of(*self.columns))).first()[0]
+
     def gathered(self, rows: DataFrame) -> DataFrame:
         """Bring each bucket's rows together for writing. Small buckets share a task, and a crowded one is split."""
         return rows.hint("rebalance", self.n_buckets, *self.columns)

@@ -20,7 +20,7 @@ from forumlens.runtime import estimated_bytes, is_small, materialize, scratch_sc
 from forumlens.schemas import require_columns
 from forumlens.sources.buckets import Buckets, folder_of, in_buckets
 from forumlens.sources.files import Location
-from forumlens.sources.key_filters import bloom_filter_options, listed_keys
+from forumlens.sources.key_filters import MAX_LISTED_KEYS, bloom_filter_options, listed_keys
 
 # The parts of one kind that gather before they are folded into one.
 FOLD_AT = 24
@@ -165,9 +165,10 @@ class Store:
     def upsert_with_tally(self, updates: DataFrame, key: str = "post_id") -> Tally:
         """Merge ``updates`` in as ``merging.upsert`` does, provided that ``key`` is never null and stays unique.
 
-        The table is bucketed by ``key``, so only the batch is shuffled. A small batch looks up its own keys, and
-        only the rows that it changes are written. A batch that changes nothing stores nothing. One of a quarter
-        of the table's size is merged with all of it, and so is the first into a table that has no buckets yet.
+        The table is bucketed by ``key``, so only the batch is shuffled. A small batch looks up its own keys, a
+        larger one reads the buckets that its keys fall in, and only the rows that change are written. A batch that
+        changes nothing stores nothing. One of a quarter of the table's size is merged with all of it, and so is the
+        first into a table that has no buckets yet.
         """
         before = self._current()
         if before.key not in (None, key):
@@ -210,7 +211,7 @@ class Store:
         return [f"{self.path}/{name}" for name in sorted(once_used - in_use)]
 
     def _read(self, version: Version, buckets: Collection[int] | None = None) -> DataFrame:
-        """The rows of a version, or of some of its ``buckets``, which must include all that updates touch."""
+        """The rows of a version, or of some of its ``buckets``."""
         if not version.number and self.schema is None:
             raise MissingInputError(f"There is no store at {self.path}.")
         if version.updates and not version.key:
@@ -226,17 +227,15 @@ class Store:
 
     def _layers(self, version: Version, buckets: Collection[int] | None = None) -> list[DataFrame]:
         """The newest rows among the updates, if there are any, and then the rows that these lie over."""
-        base = self._scan_buckets(version.base, version)
+        base = self._scan_buckets(version.base, version, buckets)
         for part in version.base:
             if replaced := version.replaced_buckets(part):
                 base = base.where((folder_of(base) != part.name) | ~in_buckets(base, replaced))
-        if buckets is not None and len(buckets) < version.layout.n_buckets:
-            base = base.where(in_buckets(base, buckets))
-        return [self._newest(version.updates, version), base] if version.updates else [base]
+        return [self._newest(version.updates, version, buckets), base] if version.updates else [base]
 
-    def _newest(self, updates: Sequence[Part], version: Version) -> DataFrame:
+    def _newest(self, updates: Sequence[Part], version: Version, buckets: Collection[int] | None = None) -> DataFrame:
         """Each key's row in the last of the ``updates`` that has one. Part names sort by age."""
-        rows = self._scan_buckets(updates, version)
+        rows = self._scan_buckets(updates, version, buckets)
         if len(updates) == 1:
             return rows
         age = F.row_number().over(Window.partitionBy(version.key).orderBy(F.desc("_part")))
@@ -258,13 +257,11 @@ class Store:
         key, layout, stored = version.key, version.layout, self._scan(version.parts, version.schema)
         wanted = Buckets.for_size(self.spark, [key], estimated_bytes(stored) + estimated_bytes(batch))
         if layout and layout.key == key and wanted.n_buckets < _OUTGROWN_AT * layout.n_buckets:
-            layers, is_update = self._layers(version), n_given < _REWRITE_SHARE * version.n_rows
+            is_update = n_given < _REWRITE_SHARE * version.n_rows
+            layers = self._layers_around(version, batch, n_given) if is_update else self._layers(version)
         else:
             table = self._read(version) if version.parts else stored
             layout, layers, is_update = wanted, [table.repartition(wanted.n_buckets, key)], False
-        if is_update:
-            in_batch = listed_keys(batch, key)
-            layers = [layer.where(in_batch) for layer in layers]
         version = version._replace(layout=layout)
         part, counts = with_totals(
             lambda rows: self._write(rows.drop("_status"), version),
@@ -276,6 +273,13 @@ class Store:
         tally = Tally(counts.new, counts.changed, n_given - counts.new - counts.changed)
         return version._replace(parts=parts, n_rows=version.n_rows + counts.new), tally
 
+    def _layers_around(self, version: Version, batch: DataFrame, n_given: int) -> list[DataFrame]:
+        """The layers, narrowed to the batch's keys if those are few enough to name, and otherwise to their buckets."""
+        if n_given > MAX_LISTED_KEYS:
+            return self._layers(version, version.layout.occupied_by(batch))
+        in_batch = listed_keys(batch, version.key)
+        return [layer.where(in_batch) for layer in self._layers(version)]
+
     def _with_updates_folded(self, version: Version) -> Version:
         if not version.updates:
             return version
@@ -306,9 +310,10 @@ class Store:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{part.name}" for part in parts))
 
-    def _scan_buckets(self, parts: Sequence[Part], version: Version) -> DataFrame:
+    def _scan_buckets(self, parts: Sequence[Part], version: Version, only: Collection[int] | None = None) -> DataFrame:
         any_part = "{" + ",".join(part.name for part in parts) + "}"
-        return version.layout.read(self.spark, f"{self.path}/{any_part}", version.schema)
+        rows = version.layout.read(self.spark, f"{self.path}/{any_part}", version.schema)
+        return rows if only is None or len(only) == version.layout.n_buckets else rows.where(in_buckets(rows, only))
 
     def _write(self, rows: DataFrame, version: Version) -> Part:
         """Write a part that no reader sees yet. What a stopped run left behind has another name, and is ignored."""

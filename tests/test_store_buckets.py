@@ -16,6 +16,7 @@ from forumlens.operators import merging
 from forumlens.runtime import BUCKET_BYTES
 from forumlens.sources.files import Location
 from forumlens.sources.indexed_store import IndexedStore
+from forumlens.sources.key_filters import MAX_LISTED_KEYS
 from forumlens.sources.store import MergingStore, Store
 from forumlens.sources.tables import Tables
 from tests.support import assert_same_rows, physical_plan, plan_nodes, rows_scanned, session_settings, started_jobs
@@ -98,6 +99,25 @@ def test_a_few_scattered_keys_are_looked_up_without_reading_the_others(spark, st
     assert rows_scanned(targets[0]) < N_POSTS / 6
 
 
+def test_a_batch_with_too_many_keys_to_name_reads_only_their_buckets(spark, tmp_path, monkeypatch):
+    store, n_posts = Store(spark, str(tmp_path)), 12 * MAX_LISTED_KEYS
+    store.upsert(posts(spark, end=n_posts).withColumn("note", F.lit("loaded")))
+    for note in ("edited", "edited again"):
+        store.upsert(posts(spark, end=80).withColumn("note", F.lit(note)))
+    targets, overlaid = [], merging.overlaid
+    monkeypatch.setattr(merging, "overlaid", lambda *given, **how: targets.extend(given[0]) or overlaid(*given, **how))
+
+    batch = posts(spark, -1, end=n_posts + 400).where(in_bucket(2))
+    tally = store.upsert_with_tally(batch)
+    assert tally.n_changed > MAX_LISTED_KEYS and tally.n_new > 0
+    edits, loaded = targets
+    assert len(loaded.collect()) == rows_scanned(loaded) == tally.n_changed
+    assert 2 * len(edits.collect()) == rows_scanned(edits) == 2 * posts(spark, end=80).where(in_bucket(2)).count()
+
+    note = F.expr(f"CASE WHEN int(post_id) < 80 THEN 'edited again' WHEN int(post_id) < {n_posts} THEN 'loaded' END")
+    assert_same_rows(store.read(), posts(spark, end=n_posts).where(~in_bucket(2)).union(batch).withColumn("note", note))
+
+
 def test_a_fold_rewrites_only_the_touched_buckets_and_their_old_files_are_no_longer_read(spark, store):
     sizes = [posts(spark).where(in_bucket(number)).count() for number in (2, 5)]
     store.upsert(posts(spark, "-id").where(in_bucket(2)))
