@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forumlens import schemas
 from forumlens.errors import ForumLensError
-from forumlens.jobs import chain, collect, documents, reports, upkeep
+from forumlens.jobs import chain, collect, documents, reports, screening, upkeep
 from forumlens.jobs.clean import clean
 from forumlens.jobs.features import build_features
 from forumlens.jobs.network import report_network
@@ -368,10 +368,29 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     open_store(spark, args.store).append(read_posts(spark, args.posts, "post_id"))
 
 
-@_command("upsert", _POSTS, _STORE)
+@_command(
+    "upsert", _POSTS, _STORE, _option("--quarantine", "write the rows that do not fit here, and store the others")
+)
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge a table into the feature store by post_id, converting its column types or refusing it whole."""
-    upkeep.upsert_features(open_store(spark, args.store), read_posts(spark, args.posts, "post_id"))
+    store, posts = open_store(spark, args.store), read_posts(spark, args.posts, "post_id")
+    if args.quarantine:
+        require_separate(spark, args.posts, args.quarantine)
+        screening.upsert_or_quarantine(store, posts, args.quarantine)
+    else:
+        upkeep.upsert_features(store, posts)
+
+
+@_command(
+    "upsert-docs",
+    _EXPORT,
+    _STORE,
+    _QUARANTINE,
+    _option("--fields", "the fields to merge", nargs="+", default=screening.COUNT_FIELDS),
+)
+def _upsert_docs(spark: SparkSession, args: Namespace) -> None:
+    """Merge fields of a schemaless export into the feature store, and quarantine the lines that do not fit."""
+    screening.upsert_export(open_store(spark, args.store), args.export, args.quarantine, args.fields)
 
 
 @_command("fold", _STORE)

@@ -43,7 +43,7 @@ UNION ALL BY NAME
 SELECT 'stored_posts' AS source, * EXCLUDE (_id) REPLACE ({from_epoch("created_utc")} AS created_utc) FROM stored_posts
 """
 
-_CHECKED_LINES = f"""
+CHECKED_LINES = f"""
 SELECT *, CASE WHEN NOT regexp_matches(coalesce(doc, ''), '{NON_SPACE}') THEN 'empty'
                WHEN fields IS NULL THEN 'not_an_object'
                WHEN json_type(fields, '$.post_id') IS DISTINCT FROM 'VARCHAR' OR (fields ->> '$.post_id') = ''
@@ -71,15 +71,15 @@ SELECT line_id, {", ".join(map(_text_field, ("platform", "post_id", "author", "t
        {_count_field("num_comments")}
 FROM (
     SELECT *, json_type(fields, '$.created_utc') AS time_type, fields ->> '$.created_utc' AS time_value
-    FROM ({_CHECKED_LINES})
+    FROM ({CHECKED_LINES})
     WHERE reason IS NULL
 )
 """
 
-VALIDATE_POST_DOCS = f"SELECT line_id, reason, doc FROM ({_CHECKED_LINES}) WHERE reason IS NOT NULL"
+VALIDATE_POST_DOCS = f"SELECT line_id, reason, doc FROM ({CHECKED_LINES}) WHERE reason IS NOT NULL"
 
 POST_DOC_FIELDS = f"""
-WITH objects AS (SELECT line_id, fields FROM ({_CHECKED_LINES}) WHERE fields IS NOT NULL),
+WITH objects AS (SELECT line_id, fields FROM ({CHECKED_LINES}) WHERE fields IS NOT NULL),
 entries AS (SELECT line_id, unnest(json_keys(fields)) AS field, unnest(json_type(fields, '$.*')) AS kind FROM objects)
 SELECT field,
        CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'

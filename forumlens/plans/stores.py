@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlens.jobs import upkeep
+from forumlens.jobs import screening, upkeep
 from forumlens.operators import feed, merging, posts
 from forumlens.operators.ranking import best_per_key
 from forumlens.plans.inputs import cleaned_posts
@@ -84,6 +84,26 @@ def upsert_tallies(spark: SparkSession, data_dir: str, refreshes: Sequence[datet
     return spark.createDataFrame(tallies, "refresh int, n_new bigint, n_changed bigint, n_same bigint, n_posts bigint")
 
 
+def _merged_export(tables: Tables) -> tuple[Store, str]:
+    store = Store(tables.spark, scratch_path(tables.spark, "feature_store"))
+    quarantine = scratch_path(tables.spark, "quarantine")
+    store.replace(tables["feature_store"])
+    screening.upsert_export(store, tables.path("post_docs"), quarantine)
+    return store, quarantine
+
+
+def upsert_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature store with the votes and comments of each post's last line in the export that fits its types."""
+    store, _ = _merged_export(Tables(spark, data_dir))
+    return store.read()
+
+
+def export_misfits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the export that such a merge has to quarantine, and why."""
+    _, quarantine = _merged_export(Tables(spark, data_dir))
+    return spark.read.parquet(quarantine).select("line_id", "post_id", screening.REASON)
+
+
 def latest_poll_lookup(spark: SparkSession, data_dir: str, since: datetime = REFRESHES[-1]) -> DataFrame:
     """Each post polled ``since`` a time, with how often and until when the store of all earlier polls holds it.
 

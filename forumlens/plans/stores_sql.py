@@ -1,5 +1,6 @@
 """What the store plans return, in DuckDB's SQL."""
 
+from forumlens.plans.ingestion_sql import CHECKED_LINES
 from forumlens.plans.inputs_sql import (
     BEST_STORED_POSTS,
     CLEANED_POSTS,
@@ -75,6 +76,44 @@ SELECT refresh, coalesce(n_new, 0) AS n_new, coalesce(n_changed, 0) AS n_changed
 FROM (VALUES (1), (2), (3)) AS refreshes (refresh) LEFT JOIN tallies USING (refresh)
 """
 
+
+def _exported_count(name: str) -> str:
+    """The integer that a field is or spells, and whether the field has a value at all."""
+    text, kind = f"(fields ->> '$.{name}')", f"json_type(fields, '$.{name}')"
+    is_whole = f"{kind} = 'DOUBLE' AND TRY_CAST({text} AS DOUBLE) = TRY_CAST({text} AS BIGINT)"
+    is_spelled = f"regexp_full_match({text}, '-?(0|[1-9][0-9]*)')"
+    value = f"CASE WHEN {is_spelled} OR {is_whole} THEN TRY_CAST({text} AS BIGINT) END"
+    return f"{value} AS {name}, coalesce({kind}, 'NULL') != 'NULL' AS has_{name}"
+
+
+_SCREENED_LINES = f"""
+SELECT *, CASE WHEN post_id IS NULL THEN 'no post_id'
+               WHEN has_score AND score IS NULL THEN 'score does not fit bigint'
+               WHEN has_num_comments AND num_comments IS NULL THEN 'num_comments does not fit bigint'
+          END AS quarantine_reason
+FROM (
+    SELECT line_id, CASE WHEN reason IS NULL THEN fields ->> '$.post_id' END AS post_id,
+           {_exported_count("score")}, {_exported_count("num_comments")}
+    FROM ({CHECKED_LINES})
+)
+"""
+
+UPSERT_EXPORT = f"""
+WITH updates AS (
+    SELECT * FROM ({_SCREENED_LINES})
+    WHERE quarantine_reason IS NULL
+    QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY line_id DESC) = 1
+)
+SELECT post_id, author, u.score, created_utc, u.num_comments, campaign
+FROM updates AS u LEFT JOIN feature_store USING (post_id)
+UNION ALL BY NAME
+SELECT * FROM feature_store ANTI JOIN updates USING (post_id)
+"""
+
+EXPORT_MISFITS = f"""
+SELECT line_id, post_id, quarantine_reason FROM ({_SCREENED_LINES}) WHERE quarantine_reason IS NOT NULL
+"""
+
 LATEST_POLL_LOOKUP = f"""
 SELECT post_id, count(stored_at) AS n_stored, max(stored_at) AS last_stored
 FROM (SELECT *, CASE WHEN fetched_at < '2025-03-30' THEN fetched_at END AS stored_at FROM ({FEED_POSTS}))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,6 +104,25 @@ def check_documents(lines: DataFrame) -> DataFrame:
     return _with_reason(lines).select("line_id", fields.alias("fields"), "reason", "doc")
 
 
+def field_texts(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Every line's ``line_id``, its ``post_id`` if it is usable, and the named fields as text, to be typed later.
+
+    Strings are decoded and whole numbers are spelled as integers. Any other value is its JSON text.
+    """
+
+    def as_text(value: Column) -> Column:
+        kind, whole = _json_type(value), value.try_cast("bigint")
+        return (
+            F.when(kind == "string", value.try_cast("string"))
+            .when((kind == "number") & (whole == value.try_cast("double")), whole.cast("string"))
+            .when(kind != "null", F.to_json(value))
+        )
+
+    post_id = F.when(F.isnull("reason"), _typed(F.col("fields")["post_id"], "string")).alias("post_id")
+    texts = (as_text(F.col("fields")[name]).alias(name) for name in names if name not in ("line_id", "post_id"))
+    return _with_reason(lines).select("line_id", post_id, *texts)
+
+
 def accepted_documents(checked: DataFrame) -> DataFrame:
     """The usable lines of ``check_documents``."""
     return checked.where("reason IS NULL").select("line_id", "fields")
