@@ -10,6 +10,7 @@ A run lists trie nodes in preorder with their words in byte order, as three colu
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -28,6 +29,7 @@ PHRASES = "group string, phrase string, count long"
 # The bytes that end a piece, and those that only end a word.
 _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _WORD_ENDS = b" \t"
+_NEXT_WORD = re.compile(b"[%b]+[^%b]+" % (re.escape(_WORD_ENDS), re.escape(_WORD_ENDS + _PIECE_ENDS)))
 _CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 _NORMAL_FORM = bytes.maketrans(
     _PIECE_ENDS + _WORD_ENDS + _CAPITALS, b"\n" * len(_PIECE_ENDS) + b" " * len(_WORD_ENDS) + _CAPITALS.lower()
@@ -60,8 +62,11 @@ class Vocabulary:
         self.hashes = np.concatenate([self.hashes, np.fromiter(map(zlib.crc32, added), np.uint64, len(added))])
         return encoded.indices.to_numpy()[n_known:]
 
-    def windows(self, documents: pa.RecordBatch, max_words: int) -> Iterator[np.ndarray]:
-        """The window of every word in a batch of ``group`` and ``text``, a bounded number at a time."""
+    def windows(self, documents: pa.RecordBatch, max_words: int, n_borrowed: int) -> Iterator[np.ndarray]:
+        """The window of every word in a batch of ``group`` and ``text``, a bounded number at a time.
+
+        The last ``n_borrowed`` words complete earlier windows but start none.
+        """
         texts = documents["text"].to_pylist()
         data = np.frombuffer(b"\n".join([b"", *texts, b""]).translate(_NORMAL_FORM), np.uint8)
         piece_end = data == ord("\n")
@@ -75,8 +80,9 @@ class Vocabulary:
         piece_starts = np.searchsorted(starts, np.flatnonzero(piece_end))
         words_left = np.repeat(piece_starts[1:], np.diff(piece_starts)) - np.arange(len(ids))
         following = sliding_window_view(np.pad(ids, (0, max_words - 1)), max_words)
-        for first in range(0, len(ids), _WINDOWS_AT_ONCE):
-            some = slice(first, first + _WINDOWS_AT_ONCE)
+        n_own = len(ids) - n_borrowed
+        for first in range(0, n_own, _WINDOWS_AT_ONCE):
+            some = slice(first, min(first + _WINDOWS_AT_ONCE, n_own))
             yield np.column_stack([groups[some], following[some] * (np.arange(max_words) < words_left[some, None])])
 
 
@@ -102,9 +108,9 @@ def _extended(prefix_hashes: np.ndarray, word_hashes: np.ndarray) -> np.ndarray:
 
 def prefix_counts(batches: Iterable[pa.RecordBatch], max_words: int) -> Iterator[pa.RecordBatch]:
     """How often the hash of each prefix of the batches' windows occurs, from which ``Routing.heavy`` is chosen."""
-    for documents in _slices(batches):
+    for documents, n_borrowed in _slices(batches, max_words):
         vocabulary = Vocabulary()
-        for windows in vocabulary.windows(documents, max_words):
+        for windows in vocabulary.windows(documents, max_words, n_borrowed):
             hashes, found = np.zeros(len(windows), np.uint64), []
             for ids in windows.T:
                 hashes = _extended(hashes, vocabulary.hashes[ids])
@@ -113,11 +119,26 @@ def prefix_counts(batches: Iterable[pa.RecordBatch], max_words: int) -> Iterator
             yield pa.record_batch({"prefix": prefixes.view(np.int64), "count": counts})
 
 
-def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A bounded amount of text at a time. A long text is cut between its pieces, which no phrase crosses."""
+def _slices(batches: Iterable[pa.RecordBatch], max_words: int) -> Iterator[tuple[pa.RecordBatch, int]]:
+    """A bounded amount of text at a time, and how many of its last words are borrowed from the next slice."""
     for some in (batch[span] for batch in batches for span in text_spans(batch["text"])):
-        for texts in in_parts(some["text"], _PIECE_ENDS):
-            yield pa.record_batch({"group": some["group"], "text": texts})
+        if len(some) > 1:
+            yield some, 0
+        else:
+            for part, n_borrowed in _overlapping_parts(some["text"], max_words - 1):
+                yield pa.record_batch({"group": some["group"], "text": [part]}), n_borrowed
+
+
+def _overlapping_parts(lone_text: pa.Array, overlap: int) -> Iterator[tuple[bytes, int]]:
+    """Cut a text between words. A part that ends within a piece borrows up to ``overlap`` more of its words."""
+    text, start = memoryview(lone_text[0].as_buffer()), 0
+    for part in in_parts(lone_text, _PIECE_ENDS + _WORD_ENDS):
+        end = reach = start + part[0].as_buffer().size
+        n_borrowed = 0
+        while n_borrowed < overlap and (word := _NEXT_WORD.match(text, reach)):
+            reach, n_borrowed = word.end(), n_borrowed + 1
+        yield bytes(text[start:reach]), n_borrowed
+        start = end
 
 
 def spilled_runs(
@@ -130,12 +151,12 @@ def spilled_runs(
         ranks = _byte_ranks(vocabulary.words)
         return (_runs(*subtrees, vocabulary, ranks, routing) for subtrees in trie.spill(_SUBTREE_ROWS))
 
-    for documents in _slices(batches):
+    for documents, n_borrowed in _slices(batches, max_words):
         if trie.size >= trie_rows or n_words >= _MAX_WORDS_PER_SPILL or len(vocabulary.words) >= trie_rows:
             yield from spill()
             vocabulary, n_words = Vocabulary(), 0
-        for windows in vocabulary.windows(documents, max_words):
-            # Only one very long piece gets this far beyond the bound.
+        for windows in vocabulary.windows(documents, max_words, n_borrowed):
+            # One slice can overshoot a small bound by far.
             if trie.size >= 2 * trie_rows:
                 yield from spill()
             trie.add(windows, np.ones(len(windows), np.uint32))

@@ -95,6 +95,17 @@ def test_a_long_text_is_counted_exactly_wherever_it_is_cut(text, budget):
     assert counted == plain_counts([(None, f"word {text}")], 1)
 
 
+@pytest.mark.parametrize("max_words", [1, 2, 5])
+def test_a_text_without_punctuation_is_counted_in_small_parts_too(monkeypatch, max_words):
+    text = " ".join(random.Random(0).choices(["a", "B", "é\t", "word "], k=5_000))
+    batch = pa.record_batch({"group": [b"und"], "text": [text.encode()]})
+    monkeypatch.setattr(phrase_runs, "in_parts", partial(in_parts, budget=500))
+    assert max(some["text"][0].as_buffer().size for some, _ in phrase_runs._slices([batch], max_words)) < 550
+    runs = pa.Table.from_batches(spilled_runs([batch], max_words, Routing(1, np.zeros(0, np.uint64)), trie_rows=300))
+    counted = {(row["group"], row["phrase"]): row["count"] for row in merge_runs(runs, 1).to_pylist()}
+    assert counted == plain_counts([(None, text)], 1, max_words)
+
+
 @pytest.mark.parametrize(
     ("texts", "parts"),
     [([""], [[""]]), (["ab.c.déf.g"], [["ab.c"], [".déf"], [".g"]]), (["a.b.c", "d"], [["a.b.c", "d"]])],
