@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forumlens.errors import MissingModelError
-from forumlens.llm.columns import column, whole_text
+from forumlens.llm.columns import column, is_parquet_scan, whole_text
 from forumlens.llm.kernels.batches import text_slices
 from forumlens.llm.kernels.subwords import HashedTexts, scramble
-from forumlens.runtime import materialize
+from forumlens.runtime import is_small, materialize
 from forumlens.schemas import require_columns
 from forumlens.sources.files import Location
 from forumlens.sources.manifest import read_manifest, saving
@@ -25,6 +25,7 @@ Weights = dict[str, np.ndarray]
 
 # A text is taken for a copy if an earlier one has most of this many of its lowest word-pair hashes.
 _COPY_HASHES = 16
+_HASHED_AT_ONCE = 256 << 10
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,9 @@ class Examples:
     ) -> Examples:
         """A random sample of labelled documents: at most ``max_per_class`` keys of a class and ``max_bytes`` in all.
 
-        The sample is drawn on keys alone, and only one text per key is fetched. It does not depend on partitioning.
+        The sample is drawn on keys alone, and only one text per key is fetched, from just those files of a Parquet
+        table that hold a drawn key. It does not depend on partitioning.
+
         Keys that are null, have no label of 0 or 1, or have both are left out. With ``drop_copies``, so is a text
         whose lowest word-pair hashes have mostly occurred in its class, since a text that comes a thousand times says
         no more about its class than it does once.
@@ -59,15 +62,17 @@ class Examples:
         labels = require_columns(labels, key, label).select(column(key), column(label).try_cast("double"))
         known = labels.toDF("key", "label").where(F.col("label").isin(0, 1))
         agreed = known.groupBy("key").agg(F.avg("label").alias("label")).where(F.col("label").isin(0, 1))
-        texts = documents.select(column(key).alias("key"), whole_text(text).alias("text"))
-        present = agreed.join(texts.select("key").distinct(), "key").withColumn("draw", F.xxhash64(F.lit(seed), "key"))
-        present = materialize(present)
+        keys = documents.select(column(key).alias("key")).distinct()
+        present = materialize(agreed.join(keys, "key").withColumn("draw", F.xxhash64(F.lit(seed), "key")))
         first, second = (present.where(f"label = {one}").orderBy("draw", "key").limit(max_per_class) for one in (0, 1))
+        chosen = F.broadcast(first.union(second))
 
+        nearby = _in_files_with(documents, key, chosen)
+        texts = nearby.select(column(key).alias("key"), whole_text(text).alias("text"))
         share = max_bytes // 2
         in_turn = Window.partitionBy("label").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
         sample = (
-            texts.join(F.broadcast(first.union(second)), "key")
+            texts.join(chosen, "key")
             .where(F.octet_length("text") <= share)
             .groupBy("label", "draw")
             .agg(F.min("text").alias("text"))
@@ -81,8 +86,9 @@ class Examples:
 
     def _without_copies(self) -> Examples:
         seen, kept = (set(), set()), []
-        for row, label in enumerate(self.labels):
-            pairs = HashedTexts.of(self.texts[row : row + 1], (1,), fold=False).pairs()
+        hashed = (HashedTexts.of(some, (1,), fold=False) for some in text_slices([self.texts], _HASHED_AT_ONCE))
+        pairs_per_text = (pairs for some in hashed for pairs in np.split(some.pairs(), some.offsets[1:-1]))
+        for row, (label, pairs) in enumerate(zip(self.labels, pairs_per_text)):
             lowest = np.unique(scramble(scramble(pairs[1:]) + pairs[:-1]))[:_COPY_HASHES].tolist()
             if 4 * len(seen[label].intersection(lowest)) <= 3 * len(lowest):
                 kept.append(row)
@@ -90,6 +96,18 @@ class Examples:
         return Examples(self.texts.take(pa.array(kept, pa.int64())), self.labels[kept])
 
 
+def _in_files_with(documents: DataFrame, key: str, chosen: DataFrame) -> DataFrame:
+    """Narrow a large Parquet scan to the files with a ``chosen`` key. Finding them reads the key column alone.
+
+    Their names are a part of the listing that the driver holds already.
+    """
+    if not is_parquet_scan(documents) or is_small(documents):
+        return documents
+    file = documents.metadataColumn("_metadata")["file_path"]
+    places = documents.select(column(key).alias("key"), file.alias("file")).join(chosen, "key", "left_semi")
+    return documents.where(file.isin([row.file for row in places.select("file").distinct().collect()]))
+
+
 @dataclass(frozen=True)
 class TextClassifier:
     """A model of fixed size that gives each text a probability of class 1, from the text alone.

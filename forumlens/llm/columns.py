@@ -24,6 +24,12 @@ def word_count(name: str) -> Column:
     return F.regexp_count(whole_text(name), F.lit(WORD)).cast("long")
 
 
+def is_parquet_scan(rows: DataFrame) -> bool:
+    """Whether the rows come straight from Parquet files, so that a metadata column tells where each one lies."""
+    plan = rows._jdf.queryExecution().analyzed()
+    return plan.nodeName() == "LogicalRelation" and plan.relation().toString().lower() == "parquet"
+
+
 def pack(rows: DataFrame, **working: Column) -> DataFrame:
     """The caller's columns in one struct, ``row``, where they cannot clash with the ``working`` columns beside it."""
     return rows.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in working.items()))

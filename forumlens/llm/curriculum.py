@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlens.errors import ConfigurationError
-from forumlens.llm.columns import column, pack, unpack, word_count
+from forumlens.llm.columns import column, is_parquet_scan, pack, unpack, word_count
 from forumlens.llm.pinned import PinnedRows
 from forumlens.operators.ranking import number_rows
 from forumlens.operators.skew import look_up
@@ -130,8 +130,7 @@ def with_stored_order(stored: DataFrame, name: str) -> DataFrame:
     ``step``. Only the files' row counts are shuffled. Rows that do not come straight from such a folder are first
     written to one in the order in which they are given, so every row gets a number.
     """
-    plan = stored._jdf.queryExecution().analyzed()
-    if plan.nodeName() != "LogicalRelation" or plan.relation().toString().lower() != "parquet":
+    if not is_parquet_scan(stored):
         stored = materialize(stored)
     place = stored.metadataColumn("_metadata")
     rows = pack(stored, file=place["file_path"], place=place["row_index"])

@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from forumlens.errors import MissingModelError
@@ -139,3 +140,20 @@ def test_the_sample_is_bounded_and_leaves_out_copies_and_doubtful_labels(spark):
     few, again = (Examples.draw(some, some, "toxic", **bounds) for some in (frame, frame.repartition(3)))
     assert few.texts == again.texts and set(few.labels) == {0, 1}
     assert np.bincount(few.labels).max() <= 8 and sum(map(len, few.texts.to_pylist())) <= 5_000
+
+
+def test_the_sample_reads_no_text_from_files_without_a_drawn_key(spark, tmp_path, as_if_large):
+    frame, folder = spark.createDataFrame(corpus.labelled(40, seed=5), LABELLED).coalesce(1), tmp_path / "a 100% é"
+    table, labels = frame.toArrow(), frame.where("doc_id < 20")
+    folder.mkdir()
+    for first in range(0, 40, 10):
+        pq.write_table(table[first : first + 10], folder / f"{first}.parquet")
+    # This file's texts are destroyed on purpose, so that reading them would fail.
+    texts = pq.read_metadata(folder / "30.parquet").row_group(0).column(1)
+    with open(folder / "30.parquet", "r+b") as file:
+        file.seek(texts.dictionary_page_offset)
+        file.write(bytes(texts.total_compressed_size))
+
+    with as_if_large():
+        drawn = Examples.draw(spark.read.parquet(str(folder)), labels, "toxic")
+    assert len(drawn.texts) == 20 and drawn.texts == Examples.draw(frame, labels, "toxic").texts
