@@ -3,7 +3,8 @@
 Every phrase of the corpus is counted exactly, in one pass and one shuffle. Tasks count in a HAT-trie and spill its
 subtrees as sorted runs, which are merged per prefix partition. A prefix too frequent for one partition, such as a
 language or "of the", is divided by its next word. Those prefixes are found on evenly spaced excerpts, which decide
-only how even the partitions are, never a count. No vocabulary is broadcast or collected.
+only how even the partitions are, never a count. Both partitions and merging tasks grow in number with the text. No
+vocabulary is broadcast or collected.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ TRIE_ROWS = 1 << 20
 MAX_HEAVY_PREFIXES = 8_000_000
 MAX_PHRASE_WORDS = 64
 
+# The prefix partitions that a task merges one after another, for as long as the number of tasks can grow.
+_PARTITIONS_PER_TASK = 16
+_MAX_TASKS = 1 << 20
 _EXCERPT_BYTES = 128
 _EXCERPTS_PER_PARTITION = 16
 # A prefix is heavy if it is seen this often: about a sixth of the words in one partition's excerpts.
@@ -61,9 +65,12 @@ def phrase_counts(
     as_word = F.concat(F.lit("#"), F.hex(name))
     texts = documents.select(as_word.cast("binary").alias("group"), whole_text(text).cast("binary").alias("text"))
 
-    shared = documents.sparkSession.sparkContext.broadcast(tuple(_routing(texts, max_words, partition_bytes)))
+    context, routing = documents.sparkSession.sparkContext, _routing(texts, max_words, partition_bytes)
+    shared = context.broadcast(tuple(routing))
     runs = texts.mapInArrow(lambda batches: spilled_runs(batches, max_words, Routing(*shared.value), trie_rows), RUNS)
-    merged = runs.groupBy("partition").applyInArrow(lambda some: merge_runs(some, min_count), PHRASES)
+    n_tasks = min(max(routing.n_partitions // _PARTITIONS_PER_TASK, context.defaultParallelism), _MAX_TASKS)
+    by_prefix = runs.repartition(n_tasks, "partition").groupBy("partition")
+    merged = by_prefix.applyInArrow(lambda some: merge_runs(some, min_count), PHRASES)
     counts = merged.groupBy("group", "phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
     return counts.withColumn("group", F.unhex(F.substr("group", F.lit(2))).cast("string"))
 
