@@ -5,7 +5,10 @@ from contextlib import contextmanager
 
 import pytest
 
+from forumlens.functions.tokens import space_tokens
 from forumlens.operators.graph import layout
+from forumlens.operators.topics.model import TopicModel
+from forumlens.operators.vocabulary import Pruning
 from forumlens.runtime import BROADCAST_BYTES, materialize
 from tests.support import assert_same_rows, physical_plan, rows, session_settings
 
@@ -39,3 +42,28 @@ def test_a_layout_step_broadcasts_only_its_grid(spark, ties):
     with mid_sized(spark), calls(layout, "materialize") as steps:
         assert_same_rows(layout.spring_layout(ties, steps=2), expected)
         assert [n_broadcasts(step) for step in steps] == [1, 1]
+
+
+@pytest.fixture(scope="module")
+def posts(spark):
+    texts = [(" ".join(f"w{(post * 7 + place) % 400}" for place in range(40)),) for post in range(120)]
+    return materialize(spark.createDataFrame(texts, "text string").coalesce(1))
+
+
+def are_only_topic_products(collected: list) -> bool:
+    """Whether the one collected table is the topics x topics matrix by which drafts are merged."""
+    return [table.columns for table in collected] == [["place", "total"]]
+
+
+def test_a_fit_collects_no_weights_and_applying_it_collects_them_once(spark, posts):
+    def fit() -> TopicModel:
+        return TopicModel.fit(posts, space_tokens("text"), Pruning(), n_topics=2, passes=1)
+
+    expected = rows(fit().with_shares(posts, space_tokens("text")))
+    with mid_sized(spark), calls(type(posts), "toArrow") as collected:
+        model = fit()
+        assert are_only_topic_products(collected)
+        shares = [model.with_shares(posts, space_tokens("text")) for _ in range(2)]
+        assert [table.columns for table in collected[1:]] == [["term", "weights"]]
+    assert "Exchange" not in physical_plan(shares[1])
+    assert_same_rows(shares[1], expected)
