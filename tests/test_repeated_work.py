@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from forumlens.functions.tokens import space_tokens
 from forumlens.operators.features import FeatureModels, FeatureSettings
 from forumlens.operators.graph import layout
-from forumlens.operators.topics.model import TopicModel
+from forumlens.operators.topics.model import TopicModel, fit_topic_models
 from forumlens.operators.vocabulary import Pruning
 from forumlens.runtime import BROADCAST_BYTES, materialize
 from forumlens.sources.tables import Tables
@@ -79,3 +79,14 @@ def test_a_capped_dictionary_is_not_collected_in_each_pass_either(spark, posts,
         models = FeatureModels.fit(cleaned, stop_lists, FeatureSettings(n_topics=2, lsa_components=0))
     assert are_only_topic_products(collected)
     assert models.topics.weights.totals.sum() == pytest.approx(120 * 40 + 400)
+
+
+def test_models_that_are_fitted_side_by_side_collect_no_weights(spark, posts):
+    def fit() -> list[TopicModel]:
+        return fit_topic_models(posts, space_tokens("text"), Pruning(), [2, 3], passes=1)
+
+    with mid_sized(spark), calls(type(posts), "toArrow") as collected:
+        models = fit()
+    assert are_only_topic_products(collected)
+    for model, expected in zip(models, fit(), strict=True):
+        assert_same_rows(model.term_probabilities(), expected.term_probabilities())
