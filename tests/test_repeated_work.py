@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from forumlens.functions.tokens import space_tokens
 from forumlens.operators.features import FeatureModels, FeatureSettings
-from forumlens.operators.graph import layout
+from forumlens.operators.graph import layout, pagerank
 from forumlens.operators.topics.model import TopicModel, fit_topic_models
 from forumlens.operators.vocabulary import Pruning
 from forumlens.runtime import BROADCAST_BYTES, materialize
@@ -90,3 +90,11 @@ def test_models_that_are_fitted_side_by_side_collect_no_weights(spark, posts):
     assert are_only_topic_products(collected)
     for model, expected in zip(models, fit(), strict=True):
         assert_same_rows(model.term_probabilities(), expected.term_probabilities())
+
+
+def test_pagerank_steps_broadcast_neither_links_nor_ranks(spark, ties):
+    edges = ties.toDF("src", "dst")
+    expected = rows(pagerank.pagerank(edges))
+    with mid_sized(spark), calls(pagerank, "checkpoint") as cuts:
+        assert_same_rows(pagerank.pagerank(edges), expected)
+        assert {n_broadcasts(steps) for steps in cuts[:-1]} == {0}
