@@ -21,7 +21,7 @@ from forumlens.kernels.dirichlet import expected_counts, term_affinities
 from forumlens.kernels.matrices import SparseRows
 from forumlens.operators.topics.model import TopicModel
 from forumlens.operators.topics.term_weights import TermWeights
-from forumlens.runtime import materialize, release
+from forumlens.runtime import materialize, release, shuffled
 
 
 @dataclass(frozen=True)
@@ -105,4 +105,4 @@ def _side_by_side(before: TopicModel, after: TopicModel) -> DataFrame:
         model.term_probabilities().withColumnRenamed("probability", f"probability_{moment}")
         for model, moment in ((before, "before"), (after, "after"))
     )
-    return earlier.join(later, ["topic_id", "term"])
+    return earlier.join(shuffled(later), ["topic_id", "term"])

@@ -3,6 +3,7 @@
 import re
 from contextlib import contextmanager
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +11,8 @@ from forumlens.functions.tokens import space_tokens
 from forumlens.operators.features import FeatureModels, FeatureSettings
 from forumlens.operators.graph import layout, pagerank
 from forumlens.operators.topics.model import TopicModel, fit_topic_models
+from forumlens.operators.topics.online import Pace, topic_drift, update_topics
+from forumlens.operators.topics.term_weights import SCHEMA, TermWeights
 from forumlens.operators.vocabulary import Pruning
 from forumlens.runtime import BROADCAST_BYTES, materialize
 from forumlens.sources.tables import Tables
@@ -98,3 +101,22 @@ def test_pagerank_steps_broadcast_neither_links_nor_ranks(spark, ties):
     with mid_sized(spark), calls(pagerank, "checkpoint") as cuts:
         assert_same_rows(pagerank.pagerank(edges), expected)
         assert {n_broadcasts(steps) for steps in cuts[:-1]} == {0}
+
+
+@pytest.fixture
+def model_path(spark, tmp_path) -> str:
+    weights = [(f"w{term}", row) for term, row in enumerate(np.random.default_rng(1).uniform(1, 9, (400, 2)).tolist())]
+    written = materialize(spark.createDataFrame(weights, SCHEMA).coalesce(1))
+    TopicModel(TermWeights.of(written, 2)).save(str(tmp_path / "model"))
+    return str(tmp_path / "model")
+
+
+def test_an_update_and_its_drift_collect_no_weights(spark, posts, model_path):
+    def drift():
+        before = TopicModel.load(spark, model_path)
+        return topic_drift(before, update_topics(before, posts, space_tokens("text"), Pace(n_batches=2)))
+
+    with mid_sized(spark), calls(type(posts), "toArrow") as collected:
+        moved = drift()
+    assert not collected
+    assert_same_rows(moved, drift())
