@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forumlens.functions.tokens import space_tokens
 from forumlens.operators.features import FeatureModels, FeatureSettings
-from forumlens.operators.graph import layout, pagerank
+from forumlens.operators.graph import communities, layout, pagerank
 from forumlens.operators.topics.model import TopicModel, fit_topic_models
 from forumlens.operators.topics.online import Pace, topic_drift, update_topics
 from forumlens.operators.topics.term_weights import SCHEMA, TermWeights
@@ -120,3 +120,15 @@ def test_an_update_and_its_drift_collect_no_weights(spark, posts, model_path):
         moved = drift()
     assert not collected
     assert_same_rows(moved, drift())
+
+
+@pytest.fixture(scope="module")
+def partition(spark):
+    return materialize(spark.createDataFrame(zip("abcdefg", "aaadddg"), "user string, community string").coalesce(1))
+
+
+def test_the_community_summary_does_not_broadcast_the_users(spark, ties, partition):
+    expected = rows(communities.community_summary(ties, partition))
+    with mid_sized(spark), calls(communities, "checkpoint") as cuts:
+        assert_same_rows(communities.community_summary(ties, partition), expected)
+        assert [n_broadcasts(cut) for cut in cuts] == [0]
