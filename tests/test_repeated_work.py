@@ -132,3 +132,10 @@ def test_the_community_summary_does_not_broadcast_the_users(spark, ties, partiti
     with mid_sized(spark), calls(communities, "checkpoint") as cuts:
         assert_same_rows(communities.community_summary(ties, partition), expected)
         assert [n_broadcasts(cut) for cut in cuts] == [0]
+
+
+def test_community_links_do_not_broadcast_the_users(spark, ties, partition):
+    with mid_sized(spark):
+        links = communities.community_links(ties, partition)
+        assert_same_rows(links, [("a", "a", 3), ("a", "d", 1), ("d", "d", 3), ("g", "g", 1)])
+        assert n_broadcasts(links) == 0
