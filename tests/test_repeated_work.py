@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forumlens.functions.tokens import space_tokens
 from forumlens.operators.features import FeatureModels, FeatureSettings
-from forumlens.operators.graph import communities, layout, pagerank
+from forumlens.operators.graph import communities, layout, louvain, pagerank
 from forumlens.operators.topics.model import TopicModel, fit_topic_models
 from forumlens.operators.topics.online import Pace, topic_drift, update_topics
 from forumlens.operators.topics.term_weights import SCHEMA, TermWeights
@@ -139,3 +139,9 @@ def test_community_links_do_not_broadcast_the_users(spark, ties, partition):
         links = communities.community_links(ties, partition)
         assert_same_rows(links, [("a", "a", 3), ("a", "d", 1), ("d", "d", 3), ("g", "g", 1)])
         assert n_broadcasts(links) == 0
+
+
+def test_community_sweeps_broadcast_neither_edges_nor_members(spark, ties, partition):
+    with mid_sized(spark), calls(louvain, "materialize") as sweeps:
+        assert_same_rows(louvain.find_communities(ties), partition)
+        assert len(sweeps) > 1 and {n_broadcasts(sweep) for sweep in sweeps} == {0}
