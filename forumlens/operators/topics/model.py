@@ -128,7 +128,7 @@ class TopicModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TopicModel:
         n_topics = read_manifest(spark, path, MissingModelError)["n_topics"]
-        return cls(TermWeights.of(spark.read.schema(SCHEMA).parquet(path), n_topics))
+        return cls(TermWeights.of(spark.read.schema(SCHEMA).parquet(path), n_topics, copy=True))
 
 
 def fit_topic_models(

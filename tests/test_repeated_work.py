@@ -145,3 +145,13 @@ def test_community_sweeps_broadcast_neither_edges_nor_members(spark, ties, parti
     with mid_sized(spark), calls(louvain, "materialize") as sweeps:
         assert_same_rows(louvain.find_communities(ties), partition)
         assert len(sweeps) > 1 and {n_broadcasts(sweep) for sweep in sweeps} == {0}
+
+
+def test_a_loaded_model_is_collected_only_to_label_posts_and_outlives_its_files(spark, posts, model_path):
+    expected = rows(TopicModel.load(spark, model_path).assign(posts, space_tokens("text")))
+    with mid_sized(spark), calls(type(posts), "toArrow") as collected:
+        model = TopicModel.load(spark, model_path)
+        TopicModel(model.weights.regrouped(np.ones((2, 1)))).save(model_path)
+        assert not collected
+        labelled = model.assign(posts, space_tokens("text"))
+    assert_same_rows(labelled, expected)
