@@ -76,7 +76,7 @@ class DenseRows:
 
 def count_terms(token_lists: pa.Array, terms: pa.Array) -> pa.StructArray:
     """Each list as the ``indices`` of its tokens among ``terms``, in order, and their counts as ``values``."""
-    places = np.asarray(pc.index_in(pc.list_flatten(token_lists), terms).fill_null(-1), dtype=np.int64)
+    places = _places(pc.list_flatten(token_lists), terms)
     rows = np.repeat(np.arange(len(token_lists)), np.asarray(pc.list_value_length(token_lists).fill_null(0)))
     cells, counts = np.unique((rows * len(terms) + places)[places >= 0], return_counts=True)
     rows, places = np.divmod(cells, len(terms))
@@ -85,6 +85,16 @@ def count_terms(token_lists: pa.Array, terms: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(lists, ["indices", "values"])
 
 
+def _places(tokens: pa.Array, terms: pa.Array) -> np.ndarray:
+    """Each token's place among the distinct ``terms``, or -1. The hash table holds the batch, not the vocabulary."""
+    encoded = pc.dictionary_encode(tokens, null_encoding="encode")
+    codes = np.asarray(pc.index_in(terms, encoded.dictionary).fill_null(-1))
+    used = np.flatnonzero(codes >= 0)
+    places = np.full(len(encoded.dictionary), -1, dtype=np.int64)
+    places[codes[used]] = used
+    return places[np.asarray(encoded.indices)]
+
+
 def used_terms(counted: pa.StructArray, n_terms: int) -> tuple[SparseRows, np.ndarray]:
     """Counts narrowed to the terms that occur in them, and the places of these among all terms."""
     counts = as_rows(counted, n_terms)
