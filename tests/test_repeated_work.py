@@ -155,3 +155,9 @@ def test_a_loaded_model_is_collected_only_to_label_posts_and_outlives_its_files(
         assert not collected
         labelled = model.assign(posts, space_tokens("text"))
     assert_same_rows(labelled, expected)
+
+
+def test_pagerank_broadcasts_the_users_neither_before_nor_after_its_steps(spark, ties):
+    with mid_sized(spark), calls(pagerank, "materialize") as tables, calls(pagerank, "checkpoint") as cuts:
+        pagerank.pagerank(ties.toDF("src", "dst"))
+        assert {n_broadcasts(table) for table in tables + cuts} == {0}
