@@ -18,7 +18,7 @@ from forumlens.operators.topics.analysis import PRUNING
 from forumlens.operators.topics.coherence import keyword_lists
 from forumlens.operators.topics.model import N_KEYWORDS, TopicModel
 from forumlens.operators.vocabulary import pruned_vocabulary
-from forumlens.runtime import materialize
+from forumlens.runtime import materialize, release
 from forumlens.sources.word_tables import Lexicon
 
 
@@ -94,10 +94,13 @@ def community_profiles(
         )
     )
 
-    vocabulary = materialize(pruned_vocabulary(posts, tokens, PRUNING).select("term"))
-    uses = look_up(posts.select("user", tokens.alias("tokens")), communities, "user")
-    totals = uses.select("community", F.explode("tokens").alias("term")).groupBy("community", "term").count()
-    known = look_up(materialize(totals), vocabulary, "term")
+    # Written once, or the vocabulary, the counts and Spark's test for empty lists would each tokenize every text.
+    words = materialize(posts.select("user", tokens.alias("tokens")))
+    vocabulary = materialize(pruned_vocabulary(words, F.col("tokens"), PRUNING).select("term"))
+    uses = look_up(words, communities, "user").select("community", F.explode("tokens").alias("term"))
+    totals = materialize(uses.groupBy("community", "term").count())
+    release(words)
+    known = look_up(totals, vocabulary, "term")
     keywords = keyword_lists(top_k(known, n_keywords, [F.desc("count"), "term"], ["community"]), "community")
     return means.join(keywords, "community", "left").withColumn("keywords", F.coalesce("keywords", F.array()))
 
