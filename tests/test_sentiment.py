@@ -4,11 +4,12 @@ from types import SimpleNamespace
 import pytest
 
 from forumlens import schemas
+from forumlens.functions.cleaning import remove_links
 from forumlens.operators.sentiment import sentiment_scores, word_valences
 from forumlens.plans.sentiment import sentiment_full_rules
 from forumlens.sources.word_tables import Lexicon
 from tests import brute_force
-from tests.support import assert_same_rows, read_rows
+from tests.support import assert_same_rows, physical_plan, read_rows
 
 VALENCES = {"good": 2.0, "bad": -2.5, "kind": 1.5, "no": -1.0, "problem": -1.5, "super": 1.0, ":)": 1.25}
 MODIFIERS = [
@@ -131,3 +132,18 @@ def test_full_rules_agree_with_a_word_by_word_reading(spark, awkward_dir):
         for post in read_rows(awkward_dir, "raw_posts")
     ]
     assert_same_rows(sentiment_full_rules(spark, awkward_dir), expected)
+
+
+def test_only_texts_that_can_hold_emoji_or_markdown_are_searched_for_them(spark, lexicon):
+    cases = {
+        "no problem no problem": [(0, "no problem"), (2, "no problem")],
+        "stuck the landing  (good) x\u2003good": [(0, "stuck the landing"), (3, "good"), (5, "good")],
+        "[bad](link) é👍": [(1, "good")],
+        "http://bad.example/[ good": [(0, "good")],
+        None: [],
+    }
+    posts = spark.createDataFrame([(text,) for text in cases], "text string")
+    felt = word_valences(posts, lexicon, remove_links("text"), keys=["text"], full_rules=True)
+    plan, found = physical_plan(felt), felt.orderBy("position").collect()
+    assert {text: [(row.position, row.token) for row in found if row.text == text] for text in cases} == cases
+    assert "CASE WHEN Contains(text" in plan and "CASE WHEN (octet_length(_body" in plan
