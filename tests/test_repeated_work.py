@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from forumlens import schemas
+from forumlens import runtime, schemas
 from forumlens.functions.tokens import space_tokens
 from forumlens.operators.features import FeatureModels, FeatureSettings
 from forumlens.operators.graph import communities, layout, louvain, pagerank
@@ -179,3 +179,10 @@ def test_community_profiles_tokenize_each_text_once(spark, partition):
     profiles = community_profiles(written, partition, lexicon, split("text")).orderBy("community").collect()
     assert [(row.n_posts, row.keywords) for row in profiles] == [(5, ["fish", "good"]), (1, []), (0, [])]
     assert n_calls.value == len(texts)
+
+
+def test_a_summary_of_found_communities_broadcasts_no_members(spark, ties):
+    with mid_sized(spark), calls(runtime, "materialize") as named, calls(communities, "checkpoint") as cuts:
+        summary = communities.community_summary(ties, louvain.find_communities(ties))
+        assert [n_broadcasts(table) for table in named + cuts] == [0, 0]
+    assert rows(summary.select("community", "n_users")) == [("a", 3), ("d", 3), ("g", 1)]
