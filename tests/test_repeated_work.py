@@ -186,3 +186,10 @@ def test_a_summary_of_found_communities_broadcasts_no_members(spark, ties):
         summary = communities.community_summary(ties, louvain.find_communities(ties))
         assert [n_broadcasts(table) for table in named + cuts] == [0, 0]
     assert rows(summary.select("community", "n_users")) == [("a", 3), ("d", 3), ("g", 1)]
+
+
+def test_links_between_found_communities_broadcast_no_members(spark, ties):
+    with mid_sized(spark), calls(runtime, "materialize") as named:
+        links = communities.community_links(ties, louvain.find_communities(ties))
+        assert [n_broadcasts(table) for table in (*named, links)] == [0, 0]
+    assert rows(links) == [("a", "a", 3), ("a", "d", 1), ("d", "d", 3), ("g", "g", 1)]
