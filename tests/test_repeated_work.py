@@ -193,3 +193,9 @@ def test_links_between_found_communities_broadcast_no_members(spark, ties):
         links = communities.community_links(ties, louvain.find_communities(ties))
         assert [n_broadcasts(table) for table in (*named, links)] == [0, 0]
     assert rows(links) == [("a", "a", 3), ("a", "d", 1), ("d", "d", 3), ("g", "g", 1)]
+
+
+def test_naming_the_communities_broadcasts_no_members(spark, ties, partition):
+    with mid_sized(spark), calls(runtime, "materialize") as named:
+        assert_same_rows(louvain.find_communities(ties, n_tries=1), partition)
+        assert [n_broadcasts(table) for table in named] == [0]
