@@ -16,6 +16,7 @@ from forumlens.operators.topics.model import TopicModel, fit_topic_models
 from forumlens.operators.topics.online import Pace, topic_drift, update_topics
 from forumlens.operators.topics.term_weights import SCHEMA, TermWeights
 from forumlens.operators.vocabulary import Pruning
+from forumlens.operators.word_cloud import collocations
 from forumlens.runtime import BROADCAST_BYTES, materialize
 from forumlens.sources.tables import Tables
 from forumlens.sources.word_tables import Lexicon
@@ -199,3 +200,14 @@ def test_naming_the_communities_broadcasts_no_members(spark, ties, partition):
     with mid_sized(spark), calls(runtime, "materialize") as named:
         assert_same_rows(louvain.find_communities(ties, n_tries=1), partition)
         assert [n_broadcasts(table) for table in named] == [0]
+
+
+def test_phrases_are_scored_without_broadcasting_the_words(spark, posts):
+    rated = posts.withColumn("polarity", F.lit("positive"))
+    expected = rows(collocations(rated, ["w7"]))
+    with mid_sized(spark):
+        phrases = collocations(rated, ["w7"])
+        assert_same_rows(phrases, expected)
+    assert len(expected) == 398
+    # What is left is the word total of each polarity.
+    assert n_broadcasts(phrases) == 1
